@@ -1,0 +1,59 @@
+"""Changing a Parquet table in place, in a way that survives a stop at any point."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardstar.sources import filesystem
+from wardstar.sources.tables import read_parquet, write_parquet
+
+
+def _journal(path: str) -> str:
+    return f"{path}.journal"
+
+
+def _accepted_marker(path: str) -> str:
+    return f"{_journal(path)}/_ACCEPTED"
+
+
+def seed_table(spark: SparkSession, path: str, first_rows: Callable[[], DataFrame]) -> str:
+    """Store `first_rows()` at `path`, unless a table is there or can be restored; return `path`."""
+    if not filesystem.is_complete(spark, path) and not filesystem.exists(spark, _accepted_marker(path)):
+        write_parquet(first_rows(), path)
+    return path
+
+
+def rewrite_table(
+    spark: SparkSession,
+    path: str,
+    change: Callable[[DataFrame], DataFrame],
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Replace the table at `path` by `change(table)`, and return the rows that `change` gave.
+
+    Spark can't overwrite what it reads, so the new rows go to a journal beside the table first.
+    Only when they are complete there, and `check` has not raised, is the table overwritten. A stop
+    before that leaves the table as it was; after a stop during it, the next call restores the
+    table from the journal. `change` must therefore leave already changed rows as they are.
+
+    The table keeps its schema: columns that `change` adds, such as what happened to each row,
+    stay in the journal.
+    """
+    if filesystem.exists(spark, _accepted_marker(path)) and not filesystem.is_complete(spark, path):
+        _apply(read_parquet(spark, _journal(path)), path)
+
+    table = read_parquet(spark, path)
+    changed = change(table)
+    for name in set(changed.columns) - set(table.columns):
+        changed = changed.withMetadata(name, {"journal_only": True})
+    journal = write_parquet(changed, _journal(path))
+    if check:
+        check(journal)
+    filesystem.touch(spark, _accepted_marker(path))
+    _apply(journal, path)
+    return journal
+
+
+def _apply(journal: DataFrame, path: str) -> None:
+    notes = [field.name for field in journal.schema if field.metadata.get("journal_only")]
+    write_parquet(journal.drop(*notes), path)
