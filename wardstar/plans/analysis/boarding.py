@@ -103,28 +103,23 @@ def bootstrap_means(quartiles: DataFrame, resamples: int = RESAMPLES) -> DataFra
 
 def approximate_percentiles(valued_readings: DataFrame) -> DataFrame:
     """Place each hospital's boarding time among the quantiles of a sketch, by binary search."""
-    times = materialize(
+    times, hospitals = materialize_counted(
         valued_readings.where(F.col("measure_id") == BOARDING_MEASURE)
         .groupBy("ccn")
         .agg(F.max("reported_value").alias(BOARDING))
     )
     steps = 2**PERCENTILE_BITS
     fractions = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
-    sketch = times.agg(
-        F.struct(
-            F.approx_percentile(BOARDING, fractions, PERCENTILE_ACCURACY).alias("quantiles"),
-            F.count("*").alias("hospitals"),
-        )
-    ).scalar()
+    quantiles = times.agg(F.approx_percentile(BOARDING, fractions, PERCENTILE_ACCURACY)).scalar()
 
     def advance(passed: Column, stride: Column) -> Column:
-        is_below = F.get(sketch["quantiles"], passed + stride - 1) < F.col(BOARDING)
+        is_below = F.get("quantiles", passed + stride - 1) < F.col(BOARDING)
         return F.when(is_below, passed + stride).otherwise(passed)
 
     strides = F.lit([2**bit for bit in reversed(range(PERCENTILE_BITS))])
-    faster = F.ceil(F.aggregate(strides, F.lit(0), advance) * sketch["hospitals"] / steps)
-    share = faster / F.greatest(sketch["hospitals"] - 1, F.lit(1))
-    return times.withColumn("approx_percentile", F.least(share, F.lit(1.0)))
+    faster = F.ceil(F.aggregate(strides, F.lit(0), advance) * (hospitals / steps))
+    share = F.least(faster / max(hospitals - 1, 1), F.lit(1.0))
+    return times.withColumn("quantiles", quantiles).select("ccn", BOARDING, share.alias("approx_percentile"))
 
 
 def boarding_finding(spark: SparkSession, data_dir: str, *, mart_path: str | None = None) -> DataFrame:

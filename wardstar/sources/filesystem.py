@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that holds `path`, such as "file", "hdfs" or "s3a"."""
+    filesystem, _ = locate(spark, path)
+    return filesystem.getUri().getScheme()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     filesystem, location = locate(spark, path)

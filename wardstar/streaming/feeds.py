@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.session import default_settings
 from wardstar.sources import filesystem
 from wardstar.sources.scratch import temporary_scratch
 from wardstar.sources.tables import MARK_SUCCESS, read_table, table_path
@@ -18,6 +19,15 @@ MIN_BATCHES = 3
 # A table that is one file is cut into this many, so that each batch has several tasks.
 _PIECES = 4 * MIN_BATCHES
 
+# On a mounted folder, a plain rename is atomic and Hadoop keeps checksums of its own. Spark's
+# defaults, which are made for HDFS, would start a dozen shell commands per state file there.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def read_feed(
     spark: SparkSession, data_dir: str, name: str, output_dir: str, columns: Sequence[str] = ("*",)
@@ -60,8 +70,10 @@ def catch_up(
 
     writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode)
     writer = writer.option("checkpointLocation", f"{output_dir}/_progress/{job}")
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    is_mounted = filesystem.scheme(spark, output_dir) == "file"
+    with default_settings(spark, _MOUNTED_FOLDER_SETTINGS if is_mounted else {}):
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
