@@ -1,13 +1,13 @@
 """Window calculations for groups of any size.
 
 A plain window sorts each group in one task, which stalls a job when one state or one hospital
-holds a third of the rows. `scan_in_order` counts first. Groups that fit a task get the plain
-window. Larger ones are cut into ranges of the sort order; each range is scanned on its own, and
-is then corrected by a summary of the ranges around it.
+holds a third of the rows. `scan_in_order` looks for such hot groups first. All other groups get the
+plain window. A hot one is cut into ranges of the sort order; each range is scanned on its own, and
+is then corrected by a summary of the ranges around it. Both ways give the same rows.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -20,6 +20,12 @@ from wardstar.sources.scratch import materialize, materialize_counted, materiali
 MAX_GROUP_ROWS_SETTING = "spark.wardstar.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
+# Group sizes are estimated from a sample that holds about this many rows of a group at the limit.
+_SAMPLED_AT_LIMIT = 1_000
+
+# A hot group gets at most this many ranges per shuffle partition.
+_RANGES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -82,70 +88,80 @@ def next_row(*columns: str) -> Scan:
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that may be sorted by one task."""
+    """About the most rows of one group that may be sorted by one task."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
 def scan_in_order(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], **scans: Scan
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    scans: Mapping[str, Scan],
+    *,
+    row_bound: float = math.inf,
+    store: bool = True,
 ) -> DataFrame:
     """Add one column per scan. `order_by` must leave no ties within a group.
 
-    `rows` is computed once, when this is called.
+    Looking for hot groups takes a pass over `rows`, which are therefore stored first. Turn `store`
+    off for rows that are cheaper to read again, such as a filtered table. A `row_bound`, known to
+    be at least the number of rows in any group, spares that pass if it is low enough.
     """
     limit = max_group_rows(rows.sparkSession)
-    rows, row_count = materialize_counted(rows)
-    if row_count <= limit:
+    if store and row_bound > limit:
+        rows, row_bound = materialize_counted(rows)
+    if row_bound <= limit:
         return _scan_whole_groups(rows, group_by, order_by, scans)
 
-    sizes = rows.groupBy(*group_by).agg(F.count("*").alias("_size"))
-    hot, seen = materialize_observed(sizes.where(F.col("_size") > limit), rows=F.sum("_size"))
-    if not seen["rows"]:
+    hot, hot_rows = _hot_groups(rows, group_by, limit)
+    if not hot_rows:
         return _scan_whole_groups(rows, group_by, order_by, scans)
-
     ordinary = join_null_safe(rows, hot, group_by, "left_anti")
-    ranges = cut_into_ranges(
-        join_null_safe(rows, hot, group_by, "left_semi"), [*group_by, *order_by], seen["rows"]
-    )
+    crowded = join_null_safe(rows, hot, group_by, "left_semi")
+    ranges = cut_into_ranges(crowded, [*group_by, *order_by], hot_rows)
     return _scan_whole_groups(ordinary, group_by, order_by, scans).unionByName(
         _scan_ranges(ranges, group_by, order_by, scans)
     )
 
 
-def cut_into_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName], row_count: int) -> DataFrame:
+def cut_into_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName], row_count: float) -> DataFrame:
     """Add `_range`, which numbers about equally large, consecutive ranges of the order.
 
-    The borders come from a sample, so the result is stored: a retry can't move them.
+    Spark draws the borders anew for every action, so store what is derived from the ranges before
+    reading it twice.
     """
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = min(math.ceil(row_count / max_group_rows(spark)), 4 * tasks)
-    if count <= 1:
+    needed = math.ceil(row_count / max_group_rows(spark))
+    if needed <= 1:
         return rows.withColumn("_range", F.lit(0))
-    ranged = rows.repartitionByRange(count, *order_by)
-    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Several ranges per task even out the load when a window hashes them to its partitions.
+    count = _RANGES_PER_TASK * min(needed, tasks)
+    return rows.repartitionByRange(count, *order_by).withColumn("_range", F.spark_partition_id())
+
+
+def _hot_groups(rows: DataFrame, group_by: Sequence[str], limit: int) -> tuple[DataFrame, float | None]:
+    """The stored keys of the groups with more than about `limit` rows, and their rows in all."""
+    fraction = min(_SAMPLED_AT_LIMIT / limit, 1.0)
+    sample = rows.select(*group_by).sample(fraction, seed=0)
+    sizes = sample.groupBy(*group_by).agg((F.count("*") / fraction).alias("_size"))
+    hot, seen = materialize_observed(sizes.where(F.col("_size") > limit), rows=F.sum("_size"))
+    return hot, seen["rows"]
 
 
 def _scan_whole_groups(
-    rows: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    scans: dict[str, Scan],
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], scans: Mapping[str, Scan]
 ) -> DataFrame:
     window = Window.partitionBy(*group_by).orderBy(*order_by)
     return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
 
 
 def _scan_ranges(
-    rows: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    scans: dict[str, Scan],
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], scans: Mapping[str, Scan]
 ) -> DataFrame:
     range_key = [*group_by, "_range"]
-    within = _scan_whole_groups(
-        rows, range_key, order_by, {**scans, "_position": sum_before(F.lit(1))}
-    )
+    numbered = {**scans, "_position": sum_before(F.lit(1))}
+    within = materialize(_scan_whole_groups(rows, range_key, order_by, numbered))
     summaries = within.groupBy(*range_key).agg(
         *[scan.summarize(scan.value, F.col("_position")).alias(name) for name, scan in scans.items()]
     )

@@ -4,6 +4,7 @@ Counting first collapses ties map-side, so only distinct values are ever sorted,
 very many of those is sorted in several ranges.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,33 +12,34 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.ordered import group_sum, scan_in_order, sum_before
 from wardstar.operators.relational import join_null_safe
+from wardstar.sources.scratch import materialize_counted
 
 MIN_PAIRS = 3
 
 
-def value_ranks(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, group_by: Sequence[str], value: str, row_bound: float = math.inf
+) -> DataFrame:
     """One row per group and distinct value, with the rows that tie, sort below, and are in all.
 
     These counts are `ties`, `below` and `group_size`. Values ascend, and nulls come last.
+    `row_bound` is that of `scan_in_order`.
     """
     counts = rows.groupBy(*group_by, value).agg(F.count("*").alias("ties"))
-    order = [F.asc_nulls_last(value)]
-    return scan_in_order(
-        counts, group_by, order, below=sum_before("ties"), group_size=group_sum("ties")
-    )
+    scans = {"below": sum_before("ties"), "group_size": group_sum("ties")}
+    return scan_in_order(counts, group_by, [F.asc_nulls_last(value)], scans, row_bound=row_bound)
 
 
-def with_percent_ranks(
-    rows: DataFrame, value: str, groupings: Mapping[str, Sequence[str]]
-) -> DataFrame:
+def with_percent_ranks(rows: DataFrame, value: str, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add the percent rank of `value` within each grouping, in a column of the grouping's name.
 
     Groupings are lists of text columns; null is a group. Null values rank last and count in the
-    group's size. `rows` is read twice, so it should be stored or cheap.
+    group's size.
     """
+    rows, row_count = materialize_counted(rows)
     groups = {name: F.array(F.lit(name), *columns) for name, columns in groupings.items()}
     stacked = rows.select(F.explode(F.array(*groups.values())).alias("_group"), value)
-    ranks = value_ranks(stacked, ["_group"], value)
+    ranks = value_ranks(stacked, ["_group"], value, row_count)
     share = F.col("below") / F.greatest(F.col("group_size") - 1, F.lit(1))
     for name, group in groups.items():
         shares = ranks.select("_group", value, share.alias(name))
@@ -46,14 +48,18 @@ def with_percent_ranks(
 
 
 def exact_quantiles(
-    rows: DataFrame, group_by: Sequence[str], value: str, **fractions: float
+    rows: DataFrame,
+    group_by: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    row_bound: float = math.inf,
 ) -> DataFrame:
     """One row per group with the named quantiles of its non-null values.
 
     The quantile p is interpolated linearly at sorted position p * (n - 1). Spark's `percentile`
     gives the same, but gathers all distinct values of a group in the memory of one task.
     """
-    ranks = value_ranks(rows.where(F.isnotnull(value)), group_by, value)
+    ranks = value_ranks(rows.where(F.isnotnull(value)), group_by, value, row_bound)
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("below") <= position, F.col(value)))
@@ -71,11 +77,12 @@ def correlations(rows: DataFrame, group_by: Sequence[str], x: str, y: str) -> Da
     """One row per group with `n_pairs`, `pearson_r` and `spearman_rho` of its complete pairs.
 
     Tied ranks are averaged. Both correlations are null with fewer than three pairs or if either
-    side is constant. `rows` is read twice, so it should be stored or cheap.
+    side is constant.
     """
-    pairs = rows.select(*group_by, x, y).dropna(subset=[x, y])
+    pairs, pair_count = materialize_counted(rows.select(*group_by, x, y).dropna(subset=[x, y]))
+    sides = pairs.unpivot(list(group_by), [x, y], "_side", "_value")
+    ranks = value_ranks(sides, [*group_by, "_side"], "_value", pair_count)
     rank_key = [*group_by, "_side", "_value"]
-    ranks = value_ranks(pairs.unpivot(list(group_by), [x, y], *rank_key[-2:]), rank_key[:-1], "_value")
     # The average rank of a value less the mean rank of its group.
     centered = F.col("below") + (F.col("ties") - F.col("group_size")) / 2
     for side, rank in ((x, "_x_rank"), (y, "_y_rank")):

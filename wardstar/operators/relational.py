@@ -17,7 +17,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     """
     others = [name for name in rows.columns if name not in key and name not in order_by]
     latest = rows.groupBy(*key).agg(F.max(F.struct(*order_by, *others)).alias("latest"))
-    return latest.select(*key, "latest.*").select(*rows.columns)
+    return latest.select(*[name if name in key else f"latest.{name}" for name in rows.columns])
+
+
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to derive, such as parsed text, deriving them only once.
+
+    Spark would move a plain filter below the projection and repeat the parsing inside it. It
+    leaves a generator where it is, and this one yields each row once or not at all.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
 def join_null_safe(

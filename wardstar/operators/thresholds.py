@@ -30,7 +30,7 @@ def with_band(rows: DataFrame, value: str, bands: DataFrame, threshold: str, nam
         ]
     ).withColumn("_all", F.lit(True))
     order = [value, F.asc_nulls_last("_band")]
-    scanned = scan_in_order(stops, ["_all"], order, **{name: max_before("_band")})
+    scanned = scan_in_order(stops, ["_all"], order, {name: max_before("_band")})
     found = scanned.where(F.isnull("_band")).select(value, name)
     return join_null_safe(rows, found, [value], "left")
 

@@ -20,27 +20,45 @@ READING_KEYS = ("hospital_key", "measure_key", "period_key")
 DOMAIN_SCORE_KEYS = ("hospital_key", "measure_key", "fiscal_period_key")
 
 
+def period_calendar(periods: DataFrame) -> DataFrame:
+    """Cut each domain's time into stretches that don't overlap, each with its `period_key`.
+
+    A stretch runs from `first_day` to the day before `next_day`. Where performance periods overlap,
+    it belongs to the newest fiscal year. A domain has one period per fiscal year, so few in all.
+    """
+    first, after = F.col("performance_start"), F.date_add("performance_end", 1)
+    span = F.struct("fiscal_year", first.alias("first"), after.alias("after"), "fiscal_period_key")
+    domains = (
+        periods.where(first < after)
+        .groupBy("domain")
+        .agg(F.collect_list(span).alias("spans"))
+        .withColumn("borders", F.sort_array(F.array_union("spans.first", "spans.after")))
+    )
+    day = F.col("first_day")
+    holding = F.filter("spans", lambda span: (span["first"] <= day) & (day < span["after"]))
+    return domains.select("*", F.posexplode("borders").alias("index", "first_day")).select(
+        "domain",
+        day,
+        F.get("borders", F.col("index") + 1).alias("next_day"),
+        F.array_max(holding)["fiscal_period_key"].alias("period_key"),
+    )
+
+
 def match_readings(
     readings: DataFrame, hospitals: DataFrame, measures: DataFrame, periods: DataFrame
 ) -> DataFrame:
     """Give each staged reading its three dimension keys, null where it has none.
 
-    Its period is the newest one of its domain whose span holds the reading's last day. A domain's
-    spans, one per fiscal year, are joined as one list, so overlapping spans repeat no reading.
+    Its period is the newest one of its domain whose span holds the reading's last day.
     """
-    span = F.struct("fiscal_year", "performance_start", "performance_end", "fiscal_period_key")
-    spans = periods.groupBy("domain").agg(F.sort_array(F.collect_list(span), asc=False).alias("spans"))
     domain = F.when(F.col("measure_id").isin(*ANNUAL_MEASURES), ANNUAL_DOMAIN).otherwise(ROLLING_DOMAIN)
-    holding = F.filter(
-        "spans", lambda s: F.col("end_date").between(s["performance_start"], s["performance_end"])
-    )
+    end = F.col("end_date")
+    in_stretch = (F.col("domain") == domain) & (F.col("first_day") <= end) & (end < F.col("next_day"))
     return (
         readings.join(hospitals.select("ccn", "hospital_key"), "ccn", "left")
         .join(measures.select("measure_id", "measure_key"), "measure_id", "left")
-        .withColumn("domain", domain)
-        .join(spans, "domain", "left")
-        .withColumn("period_key", F.get(holding, 0)["fiscal_period_key"])
-        .drop("domain", "spans")
+        .join(period_calendar(periods), in_stretch, "left")
+        .select(*readings.columns, *READING_KEYS)
     )
 
 

@@ -3,24 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.hashing import surrogate_key
 from wardstar.operators.ranks import with_percent_ranks
 from wardstar.plans.warehouse.facts import pivot_domain_scores
-from wardstar.sources.scratch import materialize
-from wardstar.vocabulary import (
-    BOARDING,
-    DOMAIN_SCORES,
-    IMPACT,
-    MEASURE_COLUMNS,
-    TIER,
-    TOTAL_SCORE,
-    VOLUME,
-)
+from wardstar.vocabulary import BOARDING, DOMAIN_SCORES, IMPACT, MEASURE_COLUMNS, TIER, TOTAL_SCORE, VOLUME
 
-# The columns that depend on a hospital's own rows alone.
-OWN_COLUMNS = (
-    "hospital_key",
-    "ccn",
+# The mart's columns, by the model that they come from.
+ID_COLUMNS = ("hospital_key", "ccn")
+HOSPITAL_COLUMNS = (
     "hospital_name",
     "address",
     "city",
@@ -29,14 +18,19 @@ OWN_COLUMNS = (
     "county",
     "present_in_ed",
     "present_in_hvbp",
-    VOLUME,
-    *MEASURE_COLUMNS.values(),
-    "fiscal_year",
-    TOTAL_SCORE,
+)
+EMERGENCY_COLUMNS = (VOLUME, *MEASURE_COLUMNS.values())
+SHEET_COLUMNS = ("fiscal_year", TOTAL_SCORE)
+PAYMENT_COLUMNS = (TIER, IMPACT, "payment_adjustment_factor")
+
+# The columns that depend on a hospital's own rows alone.
+OWN_COLUMNS = (
+    *ID_COLUMNS,
+    *HOSPITAL_COLUMNS,
+    *EMERGENCY_COLUMNS,
+    *SHEET_COLUMNS,
     *DOMAIN_SCORES,
-    TIER,
-    IMPACT,
-    "payment_adjustment_factor",
+    *PAYMENT_COLUMNS,
 )
 
 # The columns that also depend on its peers, and how the peers are grouped for each.
@@ -44,36 +38,20 @@ PERCENTILES = {
     "boarding_time_percentile_in_state": ("state",),
     "boarding_time_percentile_in_volume_peer_group": (VOLUME,),
 }
+PERCENTILE_INPUTS = (BOARDING, "state", VOLUME)
 
 
-def join_mart(
-    hospitals: DataFrame,
-    ed_summary: DataFrame,
-    performance: DataFrame,
-    domain_scores: DataFrame,
-    fiscal_year: int,
-) -> DataFrame:
-    """The mart without its percentiles. All joins are one to one, on the same key."""
-    measures = ed_summary.withColumn("hospital_key", surrogate_key("ccn")).drop("ccn")
-    in_year = performance.where(F.col("fiscal_year") == fiscal_year)
-    joined = hospitals.join(measures, "hospital_key", "left").join(in_year, "hospital_key", "left")
-    return with_domain_scores(joined, domain_scores, fiscal_year).select(*OWN_COLUMNS)
+def of_year(rows: DataFrame, fiscal_year: int) -> DataFrame:
+    """The rows of one fiscal year. The mart never mixes years, so its joins are one to one."""
+    return rows.where(F.col("fiscal_year") == fiscal_year)
 
 
 def with_domain_scores(hospitals: DataFrame, domain_scores: DataFrame, fiscal_year: int) -> DataFrame:
     """Add one fiscal year's rows of the domain score fact as four columns."""
-    in_year = pivot_domain_scores(domain_scores.where(F.col("fiscal_year") == fiscal_year), "hospital_key")
-    return hospitals.join(in_year, "hospital_key", "left")
-
-
-def join_overview(
-    hospitals: DataFrame, ed_summary: DataFrame, scores: DataFrame, fiscal_year: int
-) -> DataFrame:
-    """The mart's attributes, emergency measures and total score, for which no fact is needed."""
-    totals = scores.where(F.col("fiscal_year") == fiscal_year).select("ccn", TOTAL_SCORE)
-    return hospitals.join(ed_summary, "ccn", "left").join(totals, "ccn", "left")
+    wide = pivot_domain_scores(of_year(domain_scores, fiscal_year), "hospital_key")
+    return hospitals.join(wide, "hospital_key", "left")
 
 
 def with_percentiles(hospitals: DataFrame) -> DataFrame:
     """Rank each hospital's boarding time within its state and within its volume group."""
-    return with_percent_ranks(materialize(hospitals), BOARDING, PERCENTILES)
+    return with_percent_ranks(hospitals, BOARDING, PERCENTILES)

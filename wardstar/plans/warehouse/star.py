@@ -1,15 +1,18 @@
 """All models of the warehouse as lazy DataFrames over one folder of tables."""
 
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.functions.hashing import surrogate_key
+from wardstar.operators.relational import where_parsed
 from wardstar.plans.warehouse import dimensions, facts, mart, staging
 from wardstar.sources.progress import Progress
 from wardstar.sources.tables import read_table
-from wardstar.vocabulary import DEFAULT_BASE_REVENUE, DEFAULT_FISCAL_YEAR
+from wardstar.vocabulary import DEFAULT_BASE_REVENUE, DEFAULT_FISCAL_YEAR, DOMAIN_SCORES, TOTAL_SCORE
 
 LANDED_TABLES = ("hospital_reference", "ed_readings", "hospital_scores")
 REFERENCE_LISTS = ("measure_reference", "fiscal_period_reference", "adjustment_tier_reference")
@@ -22,9 +25,6 @@ TABLES = (*DIMENSIONS, *FACTS, MART)
 
 BUILD_JOB = "warehouse"
 
-# Models that are some of the mart's columns, and cheaper to derive than all of them.
-_PARTS_OF_MART = ("unranked_mart", "overview", "tiered_overview", "scored_overview", "ranked_overview")
-
 
 def _input(name: str) -> cached_property:
     return cached_property(lambda star: read_table(star.spark, star.folder_of(name), name))
@@ -54,7 +54,6 @@ class StarSchema:
         star = cls(spark, data_dir)
         if Progress(spark, data_dir, BUILD_JOB).is_finished():
             star.use(**{name: read_table(spark, data_dir, name) for name in TABLES})
-            star.use(**dict.fromkeys(_PARTS_OF_MART, star.hospital_mart))
         return star
 
     def use(self, **frames: DataFrame) -> Self:
@@ -91,7 +90,7 @@ class StarSchema:
     @cached_property
     def valued_readings(self) -> DataFrame:
         """The staged readings that have a numeric value."""
-        return self.stage_readings.where(F.isnotnull("reported_value"))
+        return where_parsed(self.stage_readings.where("score_available"), F.isnotnull("reported_value"))
 
     @cached_property
     def ed_summary(self) -> DataFrame:
@@ -142,38 +141,41 @@ class StarSchema:
             self.stage_scores, self.adjustment_tier_reference, self.base_revenue
         )
 
-    @cached_property
-    def unranked_mart(self) -> DataFrame:
-        """The mart without its two percentiles."""
-        return mart.join_mart(
-            self.dim_hospital,
-            self.ed_summary,
-            self.fact_performance,
-            self.fact_domain_score,
-            self.fiscal_year,
-        )
-
     @cached_property
     def hospital_mart(self) -> DataFrame:
         """One row per hospital, with the scores of one fiscal year."""
-        return mart.with_percentiles(self.unranked_mart)
-
-    @cached_property
-    def overview(self) -> DataFrame:
-        """The columns of the mart that most reads and analyses need, at less cost."""
-        return mart.join_overview(self.dim_hospital, self.ed_summary, self.stage_scores, self.fiscal_year)
-
-    @cached_property
-    def tiered_overview(self) -> DataFrame:
-        """The overview with each hospital's payment tier."""
-        return facts.with_tier(self.overview, self.adjustment_tier_reference)
-
-    @cached_property
-    def scored_overview(self) -> DataFrame:
-        """The overview with each hospital's four domain scores."""
-        return mart.with_domain_scores(self.overview, self.fact_domain_score, self.fiscal_year)
-
-    @cached_property
-    def ranked_overview(self) -> DataFrame:
-        """The overview with each hospital's boarding percentiles."""
-        return mart.with_percentiles(self.overview)
+        return self.mart_columns(*mart.OWN_COLUMNS, *mart.PERCENTILES)
+
+    def mart_columns(self, *columns: str) -> DataFrame:
+        """Some columns of the mart. Unless it is at hand, only the models behind them are joined."""
+        if MART in vars(self):
+            return self.hospital_mart.select(*columns)
+        if mart.PERCENTILES.keys().isdisjoint(columns):
+            return self._widen(self.dim_hospital, columns)
+        own = [name for name in mart.OWN_COLUMNS if name in (*columns, *mart.PERCENTILE_INPUTS)]
+        return mart.with_percentiles(self._widen(self.dim_hospital, own)).select(*columns)
+
+    def scored_columns(self, *columns: str) -> DataFrame:
+        """Like `mart_columns`, for the hospitals that have a score sheet in the mart's year."""
+        if MART in vars(self) or not {*mart.HOSPITAL_COLUMNS, *mart.PERCENTILES}.isdisjoint(columns):
+            scored = self.mart_columns(*dict.fromkeys([*columns, TOTAL_SCORE]))
+            return scored.where(F.isnotnull(TOTAL_SCORE)).select(*columns)
+        # Every hospital with a sheet is in the dimension, so that need not be derived.
+        return self._widen(self._sheets().withColumn("hospital_key", surrogate_key("ccn")), columns)
+
+    def _sheets(self) -> DataFrame:
+        return mart.of_year(self.stage_scores, self.fiscal_year).select("ccn", *mart.SHEET_COLUMNS)
+
+    def _widen(self, hospitals: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add to hospitals, which have both ids, those of the mart's own `columns` that they lack."""
+        lacking = set(columns) - set(hospitals.columns)
+        if lacking.intersection(mart.EMERGENCY_COLUMNS):
+            hospitals = hospitals.join(self.ed_summary, "ccn", "left")
+        if lacking.intersection(mart.PAYMENT_COLUMNS):
+            performance = mart.of_year(self.fact_performance, self.fiscal_year)
+            hospitals = hospitals.drop(*mart.SHEET_COLUMNS).join(performance, "hospital_key", "left")
+        elif lacking.intersection(mart.SHEET_COLUMNS):
+            hospitals = hospitals.join(self._sheets(), "ccn", "left")
+        if lacking.intersection(DOMAIN_SCORES):
+            hospitals = mart.with_domain_scores(hospitals, self.fact_domain_score, self.fiscal_year)
+        return hospitals.select(*columns)
