@@ -37,7 +37,7 @@ def with_quartile(pairs: DataFrame) -> DataFrame:
     Equal times always share a quartile, so quartiles may differ in size or be empty.
     """
     fractions = {f"edge_{index}": index / len(QUARTILES) for index in range(len(QUARTILES) + 1)}
-    found = exact_quantiles(_as_one_group(pairs), ["population"], BOARDING, **fractions).first()
+    found = exact_quantiles(_as_one_group(pairs), ["population"], BOARDING, fractions).first()
     edges = [F.lit(found[name] if found else None).cast("double") for name in fractions]
     index = sum((F.col(BOARDING) > edge).cast("int") for edge in edges[1:-1])
     return pairs.withColumns(
@@ -127,13 +127,13 @@ def boarding_finding(spark: SparkSession, data_dir: str, *, mart_path: str | Non
 
     It runs on the stored mart at `mart_path`, or else on the warehouse of `data_dir`.
     """
-    mart = read_parquet(spark, mart_path) if mart_path else StarSchema.open(spark, data_dir).overview
+    mart = read_parquet(spark, mart_path) if mart_path else StarSchema.open(spark, data_dir).mart_columns("ccn", BOARDING, TOTAL_SCORE)
     return finding(mart)
 
 
 def boarding_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every hospital with both metrics to its boarding quartile, to drill into the finding."""
-    return with_quartile(materialize(complete_pairs(StarSchema.open(spark, data_dir).overview)))
+    return with_quartile(materialize(complete_pairs(StarSchema.open(spark, data_dir).scored_columns("ccn", BOARDING, TOTAL_SCORE))))
 
 
 def bootstrap_quartile_means(spark: SparkSession, data_dir: str) -> DataFrame:

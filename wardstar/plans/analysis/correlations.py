@@ -75,12 +75,12 @@ def lagged_tests(domain_scores: DataFrame, periods: DataFrame, valued_readings:
 
 def correlation_by_peer_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the test of boarding time against total score in every state and volume group."""
-    return peer_group_tests(StarSchema.open(spark, data_dir).overview)
+    return peer_group_tests(StarSchema.open(spark, data_dir).mart_columns(*PEER_GROUPS.values(), BOARDING, TOTAL_SCORE))
 
 
 def measure_domain_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every numeric emergency measure with every score, to see what the total hides."""
-    return correlation_matrix(StarSchema.open(spark, data_dir).scored_overview)
+    return correlation_matrix(StarSchema.open(spark, data_dir).scored_columns(*MEASURE_COLUMNS.values(), TOTAL_SCORE, *DOMAIN_SCORES))
 
 
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def window_changes(valued_readings: DataFrame, measures: DataFrame) -> DataFrame
         with_better_sign(valued_readings, measures),
         _SERIES,
         _WINDOW_ORDER,
-        previous=previous_row("reported_value", "end_date"),
+        {"previous": previous_row("reported_value", "end_date")},
     )
     change = F.col("reported_value") - F.col("previous.reported_value")
     gain = change * F.col("better")
@@ -70,7 +70,7 @@ def benchmarks(valued_readings: DataFrame, hospitals: DataFrame) -> DataFrame:
         F.avg(value).alias("mean_value"),
         (F.sum(value * weight) / F.sum(weight)).alias("weighted_mean"),
     )
-    percentiles = exact_quantiles(readings, group, "reported_value", median_value=0.5, p90_value=0.9)
+    percentiles = exact_quantiles(readings, group, "reported_value", {"median_value": 0.5, "p90_value": 0.9})
     return join_null_safe(means, percentiles, group)
 
 

@@ -33,7 +33,7 @@ def roll_up_impact(performance: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 def quartile_tiers(scores: DataFrame) -> DataFrame:
     """Four tiers per fiscal year, starting at 0 and at the quartiles of that year's totals."""
-    quartiles = exact_quantiles(scores, ["fiscal_year"], TOTAL_SCORE, q1=0.25, q2=0.5, q3=0.75)
+    quartiles = exact_quantiles(scores, ["fiscal_year"], TOTAL_SCORE, {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     floors = F.array(F.lit(0.0), "q1", "q2", "q3")
     years = materialize(quartiles.select("fiscal_year", floors.alias("floors")))
     reached = [F.when(F.col("floors")[index] <= F.col(TOTAL_SCORE), index) for index in range(4)]

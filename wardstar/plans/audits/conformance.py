@@ -94,8 +94,7 @@ def stratified_sample(mart: DataFrame, one_in: int = AUDIT_ONE_IN) -> DataFrame:
         mart.select("ccn", "hospital_key", *stratum),
         stratum,
         ["hospital_key"],
-        before=sum_before(F.lit(1)),
-        stratum_size=group_sum(F.lit(1)),
+        {"before": sum_before(F.lit(1)), "stratum_size": group_sum(F.lit(1))},
     )
     size = F.col("stratum_size")
     count = F.ceil(size / one_in)
@@ -131,4 +130,4 @@ def domain_scores_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable five percent of the hospitals of every state and volume group."""
-    return stratified_sample(StarSchema.open(spark, data_dir).overview)
+    return stratified_sample(StarSchema.open(spark, data_dir).mart_columns("ccn", "hospital_key", "state", VOLUME))

@@ -39,7 +39,7 @@ def uncovered_stretches(ed_readings: DataFrame) -> DataFrame:
         windows.select(F.col("facility_id").alias("ccn"), "measure_id", start, end),
         series,
         [start, end],
-        covered_until=max_before(end),
+        {"covered_until": max_before(end)},
     )
     days = F.datediff(start, "covered_until") - 1
     return scanned.where(days > 0).select(
@@ -56,7 +56,7 @@ def beyond_fences(valued_readings: DataFrame) -> DataFrame:
     group = ["measure_id", "end_year"]
     readings = valued_readings.select(*columns, F.year("end_date").alias("end_year"))
     q1, q3 = F.col("q1"), F.col("q3")
-    fences = exact_quantiles(readings, group, "reported_value", q1=0.25, q3=0.75).select(
+    fences = exact_quantiles(readings, group, "reported_value", {"q1": 0.25, "q3": 0.75}).select(
         *group,
         (q1 - FENCE_RANGES * (q3 - q1)).alias("lower_fence"),
         (q3 + FENCE_RANGES * (q3 - q1)).alias("upper_fence"),

@@ -63,4 +63,4 @@ def _backfit(cells: DataFrame) -> DataFrame:
 
 def adjusted_boarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the boarding time to be expected beside each hospital's own, for a fair comparison."""
-    return with_expected_minutes(StarSchema.open(spark, data_dir).overview)
+    return with_expected_minutes(StarSchema.open(spark, data_dir).mart_columns("ccn", *FACTORS, BOARDING))

@@ -41,7 +41,7 @@ def compare_slices(before: DataFrame, after: DataFrame, slice_by: Sequence[str])
 
 def hospital_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every hospital's list entry."""
-    return entry_fingerprints(StarSchema.open(spark, data_dir).overview)
+    return entry_fingerprints(StarSchema.open(spark, data_dir).mart_columns(*LIST_COLUMNS))
 
 
 def changed_score_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,11 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
         union_all([_list_entries(mart, lists), _cursors(asked)]),
         ["list_id"],
         [F.asc_nulls_last("number"), F.asc_nulls_last("text"), "ccn", "side", "request_id"],
-        before=sum_before(is_hospital.cast("int")),
-        valued=group_sum((is_hospital & has_value).cast("int")),
-        list_size=group_sum(is_hospital.cast("int")),
+        {
+            "before": sum_before(is_hospital.cast("int")),
+            "valued": group_sum((is_hospital & has_value).cast("int")),
+            "list_size": group_sum(is_hospital.cast("int")),
+        },
     )
     entries = numbered.where(is_hospital).select(
         "list_id", (F.col("before") + 1).alias("position"), "ccn", "number", "text"
@@ -165,9 +167,11 @@ def paginate(mart: DataFrame, sorts: Sequence[str], page_size: int) -> DataFrame
         mart.select("ccn", labelled_values(columns, "sort_by", "sort_value")),
         ["sort_by"],
         [F.asc_nulls_last("sort_value"), "ccn"],
-        before=sum_before(F.lit(1)),
-        valued=group_sum(F.isnotnull("sort_value").cast("int")),
-        list_size=group_sum(F.lit(1)),
+        {
+            "before": sum_before(F.lit(1)),
+            "valued": group_sum(F.isnotnull("sort_value").cast("int")),
+            "list_size": group_sum(F.lit(1)),
+        },
     )
     index = _in_direction(F.col("before") + 1) - 1
     page_number = F.floor(index / page_size) + 1
@@ -194,16 +198,16 @@ def first_pages(mart: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFram
 def serve_list_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the list requests among `read_requests`. The stored pages also hold resume points."""
     requests = read_table(spark, data_dir, "read_requests")
-    pages = answer_list_requests(requests, StarSchema.open(spark, data_dir).tiered_overview)
+    pages = answer_list_requests(requests, StarSchema.open(spark, data_dir).mart_columns(*LIST_COLUMNS, TIER, BOARDING))
     return write_table(pages, output_folder(spark, output_dir), "list_pages").drop("next_cursor")
 
 
 def first_page_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the most common list read: every state's best hospitals by total score."""
-    return first_pages(StarSchema.open(spark, data_dir).overview)
+    return first_pages(StarSchema.open(spark, data_dir).mart_columns(*LIST_COLUMNS))
 
 
 def paged_hospital_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all hospitals in pages, by descending total score and by ascending boarding time."""
-    pages = paginate(StarSchema.open(spark, data_dir).overview, EXPORTED_SORTS, MAX_PAGE_SIZE)
+    pages = paginate(StarSchema.open(spark, data_dir).mart_columns("ccn", *NUMBER_SORTS), EXPORTED_SORTS, MAX_PAGE_SIZE)
     return write_table(pages, output_folder(spark, output_dir), "paged_hospitals")

@@ -72,9 +72,9 @@ def peer_table(mart: DataFrame, limit: int = DEFAULT_PEERS) -> DataFrame:
 def serve_peer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the peers requests among `read_requests`."""
     requests = read_table(spark, data_dir, "read_requests")
-    return answer_peer_requests(requests, StarSchema.open(spark, data_dir).ranked_overview)
+    return answer_peer_requests(requests, StarSchema.open(spark, data_dir).mart_columns(*PEER_COLUMNS, *PERCENTILES))
 
 
 def hospital_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute every hospital's ten fastest peers by state and by volume group."""
-    return peer_table(StarSchema.open(spark, data_dir).overview)
+    return peer_table(StarSchema.open(spark, data_dir).mart_columns(*PEER_COLUMNS))

@@ -74,7 +74,7 @@ def serve_profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the profile requests among `read_requests`."""
     star = StarSchema.open(spark, data_dir)
     requests = read_table(spark, data_dir, "read_requests")
-    return answer_profile_requests(requests, star.unranked_mart, star_values(star))
+    return answer_profile_requests(requests, star.mart_columns("hospital_key", *PROFILE_COLUMNS), star_values(star))
 
 
 def hospital_measures(spark: SparkSession, data_dir: str) -> DataFrame:

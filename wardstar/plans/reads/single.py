@@ -102,7 +102,7 @@ def _comes_after(value: Column, descending: bool, point: ResumePoint) -> Column:
 
 def get_profile(star: StarSchema, ccn: str) -> Row | None:
     """A hospital's profile with the list of its measure values; None for an unknown id."""
-    hospital = star.unranked_mart.where(F.col("ccn") == ccn)
+    hospital = star.mart_columns("hospital_key", *profiles.PROFILE_COLUMNS).where(F.col("ccn") == ccn)
     return profiles.nest_profiles(hospital, profiles.star_values(star)).first()
 
 

@@ -29,10 +29,10 @@ def attribute_versions(care_export: DataFrame) -> DataFrame:
         [*HOSPITAL_KEY, "submitted_at"],
         ["line_id"],
     ).drop("line_id")
-    compared = scan_in_order(submissions, HOSPITAL_KEY, ["submitted_at"], previous=previous_row("attributes"))
+    compared = scan_in_order(submissions, HOSPITAL_KEY, ["submitted_at"], {"previous": previous_row("attributes")})
     changes = compared.where(~F.equal_null("attributes", "previous.attributes")).drop("previous")
     versions = scan_in_order(
-        changes, HOSPITAL_KEY, ["submitted_at"], earlier=sum_before(F.lit(1)), next=next_row("submitted_at")
+        changes, HOSPITAL_KEY, ["submitted_at"], {"earlier": sum_before(F.lit(1)), "next": next_row("submitted_at")}
     )
     return versions.select(
         *HOSPITAL_KEY,

@@ -51,7 +51,7 @@ def rederive_touched(star: StarSchema, care_export: DataFrame, score_export: Dat
         hospital_reference=merged(star.hospital_reference, hospitals, HOSPITAL_KEY, keep_known),
         ed_readings=merged(star.ed_readings, readings, READING_KEY),
         hospital_scores=merged(star.hospital_scores, scores, SCORE_KEY),
-    ).unranked_mart
+    ).mart_columns(*OWN_COLUMNS)
 
 
 def patch_mart(mart: DataFrame, rederived: DataFrame) -> DataFrame:

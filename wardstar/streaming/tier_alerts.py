@@ -32,7 +32,7 @@ def revise_alerts(earlier: DataFrame, new: DataFrame) -> DataFrame:
     )
     distinct = lines.groupBy(*new.columns).agg(F.bool_and("is_new").alias("is_new"))
     paired = scan_in_order(
-        distinct, SCORE_KEY, SUBMISSION_ORDER, previous=previous_row(TOTAL_SCORE, TIER, "is_new")
+        distinct, SCORE_KEY, SUBMISSION_ORDER, {"previous": previous_row(TOTAL_SCORE, TIER, "is_new")}
     )
     moves = F.isnotnull("previous") & ~F.equal_null(TIER, f"previous.{TIER}")
     revised = F.when(F.col("is_new"), moves).otherwise(F.col("previous.is_new"))
