@@ -2,21 +2,52 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardstar.expected import expected_sql
+from wardstar.operators.ordered import MAX_GROUP_ROWS_SETTING
 from wardstar.sources.schemas import INPUT_SCHEMAS
 from wardstar.sources.tables import report_table, table_path
 
+# Under these settings a few rows take the ways that are meant for very many.
+CROWDED = {MAX_GROUP_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stop(Exception):
+    """Raised by a test to stop a job midway, as a lost machine would."""
+
+
+def new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with settings and views of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def started_together(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Call `run` with the parameters of each selected test that uses the fixture, by test id.
+
+    A job on a small table mostly waits for Spark to plan it, so several fit side by side.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {test.nodeid: pool.submit(run, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as "sf0.01"."""
@@ -41,6 +72,16 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def stored(folder: Path | str, name: str) -> list[dict]:
+    """The rows of a stored table, read without Spark."""
+    return pq.read_table(table_path(str(folder), name)).to_pylist()
+
+
+def file_times(folder: Path | str) -> dict[Path, int]:
+    """When each file below a folder was written, to tell whether a job touched them."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
 def records(rows: DataFrame) -> list[dict]:
     """All rows of a frame as plain Python values, with instants in UTC."""
     return rows.toArrow().to_pylist()
@@ -50,7 +91,8 @@ def query(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:
         for name in INPUT_SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+            path = table_path(data_dir, name)
+            database.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(name)
         return database.sql(sql).to_arrow_table().to_pylist()
 
 

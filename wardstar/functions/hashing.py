@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from wardstar.functions import ColumnOrName, as_column
 from wardstar.functions.numbers import plain_decimal
 
-# What a null part of a surrogate key is hashed as. It is dbt's token, so keys made there match.
+# What a null part of a surrogate key is hashed as. It is the customary token, so existing keys match.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 # The characters that JSON escapes with a backslash and a letter, and those letters.
@@ -91,8 +91,16 @@ def combined_hash(row_hashes: ColumnOrName) -> Column:
     return F.when(rows > 0, F.sha2(F.concat_ws(":", rows, *sums), 256))
 
 
-def poisson_weight(*parts: ColumnOrName) -> Column:
-    """A Poisson draw with mean 1. It comes from a hash, so a retried task draws the same."""
-    uniform = F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(2**53)
-    chances = (math.exp(-1) / math.factorial(count) for count in range(_MAX_POISSON_DRAW))
-    return sum((uniform >= limit).cast("int") for limit in accumulate(chances))
+def uniform_draw(*parts: ColumnOrName) -> Column:
+    """A number from 0 up to 1. It comes from a hash of the parts, so a retried task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(2**53)
+
+
+def poisson_draw(uniform: ColumnOrName) -> Column:
+    """Turn a `uniform_draw` into a Poisson draw with mean 1."""
+    uniform = as_column(uniform)
+    limits = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MAX_POISSON_DRAW))
+    draw = F.when(uniform < next(limits), 0)
+    for count, limit in enumerate(limits, start=1):
+        draw = draw.when(uniform < limit, count)
+    return draw.otherwise(_MAX_POISSON_DRAW)

@@ -10,6 +10,9 @@ from wardstar.functions import ColumnOrName, as_column
 # Spark's cast alone would also take "12d", "0x1p3", "NaN" and "inf".
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+# Digits that need no rounding and are sure to fit 32 bits.
+_SMALL_COUNT = r"^[0-9]{1,9}\z"
+
 # Decimals of up to 15 digits all name different doubles; 17 digits tell any two doubles apart.
 _SAFE_DIGITS = 15
 _MAX_DIGITS = 17
@@ -18,8 +21,10 @@ _MAX_DIGITS = 17
 def to_number(text: ColumnOrName) -> Column:
     """Read a finite decimal with optional outer spaces, sign, point and exponent."""
     text = as_column(text)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    # The remainder leaves a finite value as it is and makes NaN of an overflow such as "1e999". A
+    # comparison with infinity would have to parse the text a second time.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_DECIMAL), finite)
 
 
 def to_whole_number(text: ColumnOrName) -> Column:
@@ -30,7 +35,10 @@ def to_whole_number(text: ColumnOrName) -> Column:
 
 def to_rounded_number(text: ColumnOrName) -> Column:
     """Read a number as the nearest 32-bit integer, with halves away from zero."""
-    return F.round(to_number(text)).try_cast("int")
+    text = as_column(text)
+    # Rounding takes a detour through decimal text, which most values can be spared.
+    rounded = F.round(to_number(text)).try_cast("int")
+    return F.when(text.rlike(_SMALL_COUNT), text.try_cast("int")).otherwise(rounded)
 
 
 def plain_decimal(value: ColumnOrName) -> Column:

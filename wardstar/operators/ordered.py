@@ -21,6 +21,7 @@ MAX_GROUP_ROWS_SETTING = "spark.wardstar.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
 # Group sizes are estimated from a sample that holds about this many rows of a group at the limit.
+# The estimate only decides which way a group takes; every row is scanned either way.
 _SAMPLED_AT_LIMIT = 1_000
 
 # A hot group gets at most this many ranges per shuffle partition.

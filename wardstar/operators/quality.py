@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from wardstar.errors import QualityError
 from wardstar.functions.logic import any_null, any_of
 from wardstar.operators.relational import union_all
-from wardstar.sources.scratch import persisted
 from wardstar.sources.tables import report_table, write_table
 
 log = logging.getLogger(__name__)
@@ -26,6 +25,8 @@ log = logging.getLogger(__name__)
 # The failure count of a rule that names a column its table lacks.
 MISSING_COLUMN = -1
 
+REPORT_SCHEMA = "table_name string, check_name string, passed boolean, failure_count bigint, details string"
+
 
 class Tally(NamedTuple):
     """What a rule marked: rows, their distinct keys, keys held twice, and rows without a parent."""
@@ -203,6 +204,10 @@ class CheckResult:
             return "a column is missing"
         return f"{self.rule.counts}: {self.failure_count}"
 
+    def report_line(self) -> tuple:
+        """The result as a row of `REPORT_SCHEMA`."""
+        return self.table, self.rule.name, self.passed, self.failure_count, self.details
+
     def __str__(self) -> str:
         return f"{self.table}.{self.rule.name} - {self.details}"
 
@@ -272,16 +277,11 @@ def raise_on_failure(results: Iterable[CheckResult]) -> None:
 
 
 def write_checked(rows: DataFrame, folder: str, name: str, rules: Sequence[Rule]) -> DataFrame:
-    """Replace a table only if the new rows pass `rules`. They are computed once for both."""
-    with persisted(rows):
-        raise_on_failure(check_table(rows, name, rules))
-        return write_table(rows, folder, name)
+    """Replace a table only if the new rows pass `rules`. They are read twice, so persist costly ones."""
+    raise_on_failure(check_table(rows, name, rules))
+    return write_table(rows, folder, name)
 
 
 def check_report(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
     """Results as a table with one row per check."""
-    return report_table(
-        spark,
-        [(r.table, r.rule.name, r.passed, r.failure_count, r.details) for r in results],
-        "table_name string, check_name string, passed boolean, failure_count bigint, details string",
-    )
+    return report_table(spark, map(CheckResult.report_line, results), REPORT_SCHEMA)

@@ -1,17 +1,20 @@
 """The headline question: do hospitals with longer boarding times get lower payment scores?"""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.hashing import poisson_weight
+from wardstar.functions.hashing import poisson_draw, uniform_draw
 from wardstar.functions.significance import correlation_p_value
 from wardstar.operators.ranks import correlations, exact_quantiles
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.session import run_concurrently
-from wardstar.sources.scratch import materialize, materialize_counted
+from wardstar.sources.scratch import materialize_counted
 from wardstar.sources.tables import read_parquet
 from wardstar.vocabulary import BOARDING, BOARDING_MEASURE, TOTAL_SCORE
 
+PAIR_COLUMNS = ("ccn", BOARDING, TOTAL_SCORE)
 QUARTILES = ("Q1 (fastest)", "Q2", "Q3", "Q4 (slowest)")
 
 RESAMPLES = 500
@@ -24,20 +27,21 @@ PERCENTILE_ACCURACY = 10_000
 
 def complete_pairs(mart: DataFrame) -> DataFrame:
     """The hospitals that have both a boarding time and a total score."""
-    return mart.select("ccn", BOARDING, TOTAL_SCORE).where(F.isnotnull(BOARDING) & F.isnotnull(TOTAL_SCORE))
+    return mart.select(*PAIR_COLUMNS).where(F.isnotnull(BOARDING) & F.isnotnull(TOTAL_SCORE))
 
 
 def _as_one_group(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("population", F.lit("all"))
 
 
-def with_quartile(pairs: DataFrame) -> DataFrame:
+def with_quartile(pairs: DataFrame, row_bound: float = math.inf) -> DataFrame:
     """Add each hospital's equal-frequency quartile of boarding time, and that quartile's edges.
 
-    Equal times always share a quartile, so quartiles may differ in size or be empty.
+    Equal times always share a quartile, so quartiles may differ in size or be empty. `row_bound`
+    is that of `scan_in_order`.
     """
     fractions = {f"edge_{index}": index / len(QUARTILES) for index in range(len(QUARTILES) + 1)}
-    found = exact_quantiles(_as_one_group(pairs), ["population"], BOARDING, fractions).first()
+    found = exact_quantiles(_as_one_group(pairs), ["population"], BOARDING, fractions, row_bound).first()
     edges = [F.lit(found[name] if found else None).cast("double") for name in fractions]
     index = sum((F.col(BOARDING) > edge).cast("int") for edge in edges[1:-1])
     return pairs.withColumns(
@@ -51,12 +55,12 @@ def with_quartile(pairs: DataFrame) -> DataFrame:
 
 def finding(mart: DataFrame) -> DataFrame:
     """Mean minutes and mean score per quartile, each row with the overall rank correlation."""
-    hospitals, in_mart = materialize_counted(mart.select("ccn", BOARDING, TOTAL_SCORE))
+    hospitals, in_mart = materialize_counted(mart.select(*PAIR_COLUMNS))
     pairs = complete_pairs(hospitals)
     quartiles, test = run_concurrently(
         mart.sparkSession,
         [
-            lambda: with_quartile(pairs),
+            lambda: with_quartile(pairs, in_mart),
             lambda: correlations(_as_one_group(pairs), ["population"], BOARDING, TOTAL_SCORE).first(),
         ],
     )
@@ -83,7 +87,8 @@ def bootstrap_means(quartiles: DataFrame, resamples: int = RESAMPLES) -> DataFra
     means = (
         quartiles.repartition(quartiles.sparkSession.sparkContext.defaultParallelism, "ccn")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("weight", poisson_weight("ccn", "resample"))
+        .withColumn("uniform", uniform_draw("ccn", "resample"))
+        .withColumn("weight", poisson_draw("uniform"))
         .groupBy("boarding_quartile", "resample")
         .agg(F.try_divide(F.sum(score * weight), F.sum(weight)).alias("mean"))
     )
@@ -127,13 +132,15 @@ def boarding_finding(spark: SparkSession, data_dir: str, *, mart_path: str | Non
 
     It runs on the stored mart at `mart_path`, or else on the warehouse of `data_dir`.
     """
-    mart = read_parquet(spark, mart_path) if mart_path else StarSchema.open(spark, data_dir).mart_columns("ccn", BOARDING, TOTAL_SCORE)
-    return finding(mart)
+    if mart_path:
+        return finding(read_parquet(spark, mart_path))
+    return finding(StarSchema.open(spark, data_dir).mart_columns(*PAIR_COLUMNS))
 
 
 def boarding_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every hospital with both metrics to its boarding quartile, to drill into the finding."""
-    return with_quartile(materialize(complete_pairs(StarSchema.open(spark, data_dir).scored_columns("ccn", BOARDING, TOTAL_SCORE))))
+    scored = StarSchema.open(spark, data_dir).scored_columns(*PAIR_COLUMNS)
+    return with_quartile(*materialize_counted(complete_pairs(scored)))
 
 
 def bootstrap_quartile_means(spark: SparkSession, data_dir: str) -> DataFrame:

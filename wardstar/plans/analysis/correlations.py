@@ -10,7 +10,6 @@ from wardstar.functions.significance import correlation_p_value
 from wardstar.operators.ranks import correlations
 from wardstar.operators.relational import labelled_values
 from wardstar.plans.warehouse.star import StarSchema
-from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import report_table
 from wardstar.vocabulary import (
     BOARDING,
@@ -32,8 +31,7 @@ def _rounded(name: str) -> Column:
 def peer_group_tests(mart: DataFrame) -> DataFrame:
     """Spearman's correlation of boarding time and total score in each state and volume group."""
     group = ["peer_group", "group_value"]
-    hospitals = materialize(mart.select(*PEER_GROUPS.values(), BOARDING, TOTAL_SCORE))
-    pairs = hospitals.select(BOARDING, TOTAL_SCORE, labelled_values(PEER_GROUPS, *group))
+    pairs = mart.select(BOARDING, TOTAL_SCORE, labelled_values(PEER_GROUPS, *group))
     p_value = F.round(correlation_p_value("spearman_rho", "n_pairs"), P_VALUE_DECIMALS)
     tests = correlations(pairs, group, BOARDING, TOTAL_SCORE)
     return tests.select(*group, "n_pairs", _rounded("spearman_rho"), p_value.alias("p_value"))
@@ -43,11 +41,8 @@ def correlation_matrix(mart: DataFrame) -> DataFrame:
     """Both correlations for each numeric emergency measure with each payment score."""
     measures, scores = list(MEASURE_COLUMNS.values()), [TOTAL_SCORE, *DOMAIN_SCORES]
     group = ["ed_measure", "score_name"]
-    pairs = (
-        materialize(mart.select(*measures, *scores).dropna(how="all", subset=scores))
-        .unpivot(scores, measures, "ed_measure", "measured")
-        .unpivot(["ed_measure", "measured"], scores, "score_name", "score")
-    )
+    measured = mart.unpivot(scores, measures, "ed_measure", "measured")
+    pairs = measured.unpivot(["ed_measure", "measured"], scores, "score_name", "score")
     pairings = report_table(
         mart.sparkSession, product(measures, scores), "ed_measure string, score_name string"
     )
@@ -68,19 +63,20 @@ def lagged_tests(domain_scores: DataFrame, periods: DataFrame, valued_readings:
     )
     group = ["fiscal_year", "domain", "care_year"]
     pairs = domain_scores.join(care_years, "fiscal_period_key").join(boarding, ["hospital_key", "care_year"])
-    pairs = materialize(pairs.select(*group, BOARDING, "domain_score"))
     tests = correlations(pairs, group, BOARDING, "domain_score")
     return tests.select(*group, "n_pairs", _rounded("spearman_rho"))
 
 
 def correlation_by_peer_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the test of boarding time against total score in every state and volume group."""
-    return peer_group_tests(StarSchema.open(spark, data_dir).mart_columns(*PEER_GROUPS.values(), BOARDING, TOTAL_SCORE))
+    star = StarSchema.open(spark, data_dir)
+    return peer_group_tests(star.scored_columns(*PEER_GROUPS.values(), BOARDING, TOTAL_SCORE))
 
 
 def measure_domain_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every numeric emergency measure with every score, to see what the total hides."""
-    return correlation_matrix(StarSchema.open(spark, data_dir).scored_columns(*MEASURE_COLUMNS.values(), TOTAL_SCORE, *DOMAIN_SCORES))
+    star = StarSchema.open(spark, data_dir)
+    return correlation_matrix(star.scored_columns(*MEASURE_COLUMNS.values(), TOTAL_SCORE, *DOMAIN_SCORES))
 
 
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

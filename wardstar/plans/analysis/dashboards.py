@@ -48,7 +48,7 @@ def financial_extracts(
 def dashboard_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the extracts behind both dashboards, and list each with the rows that were stored."""
     output_dir = output_folder(spark, output_dir)
-    star = StarSchema.open(spark, data_dir)
+    star = StarSchema.open(spark, data_dir).storing("dim_hospital")
     dashboards = {
         "emergency": emergency_extracts(star.hospital_mart),
         "financial": financial_extracts(star.dim_hospital, star.fact_performance, star.fact_domain_score),

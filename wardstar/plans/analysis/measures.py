@@ -7,7 +7,7 @@ from wardstar.operators.ordered import previous_row, scan_in_order
 from wardstar.operators.ranks import exact_quantiles, with_percent_ranks
 from wardstar.operators.relational import join_null_safe, latest_per_key
 from wardstar.plans.warehouse.star import StarSchema
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize_counted
 from wardstar.vocabulary import HIGHER_IS_BETTER, LOWER_IS_BETTER
 
 PERCENT_POINTS = (25, 50, 75, 90, 99)
@@ -55,22 +55,23 @@ def rank_recent_values(valued_readings: DataFrame, measures: DataFrame, hospital
     merit = (F.col("reported_value") * F.col("better")).alias("merit")
     placed = recent.join(hospitals, "ccn").select(*_SERIES, "state", "end_date", "reported_value", merit)
     groupings = {"national_percentile": ["measure_id"], "state_percentile": ["measure_id", "state"]}
-    return with_percent_ranks(materialize(placed), "merit", groupings).drop("merit")
+    return with_percent_ranks(placed, "merit", groupings).drop("merit")
 
 
 def benchmarks(valued_readings: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Means and exact percentiles per state, measure and year."""
     group = ["state", "measure_id", "end_year"]
     value, weight = F.col("reported_value"), F.when(F.col("sample_size") > 0, F.col("sample_size"))
-    readings = valued_readings.join(hospitals, "ccn").withColumn("end_year", F.year("end_date"))
-    readings = materialize(readings.select(*group, "ccn", value, "sample_size"))
+    placed = join_null_safe(valued_readings, hospitals, ["ccn"]).withColumn("end_year", F.year("end_date"))
+    readings, row_count = materialize_counted(placed.select(*group, "ccn", value, "sample_size"))
     means = readings.groupBy(*group).agg(
         F.count("*").alias("readings"),
         F.count_distinct("ccn").alias("hospitals"),
         F.avg(value).alias("mean_value"),
         (F.sum(value * weight) / F.sum(weight)).alias("weighted_mean"),
     )
-    percentiles = exact_quantiles(readings, group, "reported_value", {"median_value": 0.5, "p90_value": 0.9})
+    fractions = {"median_value": 0.5, "p90_value": 0.9}
+    percentiles = exact_quantiles(readings, group, "reported_value", fractions, row_count)
     return join_null_safe(means, percentiles, group)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.ranks import exact_quantiles
+from wardstar.plans.upkeep.restatements import with_payment_factors
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import read_table
@@ -74,6 +75,23 @@ def tier_moves(performance: DataFrame) -> DataFrame:
     )
 
 
+def compare_rates(performance: DataFrame) -> DataFrame:
+    """Per fiscal year and tier, the assumed adjustment rate beside the published ones.
+
+    A published factor of 1.01 is a rate of 0.01. Only sheets with a tier and a factor count.
+    """
+    assumed, published = F.col("synthetic_adjustment_rate"), F.col("payment_adjustment_factor") - 1
+    return (
+        performance.where(assumed.isNotNull() & published.isNotNull())
+        .groupBy("fiscal_year", TIER, assumed)
+        .agg(
+            F.count("*").alias("hospitals"),
+            F.avg(published).alias("mean_published_rate"),
+            F.avg(F.abs(published - assumed)).alias("mean_absolute_gap"),
+        )
+    )
+
+
 def impact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up the synthetic dollar impact by fiscal year, state and tier, with subtotals."""
     star = StarSchema.open(spark, data_dir)
@@ -85,6 +103,12 @@ def calibrate_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartile_tiers(read_table(spark, data_dir, "hospital_scores"))
 
 
+def tier_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each tier's assumed rate is from the published factors, before trusting the impact."""
+    notices = read_table(spark, data_dir, "payment_factors")
+    return compare_rates(with_payment_factors(StarSchema.open(spark, data_dir).fact_performance, notices))
+
+
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how hospitals move between payment tiers from one fiscal year to the next."""
     return tier_moves(StarSchema.open(spark, data_dir).fact_performance)

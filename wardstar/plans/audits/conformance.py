@@ -130,4 +130,5 @@ def domain_scores_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable five percent of the hospitals of every state and volume group."""
-    return stratified_sample(StarSchema.open(spark, data_dir).mart_columns("ccn", "hospital_key", "state", VOLUME))
+    star = StarSchema.open(spark, data_dir)
+    return stratified_sample(star.mart_columns("ccn", "hospital_key", "state", VOLUME))

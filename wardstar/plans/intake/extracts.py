@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wardstar.functions.logic import any_null
 from wardstar.functions.text import null_if_empty
 from wardstar.operators.quality import NotNull, RowCountMin, check_table, raise_on_failure
-from wardstar.operators.relational import latest_per_key
+from wardstar.operators.relational import latest_per_key, where_parsed
+from wardstar.plans.intake.published import read_published
 from wardstar.session import run_concurrently
 from wardstar.sources import csv_tables, deliveries
 from wardstar.sources.schemas import CARE_HEADERS
@@ -106,26 +107,12 @@ def read_extract(spark: SparkSession, extract_dir: str, name: str) -> DataFrame:
     return csv_tables.read_csv(spark, f"{extract_dir}/{name}.csv", schema)
 
 
-def read_care_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published care export of any size from CSV, ready for `ingest`.
-
-    Such a file has no intake stamps. A row counts as submitted when its file was last changed,
-    and a later row of a file as the later line.
-    """
-    raw = csv_tables.read_raw_csv(spark, path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("submitted_at"),
-        *[raw[header].alias(column) for header, column in CARE_HEADERS.items()],
-    )
-
-
 def emergency_records(split_files: DataFrame) -> DataFrame:
     """The emergency records of delivered care files, all fields as written."""
     needed = {*FILE_EXTRACT_COLUMNS, "condition_name"}
     headers = {header: column for header, column in CARE_HEADERS.items() if column in needed}
     records = deliveries.read_records(split_files, headers, containing=ED_CONDITION)
-    return records.where(is_emergency()).select("file_id", *FILE_EXTRACT_COLUMNS)
+    return where_parsed(records, is_emergency()).select("file_id", *FILE_EXTRACT_COLUMNS)
 
 
 def ingest_care_export(
@@ -136,7 +123,10 @@ def ingest_care_export(
     The input is `care_export`, or the published CSV export at `csv_path`.
     """
     output_dir = output_folder(spark, output_dir)
-    export = read_care_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "care_export")
+    if csv_path:
+        export = read_published(spark, csv_path, "care_export")
+    else:
+        export = read_table(spark, data_dir, "care_export")
     ingest(export, output_dir, output_dir)
     measures = read_extract(spark, output_dir, MEASURE_EXTRACT)
     counts = measures.groupBy("facility_id").agg(F.count("*").alias("measure_rows"))

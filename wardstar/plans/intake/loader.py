@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import to_number, to_whole_number
 from wardstar.functions.text import null_if_in, padded_id, strip
-from wardstar.operators.quality import CheckResult, check_report, check_table, raise_on_failure
+from wardstar.operators.quality import REPORT_SCHEMA, CheckResult, check_table, raise_on_failure
 from wardstar.session import run_concurrently
 from wardstar.sources import config, filesystem
 from wardstar.sources.config import TableSpec
@@ -35,28 +35,29 @@ class TableLoad:
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Rename and type an input by its spec. Declared columns that it lacks are skipped."""
     rows = rows.withColumnsRenamed({**spec.headers, **spec.column_map})
-    found = dict(rows.dtypes)
-    typed = rows.withColumns(
-        {
-            name: _typed(name, found[name], declared, spec.null_tokens)
-            for name, declared in spec.columns.items()
-            if name in found
-        }
+    # Only a column that is not text and has its declared type already needs no work.
+    types = {
+        name: spec.columns[name]
+        for name, found in rows.dtypes
+        if name in spec.columns and (found == "string" or found != spec.columns[name])
+    }
+    # Each step is a projection of its own, so that the next one doesn't repeat it for every use.
+    typed = (
+        rows.withColumns({name: strip(F.col(name).cast("string")) for name in types})
+        .withColumns({name: null_if_in(name, spec.null_tokens) for name in types})
+        .withColumns({name: _from_text(name, declared) for name, declared in types.items()})
     )
-    if spec.id_column not in found:
+    if spec.id_column not in typed.columns:
         return typed
     return typed.withColumn(spec.id_column, padded_id(spec.id_column))
 
 
-def _typed(name: str, found: str, declared: str, null_tokens: Sequence[str]) -> Column:
-    if found == declared != "string":
-        return F.col(name)
-    text = null_if_in(strip(F.col(name).cast("string")), null_tokens)
+def _from_text(name: str, declared: str) -> Column:
     if declared == "double":
-        return to_number(text)
+        return to_number(name)
     if declared == "int":
-        return to_whole_number(text)
-    return text.try_cast(declared)
+        return to_whole_number(name)
+    return F.col(name).try_cast(declared)
 
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -118,9 +119,11 @@ def load_sources(
     results = [result for load in loads for result in load.results]
     if halt:
         raise_on_failure(results)
-    counts = [(spec.name, count_stored(spark, output_dir, spec.name)) for spec in specs]
-    landed = report_table(spark, counts, "table_name string, landed_rows bigint")
-    return check_report(spark, results).join(landed, "table_name")
+    names = [spec.name for spec in specs]
+    counts = run_concurrently(spark, [partial(count_stored, spark, output_dir, name) for name in names])
+    landed = dict(zip(names, counts, strict=True))
+    lines = [(*result.report_line(), landed[result.table]) for result in results]
+    return report_table(spark, lines, f"{REPORT_SCHEMA}, landed_rows bigint")
 
 
 def load_ed_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

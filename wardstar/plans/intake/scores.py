@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.logic import any_of
 from wardstar.operators.quality import check_report, check_table
-from wardstar.operators.relational import latest_per_key
+from wardstar.operators.relational import latest_per_key, where_parsed
 from wardstar.plans.intake import loader
 from wardstar.session import run_concurrently
 from wardstar.sources import deliveries
 from wardstar.sources.config import TableSpec, find_source
 from wardstar.sources.scratch import output_folder, persisted
-from wardstar.sources.tables import read_parquet, read_table, table_path, write_table
+from wardstar.sources.tables import read_table, write_table
 from wardstar.vocabulary import DOMAIN_SCORES, SCORE_KEY, SUBMISSION_ORDER, TOTAL_SCORE
 
 
@@ -41,14 +41,14 @@ def _is_rejected() -> Column:
 
 def accepted_lines(score_export: DataFrame) -> DataFrame:
     """The typed score lines that break no rule, corrections and repeats included."""
-    return loader.conform(score_export, score_spec()).where(~_is_rejected())
+    return where_parsed(loader.conform(score_export, score_spec()), ~_is_rejected())
 
 
 def rejected_lines(score_export: DataFrame) -> DataFrame:
     """Each line that breaks a rule, once: its typed key, its `raw` values and its `broken_rules`."""
     typed = loader.conform(score_export.withColumn("raw", F.struct("*")), score_spec())
     broken = F.array_compact(F.array(*[F.when(found, name) for name, found in line_rules().items()]))
-    rejected = typed.where(_is_rejected())
+    rejected = where_parsed(typed, _is_rejected())
     return rejected.select("line_id", *SCORE_KEY, broken.alias("broken_rules"), "raw").distinct()
 
 
@@ -64,10 +64,10 @@ def store_rejected(score_export: DataFrame, quarantine_dir: str) -> DataFrame:
 
 
 def _land_reporting(rows: DataFrame, spec: TableSpec, output_dir: str) -> DataFrame:
-    spark = rows.sparkSession
-    load = loader.land(rows, spec, output_dir, halt=False)
-    write_table(check_report(spark, load.results), output_dir, f"{spec.name}_checks")
-    return read_parquet(spark, table_path(output_dir, spec.name), rows.schema)
+    """Store the results of the declared checks, then land all rows whatever the results are."""
+    results = check_table(rows, spec.name, spec.rules)
+    write_table(check_report(rows.sparkSession, results), output_dir, f"{spec.name}_checks")
+    return write_table(rows, output_dir, spec.name)
 
 
 def load_score_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,10 +12,10 @@ from wardstar.functions.logic import any_null
 from wardstar.functions.numbers import to_number
 from wardstar.functions.text import five_digit_zip, fold, is_blank, null_if_empty, padded_id
 from wardstar.operators.quality import RowCountMin, key_rules, write_checked
-from wardstar.operators.relational import latest_per_key
+from wardstar.operators.relational import latest_per_key, where_parsed
 from wardstar.plans.intake import extracts
 from wardstar.session import run_concurrently
-from wardstar.sources.scratch import output_folder
+from wardstar.sources.scratch import output_folder, persisted
 from wardstar.sources.tables import read_table, write_table
 from wardstar.vocabulary import (
     HOSPITAL_KEY,
@@ -66,9 +66,8 @@ def hospital_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def reading_lines(lines: DataFrame) -> DataFrame:
-    """The typed reading of every usable emergency line, corrections and repeats included."""
-    typed = lines.select(
+def _typed_readings(lines: DataFrame, *further: Column) -> DataFrame:
+    return lines.select(
         padded_id("facility_id").alias("facility_id"),
         "measure_id",
         "measure_name",
@@ -80,8 +79,13 @@ def reading_lines(lines: DataFrame) -> DataFrame:
         "sample_size",
         "footnote",
         *SUBMISSION_ORDER,
+        *further,
     )
-    return typed.where(~any_null(READING_KEY))
+
+
+def reading_lines(lines: DataFrame) -> DataFrame:
+    """The typed reading of every usable emergency line, corrections and repeats included."""
+    return where_parsed(_typed_readings(lines), ~any_null(READING_KEY))
 
 
 def latest_hospitals(lines: DataFrame) -> DataFrame:
@@ -98,25 +102,33 @@ def latest_readings(lines: DataFrame) -> DataFrame:
 
 def store_hospitals(spark: SparkSession, extract_dir: str, output_dir: str) -> DataFrame:
     """Turn the stored hospital extract into the table `hospital_reference`."""
-    hospitals = latest_hospitals(extracts.read_extract(spark, extract_dir, extracts.HOSPITAL_EXTRACT))
+    lines = extracts.read_extract(spark, extract_dir, extracts.HOSPITAL_EXTRACT)
     rules = [RowCountMin(minimum=1), *key_rules(HOSPITAL_KEY)]
-    return write_checked(hospitals, output_dir, "hospital_reference", rules)
+    with persisted(latest_hospitals(lines)) as hospitals:
+        return write_checked(hospitals, output_dir, "hospital_reference", rules)
 
 
-def store_readings(
-    spark: SparkSession, extract_dir: str, output_dir: str, quarantine_dir: str
-) -> DataFrame:
-    """Turn the stored measure extract into the table `ed_readings`; set unusable lines aside."""
+def store_readings(spark: SparkSession, extract_dir: str, output_dir: str, quarantine_dir: str) -> DataFrame:
+    """Turn the stored measure extract into the table `ed_readings`; set unusable lines aside.
+
+    Parsing the CSV files is most of the work, so both tables come from one pass over them: an
+    unusable line goes through the deduplication under a key of its own, which is the line itself.
+    """
     lines = extracts.read_extract(spark, extract_dir, extracts.MEASURE_EXTRACT)
+    typed = _typed_readings(lines, F.struct("*").alias("line"))
+    typed = typed.withColumn("unusable", F.when(any_null(READING_KEY), F.col("line"))).drop("line")
     rules = [RowCountMin(minimum=1), *key_rules(READING_KEY)]
-    readings, _ = run_concurrently(
-        spark,
-        [
-            lambda: write_checked(latest_readings(lines), output_dir, "ed_readings", rules),
-            lambda: write_table(unusable_lines(lines), quarantine_dir, "unusable_care_lines"),
-        ],
-    )
-    return readings
+    with persisted(latest_per_key(typed, [*READING_KEY, "unusable"], SUBMISSION_ORDER)) as latest:
+        readings = latest.where(F.isnull("unusable")).drop("unusable", *SUBMISSION_ORDER)
+        unusable = unusable_lines(latest.where(F.isnotnull("unusable")).select("unusable.*"))
+        stored, _ = run_concurrently(
+            spark,
+            [
+                lambda: write_checked(readings, output_dir, "ed_readings", rules),
+                lambda: write_table(unusable, quarantine_dir, "unusable_care_lines"),
+            ],
+        )
+    return stored
 
 
 def standardize_hospitals(

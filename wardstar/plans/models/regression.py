@@ -74,4 +74,5 @@ def _fit(count: int, means: np.ndarray, covariances: np.ndarray) -> Fit | None:
 
 def score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the total score on boarding time, length of stay and walk-outs."""
-    return least_squares(StarSchema.open(spark, data_dir).scored_columns(TOTAL_SCORE, *PREDICTORS), TOTAL_SCORE, PREDICTORS)
+    hospitals = StarSchema.open(spark, data_dir).scored_columns(TOTAL_SCORE, *PREDICTORS)
+    return least_squares(hospitals, TOTAL_SCORE, PREDICTORS)

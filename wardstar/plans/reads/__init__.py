@@ -1 +1,5 @@
-"""What readers ask of the warehouse: lists, profiles and peers, singly or in batches of any size."""
+"""What readers ask of the warehouse: lists, profiles and peers, singly or in batches of any size.
+
+The jobs that answer `read_requests` take them from `data_dir`. The hospitals come from the
+warehouse in `warehouse_dir`, or else from the tables beside the requests.
+"""

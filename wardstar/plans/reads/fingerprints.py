@@ -9,6 +9,7 @@ from wardstar.functions.hashing import canonical_json, combined_hash, row_hash
 from wardstar.operators.relational import union_all
 from wardstar.operators.upsert import upsert
 from wardstar.plans.intake.scores import latest_scores
+from wardstar.plans.reads.profiles import PROFILE_COLUMNS, star_values
 from wardstar.plans.reads.requests import LIST_COLUMNS
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources.tables import read_table
@@ -21,6 +22,26 @@ def entry_fingerprints(mart: DataFrame) -> DataFrame:
     return entries.select("ccn", F.sha2(canonical_json(entries.schema), 256).alias("fingerprint"))
 
 
+def profile_digests(mart: DataFrame, values: DataFrame) -> DataFrame:
+    """A digest of everything in each hospital's profile, and the number of its measure values.
+
+    The list of values is never put together: their hashes are summed map-side.
+    """
+    hospitals = mart.select("hospital_key", *PROFILE_COLUMNS)
+    parts = union_all(
+        [
+            hospitals.select("hospital_key", "ccn", row_hash(hospitals.schema).alias("hash")),
+            values.select("hospital_key", row_hash(values.schema).alias("hash")),
+        ]
+    )
+    digests = parts.groupBy("hospital_key").agg(
+        F.max("ccn").alias("ccn"),
+        F.count_if(F.isnull("ccn")).alias("measure_values"),
+        combined_hash("hash").alias("fingerprint"),
+    )
+    return digests.drop("hospital_key")
+
+
 def compare_slices(before: DataFrame, after: DataFrame, slice_by: Sequence[str]) -> DataFrame:
     """Count and fingerprint each slice of two snapshots, on the columns of `before`.
 
@@ -40,10 +61,16 @@ def compare_slices(before: DataFrame, after: DataFrame, slice_by: Sequence[str])
 
 
 def hospital_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every hospital's list entry."""
+    """Fingerprint every hospital's list entry, so that a reader can tell which ones changed."""
     return entry_fingerprints(StarSchema.open(spark, data_dir).mart_columns(*LIST_COLUMNS))
 
 
+def profile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every hospital's whole profile, so that a reader refetches only changed ones."""
+    star = StarSchema.open(spark, data_dir)
+    return profile_digests(star.mart_columns("hospital_key", *PROFILE_COLUMNS), star_values(star))
+
+
 def changed_score_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which fiscal years and states of the stored scores a merge of the export changes."""
     stored = read_table(spark, data_dir, "hospital_scores")

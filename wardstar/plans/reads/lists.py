@@ -11,12 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.ordered import group_sum, scan_in_order, sum_before
-from wardstar.operators.relational import (
-    join_null_safe,
-    labelled_values,
-    top_per_group,
-    union_all,
-)
+from wardstar.operators.relational import join_null_safe, labelled_values, top_per_group, union_all
 from wardstar.plans.reads.requests import (
     DEFAULT_PAGE_SIZE,
     FILTERS,
@@ -30,12 +25,15 @@ from wardstar.plans.reads.requests import (
 )
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.session import run_concurrently
-from wardstar.sources.scratch import materialize, output_folder
+from wardstar.sources.scratch import materialize, materialize_counted, materialize_observed, output_folder
 from wardstar.sources.tables import read_table, write_table
 from wardstar.vocabulary import BOARDING, TIER, TOTAL_SCORE, VOLUME
 
 EXPORTED_SORTS = (f"-{TOTAL_SCORE}", BOARDING)
 
+# What tells one list from another: the sorted column and the filters, null where one is not set.
+_LIST_KEY = ("field", *FILTERS)
+
 
 def _in_direction(position: Column) -> Column:
     """Translate between a position in the ascending order and one in the row's own direction."""
@@ -58,19 +56,19 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
     asked = well_formed(requests, "list").withColumns(
         {"sort_by": requested_sort(), "field": sort_field(requested_sort()), "state": F.upper("state")}
     )
-    asked = asked.withColumn("list_id", F.to_json(F.array("field", *FILTERS)))
-    lists, mart = run_concurrently(
+    demand = asked.groupBy(*_LIST_KEY).count().withColumn("list_id", F.monotonically_increasing_id())
+    (lists, seen), (hospitals, hospital_count) = run_concurrently(
         requests.sparkSession,
         [
-            lambda: materialize(asked.select("list_id", "field", *FILTERS).distinct()),
-            lambda rows=mart: materialize(rows.select(*LIST_COLUMNS, TIER, BOARDING)),
+            lambda: materialize_observed(demand, most_requests=F.zeroifnull(F.max("count"))),
+            lambda: materialize_counted(mart.select(*LIST_COLUMNS, TIER, BOARDING)),
         ],
     )
 
     is_hospital = F.isnull("request_id")
     has_value = F.isnotnull("number") | F.isnotnull("text")
     numbered = scan_in_order(
-        union_all([_list_entries(mart, lists), _cursors(asked)]),
+        union_all([_list_entries(hospitals, lists), _cursors(join_null_safe(asked, lists, _LIST_KEY))]),
         ["list_id"],
         [F.asc_nulls_last("number"), F.asc_nulls_last("text"), "ccn", "side", "request_id"],
         {
@@ -78,7 +76,10 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
             "valued": group_sum((is_hospital & has_value).cast("int")),
             "list_size": group_sum(is_hospital.cast("int")),
         },
+        row_bound=hospital_count + seen["most_requests"],
+        store=False,
     )
+    numbered = materialize(numbered)
     entries = numbered.where(is_hospital).select(
         "list_id", (F.col("before") + 1).alias("position"), "ccn", "number", "text"
     )
@@ -91,7 +92,7 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
     )
     return (
         slots.join(entries, ["list_id", "position"])
-        .join(mart, "ccn")
+        .join(hospitals, "ccn")
         .select(
             "request_id",
             "page_position",
@@ -188,17 +189,20 @@ def paginate(mart: DataFrame, sorts: Sequence[str], page_size: int) -> DataFrame
 def first_pages(mart: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Each state's first page by descending total score. One extra row tells if there are more."""
     order = [F.desc_nulls_last(TOTAL_SCORE), F.desc("ccn")]
-    leaders = top_per_group(mart.where(F.isnotnull("state")), ["state"], order, page_size + 1, "page_position")
+    placed = mart.where(F.isnotnull("state"))
+    leaders = top_per_group(placed, ["state"], order, page_size + 1, "page_position")
     has_more = F.count("*").over(Window.partitionBy("state")) > page_size
     return leaders.select(
         "state", "page_position", "ccn", "hospital_name", TOTAL_SCORE, VOLUME, has_more.alias("has_more")
     ).where(F.col("page_position") <= page_size)
 
 
-def serve_list_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer the list requests among `read_requests`. The stored pages also hold resume points."""
-    requests = read_table(spark, data_dir, "read_requests")
-    pages = answer_list_requests(requests, StarSchema.open(spark, data_dir).mart_columns(*LIST_COLUMNS, TIER, BOARDING))
+def serve_list_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Answer each list request with its page of hospitals. The stored pages also hold resume points."""
+    mart = StarSchema.open(spark, warehouse_dir or data_dir).mart_columns(*LIST_COLUMNS, TIER, BOARDING)
+    pages = answer_list_requests(read_table(spark, data_dir, "read_requests"), mart)
     return write_table(pages, output_folder(spark, output_dir), "list_pages").drop("next_cursor")
 
 
@@ -209,5 +213,6 @@ def first_page_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_hospital_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all hospitals in pages, by descending total score and by ascending boarding time."""
-    pages = paginate(StarSchema.open(spark, data_dir).mart_columns("ccn", *NUMBER_SORTS), EXPORTED_SORTS, MAX_PAGE_SIZE)
+    mart = StarSchema.open(spark, data_dir).mart_columns("ccn", *NUMBER_SORTS)
+    pages = paginate(mart, EXPORTED_SORTS, MAX_PAGE_SIZE)
     return write_table(pages, output_folder(spark, output_dir), "paged_hospitals")

@@ -46,7 +46,7 @@ def answer_peer_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
     """One row per valid peers request for a known hospital."""
     asked = well_formed(requests, "peers").select("request_id", "ccn", "row_limit")
     limit = F.coalesce("row_limit", F.lit(DEFAULT_PEERS))
-    return compare_with_peers(asked.join(mart, "ccn"), mart, limit, "request_id")
+    return compare_with_peers(join_null_safe(asked, mart, ["ccn"]), mart, limit, "request_id")
 
 
 def peer_table(mart: DataFrame, limit: int = DEFAULT_PEERS) -> DataFrame:
@@ -69,10 +69,10 @@ def peer_table(mart: DataFrame, limit: int = DEFAULT_PEERS) -> DataFrame:
     )
 
 
-def serve_peer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the peers requests among `read_requests`."""
-    requests = read_table(spark, data_dir, "read_requests")
-    return answer_peer_requests(requests, StarSchema.open(spark, data_dir).mart_columns(*PEER_COLUMNS, *PERCENTILES))
+def serve_peer_requests(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Answer each peers request with the hospital's percentiles and the fastest of its two groups."""
+    mart = StarSchema.open(spark, warehouse_dir or data_dir).mart_columns(*PEER_COLUMNS, *PERCENTILES)
+    return answer_peer_requests(read_table(spark, data_dir, "read_requests"), mart)
 
 
 def hospital_peers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.numbers import plain_decimal
 from wardstar.operators.relational import join_null_safe, union_all
 from wardstar.plans.reads.requests import well_formed
+from wardstar.plans.warehouse import facts
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import read_table
@@ -29,9 +30,11 @@ _DESCRIPTION = ("measure_name", "domain", "direction", "unit")
 _VALUE = ("reported_value", "score_raw")
 
 
-def measure_values(readings: DataFrame, domain_scores: DataFrame, measures: DataFrame) -> DataFrame:
-    """The rows of both measure facts in one list, described by the measure dimension."""
-    keys = ("hospital_key", "measure_key")
+def measure_values(
+    readings: DataFrame, domain_scores: DataFrame, measures: DataFrame, hospital: str = "hospital_key"
+) -> DataFrame:
+    """The rows of both measure facts in one list, under the id column `hospital`, with descriptions."""
+    keys = (hospital, "measure_key")
     emergency = readings.select(*keys, F.lit("ed").alias("fact_source"), "start_date", "end_date", *_VALUE)
     payment = domain_scores.select(
         *keys,
@@ -42,7 +45,7 @@ def measure_values(readings: DataFrame, domain_scores: DataFrame, measures: Data
     )
     when = ("start_date", "end_date", "fiscal_year")
     described = union_all([emergency, payment]).join(measures, "measure_key")
-    return described.select("hospital_key", "fact_source", "measure_id", *when, *_DESCRIPTION, *_VALUE)
+    return described.select(hospital, "fact_source", "measure_id", *when, *_DESCRIPTION, *_VALUE)
 
 
 def nest_profiles(hospitals: DataFrame, values: DataFrame) -> DataFrame:
@@ -70,15 +73,19 @@ def star_values(star: StarSchema) -> DataFrame:
     return measure_values(star.fact_ed_measure, star.fact_domain_score, star.dim_measure)
 
 
-def serve_profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the profile requests among `read_requests`."""
-    star = StarSchema.open(spark, data_dir)
-    requests = read_table(spark, data_dir, "read_requests")
-    return answer_profile_requests(requests, star.mart_columns("hospital_key", *PROFILE_COLUMNS), star_values(star))
+def serve_profile_requests(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Answer each profile request with the hospital's scores and the list of its measure values."""
+    star = StarSchema.open(spark, warehouse_dir or data_dir)
+    mart = star.mart_columns("hospital_key", *PROFILE_COLUMNS)
+    return answer_profile_requests(read_table(spark, data_dir, "read_requests"), mart, star_values(star))
 
 
 def hospital_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All emergency readings and domain scores of every hospital, in one long list."""
-    star = StarSchema.open(spark, data_dir)
-    ids = star.dim_hospital.select("hospital_key", "ccn")
-    return ids.join(star_values(star), "hospital_key").drop("hospital_key")
+    star = StarSchema(spark, data_dir)
+    # The facts keep their ccn here; getting it back from the dimension would shuffle every row.
+    readings = facts.reading_facts(star.matched_readings, "ccn")
+    domain_scores = facts.domain_score_facts(star.matched_domain_scores, "ccn")
+    return measure_values(readings, domain_scores, star.dim_measure, "ccn")

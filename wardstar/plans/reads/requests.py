@@ -75,7 +75,7 @@ def request_statuses(requests: DataFrame, hospitals: DataFrame) -> DataFrame:
     return looked_up.unionByName(checked.where(~names_hospital).select(*looked_up.columns))
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_requests(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Give each of the `read_requests` its outcome: 'ok', or the first reason to reject it."""
-    requests = read_table(spark, data_dir, "read_requests")
-    return request_statuses(requests, StarSchema.open(spark, data_dir).dim_hospital)
+    hospitals = StarSchema.open(spark, warehouse_dir or data_dir).dim_hospital
+    return request_statuses(read_table(spark, data_dir, "read_requests"), hospitals)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardstar.errors import InvalidRequestError
+from wardstar.functions.hashing import surrogate_key
 from wardstar.functions.logic import all_of
 from wardstar.plans.reads import peers, profiles, requests
 from wardstar.plans.warehouse.star import StarSchema
@@ -103,7 +104,9 @@ def _comes_after(value: Column, descending: bool, point: ResumePoint) -> Column:
 def get_profile(star: StarSchema, ccn: str) -> Row | None:
     """A hospital's profile with the list of its measure values; None for an unknown id."""
     hospital = star.mart_columns("hospital_key", *profiles.PROFILE_COLUMNS).where(F.col("ccn") == ccn)
-    return profiles.nest_profiles(hospital, profiles.star_values(star)).first()
+    # A condition on the key itself reaches the scans of the stored facts.
+    values = profiles.star_values(star).where(F.col("hospital_key") == surrogate_key(F.lit(ccn)))
+    return profiles.nest_profiles(hospital, values).first()
 
 
 def get_peers(mart: DataFrame, ccn: str, limit: int = requests.DEFAULT_PEERS) -> Row | None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from wardstar.operators.ordered import next_row, previous_row, scan_in_order, su
 from wardstar.operators.relational import latest_per_key
 from wardstar.plans.intake.extracts import keyed_lines
 from wardstar.plans.intake.standardize import hospital_lines, reading_lines
-from wardstar.sources.scratch import output_folder
+from wardstar.sources.scratch import materialize_counted, output_folder
 from wardstar.sources.tables import read_table, write_table
 from wardstar.vocabulary import HOSPITAL_KEY, SUBMISSION_ORDER
 
@@ -29,11 +30,11 @@ def attribute_versions(care_export: DataFrame) -> DataFrame:
         [*HOSPITAL_KEY, "submitted_at"],
         ["line_id"],
     ).drop("line_id")
-    compared = scan_in_order(submissions, HOSPITAL_KEY, ["submitted_at"], {"previous": previous_row("attributes")})
+    submissions, row_count = materialize_counted(submissions)
+    in_time = partial(scan_in_order, group_by=HOSPITAL_KEY, order_by=["submitted_at"], row_bound=row_count)
+    compared = in_time(submissions, scans={"previous": previous_row("attributes")}, store=False)
     changes = compared.where(~F.equal_null("attributes", "previous.attributes")).drop("previous")
-    versions = scan_in_order(
-        changes, HOSPITAL_KEY, ["submitted_at"], {"earlier": sum_before(F.lit(1)), "next": next_row("submitted_at")}
-    )
+    versions = in_time(changes, scans={"earlier": sum_before(F.lit(1)), "next": next_row("submitted_at")})
     return versions.select(
         *HOSPITAL_KEY,
         (F.col("earlier") + 1).cast("int").alias("version_number"),

@@ -6,24 +6,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import union_all
+from wardstar.operators.relational import latest_per_key, union_all
 from wardstar.operators.upsert import Resolver, take_incoming, upsert
 from wardstar.plans.intake.extracts import keyed_lines
 from wardstar.plans.intake.scores import latest_scores
-from wardstar.plans.intake.standardize import latest_hospitals, latest_readings
+from wardstar.plans.intake.standardize import latest_hospitals, reading_lines
 from wardstar.plans.upkeep.merges import keep_known
 from wardstar.plans.warehouse.mart import OWN_COLUMNS, PERCENTILES, with_percentiles
+from wardstar.plans.warehouse.staging import SUMMARY_INPUTS
 from wardstar.plans.warehouse.star import MART, StarSchema
 from wardstar.session import run_concurrently
-from wardstar.sources.rewrite import rewrite_table, seed_table
+from wardstar.sources.journaled import JournaledTable
 from wardstar.sources.scratch import materialize, output_folder
-from wardstar.sources.tables import read_table, table_path
+from wardstar.sources.tables import read_table
 from wardstar.vocabulary import (
     BOARDING,
     DEFAULT_FISCAL_YEAR,
     HOSPITAL_KEY,
     READING_KEY,
     SCORE_KEY,
+    SUBMISSION_ORDER,
     TIER,
     TOTAL_SCORE,
     VOLUME,
@@ -33,24 +35,27 @@ from wardstar.vocabulary import (
 def rederive_touched(star: StarSchema, care_export: DataFrame, score_export: DataFrame) -> DataFrame:
     """The mart rows, without percentiles, of the hospitals that the exports speak of.
 
-    Such a row depends on one hospital's data alone, so only that data is merged and joined. `star`
-    must be unused; it is narrowed to those hospitals.
+    Such a row depends on one hospital's data alone, so only that data is merged and joined.
     """
     lines = keyed_lines(care_export)
-    standardized = [latest_hospitals(lines), latest_readings(lines), latest_scores(score_export)]
-    incoming = run_concurrently(star.spark, [partial(materialize, rows) for rows in standardized])
-    touched = materialize(union_all(rows.select("facility_id") for rows in incoming).distinct())
+    hospitals, scores = run_concurrently(
+        star.spark,
+        [partial(materialize, rows) for rows in (latest_hospitals(lines), latest_scores(score_export))],
+    )
+    # Every reading comes with its hospital's attributes, so no id of the exports is missing here.
+    touched = union_all([hospitals, scores]).select("facility_id")
+    readings = reading_lines(lines).select(*SUMMARY_INPUTS, *SUBMISSION_ORDER)
+    readings = latest_per_key(readings, READING_KEY, SUBMISSION_ORDER)
 
     def merged(
         stored: DataFrame, new: DataFrame, key: Sequence[str], resolve: Resolver = take_incoming
     ) -> DataFrame:
         return upsert(stored.join(touched, "facility_id", "left_semi"), new, key, resolve)
 
-    hospitals, readings, scores = incoming
-    return star.use(
+    return star.using(
         hospital_reference=merged(star.hospital_reference, hospitals, HOSPITAL_KEY, keep_known),
-        ed_readings=merged(star.ed_readings, readings, READING_KEY),
-        hospital_scores=merged(star.hospital_scores, scores, SCORE_KEY),
+        ed_readings=merged(star.ed_readings.select(*SUMMARY_INPUTS), readings, READING_KEY),
+        hospital_scores=materialize(merged(star.hospital_scores, scores, SCORE_KEY)),
     ).mart_columns(*OWN_COLUMNS)
 
 
@@ -73,15 +78,14 @@ def incremental_mart_refresh(
 
     `data_dir` holds the exports and the landed tables that the stored mart stands for.
     """
-    new_star = partial(StarSchema, spark, data_dir, fiscal_year=fiscal_year)
-    path = table_path(output_folder(spark, output_dir), MART)
+    star, output_dir = StarSchema(spark, data_dir, fiscal_year=fiscal_year), output_folder(spark, output_dir)
     care, scores = (read_table(spark, data_dir, name) for name in ("care_export", "score_export"))
-    _, rederived = run_concurrently(
+    stored, rederived = run_concurrently(
         spark,
         [
-            lambda: seed_table(spark, path, lambda: new_star().hospital_mart),
-            lambda: rederive_touched(new_star(), care, scores),
+            lambda: JournaledTable.open(spark, output_dir, MART, lambda: star.hospital_mart),
+            lambda: materialize(rederive_touched(star, care, scores)),
         ],
     )
-    refreshed = rewrite_table(spark, path, lambda mart: patch_mart(mart, rederived))
+    refreshed = stored.rewrite(lambda mart: patch_mart(mart, rederived))
     return refreshed.select("ccn", "state", VOLUME, BOARDING, TOTAL_SCORE, TIER, *PERCENTILES, "change_kind")

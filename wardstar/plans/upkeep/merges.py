@@ -11,9 +11,9 @@ from wardstar.plans.intake.extracts import keyed_lines
 from wardstar.plans.intake.scores import latest_scores, store_rejected
 from wardstar.plans.intake.standardize import latest_hospitals, latest_readings
 from wardstar.session import run_concurrently
-from wardstar.sources.rewrite import rewrite_table, seed_table
+from wardstar.sources.journaled import JournaledTable
 from wardstar.sources.scratch import output_folder
-from wardstar.sources.tables import read_table, table_path
+from wardstar.sources.tables import read_table
 from wardstar.vocabulary import HOSPITAL_KEY, READING_KEY, SCORE_KEY, UNKNOWN
 
 
@@ -23,22 +23,20 @@ def keep_known(incoming: Column, stored: Column) -> Column:
 
 
 def merge_into(
-    path: str, incoming: DataFrame, key: Sequence[str], resolve: Resolver = take_incoming
+    target: JournaledTable, incoming: DataFrame, key: Sequence[str], resolve: Resolver = take_incoming
 ) -> DataFrame:
-    """Upsert rows into the stored table at `path`, and return it with each row's `merge_action`.
+    """Upsert rows into a stored table, and return it with each row's `merge_action`.
 
     The table is left as it was if the merged keys are not filled and unique.
     """
-    return rewrite_table(
-        incoming.sparkSession,
-        path,
-        change=lambda target: upsert(target, incoming, key, resolve),
-        check=lambda merged: raise_on_failure(check_table(merged, path, key_rules(key))),
+    return target.rewrite(
+        change=lambda stored: upsert(stored, incoming, key, resolve),
+        check=lambda merged: raise_on_failure(check_table(merged, target.name, key_rules(key))),
     )
 
 
-def _working_copy(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> str:
-    return seed_table(spark, table_path(output_dir, name), lambda: read_table(spark, data_dir, name))
+def _working_copy(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> JournaledTable:
+    return JournaledTable.open(spark, output_dir, name, lambda: read_table(spark, data_dir, name))
 
 
 def merge_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

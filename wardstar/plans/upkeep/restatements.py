@@ -10,7 +10,7 @@ from wardstar.plans.intake.scores import latest_scores
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.session import run_concurrently
 from wardstar.sources import filesystem
-from wardstar.sources.rewrite import rewrite_table, seed_table
+from wardstar.sources.journaled import JournaledTable
 from wardstar.sources.schemas import INPUT_SCHEMAS
 from wardstar.sources.scratch import materialize, materialize_counted, output_folder
 from wardstar.sources.tables import MARK_SUCCESS, read_parquet, read_table, table_path, write_parquet
@@ -93,7 +93,7 @@ def backfill_payment_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill the stored performance fact's payment factors from the published notices."""
-    path = table_path(output_folder(spark, output_dir), "fact_performance")
-    seed_table(spark, path, lambda: StarSchema(spark, data_dir).fact_performance)
+    star, output_dir = StarSchema(spark, data_dir), output_folder(spark, output_dir)
+    fact = JournaledTable.open(spark, output_dir, "fact_performance", lambda: star.fact_performance)
     notices = read_table(spark, data_dir, "payment_factors")
-    return rewrite_table(spark, path, lambda performance: with_payment_factors(performance, notices))
+    return fact.rewrite(lambda performance: with_payment_factors(performance, notices))

@@ -14,13 +14,13 @@ from wardstar.plans.warehouse.publish import publish_table, publish_view
 from wardstar.plans.warehouse.star import (
     BUILD_JOB,
     DIMENSIONS,
-    FACTS,
     LANDED_TABLES,
     MART,
     REFERENCE_LISTS,
     TABLES,
     VIEWS,
     StarSchema,
+    is_ready,
 )
 from wardstar.session import run_concurrently
 from wardstar.sources import filesystem
@@ -29,7 +29,10 @@ from wardstar.sources.scratch import output_folder
 from wardstar.sources.tables import read_table, report_table, table_path, write_table
 from wardstar.vocabulary import DEFAULT_BASE_REVENUE, DEFAULT_FISCAL_YEAR
 
-LAYERS = (DIMENSIONS, FACTS, (MART,))
+# The tables of a layer are written side by side. The mart doesn't read the fact of the readings,
+# so the two largest jobs share the last layer.
+LAYERS = (DIMENSIONS, ("fact_domain_score", "fact_performance"), ("fact_ed_measure", MART))
+
 TEST_REPORT = "warehouse_tests"
 
 # The models whose failing tests hold a table back in a strict build.
@@ -49,7 +52,6 @@ class WarehouseBuild:
 
     def __init__(self, star: StarSchema, warehouse_dir: str):
         self.spark = star.spark
-        self.star = star
         self.warehouse_dir = warehouse_dir
         self.progress = Progress(self.spark, warehouse_dir, BUILD_JOB)
         stamps = [
@@ -57,23 +59,23 @@ class WarehouseBuild:
             for name in (*LANDED_TABLES, *REFERENCE_LISTS)
         ]
         self.progress.begin([*stamps, star.fiscal_year, float(star.base_revenue)])
-        kept = self.progress.completed()
-        star.use(**{name: read_table(self.spark, warehouse_dir, name) for name in kept})
-
-    def write(self, name: str) -> None:
-        """Write a table; the tables after it read the stored rows instead of deriving them again."""
-        self.star.use(**{name: publish_table(self.star, name, self.warehouse_dir)})
+        kept = {name: read_table(self.spark, warehouse_dir, name) for name in self.progress.completed()}
+        self.star = star.using(**kept)
 
     def complete(self, names: Iterable[str]) -> None:
-        """Write and record, side by side, those tables of a layer that are not complete yet."""
+        """Write and record those tables of a layer that are not complete yet.
+
+        Later layers read the stored rows instead of deriving them again.
+        """
 
-        def write_and_record(name: str) -> None:
-            self.write(name)
+        def store(name: str) -> tuple[str, DataFrame]:
+            table = publish_table(self.star, name, self.warehouse_dir)
             self.progress.record(name)
+            return name, table
 
         done = self.progress.completed()
-        pending = [partial(write_and_record, name) for name in names if name not in done]
-        run_concurrently(self.spark, pending)
+        pending = [partial(store, name) for name in names if name not in done]
+        self.star = self.star.using(**dict(run_concurrently(self.spark, pending)))
 
     def run(self, strict: bool = False) -> None:
         """Complete all tables, store the test report, and declare the warehouse ready.
@@ -104,23 +106,17 @@ class WarehouseBuild:
         return results
 
     def table_counts(self) -> DataFrame:
-        """The rows and the distinct hospitals of each stored table."""
-
-        def counts(name: str) -> DataFrame:
-            table = getattr(self.star, name)
-            keyed = "hospital_key" in table.columns
-            hospitals = F.count_distinct("hospital_key") if keyed else F.lit(None).cast("bigint")
-            return table.agg(
-                F.lit(name).alias("table_name"), F.count("*").alias("row_count"), hospitals.alias("hospitals")
-            )
-
-        return union_all(map(counts, TABLES))
-
-
-def is_ready(spark: SparkSession, warehouse_dir: str) -> bool:
-    """Whether the latest build ran to its end, which takes querying the mart, and the mart is whole."""
-    finished = Progress(spark, warehouse_dir, BUILD_JOB).is_finished()
-    return finished and filesystem.is_complete(spark, table_path(warehouse_dir, MART))
+        """The rows of each stored table, and its distinct hospitals if it has a hospital key."""
+        tables = {name: getattr(self.star, name).withColumn("table_name", F.lit(name)) for name in TABLES}
+        keyed = [name for name, table in tables.items() if "hospital_key" in table.columns]
+        counts = (
+            union_all(tables.values())
+            .groupBy("table_name")
+            .agg(F.count("*").alias("row_count"), F.count_distinct("hospital_key").alias("hospitals"))
+        )
+        every_table = report_table(self.spark, zip(TABLES), "table_name string")
+        listed = every_table.join(counts, "table_name", "left").fillna(0)
+        return listed.withColumn("hospitals", F.when(F.col("table_name").isin(keyed), F.col("hospitals")))
 
 
 def build_warehouse(
@@ -149,7 +145,8 @@ def resume_warehouse_build(
     output_dir = output_folder(spark, output_dir)
     abandoned = WarehouseBuild(StarSchema(spark, data_dir), output_dir)
     abandoned.complete(DIMENSIONS)
-    abandoned.write("fact_ed_measure")
+    # What a stop can leave behind: a table that is there, but without its rows.
+    write_table(report_table(spark, [], "hospital_key string"), output_dir, "fact_ed_measure")
     if is_ready(spark, output_dir):
         raise WardstarError(f"an unfinished warehouse reports ready: {output_dir}")
 

@@ -16,7 +16,6 @@ from wardstar.operators.quality import (
     check_tables,
 )
 from wardstar.plans.warehouse.star import StarSchema
-from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import report_table
 from wardstar.vocabulary import (
     HIGHER_IS_BETTER,
@@ -105,7 +104,5 @@ def model_report(spark: SparkSession, results: Iterable[CheckResult]) -> DataFra
 
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every declared test on the staging models, dimensions, facts and mart."""
-    star = StarSchema.open(spark, data_dir)
-    # Most other models join the hospital dimension, so it is derived only once.
-    star.use(dim_hospital=materialize(star.dim_hospital))
+    star = StarSchema.open(spark, data_dir).storing("dim_hospital")
     return model_report(spark, check_models(star))

@@ -4,34 +4,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.hashing import surrogate_key
-from wardstar.operators.relational import latest_per_key
+from wardstar.operators.relational import union_all
 
-_PLACE = ("city", "state", "zip_code", "county")
+_ATTRIBUTES = ("hospital_name", "address", "city", "state", "zip_code", "county")
 
 
 def hospital_dimension(hospitals: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per hospital of either staged source, with flags for where it is present.
 
-    The emergency source's attributes win; the newest score sheet fills their nulls.
+    The emergency source's attributes win; the newest score sheet fills their nulls. Both sources go
+    through one aggregation, so they are shuffled once and the result is partitioned by `ccn`.
     """
-    sheets = scores.select("ccn", "fiscal_year", "hospital_name", *_PLACE)
-    newest = latest_per_key(sheets, ["ccn"], ["fiscal_year"])
-    both = hospitals.alias("ed").join(
-        newest.alias("hvbp"), F.col("ed.ccn") == F.col("hvbp.ccn"), "full"
-    )
+    in_ed = F.col("in_ed")
+
+    def settled(name: str) -> Column:
+        return F.coalesce(F.max(F.when(in_ed, F.col(name))), F.max_by(name, "fiscal_year")).alias(name)
 
-    def either(name: str) -> Column:
-        return F.coalesce(f"ed.{name}", f"hvbp.{name}").alias(name)
-
-    return both.select(
-        surrogate_key(either("ccn")).alias("hospital_key"),
-        either("ccn"),
-        either("hospital_name"),
-        "address",
-        *map(either, _PLACE),
-        F.isnotnull("hvbp.ccn").alias("present_in_hvbp"),
-        F.isnotnull("ed.ccn").alias("present_in_ed"),
+    both = union_all([hospitals.withColumn("in_ed", F.lit(True)), scores.withColumn("in_ed", F.lit(False))])
+    conformed = both.groupBy("ccn").agg(
+        *map(settled, _ATTRIBUTES),
+        F.bool_or(~in_ed).alias("present_in_hvbp"),
+        F.bool_or(in_ed).alias("present_in_ed"),
     )
+    return conformed.select(surrogate_key("ccn").alias("hospital_key"), "*")
 
 
 def measure_dimension(measure_reference: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.hashing import surrogate_key
 from wardstar.functions.logic import all_of
 from wardstar.operators.thresholds import with_band
+from wardstar.sources.scratch import materialize
 from wardstar.vocabulary import ANNUAL_MEASURES, IMPACT, SCORE_DOMAINS, TIER, TOTAL_SCORE
 
 # The period domains of the measures reported by calendar year, and of all other measures.
@@ -50,22 +51,28 @@ def match_readings(
     """Give each staged reading its three dimension keys, null where it has none.
 
     Its period is the newest one of its domain whose span holds the reading's last day.
+
+    The hospital dimension grows too large to broadcast, but its key is a hash of the id. So the
+    readings are joined only with the few ids that it lacks, and are not shuffled while those fit
+    a broadcast.
     """
+    unknown = materialize(readings.select("ccn").distinct().join(hospitals, "ccn", "left_anti"))
     domain = F.when(F.col("measure_id").isin(*ANNUAL_MEASURES), ANNUAL_DOMAIN).otherwise(ROLLING_DOMAIN)
     end = F.col("end_date")
     in_stretch = (F.col("domain") == domain) & (F.col("first_day") <= end) & (end < F.col("next_day"))
     return (
-        readings.join(hospitals.select("ccn", "hospital_key"), "ccn", "left")
+        readings.join(unknown.withColumn("is_unknown", F.lit(True)), "ccn", "left")
         .join(measures.select("measure_id", "measure_key"), "measure_id", "left")
         .join(period_calendar(periods), in_stretch, "left")
+        .withColumn("hospital_key", F.when(F.isnull("is_unknown"), surrogate_key("ccn")))
         .select(*readings.columns, *READING_KEYS)
     )
 
 
-def reading_facts(matched: DataFrame) -> DataFrame:
-    """The matched readings that have a hospital, a measure and a period."""
+def reading_facts(matched: DataFrame, *further: str) -> DataFrame:
+    """The matched readings that have a hospital, a measure and a period, with any `further` columns."""
     values = ("start_date", "end_date", "reported_value", "score_raw", "sample_size", "footnote_code")
-    return matched.where(all_of(map(F.isnotnull, READING_KEYS))).select(*READING_KEYS, *values)
+    return matched.where(all_of(map(F.isnotnull, READING_KEYS))).select(*READING_KEYS, *values, *further)
 
 
 def match_domain_scores(scores: DataFrame, measures: DataFrame, periods: DataFrame) -> DataFrame:
@@ -85,10 +92,10 @@ def match_domain_scores(scores: DataFrame, measures: DataFrame, periods: DataFra
     )
 
 
-def domain_score_facts(matched: DataFrame) -> DataFrame:
+def domain_score_facts(matched: DataFrame, *further: str) -> DataFrame:
     """The matched domain scores that have a measure and a period; null scores stay."""
     complete = matched.where(F.isnotnull("measure_key") & F.isnotnull("fiscal_period_key"))
-    return complete.select(*DOMAIN_SCORE_KEYS, "fiscal_year", "domain", "domain_score")
+    return complete.select(*DOMAIN_SCORE_KEYS, "fiscal_year", "domain", "domain_score", *further)
 
 
 def pivot_domain_scores(domain_scores: DataFrame, *key: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.operators.quality import check_table, key_rules, raise_on_failure
+from wardstar.operators.quality import key_rules, write_checked
 from wardstar.plans.warehouse.data_tests import ID_LENGTH_TEST
 from wardstar.plans.warehouse.star import MART, StarSchema
-from wardstar.sources.scratch import output_folder
+from wardstar.sources.scratch import output_folder, persisted
 from wardstar.sources.tables import write_table
 from wardstar.vocabulary import DEFAULT_BASE_REVENUE, DEFAULT_FISCAL_YEAR
 
@@ -90,6 +90,5 @@ def hospital_mart(
     fiscal_year: int = DEFAULT_FISCAL_YEAR,
 ) -> DataFrame:
     """Store the main analysis table for one fiscal year, once its key is found filled and unique."""
-    star = StarSchema(spark, data_dir, fiscal_year=fiscal_year)
-    raise_on_failure(check_table(star.hospital_mart, MART, key_rules(["hospital_key"])))
-    return publish_table(star, MART, output_dir)
+    with persisted(StarSchema(spark, data_dir, fiscal_year=fiscal_year).hospital_mart) as mart:
+        return write_checked(mart, output_folder(spark, output_dir), MART, key_rules(["hospital_key"]))

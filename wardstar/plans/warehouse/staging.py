@@ -4,7 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import to_number, to_rounded_number
-from wardstar.vocabulary import DOMAIN_SCORES, MEASURE_COLUMNS, TOTAL_SCORE, VOLUME, VOLUME_MEASURE
+from wardstar.vocabulary import (
+    DOMAIN_SCORES,
+    MEASURE_COLUMNS,
+    READING_KEY,
+    TOTAL_SCORE,
+    VOLUME,
+    VOLUME_MEASURE,
+)
+
+# All that has to be kept of a reading to summarize its hospital again.
+SUMMARY_INPUTS = (*READING_KEY, "score_raw", "score_available")
 
 
 def _trimmed(*names: str) -> list[Column]:

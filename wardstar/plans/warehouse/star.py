@@ -1,16 +1,21 @@
-"""All models of the warehouse as lazy DataFrames over one folder of tables."""
+"""All models of the warehouse as DataFrames over one folder of tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.errors import MissingInputError
 from wardstar.functions.hashing import surrogate_key
 from wardstar.operators.relational import where_parsed
 from wardstar.plans.warehouse import dimensions, facts, mart, staging
 from wardstar.sources.progress import Progress
+from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import read_table
 from wardstar.vocabulary import DEFAULT_BASE_REVENUE, DEFAULT_FISCAL_YEAR, DOMAIN_SCORES, TOTAL_SCORE
 
@@ -26,44 +31,58 @@ TABLES = (*DIMENSIONS, *FACTS, MART)
 BUILD_JOB = "warehouse"
 
 
+def is_ready(spark: SparkSession, warehouse_dir: str) -> bool:
+    """Whether the latest build in a folder ran to its end, and its mart can be queried."""
+    if not Progress(spark, warehouse_dir, BUILD_JOB).is_finished():
+        return False
+    try:
+        read_table(spark, warehouse_dir, MART).select("ccn").first()
+    except (MissingInputError, PySparkException, Py4JJavaError):
+        return False
+    return True
+
+
 def _input(name: str) -> cached_property:
     return cached_property(lambda star: read_table(star.spark, star.folder_of(name), name))
 
 
+@dataclass
 class StarSchema:
-    """Each input table and each model is an attribute, defined when it is first asked for."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        *,
-        lists_dir: str | None = None,
-        fiscal_year: int = DEFAULT_FISCAL_YEAR,
-        base_revenue: float = DEFAULT_BASE_REVENUE,
-    ):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.lists_dir = lists_dir or data_dir
-        self.fiscal_year = fiscal_year
-        self.base_revenue = base_revenue
+    """Each input table and each model is an attribute, derived when it is first asked for.
+
+    The reference lists lie in `lists_dir`, or else beside the landed tables. Frames that are
+    `given` by name stand in for inputs or models.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    _: KW_ONLY
+    lists_dir: str | None = None
+    fiscal_year: int = DEFAULT_FISCAL_YEAR
+    base_revenue: float = DEFAULT_BASE_REVENUE
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name, frame in self.given.items():
+            setattr(self, name, frame)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read the tables of a finished build in `data_dir`; without one, derive the models."""
-        star = cls(spark, data_dir)
-        if Progress(spark, data_dir, BUILD_JOB).is_finished():
-            star.use(**{name: read_table(spark, data_dir, name) for name in TABLES})
-        return star
+        stored = TABLES if is_ready(spark, data_dir) else ()
+        return cls(spark, data_dir, given={name: read_table(spark, data_dir, name) for name in stored})
+
+    def using(self, **frames: DataFrame) -> Self:
+        """The same schema, with frames standing in for the inputs or models of their names."""
+        return replace(self, given={**self.given, **frames})
 
-    def use(self, **frames: DataFrame) -> Self:
-        """Let frames stand in for inputs or models, for all models that are not yet defined."""
-        vars(self).update(frames)
-        return self
+    def storing(self, name: str) -> Self:
+        """The same schema, with a model that several others read derived only once."""
+        return self if name in self.given else self.using(**{name: materialize(getattr(self, name))})
 
     def folder_of(self, name: str) -> str:
         """The folder that holds an input table."""
-        return self.lists_dir if name in REFERENCE_LISTS else self.data_dir
+        return self.lists_dir if self.lists_dir and name in REFERENCE_LISTS else self.data_dir
 
     hospital_reference = _input("hospital_reference")
     ed_readings = _input("ed_readings")
@@ -147,8 +166,8 @@ class StarSchema:
         return self.mart_columns(*mart.OWN_COLUMNS, *mart.PERCENTILES)
 
     def mart_columns(self, *columns: str) -> DataFrame:
-        """Some columns of the mart. Unless it is at hand, only the models behind them are joined."""
-        if MART in vars(self):
+        """Some columns of the mart. Unless it is stored, only the models behind them are joined."""
+        if MART in self.given:
             return self.hospital_mart.select(*columns)
         if mart.PERCENTILES.keys().isdisjoint(columns):
             return self._widen(self.dim_hospital, columns)
@@ -157,7 +176,7 @@ class StarSchema:
 
     def scored_columns(self, *columns: str) -> DataFrame:
         """Like `mart_columns`, for the hospitals that have a score sheet in the mart's year."""
-        if MART in vars(self) or not {*mart.HOSPITAL_COLUMNS, *mart.PERCENTILES}.isdisjoint(columns):
+        if MART in self.given or not {*mart.HOSPITAL_COLUMNS, *mart.PERCENTILES}.isdisjoint(columns):
             scored = self.mart_columns(*dict.fromkeys([*columns, TOTAL_SCORE]))
             return scored.where(F.isnotnull(TOTAL_SCORE)).select(*columns)
         # Every hospital with a sheet is in the dimension, so that need not be derived.

@@ -16,6 +16,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike Spark's default type for instants, this one has statistics that let a scan skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams remember every line id, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs share many expressions. With these two, each is compiled once per application.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,9 +33,7 @@ SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("wardstar").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -51,7 +59,6 @@ def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]])
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]
     return [future.result() for future in futures]

@@ -1,20 +1,23 @@
-"""CSV tables whose files all share one header, such as the extracts and the staged bulk loads."""
+"""CSV tables whose files all share one header: published exports, extracts and staged bulk loads."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardstar.errors import MissingInputError
 from wardstar.sources import filesystem
 from wardstar.sources.tables import MARK_SUCCESS
 
-# RFC 4180 quoting, with outer spaces and microseconds kept.
+# RFC 4180 quoting, with outer spaces kept.
 _DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Spark's default would drop the microseconds. The reader understands this form without being told.
+_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # A file with quoted line breaks can't be split between tasks, so none may grow large.
 _MAX_ROWS_PER_FILE = 500_000
 
@@ -22,18 +25,16 @@ _MAX_ROWS_PER_FILE = 500_000
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV table at `path`. Null and empty text are stored alike."""
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-    writer.options(**_DIALECT, **MARK_SUCCESS).csv(path, quoteAll=True, lineSep="\n")
+    writer = writer.options(**_DIALECT, **MARK_SUCCESS)
+    writer.csv(path, quoteAll=True, emptyValue="", lineSep="\n", timestampFormat=_INSTANT_FORMAT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what `write_csv` stored. A record or header that doesn't fit `schema` is an error."""
+    """Read what `write_csv` stored. An unfinished table, or one that doesn't fit `schema`, is an error."""
+    if not filesystem.is_complete(spark, path):
+        raise MissingInputError(f"input not found or not written to its end: {path}")
     return spark.read.options(**_DIALECT).csv(
-        filesystem.require(spark, path),
-        schema=schema,
-        multiLine=True,
-        lineSep="\n",
-        enforceSchema=False,
-        mode="FAILFAST",
+        path, schema=schema, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST"
     )
 
 

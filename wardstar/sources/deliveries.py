@@ -33,35 +33,28 @@ def read_deliveries(
     if csv_dir is None:
         files = read_table(spark, data_dir, "export_files")
         return files.where(F.col("source_name") == source_name).select("file_id", "content")
-    files = spark.read.text(
-        filesystem.require(spark, csv_dir), wholetext=True, pathGlobFilter="*.{csv,CSV}*"
-    )
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"), F.col("value").alias("content")
-    )
+    files = spark.read.text(filesystem.require(spark, csv_dir), wholetext=True, pathGlobFilter="*.{csv,CSV}*")
+    return files.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `header` names and its unparsed `records`."""
     content = F.coalesce("content", F.lit(""))
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(
-        content
-    )
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     others = [name for name in files.columns if name != "content"]
     lines = files.select(*others, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
-    header = F.transform(split_record(F.get("lines", 0)), _unquote)
     return lines.select(
         *others,
-        F.coalesce(header, F.array()).alias("header"),
+        F.coalesce(split_record(F.get("lines", 0)), F.array()).alias("header"),
         F.slice("lines", 2, F.size("lines")).alias("records"),
     )
 
 
 def split_record(record: ColumnOrName) -> Column:
-    """The fields of a record, still in their quotes."""
+    """The fields of a record, without their quotes."""
     record = as_column(record)
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def read_records(files: DataFrame, headers: Mapping[str, str], containing: str = "") -> DataFrame:
@@ -70,21 +63,16 @@ def read_records(files: DataFrame, headers: Mapping[str, str], containing: str =
     A field that is empty or that its file or record lacks is null. Records without the text
     `containing` are passed over before they are split into fields.
     """
-    wanted = F.array(*map(F.lit, headers))
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    places = {column: F.array_position("header", name).cast("int") - 1 for name, column in headers.items()}
+    # Before a plain explode Spark would check for empty arrays, and split each file again to do so.
     records = (
-        files.select("file_id", "records", places.alias("places"))
-        .select("file_id", "places", F.explode("records").alias("record"))
+        files.withColumns(places)
+        .withColumn("record", F.explode_outer("records"))
         .where(F.col("record").contains(containing))
-        .select("file_id", "places", split_record("record").alias("fields"))
-    )
-    columns = list(headers.values())
-    picked = [F.get("fields", F.get("places", i)).alias(name) for i, name in enumerate(columns)]
-    return (
-        records.select("file_id", *picked)
-        .withColumns({name: _unquote(F.col(name)) for name in columns})
-        .withColumns({name: null_if_empty(name) for name in columns})
+        .withColumn("fields", split_record("record"))
     )
+    fields = [null_if_empty(F.get("fields", column)).alias(column) for column in places]
+    return records.select("file_id", *fields)
 
 
 def _unquote(field: Column) -> Column:

@@ -26,7 +26,7 @@ class Progress:
         self._attempt = max(filesystem.glob(spark, f"{self._folder}/attempt-*"), default=None)
         self._run = 0
 
-    def begin(self, inputs: Iterable[object]) -> None:
+    def begin(self, inputs: Iterable[object] = ()) -> None:
         """Start a run. It continues an unfinished attempt only if `inputs` are the same."""
         signature = hashlib.sha256(repr(list(inputs)).encode()).hexdigest()[:16]
         if not self._attempt or not self._attempt.endswith(signature) or self.is_finished():

@@ -62,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, new_folder(rows.sparkSession))
 
 
-def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate aggregates over all rows in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -2,10 +2,10 @@
 
 Without a watermark, a stream-stream join would hold both feeds in state for ever, a busy hospital's
 lines all in one partition. Here the lines lie in a Parquet table, and each batch is an ordinary
-join, which adaptive execution can split.
+join with the recent part of it, which adaptive execution can split.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import SECONDS_PER_DAY, time_slot
@@ -20,6 +20,7 @@ from wardstar.streaming.sinks import AppendTable
 from wardstar.vocabulary import BOARDING_MEASURE, TOTAL_SCORE
 
 LOOKBACK_SECONDS = 90 * SECONDS_PER_DAY
+LOOKBACK_MICROS = LOOKBACK_SECONDS * 1_000_000
 
 
 def both_feeds(score_export: DataFrame, care_export: DataFrame) -> DataFrame:
@@ -59,13 +60,19 @@ def match_lines(score_side: DataFrame, boarding_side: DataFrame) -> DataFrame:
         slot.alias("slot"),
     )
     age = F.col("scored_at") - F.col("read_at")
-    return (
-        sheets.join(readings, ["facility_id", "slot"])
-        .where(age.between(0, LOOKBACK_SECONDS * 1_000_000))
-        .select("score_line_id", "reading_line_id", "facility_id", "fiscal_year", TOTAL_SCORE, "boarding_minutes")
+    matches = sheets.join(readings, ["facility_id", "slot"]).where(age.between(0, LOOKBACK_MICROS))
+    return matches.select(
+        "score_line_id", "reading_line_id", "facility_id", "fiscal_year", TOTAL_SCORE, "boarding_minutes"
     )
 
 
+def new_matches(earlier: DataFrame, new: DataFrame, earliest_micros: int) -> DataFrame:
+    """The matches that have a `new` line on at least one side, given the time of the earliest."""
+    recent = F.col("submitted_at") >= F.timestamp_micros(F.lit(earliest_micros - LOOKBACK_MICROS))
+    earlier = earlier.where(recent)
+    return union_all([match_lines(new, earlier.unionByName(new)), match_lines(earlier, new)])
+
+
 def stream_scores_with_boarding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,10 +86,11 @@ def stream_scores_with_boarding(
     matches = AppendTable(spark, output_dir, "scores_with_boarding", match_lines(lines, lines).schema)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        seen.write(batch, batch_id)
+        arrived = Observation()
+        earliest = F.zeroifnull(F.unix_micros(F.min("submitted_at")))
+        seen.write(batch.observe(arrived, earliest.alias("earliest")), batch_id)
         earlier, new = seen.read(before=batch_id), seen.read_batches([batch_id])
-        pairs = [match_lines(new, earlier.unionByName(new)), match_lines(earlier, new)]
-        matches.write(union_all(pairs), batch_id)
+        matches.write(new_matches(earlier, new, arrived.get["earliest"]), batch_id)
 
     catch_up(lines, store_batch, output_dir, "stream_scores_with_boarding")
     return matches.read()

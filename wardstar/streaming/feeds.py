@@ -34,8 +34,8 @@ def read_feed(
 ) -> DataFrame:
     """Stream some columns of an input table, to which new deliveries are added as further files.
 
-    A folder is followed where it lies. Spark can't stream a single file, so that is first copied
-    in pieces, in its stored order, to an inbox under `output_dir`.
+    A folder is followed where it lies. A batch can't hold less than a file, so a table that is one
+    file is first copied in pieces, with its rows unchanged, to an inbox under `output_dir`.
     """
     table = read_table(spark, data_dir, name).select(*columns)
     path = table_path(data_dir, name)

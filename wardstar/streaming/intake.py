@@ -98,6 +98,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep daily counts of missing keys, bad dates and withheld scores current, per condition."""
     output_dir = output_folder(spark, output_dir)
     counts = daily_quality(read_feed(spark, data_dir, "care_export", output_dir, READING_FEED))
-    table = UpsertTable(spark, output_dir, "daily_quality", counts.schema, ["submitted_day", "condition_name"])
+    key = ["submitted_day", "condition_name"]
+    table = UpsertTable(spark, output_dir, "daily_quality", counts.schema, key)
     catch_up(counts, table.write, output_dir, "stream_daily_quality", output_mode="update")
     return table.read()

@@ -12,11 +12,12 @@ from wardstar.functions.dates import time_slot
 from wardstar.functions.text import is_blank, padded_id
 from wardstar.operators.relational import sharing_key, union_all
 from wardstar.plans.intake.extracts import is_emergency
-from wardstar.sources.scratch import materialize, output_folder
+from wardstar.sources.scratch import materialize_observed, output_folder
 from wardstar.streaming.feeds import catch_up, read_feed
 from wardstar.streaming.sinks import DELETED, UpsertTable
 
 MAX_PAUSE_SECONDS = 30 * 60
+MAX_PAUSE_MICROS = MAX_PAUSE_SECONDS * 1_000_000
 
 SESSION_KEY = ("facility_id", "session_start")
 
@@ -37,19 +38,22 @@ def bursts(care_export: DataFrame) -> DataFrame:
     )
 
 
+def within_reach(stored: DataFrame, new_bursts: DataFrame, earliest_micros: int) -> DataFrame:
+    """The sessions of the hospitals with new bursts, unless they ended too long before the earliest."""
+    recent = F.col("session_end") >= F.timestamp_micros(F.lit(earliest_micros - MAX_PAUSE_MICROS))
+    return sharing_key(stored.where(recent), new_bursts, ["facility_id"])
+
+
 def revise_sessions(stored: DataFrame, new_bursts: DataFrame) -> DataFrame:
     """The sessions that new bursts begin or extend, and the stored ones that are swallowed."""
     parts = union_all(
-        [
-            sharing_key(stored, new_bursts, ["facility_id"]).withColumn("is_new", F.lit(False)),
-            new_bursts.withColumn("is_new", F.lit(True)),
-        ]
+        [stored.withColumn("is_new", F.lit(False)), new_bursts.withColumn("is_new", F.lit(True))]
     )
     # At equal starts the stored session comes first, so it is replaced and not also deleted.
     in_time = Window.partitionBy("facility_id").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("session_start") - F.unix_micros(reached)
-    opens = F.coalesce(pause > MAX_PAUSE_SECONDS * 1_000_000, F.lit(True))
+    opens = F.coalesce(pause > MAX_PAUSE_MICROS, F.lit(True))
     numbered = parts.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_time))
 
     def whole(aggregate: Column) -> Column:
@@ -76,7 +80,10 @@ def stream_submission_sessions(
     sessions = UpsertTable(spark, output_dir, "submission_sessions", bursts(feed).schema, SESSION_KEY)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        sessions.write(revise_sessions(sessions.read(before=batch_id), materialize(bursts(batch))), batch_id)
+        earliest = F.zeroifnull(F.unix_micros(F.min("session_start")))
+        new, seen = materialize_observed(bursts(batch), earliest=earliest)
+        stored = sessions.read_part(lambda rows: within_reach(rows, new, seen["earliest"]), before=batch_id)
+        sessions.write(revise_sessions(stored, new), batch_id)
 
     catch_up(feed, store_batch, output_dir, "stream_submission_sessions")
     return sessions.read()

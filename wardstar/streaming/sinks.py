@@ -5,7 +5,7 @@ folders that were written to the end. A batch writes what it changes, never the
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +84,14 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
-        return self._resolve(self._recent_changes(before)).select(*self._columns)
+        return self.read_part(lambda rows: rows, before)
+
+    def read_part(self, pick: Callable[[DataFrame], DataFrame], before: int | None = None) -> DataFrame:
+        """Some rows of the table. They are picked among the changes, so that no others are shuffled.
+
+        If `pick` keeps a change of a key, it must also keep all later ones.
+        """
+        return self._resolve(pick(self._recent_changes(before))).select(*self._columns)
 
     def _recent_changes(self, before: int | None) -> DataFrame:
         batches = self._changes.batches(before)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstar.operators.relational import latest_per_key, sharing_key
 from wardstar.plans.intake.extracts import emergency_lines
 from wardstar.plans.intake.standardize import reading_lines
-from wardstar.plans.warehouse.staging import summarize_readings
+from wardstar.plans.warehouse.staging import SUMMARY_INPUTS, summarize_readings
 from wardstar.sources.scratch import output_folder
 from wardstar.streaming.feeds import catch_up, read_feed
 from wardstar.streaming.intake import READING_FEED
@@ -21,9 +21,7 @@ def stream_ed_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     """Upsert the summary of every hospital that sends a reading, and return the stored summaries."""
     output_dir = output_folder(spark, output_dir)
     feed = read_feed(spark, data_dir, "care_export", output_dir, READING_FEED)
-    lines = reading_lines(emergency_lines(feed)).select(
-        *READING_KEY, *SUBMISSION_ORDER, "score_raw", "score_available"
-    )
+    lines = reading_lines(emergency_lines(feed)).select(*SUMMARY_INPUTS, *SUBMISSION_ORDER)
     seen = AppendTable(spark, output_dir, "summarized_lines", lines.schema)
     summaries = UpsertTable(spark, output_dir, "ed_summary", summarize_readings(lines).schema, ["ccn"])
 
