@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.support import CROWDED, new_session, write_inputs
+from wardstar.plans.warehouse.build import build_warehouse
 from wardstar.session import build_session
 from wardstar.sources.scratch import temporary_scratch
 
@@ -38,3 +39,11 @@ def any_session(request: pytest.FixtureRequest, spark: SparkSession) -> SparkSes
 def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder with the odd tables."""
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def odd_warehouse(spark: SparkSession, odd_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with nothing but the warehouse built from the odd tables."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    build_warehouse(spark, odd_dir, folder)
+    return folder

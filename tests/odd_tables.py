@@ -10,7 +10,8 @@ from wardstar.plans.intake.published import export_headers
 from wardstar.vocabulary import ED_CONDITION, MEASURE_COLUMNS, SCORE_DOMAINS
 
 TEXTS = (
-    *("Alder Clinic", "alder clinic", " Alder Clinic ", "Birch House", "Ünïon 🏥", "￮", "x" * 250),
+    *("Alder Clinic", "alder clinic", " Alder Clinic ", "Birch House", "x" * 250),
+    *("Ünïon", "\N{HOSPITAL}", "\N{HALFWIDTH WHITE CIRCLE}"),
     *('St. "Elm", Inc.', '"', '""', '"quoted"', "back\\slash\\", '\\"', "#1", "\x01\x7f\b\f"),
     *("two\nlines", "two\r\nlines", "lone\rreturn", "\ttabbed\t", "", "  ", "NULL", "N/A", "UNKNOWN", None),
 )
@@ -101,13 +102,13 @@ def _file_content(draw: _Draw, source_name: str) -> str:
     for _ in range(draw.choice((0, 1, 12, 12))):
         fields = [line(draw).get(columns.get(name)) for name in header]
         writer.writerow(draw.mostly(fields, (fields[:-2], [*fields, "surplus"], [], [""])))
-    content = draw.choice(("", "", "﻿", line_end)) + text.getvalue()
+    content = draw.choice(("", "", "\N{BOM}", line_end)) + text.getvalue()
     return content.removesuffix(draw.choice(("", line_end)))
 
 
 def _files(draw: _Draw) -> list[dict]:
     files = [(name, _file_content(draw, name)) for name in ("care", "scores") * 20]
-    files += product(("care", "scores", "other"), (None, "", "﻿", "\r\n\n"))
+    files += product(("care", "scores", "other"), (None, "", "\N{BOM}", "\r\n\n"))
     return [
         {
             "file_id": index,

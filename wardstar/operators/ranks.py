@@ -74,7 +74,7 @@ def exact_quantiles(
 
 
 def correlations(rows: DataFrame, group_by: Sequence[str], x: str, y: str) -> DataFrame:
-    """One row per group with `n_pairs`, `pearson_r` and `spearman_rho` of its complete pairs.
+    """One row per group that has complete pairs, with `n_pairs`, `pearson_r` and `spearman_rho`.
 
     Tied ranks are averaged. Both correlations are null with fewer than three pairs or if either
     side is constant.

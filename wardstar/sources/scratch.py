@@ -20,7 +20,8 @@ from wardstar.sources.tables import write_parquet
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -33,7 +34,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing uses yet."""
-    return f"{_temporary_folder.get() or _shared_folder(spark)}/wardstar-{uuid4().hex}"
+    return f"{_temporary_folder.get() or shared_folder(spark)}/wardstar-{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
