@@ -103,7 +103,7 @@ def test_canonical_json_is_pythons_compact_sorted_form(spark, names):
 def test_combined_hash_depends_on_the_rows_but_not_on_their_order(spark):
     def digest(*rows):
         table = frame(spark, "a string, b string, c double", rows)
-        return table.agg(hashing.combined_hash(hashing.row_hash(table.schema))).first()[0]
+        return table.agg(hashing.combined_hash(hashing.row_hash(table.columns))).first()[0]
 
     one, other = ("x", None, 0.0), (None, "x", 0.0)
     assert digest(one, other) == digest(other, ("x", None, -0.0))

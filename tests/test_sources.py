@@ -15,12 +15,14 @@ from wardstar.sources.progress import Progress
 from wardstar.sources.tables import read_table, table_path, write_parquet
 
 
-def test_csv_tables_keep_every_character_and_microsecond(spark, tmp_path):
+@pytest.mark.parametrize("codec", ["none", "gzip", "lz4"])
+def test_csv_tables_keep_every_character_and_microsecond(spark, tmp_path, codec):
     # One of the two half hours that have the same local time on the night the clocks go back.
     instant = datetime(2025, 11, 2, 9, 30, 0, 123456, tzinfo=UTC)
     texts = [text for text in TEXTS if text != ""] + ["007001", "nul\0", 'ends with "', "\N{BOM}x"]
     schema, path = "first string, at timestamp, last string", str(tmp_path / "table.csv")
     session = new_session(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+    session.conf.set(csv_tables.COMPRESSION_SETTING, codec)
     rows = [(first, instant, last) for first in texts for last in texts] + [(None, None, None)]
     csv_tables.write_csv(frame(session, schema, rows), path)
     assert_same_rows(csv_tables.read_csv(spark, path, schema), frame(spark, schema, rows))

@@ -1,6 +1,7 @@
 """Surrogate keys, content fingerprints and repeatable draws. All depend on a row's own values alone."""
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -17,9 +18,9 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 _ESCAPED_CHARACTERS = '"\\\b\f\n\r\t'
 _ESCAPE_LETTERS = '"\\bfnrt'
 
-# Fifteen hexadecimal digits per lane leave a decimal(38) room for 10**19 rows.
-_LANE_DIGITS = 15
+# A row's hash is this many 64-bit lanes. Summing them in 16-bit slices leaves room for 10**14 rows.
 _LANES = 2
+_SLICE_BITS = 16
 
 # A larger draw has a chance of less than 1e-10.
 _MAX_POISSON_DRAW = 12
@@ -64,30 +65,25 @@ def _json_escape(text: Column) -> Column:
     return F.when(text.rlike(r'[^ -~]|["\\]'), escaped).otherwise(text)
 
 
-def row_hash(schema: StructType) -> Column:
-    """SHA-256 of the columns of `schema`; rows with equal values, nulls included, hash alike."""
-    # Adding zero turns -0.0, which equals 0.0 but is written differently, into 0.0.
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name)
-        if isinstance(field.dataType, DoubleType)
-        else field.name
-        for field in schema
-    ]
-    return F.sha2(F.to_json(F.struct(*values)), 256)
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 128-bit hash of the named columns; rows with equal values, nulls included, hash alike."""
+    # Spark's hash passes over nulls, so it has to be told where they are.
+    parts = [part for name in columns for part in (F.isnull(name), name)]
+    return F.array(*[F.xxhash64(F.lit(lane), *parts) for lane in range(_LANES)])
 
 
 def combined_hash(row_hashes: ColumnOrName) -> Column:
     """Aggregate `row_hash` values into one digest that ignores row order; null without rows.
 
-    Slices of the hashes are summed, so partial sums merge map-side and equal rows don't cancel.
+    The hashes are summed, so partial sums merge map-side and equal rows don't cancel.
     """
     row_hashes = as_column(row_hashes)
-    lanes = [
-        F.conv(row_hashes.substr(1 + lane * _LANE_DIGITS, _LANE_DIGITS), 16, 10)
+    sums = [
+        F.sum(F.shiftright(row_hashes[lane], shift).bitwiseAND(2**_SLICE_BITS - 1))
         for lane in range(_LANES)
+        for shift in range(0, 64, _SLICE_BITS)
     ]
     rows = F.count(row_hashes)
-    sums = [F.sum(lane.cast("decimal(38, 0)")) for lane in lanes]
     return F.when(rows > 0, F.sha2(F.concat_ws(":", rows, *sums), 256))
 
 

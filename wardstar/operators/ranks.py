@@ -85,9 +85,10 @@ def correlations(rows: DataFrame, group_by: Sequence[str], x: str, y: str) -> Da
     rank_key = [*group_by, "_side", "_value"]
     # The average rank of a value less the mean rank of its group.
     centered = F.col("below") + (F.col("ties") - F.col("group_size")) / 2
+    # Every pair has its ranks. The joins are outer only so that the pairs are never the side broadcast.
     for side, rank in ((x, "_x_rank"), (y, "_y_rank")):
         probe = pairs.withColumns({"_side": F.lit(side), "_value": F.col(side)})
-        pairs = join_null_safe(probe, ranks.select(*rank_key, centered.alias(rank)), rank_key)
+        pairs = join_null_safe(probe, ranks.select(*rank_key, centered.alias(rank)), rank_key, "left")
 
     x_rank, y_rank = F.col("_x_rank"), F.col("_y_rank")
     spread = F.sqrt(F.sum(x_rank * x_rank) * F.sum(y_rank * y_rank))

@@ -20,6 +20,13 @@ QUARTILES = ("Q1 (fastest)", "Q2", "Q3", "Q4 (slowest)")
 RESAMPLES = 500
 INTERVAL = (0.025, 0.975)
 
+# Resampling this many random bundles of hospitals in place of single ones moves an interval's width
+# by less than one percent.
+BUNDLES = 8_192
+
+# Far below the error of resampling, and far above what the order of a sum can change.
+INTERVAL_DECIMALS = 8
+
 # The approximate percentile moves in 2 ** 9 steps, each placed to within 1e-4 of its rank.
 PERCENTILE_BITS = 9
 PERCENTILE_ACCURACY = 10_000
@@ -80,17 +87,22 @@ def finding(mart: DataFrame) -> DataFrame:
 def bootstrap_means(quartiles: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
     """The mean score of each quartile, with a percentile bootstrap interval.
 
-    Each hospital enters each resample a Poisson number of times, drawn from a hash of its id. So
-    all resamples are summed in one pass, and only their means are shuffled.
+    Each hospital enters each resample a Poisson number of times. Hospitals are hashed into bundles
+    that share their draws, so they are summed once, and resampling costs the same however many there
+    are (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012).
     """
     score, weight = F.col(TOTAL_SCORE), F.col("weight")
+    bundle = F.pmod(F.xxhash64("ccn"), F.lit(BUNDLES)).alias("bundle")
     means = (
-        quartiles.repartition(quartiles.sparkSession.sparkContext.defaultParallelism, "ccn")
+        quartiles.groupBy("boarding_quartile", bundle)
+        .agg(F.sum(score).alias("points"), F.count("*").alias("size"))
+        # The bundles are few, so Spark would otherwise give all their draws to one task.
+        .repartition(quartiles.sparkSession.sparkContext.defaultParallelism, "bundle")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("uniform", uniform_draw("ccn", "resample"))
+        .withColumn("uniform", uniform_draw("bundle", "resample"))
         .withColumn("weight", poisson_draw("uniform"))
         .groupBy("boarding_quartile", "resample")
-        .agg(F.try_divide(F.sum(score * weight), F.sum(weight)).alias("mean"))
+        .agg(F.try_divide(F.sum(weight * F.col("points")), F.sum(weight * F.col("size"))).alias("mean"))
     )
     intervals = means.groupBy("boarding_quartile").agg(F.percentile("mean", INTERVAL).alias("interval"))
     exact = quartiles.groupBy("boarding_quartile").agg(
@@ -99,8 +111,9 @@ def bootstrap_means(quartiles: DataFrame, resamples: int = RESAMPLES) -> DataFra
         F.min(score).alias("lowest"),
         F.max(score).alias("highest"),
     )
+    ends = [F.round(F.col("interval")[end], INTERVAL_DECIMALS) for end in (0, 1)]
     # Rounding could otherwise put a mean of equal scores just outside their range.
-    low, high = (F.least(F.greatest(F.col("interval")[end], "lowest"), "highest") for end in (0, 1))
+    low, high = (F.least(F.greatest(end, "lowest"), "highest") for end in ends)
     return exact.join(intervals, "boarding_quartile").select(
         "boarding_quartile", "n_hospitals", "mean_total_score", low.alias("ci_low"), high.alias("ci_high")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.neighbors import euclidean_distance, nearest_neighbors
-from wardstar.operators.ordered import max_group_rows
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources.scratch import materialize, materialize_observed, persisted
 from wardstar.sources.tables import report_table
@@ -64,7 +63,8 @@ def cluster_hospitals(ed_summary: DataFrame, clusters: int = CLUSTERS) -> DataFr
         return report_table(spark, [], "ccn string, cluster_id int, distance double")
 
     # The seeding draws per partition, so a fixed layout makes it independent of the input's order.
-    laid_out = points.repartition(math.ceil(count / max_group_rows(spark)), "ccn")
+    # Partitions grow in number and in size together: 3 for 5,000 hospitals, 1,000 for a billion.
+    laid_out = points.repartition(math.ceil(math.sqrt(count / 1_000)), "ccn")
     vectors = laid_out.sortWithinPartitions("ccn").withColumn("features", array_to_vector("point"))
     kmeans = KMeans(
         k=clusters, seed=_SEED, tol=_CENTER_TOLERANCE, maxIter=_MAX_PASSES, predictionCol="cluster_id"

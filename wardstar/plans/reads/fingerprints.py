@@ -27,19 +27,15 @@ def profile_digests(mart: DataFrame, values: DataFrame) -> DataFrame:
 
     The list of values is never put together: their hashes are summed map-side.
     """
-    hospitals = mart.select("hospital_key", *PROFILE_COLUMNS)
-    parts = union_all(
-        [
-            hospitals.select("hospital_key", "ccn", row_hash(hospitals.schema).alias("hash")),
-            values.select("hospital_key", row_hash(values.schema).alias("hash")),
-        ]
+    hashes = values.select("hospital_key", row_hash(values.columns).alias("hash"))
+    digests = hashes.groupBy("hospital_key").agg(
+        F.count("*").alias("count"), combined_hash("hash").alias("measures")
     )
-    digests = parts.groupBy("hospital_key").agg(
-        F.max("ccn").alias("ccn"),
-        F.count_if(F.isnull("ccn")).alias("measure_values"),
-        combined_hash("hash").alias("fingerprint"),
+    return mart.join(digests, "hospital_key", "left").select(
+        "ccn",
+        F.zeroifnull("count").alias("measure_values"),
+        F.sha2(F.to_json(F.struct(*PROFILE_COLUMNS, "measures")), 256).alias("fingerprint"),
     )
-    return digests.drop("hospital_key")
 
 
 def compare_slices(before: DataFrame, after: DataFrame, slice_by: Sequence[str]) -> DataFrame:
@@ -49,7 +45,7 @@ def compare_slices(before: DataFrame, after: DataFrame, slice_by: Sequence[str])
     """
     snapshots = {"before": before, "after": after}
     hashes = union_all(
-        rows.select(*slice_by, row_hash(before.schema).alias(side)) for side, rows in snapshots.items()
+        rows.select(*slice_by, row_hash(before.columns).alias(side)) for side, rows in snapshots.items()
     )
     old, new = map(combined_hash, snapshots)
     return hashes.groupBy(*slice_by).agg(

@@ -90,9 +90,11 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
         F.col("number").alias("last_number"),
         F.col("ccn").alias("last_ccn"),
     )
+    # Every slot has its hospital. The joins are outer only so that the slots are never the side
+    # broadcast: Spark's size estimate doesn't know that each request has become a whole page.
     return (
-        slots.join(entries, ["list_id", "position"])
-        .join(hospitals, "ccn")
+        slots.join(entries, ["list_id", "position"], "left")
+        .join(hospitals, "ccn", "left")
         .select(
             "request_id",
             "page_position",

@@ -1,5 +1,7 @@
 """Staging models: the landed tables under the warehouse's names and types."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,13 @@ def staged_readings(ed_readings: DataFrame) -> DataFrame:
     )
 
 
+def readings_behind(ed_readings: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The readings of only those measures that are summarized in one of the named columns."""
+    summarized_in = {VOLUME_MEASURE: VOLUME, **MEASURE_COLUMNS}
+    measures = [measure_id for measure_id, column in summarized_in.items() if column in columns]
+    return ed_readings.where(F.col("measure_id").isin(measures))
+
+
 def summarize_readings(ed_readings: DataFrame) -> DataFrame:
     """One row per hospital with the greatest value of each emergency measure over all windows."""
     values = ed_readings.select(

@@ -189,7 +189,8 @@ class StarSchema:
         """Add to hospitals, which have both ids, those of the mart's own `columns` that they lack."""
         lacking = set(columns) - set(hospitals.columns)
         if lacking.intersection(mart.EMERGENCY_COLUMNS):
-            hospitals = hospitals.join(self.ed_summary, "ccn", "left")
+            summary = staging.summarize_readings(staging.readings_behind(self.ed_readings, lacking))
+            hospitals = hospitals.join(summary, "ccn", "left")
         if lacking.intersection(mart.PAYMENT_COLUMNS):
             performance = mart.of_year(self.fact_performance, self.fiscal_year)
             hospitals = hospitals.drop(*mart.SHEET_COLUMNS).join(performance, "hospital_key", "left")

@@ -21,11 +21,15 @@ _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file with quoted line breaks can't be split between tasks, so none may grow large.
 _MAX_ROWS_PER_FILE = 500_000
 
+# The codec of written files, such as "gzip". They are read whole anyway, so it costs no parallelism.
+COMPRESSION_SETTING = "spark.wardstar.csvCompression"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV table at `path`. Null and empty text are stored alike."""
+    codec = rows.sparkSession.conf.get(COMPRESSION_SETTING, "none")
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-    writer = writer.options(**_DIALECT, **MARK_SUCCESS)
+    writer = writer.options(**_DIALECT, **MARK_SUCCESS, compression=codec)
     writer.csv(path, quoteAll=True, emptyValue="", lineSep="\n", timestampFormat=_INSTANT_FORMAT)
 
 
