@@ -33,7 +33,8 @@ def test_a_job_that_stores_tables_must_be_told_where():
 
 @pytest.mark.usefixtures("spark")
 def test_a_job_stores_its_tables_and_shows_its_result(odd_dir, tmp_path, capsys):
-    assert cli.main(["fact_performance", odd_dir, "--output-dir", str(tmp_path), "--base-revenue", "100"]) == 0
+    options = ["--output-dir", str(tmp_path), "--base-revenue", "100"]
+    assert cli.main(["fact_performance", odd_dir, *options]) == 0
     assert {row[IMPACT] for row in stored(tmp_path, "fact_performance")} == {-1.0, 0.0, 2.0, None}
     assert IMPACT in capsys.readouterr().out
 

@@ -49,6 +49,15 @@ def test_care_files_give_their_emergency_records(spark, data_dir):
     assert_same_rows(ingest_care_files(spark, data_dir), wanted)
 
 
+def test_very_long_fields_and_records_are_read_whole(spark, tmp_path):
+    name, text = 'a "made-up",\r\nname ' * 20_000, io.StringIO()
+    filler = ["x"] * 20_000
+    csv.writer(text).writerows([[*filler, "Facility Name", "Condition"], [*filler, name, ED_CONDITION]])
+    file = {"file_id": 1, "source_name": "care", "content": text.getvalue()}
+    (record,) = ingest_care_files(spark, write_inputs(tmp_path, export_files=[file])).collect()
+    assert record.facility_name == name
+
+
 def test_score_files_are_typed_like_the_score_export(spark, data_dir, tmp_path):
     export = [
         {"line_id": file_id, **by_column(header, fields, "scores")}

@@ -33,7 +33,8 @@ def test_quantiles_are_within_one_percent_of_their_ranks(spark, data_dir):
 
 
 def test_boarding_percentiles_are_within_one_point_and_keep_their_order(spark, data_dir):
-    minutes = {row["ccn"]: row[BOARDING] for row in expected(data_dir, "ed_summary") if row[BOARDING] is not None}
+    summary = expected(data_dir, "ed_summary")
+    minutes = {row["ccn"]: row[BOARDING] for row in summary if row[BOARDING] is not None}
     found = boarding.approx_boarding_percentile(spark, data_dir).toPandas().sort_values(BOARDING)
     assert dict(zip(found.ccn, found[BOARDING], strict=True)) == minutes
 

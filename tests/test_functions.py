@@ -4,6 +4,7 @@ import hashlib
 import json
 import math
 from datetime import UTC, date, datetime
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -16,9 +17,6 @@ from tests.support import frame, new_session
 from wardstar.functions import dates, hashing, numbers, text
 from wardstar.functions.significance import correlation_p_value
 
-# Every example is a Spark query, so there are few examples of many values each.
-few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
-
 
 def evaluate(spark, function, values, data_type="string"):
     rows = frame(spark, f"value {data_type}", zip(values))
@@ -44,7 +42,8 @@ def test_strip_removes_outer_white_space_only(spark):
 
 def test_numbers_are_finite_plain_decimals(spark):
     readable = {" 187 ": 187.0, "1e2": 100.0, ".5": 0.5, "5.": 5.0, "+7": 7.0, "-3": -3.0, "1.7e308": 1.7e308}
-    others = ["12d", "1,204", "NaN", "inf", "1e999", "-1e999", "0x1p3", "1_0", "\t1", "1\n", "１", ".", "", None]
+    others = ["12d", "1,204", "NaN", "inf", "1e999", "-1e999", "0x1p3", "1_0"]
+    others += ["\t1", "1\n", "\N{FULLWIDTH DIGIT ONE}", ".", "", None]
     assert_maps(spark, numbers.to_number, readable | dict.fromkeys(others))
 
 
@@ -58,7 +57,8 @@ def test_halves_are_rounded_away_from_zero(spark):
     assert_maps(spark, numbers.to_rounded_number, cases | dict.fromkeys(["2147483647.5", "1e300", "<11"]))
 
 
-@few_examples
+# Every example is a Spark query, so there are few examples of many values each.
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=30, max_size=30))
 @example([6.0, 12.083, -0.0, 1e7, 1e-5, 2e-3, 0.1 + 0.2, 2e23, 123456789.125, 5e-324])
 def test_decimals_are_as_short_as_pythons_and_read_back_equal(spark, values):
@@ -68,8 +68,8 @@ def test_decimals_are_as_short_as_pythons_and_read_back_equal(spark, values):
 
 
 def test_decimals_have_a_point_and_no_exponent(spark):
-    cases = {6.0: "6.0", 1e7: "10000000.0", -1.5e-5: "-0.000015", 0.1 + 0.2: "0.30000000000000004", None: None}
-    assert_maps(spark, numbers.plain_decimal, cases, "double")
+    cases = {6.0: "6.0", 1e7: "10000000.0", -1.5e-5: "-0.000015", 0.1 + 0.2: "0.30000000000000004"}
+    assert_maps(spark, numbers.plain_decimal, cases | {None: None}, "double")
 
 
 def test_export_dates_are_real_and_exactly_spelled(spark):
@@ -91,10 +91,9 @@ def test_surrogate_keys_hash_their_parts_and_tell_null_from_empty(spark):
     assert len(set(found)) == 3
 
 
-@few_examples
-@given(st.lists(st.text(), min_size=20, max_size=20))
-@example(list(TEXTS))
-def test_canonical_json_is_pythons_compact_sorted_form(spark, names):
+def test_canonical_json_is_pythons_compact_sorted_form(spark):
+    code_points = [*range(0xD800), *range(0xE000, 0x10100), 0x10FFFF]
+    names = [*TEXTS, *("".join(map(chr, batch)) for batch in batched(code_points, 500))]
     rows = frame(spark, "score double, name string", [(1.5, name) for name in names])
     found = [written for (written,) in rows.select(hashing.canonical_json(rows.schema)).collect()]
     assert found == [json.dumps({"name": name, "score": 1.5}, separators=(",", ":")) for name in names]

@@ -59,8 +59,8 @@ def test_the_two_stages_account_for_every_emergency_line(spark, odd_dir, tmp_pat
     assert len(stored(tmp_path, "ed_readings")) == outcomes["kept"]
     set_aside = {row["line_id"] for row in keyless + stored(tmp_path, "unusable_care_lines")}
     usable = {row["line_id"] for row in expected(odd_dir, "stream_ingest_readings")}
-    lines = {row["line_id"] for row in stored(odd_dir, "care_export") if row["condition_name"] == ED_CONDITION}
-    assert set_aside == lines - usable
+    lines = [row for row in stored(odd_dir, "care_export") if row["condition_name"] == ED_CONDITION]
+    assert set_aside == {row["line_id"] for row in lines} - usable
 
 
 def test_an_export_without_emergency_lines_writes_nothing(spark, tmp_path):
@@ -94,7 +94,8 @@ def test_csv_tables_are_imported_with_their_declared_types(spark, tmp_path):
     score_headers = ",".join(published.export_headers()["score_export"])
     (tmp_path / "care_export.csv").write_text(CARE_CSV)
     (tmp_path / "score_export.csv").write_text(f"{score_headers}\n2026,007001,Alder,,Ashby,TX,,,1,2,3,4,10\n")
-    (tmp_path / "adjustment_tier_reference.csv").write_text("tier_label,min_score,adjustment_rate\nTop,48,.02")
+    tiers = "tier_label,min_score,adjustment_rate\nTop,48,.02"
+    (tmp_path / "adjustment_tier_reference.csv").write_text(tiers)
     counts = published.import_csv_tables(spark, str(tmp_path), str(tmp_path))
 
     assert dict(counts.collect()) == {"care_export": 3, "score_export": 1, "adjustment_tier_reference": 1}

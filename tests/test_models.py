@@ -12,7 +12,8 @@ from wardstar.plans.models import adjustment, forecast, imputation, peer_groups,
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.vocabulary import ARRIVAL_TO_DEPARTURE, BOARDING, MEASURE_COLUMNS, TOTAL_SCORE, VOLUME
 
-SUMMARY_SCHEMA = ", ".join(["ccn string", f"{VOLUME} string", *(f"{n} double" for n in MEASURE_COLUMNS.values())])
+MEASURES_SCHEMA = ", ".join(f"{name} double" for name in MEASURE_COLUMNS.values())
+SUMMARY_SCHEMA = f"ccn string, {VOLUME} string, {MEASURES_SCHEMA}"
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -59,14 +60,15 @@ def test_expected_minutes_are_the_least_squares_fit(spark, data_dir):
 
 def test_too_many_cells_are_fitted_on_the_cluster_with_the_same_result(spark):
     cells = [(state, volume) for state in ("TX", "OH", None) for volume in ("low", None)] * 5
-    rows = [(f"{n:06d}", *cell, float(n * n % 37)) for n, cell in enumerate([*cells, cells[0], ("VT", "high")])]
+    cells += [("TX", "low"), ("VT", "high")]
+    rows = [(f"{n:06d}", *cell, float(n * n % 37)) for n, cell in enumerate(cells)]
     mart = frame(spark, f"ccn string, state string, {VOLUME} string, {BOARDING} double", rows)
     found = by_ccn(adjustment.with_expected_minutes(mart, max_direct_cells=2))
     assert found.expected_minutes.to_numpy() == pytest.approx(two_way_fit(by_ccn(mart)))
 
 
 def test_the_regression_matches_the_textbook_formulas(spark, data_dir):
-    hospitals = by_ccn(expected(data_dir, "hospital_mart")).dropna(subset=[TOTAL_SCORE, *regression.PREDICTORS])
+    hospitals = by_ccn(expected(data_dir, "hospital_mart"))[[TOTAL_SCORE, *regression.PREDICTORS]].dropna()
     design, scores = with_intercept(hospitals[list(regression.PREDICTORS)]), hospitals[TOTAL_SCORE].to_numpy()
     coefficients, (unexplained,), *_ = np.linalg.lstsq(design, scores)
     errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * unexplained / (len(scores) - 4))
@@ -84,8 +86,8 @@ def test_the_regression_matches_the_textbook_formulas(spark, data_dir):
     [
         [],
         [(1.0, 2.0, 3.0), (2.0, 1.0, 5.0), (4.0, 7.0, 1.0), (None, 1.0, 1.0)],
-        [(0.1, n / 1, n * n / 1) for n in range(9)],
-        [(n * n / 1, n / 10, 0.3 * n + 7) for n in range(9)],
+        [(0.1, n, n * n) for n in np.arange(9.0)],
+        [(n * n, n / 10, 0.3 * n + 7) for n in np.arange(9.0)],
     ],
     ids=["no rows", "too few rows", "constant target", "collinear predictors"],
 )
@@ -102,7 +104,7 @@ def test_look_alikes_are_the_five_nearest_of_the_volume_group(spark, data_dir):
         for ccn, point in zip(group.index, points, strict=True):
             distances = zip(np.linalg.norm(points - point, axis=1), group.index, strict=True)
             nearest = sorted(pair for pair in distances if pair[1] != ccn)[:5]
-            wanted |= {(ccn, rank, other): distance for rank, (distance, other) in enumerate(nearest, start=1)}
+            wanted |= {(ccn, rank, other): distance for rank, (distance, other) in enumerate(nearest, 1)}
 
     found = peer_groups.similar_hospitals(spark, data_dir).collect()
     assert {row[:3]: row.distance for row in found} == pytest.approx(wanted)
@@ -132,7 +134,8 @@ def test_clusters_do_not_depend_on_the_layout_of_the_input(spark, odd_dir):
 
 
 def test_hospitals_that_are_all_alike_share_a_cluster_and_a_prediction(spark):
-    alike = frame(spark, SUMMARY_SCHEMA, [(f"{n:06d}", None, 9.0, 8.0, None, 7.0, 6.0, None) for n in range(30)])
+    measures = (None, 9.0, 8.0, None, 7.0, 6.0, None)
+    alike = frame(spark, SUMMARY_SCHEMA, [(f"{number:06d}", *measures) for number in range(30)])
     assert set(peer_groups.cluster_hospitals(alike).drop("ccn").collect()) == {(0, 0.0)}
     assert by_ccn(imputation.predict_boarding(alike)).predicted_minutes.to_numpy() == pytest.approx(7.0)
     assert by_ccn(imputation.predict_boarding(alike.limit(19))).predicted_minutes.isna().all()
@@ -155,7 +158,8 @@ def test_held_out_boarding_estimates_keep_up_with_a_line_fitted_to_all_rows(spar
 def test_a_hospitals_own_boarding_time_never_enters_its_estimate(spark, odd_dir):
     summary = StarSchema(spark, odd_dir).ed_summary
     altered = summary.withColumn(BOARDING, F.when(F.col("ccn") == "007001", 1.0).otherwise(F.col(BOARDING)))
-    before, after = (by_ccn(imputation.predict_boarding(rows)).predicted_minutes for rows in (summary, altered))
+    before = by_ccn(imputation.predict_boarding(summary)).predicted_minutes
+    after = by_ccn(imputation.predict_boarding(altered)).predicted_minutes
     assert after["007001"] == pytest.approx(before["007001"], rel=1e-12)
     assert not np.allclose(before, after)
 
@@ -176,7 +180,7 @@ def test_the_forecast_ranks_well_and_beats_the_base_rate(spark, scale):
 
 def test_the_forecast_never_sees_its_year_and_its_stored_model_scores_the_next(spark, odd_dir, tmp_path):
     tables = odd_tables()
-    years = {year: {s["facility_id"] for s in tables["hospital_scores"] if s["fiscal_year"] == year} for year in (2025, 2026)}
+    years = pd.DataFrame(tables["hospital_scores"]).groupby("fiscal_year").facility_id.agg(set)
     found = by_ccn(forecast.low_tier_forecast(spark, odd_dir, str(tmp_path)))
     assert set(found.index) == years[2025] & years[2026]
 

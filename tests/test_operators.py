@@ -139,7 +139,8 @@ def test_components_span_long_chains_hubs_and_cycles(spark):
     hub = [(150, spoke) for spoke in range(100, 150)]
     links = [*pairwise(chain), *hub, (201, 202), (202, 203), (203, 201), (203, 201), (300, 300)]
     roots = dict(connected_components(frame(spark, "a int, b int", links), "a", "b").collect())
-    assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys(range(101, 151), 100) | {202: 201, 203: 201}
+    members = {0: range(1, 100), 100: range(101, 151), 201: (202, 203)}
+    assert roots == {node: root for root, nodes in members.items() for node in nodes}
 
 
 @pytest.mark.parametrize("settings", [{}, CROWDED | {ordered.MAX_GROUP_ROWS_SETTING: "100"}])

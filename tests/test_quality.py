@@ -58,7 +58,8 @@ def test_every_rule_counts_its_own_failures(spark):
 
 
 def test_an_empty_table_fails_only_on_size_and_missing_columns(spark):
-    assert [count for _, count in failure_counts(spark, []) if count] == [7, 10, MISSING_COLUMN, MISSING_COLUMN]
+    failing = [count for _, count in failure_counts(spark, []) if count]
+    assert failing == [7, 10, MISSING_COLUMN, MISSING_COLUMN]
 
 
 def test_keys_that_only_look_alike_are_different(spark):

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import shutil
 from collections import Counter
 
 import pytest
@@ -16,7 +17,7 @@ from wardstar.plans.reads import fingerprints, lists, profiles, single
 from wardstar.plans.reads.requests import LIST_COLUMNS
 from wardstar.plans.warehouse.star import MART, StarSchema
 from wardstar.sources.tables import table_path
-from wardstar.vocabulary import BOARDING, TOTAL_SCORE, VOLUME
+from wardstar.vocabulary import BOARDING, TIER, TOTAL_SCORE, VOLUME
 
 
 @pytest.fixture(scope="module")
@@ -31,9 +32,9 @@ def hospitals(odd_warehouse):
 
 def in_list_order(hospitals, sort):
     field, descending = sort.removeprefix("-"), sort.startswith("-")
-    valued = sorted(((row[field], row["ccn"]) for row in hospitals if row[field] is not None), reverse=descending)
-    others = sorted((row["ccn"] for row in hospitals if row[field] is None), reverse=descending)
-    return [ccn for _, ccn in valued] + others
+    valued = [(row[field], row["ccn"]) for row in hospitals if row[field] is not None]
+    others = [row["ccn"] for row in hospitals if row[field] is None]
+    return [ccn for _, ccn in sorted(valued, reverse=descending)] + sorted(others, reverse=descending)
 
 
 @pytest.mark.parametrize("sort", ["ccn", "-hospital_name", "state", BOARDING, f"-{TOTAL_SCORE}"])
@@ -48,10 +49,11 @@ def test_paging_meets_every_hospital_once_and_nulls_last(star, hospitals, sort):
 
 
 def test_filters_must_all_hold_and_are_only_ever_data(star, hospitals):
-    page = single.list_hospitals(star.hospital_mart, {"state": "tx", VOLUME: "low", "synthetic_tier_label": None})
+    page = single.list_hospitals(star.hospital_mart, {"state": "tx", VOLUME: "low", TIER: None})
     matching = [row for row in hospitals if (row["state"], row[VOLUME]) == ("TX", "low")]
     assert [row["ccn"] for row in page.rows] == in_list_order(matching, "ccn") != []
     assert list(page.rows[0]) == list(LIST_COLUMNS)
+    # A made-up attempt at SQL injection.
     assert single.list_hospitals(star.hospital_mart, {VOLUME: "' OR ''='"}).rows == []
 
 
@@ -77,9 +79,10 @@ def test_a_batch_resumes_where_its_pages_ended(spark, star, hospitals):
     sorts = [f"-{TOTAL_SCORE}", BOARDING, "-state"]
 
     def pages(cursors):
+        shared = {"endpoint": "list", "row_limit": 60}
         requests = [
-            {"request_id": n, "endpoint": "list", "sort_by": sort, "row_limit": 60, "page_cursor": cursors.get(n)}
-            for n, sort in enumerate(sorts)
+            {**shared, "request_id": number, "sort_by": sort, "page_cursor": cursors.get(number)}
+            for number, sort in enumerate(sorts)
         ]
         batch = spark.createDataFrame(input_table("read_requests", requests))
         answers = records(lists.answer_list_requests(batch, star.hospital_mart))
@@ -113,7 +116,7 @@ def test_single_reads_of_an_unknown_hospital_give_none(star):
     "name", ["validate_requests", "serve_list_requests", "serve_profile_requests", "serve_peer_requests"]
 )
 def test_requests_are_answered_from_a_stored_warehouse(spark, odd_dir, odd_warehouse, tmp_path, name):
-    spark.read.parquet(table_path(odd_dir, "read_requests")).write.parquet(f"{tmp_path}/read_requests.parquet")
+    shutil.copy(table_path(odd_dir, "read_requests"), tmp_path)
     answers = find_jobs()[name](spark, str(tmp_path), warehouse_dir=odd_warehouse)
     assert_same_rows(answers, expected(odd_dir, name))
 
@@ -135,8 +138,9 @@ def test_dashboard_extracts_cover_the_mart_and_the_facts(spark, odd_dir, hospita
     units = [row for row in hospitals if row["present_in_ed"]]
     extract = stored(tmp_path, "emergency_hospitals")
     assert_same_rows(extract, [{name: row[name] for name in extract[0]} for row in units])
-    groups = {(row["state"], row[VOLUME]): row["hospitals"] for row in stored(tmp_path, "emergency_peer_groups")}
-    assert groups == Counter((row["state"], row[VOLUME]) for row in units)
+    groups = stored(tmp_path, "emergency_peer_groups")
+    sizes = {(row["state"], row[VOLUME]): row["hospitals"] for row in groups}
+    assert sizes == Counter((row["state"], row[VOLUME]) for row in units)
     assert dict(listed)["financial_hospital_years"] == len(stored(odd_dir, "hospital_scores"))
     assert_same_rows(stored(tmp_path, "financial_subtotals"), expected(odd_dir, "impact_rollup"))
 
@@ -158,9 +162,8 @@ def test_a_profile_fingerprint_changes_with_that_profile_only(spark, odd_dir, st
     moved = F.when(F.col("ccn") == "007002", "Elsewhere").otherwise(F.col("city"))
     is_restated = F.col("hospital_key") == hashlib.md5(b"007001").hexdigest()
     restated = F.when(is_restated, "1").otherwise(F.col("score_raw"))
-    after = fingerprints.profile_digests(
-        star.hospital_mart.withColumn("city", moved), profiles.star_values(star).withColumn("score_raw", restated)
-    )
+    values = profiles.star_values(star).withColumn("score_raw", restated)
+    after = fingerprints.profile_digests(star.hospital_mart.withColumn("city", moved), values)
     assert {row.ccn for row in set(before) ^ set(after.collect())} == {"007001", "007002"}
 
 

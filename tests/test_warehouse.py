@@ -7,9 +7,9 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import Stop, assert_same_rows, expected, file_times, stored, write_inputs
-from wardstar.errors import ConfigError, QualityError
+from wardstar.errors import ConfigError, MissingInputError, QualityError
 from wardstar.plans.warehouse import publish
-from wardstar.plans.warehouse.build import WarehouseBuild, build_warehouse
+from wardstar.plans.warehouse.build import WarehouseBuild, build_warehouse, warehouse_status
 from wardstar.plans.warehouse.refresh import Refresh, refresh_from_exports
 from wardstar.plans.warehouse.star import MART, TABLES, VIEWS, StarSchema, is_ready
 from wardstar.vocabulary import BOARDING, IMPACT, TIER, TOTAL_SCORE
@@ -34,8 +34,12 @@ def sheet(facility_id, fiscal_year, total, state="TX"):
 def sound_tables():
     """Three made-up hospitals that pass every data test: in both sources, and in one of them each."""
     return {
-        "hospital_reference": [{"facility_id": "007001", "state": None}, {"facility_id": "007002", "state": "TX"}],
-        "ed_readings": [reading("007001", "310", year=2023), reading("007001", "90"), reading("007002", "270")],
+        "hospital_reference": [{"facility_id": "007001"}, {"facility_id": "007002", "state": "TX"}],
+        "ed_readings": [
+            reading("007001", "310", year=2023),
+            reading("007001", "90"),
+            reading("007002", "270"),
+        ],
         "hospital_scores": [
             sheet("007001", 2025, 48.0, state="OH"),
             sheet("007001", 2026, 23.4),
@@ -70,8 +74,10 @@ def test_a_strict_build_holds_back_what_depends_on_a_failing_model(spark, tmp_pa
     folder = write_inputs(tmp_path, **sound_tables)
     with pytest.raises(QualityError, match="stage_readings.accepted_values"):
         build_warehouse(spark, folder, folder, strict=True)
-    assert [name for name in TABLES if not (tmp_path / f"{name}.parquet").exists()] == ["fact_ed_measure", MART]
-    assert not is_ready(spark, folder)
+    held_back = [name for name in TABLES if not (tmp_path / f"{name}.parquet").exists()]
+    assert held_back == ["fact_ed_measure", MART]
+    with pytest.raises(MissingInputError):
+        warehouse_status(spark, folder)
 
 
 @pytest.mark.parametrize("name", [*TABLES, "warehouse_tests"])
@@ -79,6 +85,10 @@ def test_a_build_stores_each_table_and_its_test_report(odd_dir, odd_warehouse, n
     assert_same_rows(stored(odd_warehouse, name), expected(odd_dir, name))
 
 
+def test_the_status_of_a_ready_warehouse_counts_its_tables(spark, odd_dir, odd_warehouse):
+    assert_same_rows(warehouse_status(spark, odd_warehouse), expected(odd_dir, "build_warehouse"))
+
+
 def test_a_warehouse_whose_mart_is_gone_or_unreadable_is_not_ready(spark, odd_warehouse, tmp_path):
     shutil.copytree(f"{odd_warehouse}/_progress", tmp_path / "_progress")
     assert not is_ready(spark, str(tmp_path))

@@ -81,9 +81,9 @@ def cluster_hospitals(ed_summary: DataFrame, clusters: int = CLUSTERS) -> DataFr
 
 def similar_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each hospital's five closest look-alikes in its volume group, exactly."""
-    return look_alikes(StarSchema(spark, data_dir).ed_summary)
+    return look_alikes(StarSchema(spark, data_dir).summary_columns(VOLUME, *WAITING_TIMES))
 
 
 def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight peer groups of hospitals with similar emergency performance."""
-    return cluster_hospitals(StarSchema(spark, data_dir).ed_summary)
+    return cluster_hospitals(StarSchema(spark, data_dir).summary_columns(*CLUSTER_MEASURES))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.errors import WardstarError
+from wardstar.errors import MissingInputError, WardstarError
 from wardstar.operators.quality import CheckResult, raise_on_failure
 from wardstar.operators.relational import union_all
 from wardstar.plans.warehouse.data_tests import check_models, model_report
@@ -105,18 +105,19 @@ class WarehouseBuild:
             results += check_models(self.star, allowed)
         return results
 
-    def table_counts(self) -> DataFrame:
-        """The rows of each stored table, and its distinct hospitals if it has a hospital key."""
-        tables = {name: getattr(self.star, name).withColumn("table_name", F.lit(name)) for name in TABLES}
-        keyed = [name for name, table in tables.items() if "hospital_key" in table.columns]
-        counts = (
-            union_all(tables.values())
-            .groupBy("table_name")
-            .agg(F.count("*").alias("row_count"), F.count_distinct("hospital_key").alias("hospitals"))
-        )
-        every_table = report_table(self.spark, zip(TABLES), "table_name string")
-        listed = every_table.join(counts, "table_name", "left").fillna(0)
-        return listed.withColumn("hospitals", F.when(F.col("table_name").isin(keyed), F.col("hospitals")))
+
+def table_counts(star: StarSchema) -> DataFrame:
+    """The rows of each table, and its distinct hospitals if it has a hospital key."""
+    tables = {name: getattr(star, name).withColumn("table_name", F.lit(name)) for name in TABLES}
+    keyed = [name for name, table in tables.items() if "hospital_key" in table.columns]
+    counts = (
+        union_all(tables.values())
+        .groupBy("table_name")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("hospital_key").alias("hospitals"))
+    )
+    every_table = report_table(star.spark, zip(TABLES), "table_name string")
+    listed = every_table.join(counts, "table_name", "left").fillna(0)
+    return listed.withColumn("hospitals", F.when(F.col("table_name").isin(keyed), F.col("hospitals")))
 
 
 def build_warehouse(
@@ -132,7 +133,14 @@ def build_warehouse(
     star = StarSchema(spark, data_dir, fiscal_year=fiscal_year, base_revenue=base_revenue)
     build = WarehouseBuild(star, output_folder(spark, output_dir))
     build.run(strict)
-    return build.table_counts()
+    return table_counts(build.star)
+
+
+def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tables of the warehouse in the folder; it is an error if that is not ready."""
+    if not is_ready(spark, data_dir):
+        raise MissingInputError(f"no warehouse is ready in {data_dir}")
+    return table_counts(StarSchema.open(spark, data_dir))
 
 
 def resume_warehouse_build(
@@ -153,4 +161,4 @@ def resume_warehouse_build(
     resumed = WarehouseBuild(StarSchema(spark, data_dir), output_dir)
     resumed.run()
     runs = report_table(spark, resumed.progress.completed().items(), "table_name string, built_in_run int")
-    return runs.join(resumed.table_counts().drop("hospitals"), "table_name")
+    return runs.join(table_counts(resumed.star).drop("hospitals"), "table_name")

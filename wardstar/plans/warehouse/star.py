@@ -165,6 +165,11 @@ class StarSchema:
         """One row per hospital, with the scores of one fiscal year."""
         return self.mart_columns(*mart.OWN_COLUMNS, *mart.PERCENTILES)
 
+    def summary_columns(self, *measures: str) -> DataFrame:
+        """`ccn` and some measures of the summary, for the hospitals with a reading of one of them."""
+        narrowed = self.using(ed_readings=staging.readings_behind(self.ed_readings, measures))
+        return narrowed.ed_summary.select("ccn", *measures)
+
     def mart_columns(self, *columns: str) -> DataFrame:
         """Some columns of the mart. Unless it is stored, only the models behind them are joined."""
         if MART in self.given:
@@ -188,9 +193,8 @@ class StarSchema:
     def _widen(self, hospitals: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add to hospitals, which have both ids, those of the mart's own `columns` that they lack."""
         lacking = set(columns) - set(hospitals.columns)
-        if lacking.intersection(mart.EMERGENCY_COLUMNS):
-            summary = staging.summarize_readings(staging.readings_behind(self.ed_readings, lacking))
-            hospitals = hospitals.join(summary, "ccn", "left")
+        if measures := [name for name in mart.EMERGENCY_COLUMNS if name in lacking]:
+            hospitals = hospitals.join(self.summary_columns(*measures), "ccn", "left")
         if lacking.intersection(mart.PAYMENT_COLUMNS):
             performance = mart.of_year(self.fact_performance, self.fiscal_year)
             hospitals = hospitals.drop(*mart.SHEET_COLUMNS).join(performance, "hospital_key", "left")

@@ -41,7 +41,7 @@ class JournaledTable:
         done = table._progress.completed()
         if _JOURNALED in done:
             table._publish(read_parquet(spark, table._journal_path))
-        elif not filesystem.exists(spark, table._path) or (_CREATING in done and _CREATED not in done):
+        elif not filesystem.exists(spark, table._path) or done.get(_CREATING) != done.get(_CREATED):
             table._progress.record(_CREATING)
             write_parquet(first_rows(), table._path)
             table._progress.record(_CREATED)
