@@ -26,6 +26,11 @@ def time_slot(instant: ColumnOrName, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def not_before(instant: ColumnOrName, micros: int) -> Column:
+    """Compare an instant with microseconds since 1970 UTC, in a form by which a scan skips files."""
+    return as_column(instant) >= F.timestamp_micros(F.lit(micros))
+
+
 def utc_day(instant: ColumnOrName) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))

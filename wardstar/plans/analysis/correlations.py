@@ -33,8 +33,10 @@ def peer_group_tests(mart: DataFrame) -> DataFrame:
     group = ["peer_group", "group_value"]
     pairs = mart.select(BOARDING, TOTAL_SCORE, labelled_values(PEER_GROUPS, *group))
     p_value = F.round(correlation_p_value("spearman_rho", "n_pairs"), P_VALUE_DECIMALS)
-    tests = correlations(pairs, group, BOARDING, TOTAL_SCORE)
-    return tests.select(*group, "n_pairs", _rounded("spearman_rho"), p_value.alias("p_value"))
+    # The p-value needs a step of its own. Beside the rounded column, Spark would read that one
+    # wherever the name occurs inside a lambda.
+    tests = correlations(pairs, group, BOARDING, TOTAL_SCORE).withColumn("p_value", p_value)
+    return tests.select(*group, "n_pairs", _rounded("spearman_rho"), "p_value")
 
 
 def correlation_matrix(mart: DataFrame) -> DataFrame:

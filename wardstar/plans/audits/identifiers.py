@@ -60,9 +60,9 @@ def match_rates(care_export: DataFrame, score_export: DataFrame) -> DataFrame:
 
 def colliding_ids(*exports: DataFrame) -> DataFrame:
     """The six-character ids that several written ids would become if all were padded and cut."""
-    written = union_all(map(_written_ids, exports))
+    written = union_all(map(_written_ids, exports)).distinct()
     groups = written.groupBy(padded_id("facility_id").substr(1, ID_WIDTH).alias("short_id")).agg(
-        F.sort_array(F.collect_set("facility_id")).alias("spellings")
+        F.sort_array(F.collect_list("facility_id")).alias("spellings")
     )
     return (
         groups.where(F.size("spellings") > 1)

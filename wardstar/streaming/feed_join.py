@@ -5,17 +5,18 @@ lines all in one partition. Here the lines lie in a Parquet table, and each batc
 join with the recent part of it, which adaptive execution can split.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import SECONDS_PER_DAY, time_slot
+from wardstar.functions.dates import SECONDS_PER_DAY, not_before, time_slot
 from wardstar.operators.relational import union_all
 from wardstar.plans.intake.extracts import emergency_lines
 from wardstar.plans.intake.scores import accepted_lines
 from wardstar.plans.intake.standardize import reading_lines
-from wardstar.sources.scratch import output_folder
+from wardstar.sources.scratch import output_folder, persisted
 from wardstar.streaming.feeds import catch_up, read_feed
 from wardstar.streaming.intake import READING_FEED
+from wardstar.streaming.lines import append_unseen, earliest_submission
 from wardstar.streaming.sinks import AppendTable
 from wardstar.vocabulary import BOARDING_MEASURE, TOTAL_SCORE
 
@@ -24,7 +25,7 @@ LOOKBACK_MICROS = LOOKBACK_SECONDS * 1_000_000
 
 
 def both_feeds(score_export: DataFrame, care_export: DataFrame) -> DataFrame:
-    """The accepted score lines and the numeric boarding lines as one feed, each line once."""
+    """The accepted score lines and the numeric boarding lines as one feed."""
     shared = ("line_id", "submitted_at", "facility_id")
     sheets = accepted_lines(score_export).select(
         F.lit(True).alias("is_score"), *shared, "fiscal_year", TOTAL_SCORE
@@ -34,7 +35,7 @@ def both_feeds(score_export: DataFrame, care_export: DataFrame) -> DataFrame:
         .where(F.isnotnull("score_numeric"))
         .select(F.lit(False).alias("is_score"), *shared, F.col("score_numeric").alias("boarding_minutes"))
     )
-    return union_all([sheets, boarding]).dropDuplicates(["is_score", "line_id"])
+    return union_all([sheets, boarding])
 
 
 def match_lines(score_side: DataFrame, boarding_side: DataFrame) -> DataFrame:
@@ -66,10 +67,9 @@ def match_lines(score_side: DataFrame, boarding_side: DataFrame) -> DataFrame:
     )
 
 
-def new_matches(earlier: DataFrame, new: DataFrame, earliest_micros: int) -> DataFrame:
-    """The matches that have a `new` line on at least one side, given the time of the earliest."""
-    recent = F.col("submitted_at") >= F.timestamp_micros(F.lit(earliest_micros - LOOKBACK_MICROS))
-    earlier = earlier.where(recent)
+def new_matches(earlier: DataFrame, new: DataFrame, earliest: int) -> DataFrame:
+    """The matches that have a `new` line on at least one side, given their `earliest_submission`."""
+    earlier = earlier.where(not_before("submitted_at", earliest - LOOKBACK_MICROS))
     return union_all([match_lines(new, earlier.unionByName(new)), match_lines(earlier, new)])
 
 
@@ -86,11 +86,13 @@ def stream_scores_with_boarding(
     matches = AppendTable(spark, output_dir, "scores_with_boarding", match_lines(lines, lines).schema)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = Observation()
-        earliest = F.zeroifnull(F.unix_micros(F.min("submitted_at")))
-        seen.write(batch.observe(arrived, earliest.alias("earliest")), batch_id)
+        with persisted(batch):
+            earliest = earliest_submission(batch)
+            if earliest is None:
+                return
+            append_unseen(seen, batch, batch_id, earliest, key=("line_id", "is_score"))
         earlier, new = seen.read(before=batch_id), seen.read_batches([batch_id])
-        matches.write(new_matches(earlier, new, arrived.get["earliest"]), batch_id)
+        matches.write(new_matches(earlier, new, earliest), batch_id)
 
     catch_up(lines, store_batch, output_dir, "stream_scores_with_boarding")
     return matches.read()

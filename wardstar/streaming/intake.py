@@ -16,9 +16,11 @@ from wardstar.plans.intake.standardize import (
     reading_lines,
     unusable_lines,
 )
+from wardstar.session import run_concurrently
 from wardstar.sources.deliveries import split_files
 from wardstar.sources.scratch import output_folder, persisted
 from wardstar.streaming.feeds import catch_up, read_feed
+from wardstar.streaming.lines import append_unseen, earliest_submission
 from wardstar.streaming.sinks import AppendTable, UpsertTable
 from wardstar.vocabulary import READING_KEY, SUBMISSION_ORDER
 
@@ -64,15 +66,21 @@ def stream_ingest_readings(
     """Append each usable emergency line once, however often it is delivered; quarantine the others."""
     output_dir = output_folder(spark, output_dir)
     feed = read_feed(spark, data_dir, "care_export", output_dir, READING_FEED)
-    lines = emergency_lines(feed).dropDuplicates(["line_id"])
+    lines = emergency_lines(feed)
     readings = AppendTable(spark, output_dir, "reading_lines", _line_readings(lines).schema)
     quarantine = AppendTable(spark, output_dir, "unusable_reading_lines", unusable_lines(lines).schema)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each further pass over an uncached batch would load the deduplication state again.
-        with persisted(batch):
-            readings.write(_line_readings(batch), batch_id)
-            quarantine.write(unusable_lines(batch), batch_id)
+        earliest = earliest_submission(batch)
+        if earliest is None:
+            return
+        run_concurrently(
+            spark,
+            [
+                lambda: append_unseen(readings, _line_readings(batch), batch_id, earliest),
+                lambda: append_unseen(quarantine, unusable_lines(batch), batch_id, earliest),
+            ],
+        )
 
     catch_up(lines, store_batch, output_dir, "stream_ingest_readings")
     return readings.read()

@@ -8,7 +8,7 @@ most 48 slots a day however much it sends, so merging them into sessions is a sm
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import time_slot
+from wardstar.functions.dates import not_before, time_slot
 from wardstar.functions.text import is_blank, padded_id
 from wardstar.operators.relational import sharing_key, union_all
 from wardstar.plans.intake.extracts import is_emergency
@@ -40,8 +40,8 @@ def bursts(care_export: DataFrame) -> DataFrame:
 
 def within_reach(stored: DataFrame, new_bursts: DataFrame, earliest_micros: int) -> DataFrame:
     """The sessions of the hospitals with new bursts, unless they ended too long before the earliest."""
-    recent = F.col("session_end") >= F.timestamp_micros(F.lit(earliest_micros - MAX_PAUSE_MICROS))
-    return sharing_key(stored.where(recent), new_bursts, ["facility_id"])
+    recent = stored.where(not_before("session_end", earliest_micros - MAX_PAUSE_MICROS))
+    return sharing_key(recent, new_bursts, ["facility_id"])
 
 
 def revise_sessions(stored: DataFrame, new_bursts: DataFrame) -> DataFrame:
@@ -80,8 +80,9 @@ def stream_submission_sessions(
     sessions = UpsertTable(spark, output_dir, "submission_sessions", bursts(feed).schema, SESSION_KEY)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest = F.zeroifnull(F.unix_micros(F.min("session_start")))
-        new, seen = materialize_observed(bursts(batch), earliest=earliest)
+        new, seen = materialize_observed(bursts(batch), earliest=F.unix_micros(F.min("session_start")))
+        if seen["earliest"] is None:
+            return
         stored = sessions.read_part(lambda rows: within_reach(rows, new, seen["earliest"]), before=batch_id)
         sessions.write(revise_sessions(stored, new), batch_id)
 
