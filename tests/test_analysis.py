@@ -20,7 +20,7 @@ def mart_of(spark, pairs):
 
 
 def test_p_values_of_large_groups_come_from_the_unrounded_correlation(spark, odd_dir, tmp_path):
-    draw = Random(0)
+    draw = Random(1)
     minutes = [(state, draw.random()) for state in ("TX", "OH", "VT", "NM", "ME") for _ in range(6_000)]
     pairs = [(state, x, draw.random() + 0.09 * x) for state, x in minutes]
     pq.write_table(pa.table(list(zip(*pairs, strict=True)), ["pair_group", "x", "y"]), tmp_path / "p.parquet")
