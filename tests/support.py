@@ -74,7 +74,7 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def stored(folder: Path | str, name: str) -> list[dict]:
     """The rows of a stored table, read without Spark."""
-    return pq.read_table(table_path(str(folder), name)).to_pylist()
+    return pq.read_table(table_path(str(folder), name), partitioning=None).to_pylist()
 
 
 def file_times(folder: Path | str) -> dict[Path, int]:

@@ -40,6 +40,11 @@ def test_strip_removes_outer_white_space_only(spark):
     assert_maps(spark, text.strip, {" \t a\tb \r\n": "a\tb", "\n": "", None: None})
 
 
+def test_null_tokens_match_exactly_and_may_be_none(spark):
+    assert_maps(spark, lambda value: text.null_if_in(value, ["", "NA"]), {"NA": None, "": None, "na": "na"})
+    assert_maps(spark, lambda value: text.null_if_in(value, []), {"NA": "NA", None: None})
+
+
 def test_numbers_are_finite_plain_decimals(spark):
     readable = {" 187 ": 187.0, "1e2": 100.0, ".5": 0.5, "5.": 5.0, "+7": 7.0, "-3": -3.0, "1.7e308": 1.7e308}
     others = ["12d", "1,204", "NaN", "inf", "1e999", "-1e999", "0x1p3", "1_0"]

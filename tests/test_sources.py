@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import TEXTS
-from tests.support import Stop, assert_same_rows, frame, new_session, stored
+from tests.support import Stop, assert_same_rows, file_times, frame, new_session, stored
 from wardstar.errors import ConfigError, MissingInputError
 from wardstar.sources import config, csv_tables, journaled, scratch
 from wardstar.sources.journaled import JournaledTable
@@ -113,7 +113,7 @@ def test_a_rewrite_that_was_stopped_loses_no_earlier_change(spark, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(journaled, "write_parquet", stopping_at(table_path(str(tmp_path), stop_in)))
         open_numbers(spark, tmp_path).rewrite(lambda rows: adding(20)(rows).withColumn("note", F.lit("x")))
-    assert open_numbers(spark, tmp_path).rewrite(adding(20)).columns == ["id"]
+    assert open_numbers(spark, tmp_path).rewrite(adding(20)).changed.columns == ["id"]
     assert stored_numbers(tmp_path) == [0, 1, 2, 10, 20]
 
 
@@ -136,6 +136,31 @@ def test_a_failed_check_leaves_a_table_as_it_was_found(spark, tmp_path):
     assert stored_numbers(tmp_path) == [7, 8]
 
 
+def open_by_decade(spark, folder, rows=30):
+    return JournaledTable.open(spark, str(folder), "numbers", lambda: spark.range(rows), F.expr("id div 10"))
+
+
+def test_a_partition_that_a_stop_took_away_is_restored_and_no_other_is_written(spark, tmp_path, monkeypatch):
+    def lose_partition(_table, _rows):
+        write_parquet(spark.range(0), f"{tmp_path}/numbers.parquet/{journaled.PARTITION}=1")
+        raise Stop
+
+    table = open_by_decade(spark, tmp_path)
+    others = file_times(tmp_path / "numbers.parquet" / f"{journaled.PARTITION}=2")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(JournaledTable, "_overwrite", lose_partition)
+        table.rewrite(lambda rows: rows.where("id != 15"), touching=spark.range(15, 16))
+    open_by_decade(spark, tmp_path)
+    assert stored_numbers(tmp_path) == [number for number in range(30) if number != 15]
+    assert others.items() <= file_times(tmp_path).items()
+
+
+def test_a_table_that_was_found_without_partitions_is_rewritten_whole(spark, tmp_path):
+    write_parquet(spark.range(7, 9), table_path(str(tmp_path), "numbers"))
+    open_by_decade(spark, tmp_path).rewrite(adding(25), touching=spark.range(25, 26))
+    assert stored_numbers(tmp_path) == [7, 8, 25]
+
+
 def session_on(master, shared_folder):
     """A stand-in for a session, with no more than what choosing the scratch folder looks at."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

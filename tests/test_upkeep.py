@@ -9,6 +9,8 @@ from tests.support import assert_same_rows, expected, file_times, records, store
 from wardstar.errors import QualityError
 from wardstar.plans.upkeep import history, merges, restatements
 from wardstar.plans.upkeep.mart_refresh import incremental_mart_refresh
+from wardstar.sources.journaled import PARTITION
+from wardstar.sources.tables import read_table
 
 MERGES = {
     "hospital_reference": merges.merge_hospitals,
@@ -32,6 +34,21 @@ def test_a_second_merge_changes_nothing_and_no_merge_touches_its_input(spark, od
     assert file_times(odd_dir) == inputs
 
 
+def test_a_merge_rewrites_only_the_years_of_the_export_and_other_jobs_read_its_table(
+    spark, odd_dir, tmp_path
+):
+    merges.working_copy(spark, odd_dir, str(tmp_path), "ed_readings")
+    old_year = file_times(tmp_path / "ed_readings.parquet" / f"{PARTITION}=2021")
+    merges.merge_readings(spark, odd_dir, str(tmp_path))
+    assert old_year and old_year.items() <= file_times(tmp_path).items()
+    assert_same_rows(read_table(spark, str(tmp_path), "ed_readings"), merged_rows(odd_dir, "ed_readings"))
+
+
+def test_a_merge_fills_an_empty_table(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, score_export=odd_tables()["score_export"])
+    assert_same_rows(merges.merge_scores(spark, data_dir), expected(data_dir, "merge_scores"))
+
+
 def test_a_merge_refuses_a_target_with_repeated_keys(spark, tmp_path):
     data_dir = write_inputs(tmp_path, hospital_reference=[{"facility_id": "007001"}] * 2)
     with pytest.raises(QualityError, match="unique"):
@@ -55,7 +72,7 @@ def test_reloading_a_year_writes_that_year_only(spark, odd_dir, tmp_path):
         return {row.fiscal_year for row in report.collect() if row.added or row.removed}
 
     assert reload(2026) == {2026}
-    earlier = file_times(tmp_path)
+    earlier = file_times(tmp_path / "hospital_scores.parquet")
     assert reload(2025) == set()
     assert reload(2027) == {2027}
     assert reload(2027) == set()

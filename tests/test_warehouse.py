@@ -65,7 +65,7 @@ def test_a_strict_build_of_sound_tables_takes_its_year_and_revenue(spark, tmp_pa
     impacts = {row["ccn"]: row[IMPACT] for row in stored(folder, MART)}
     assert impacts == {"007001": 20.0, "007002": None, "007003": None}
     assert is_ready(spark, folder)
-    for name in VIEWS:
+    for name in (*VIEWS, "dim_hospital"):
         assert_same_rows(spark.table(name), expected(folder, name))
 
 

@@ -65,6 +65,4 @@ def _without_exponent(scientific: Column) -> Column:
     whole_digits = F.substring_index(scientific, "e", -1).cast("int") + 1
     below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
     filled = F.rpad(digits, F.greatest(F.length(digits), whole_digits + 1), "0")
-    return F.when(whole_digits <= 0, below_one).otherwise(
-        F.overlay(filled, F.lit("."), whole_digits + 1, 0)
-    )
+    return F.when(whole_digits <= 0, below_one).otherwise(F.overlay(filled, F.lit("."), whole_digits + 1, 0))

@@ -20,7 +20,8 @@ def null_if_empty(text: ColumnOrName) -> Column:
 def null_if_in(text: ColumnOrName, tokens: Sequence[str]) -> Column:
     """Text that is exactly one of `tokens` becomes null."""
     text = as_column(text)
-    return F.when(~text.isin(*tokens), text)
+    # With `isin`, the code for a wide table would grow past the size that the JVM still compiles.
+    return F.when(~F.array_contains(F.lit(list(tokens)), text), text)
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -44,9 +45,7 @@ def padded_id(text: ColumnOrName) -> Column:
     A longer id is never cut, because that would merge an annex with its main hospital.
     """
     trimmed = F.trim(text)
-    return F.when(F.length(trimmed) >= ID_WIDTH, trimmed).when(
-        trimmed != "", F.lpad(trimmed, ID_WIDTH, "0")
-    )
+    return F.when(F.length(trimmed) >= ID_WIDTH, trimmed).when(trimmed != "", F.lpad(trimmed, ID_WIDTH, "0"))
 
 
 def five_digit_zip(text: ColumnOrName) -> Column:

@@ -170,8 +170,6 @@ def _scan_ranges(
     by_range = Window.partitionBy(*group_by).orderBy("_range")
     across = [scan.over(F.col(name), by_range).alias(name) for name, scan in scans.items()]
     corrections = materialize(summaries.select(*range_key, F.struct(*across).alias("_across")))
-    combined = [
-        scan.combine(F.col(name), F.col("_across")[name]).alias(name) for name, scan in scans.items()
-    ]
+    combined = [scan.combine(F.col(name), F.col("_across")[name]).alias(name) for name, scan in scans.items()]
     joined = join_null_safe(within, corrections, range_key)
     return joined.select(*rows.drop("_range").columns, *combined)

@@ -217,9 +217,7 @@ def key_rules(key: Sequence[str]) -> list[Rule]:
     return [NotNull(key), UniqueRows(key)]
 
 
-def check_tables(
-    tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]
-) -> list[CheckResult]:
+def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]) -> list[CheckResult]:
     """Check the rules of several tables in one job; `tables` also holds the parents they name."""
     checks = [(table, rule) for table, table_rules in rules.items() for rule in table_rules]
     marks: dict[str, list[Column]] = defaultdict(list)

@@ -29,9 +29,7 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns in which null is a value like any other; the left side's keys are kept.
 
     Spark shuffles both sides of a null-safe join afresh, even one that was just grouped by the

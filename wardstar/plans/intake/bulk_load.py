@@ -86,9 +86,7 @@ class LoadCounts(NamedTuple):
     loaded_rows: int
 
 
-def bulk_load(
-    source: DataFrame, name: str, columns: Sequence[TypedColumn], output_dir: str
-) -> LoadCounts:
+def bulk_load(source: DataFrame, name: str, columns: Sequence[TypedColumn], output_dir: str) -> LoadCounts:
     """Stage `source` as CSV and replace its target from those files; one bad row leaves it empty."""
     spark = source.sparkSession
     names = [column.name for column in columns]
@@ -104,9 +102,7 @@ def bulk_load(
     return LoadCounts(name, source_rows, bad_rows, target.count())
 
 
-def bulk_load_typed_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def bulk_load_typed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bulk-load the three landed tables, each on its own, and report their row counts."""
     output_dir = output_folder(spark, output_dir)
     loads = [

@@ -93,9 +93,7 @@ def score_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_report(spark, results).drop("table_name")
 
 
-def quarantine_score_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def quarantine_score_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each score line as accepted or rejected, and list every rule that a line breaks."""
     output_dir = output_folder(spark, output_dir)
     export = read_table(spark, data_dir, "score_export")

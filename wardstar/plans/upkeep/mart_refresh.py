@@ -87,5 +87,5 @@ def incremental_mart_refresh(
             lambda: materialize(rederive_touched(star, care, scores)),
         ],
     )
-    refreshed = stored.rewrite(lambda mart: patch_mart(mart, rederived))
+    refreshed = stored.rewrite(lambda mart: patch_mart(mart, rederived)).changed
     return refreshed.select("ccn", "state", VOLUME, BOARDING, TOTAL_SCORE, TIER, *PERCENTILES, "change_kind")

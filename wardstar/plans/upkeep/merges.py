@@ -29,26 +29,31 @@ def merge_into(
 
     The table is left as it was if the merged keys are not filled and unique.
     """
-    return target.rewrite(
+    merged, untouched = target.rewrite(
         change=lambda stored: upsert(stored, incoming, key, resolve),
-        check=lambda merged: raise_on_failure(check_table(merged, target.name, key_rules(key))),
+        check=lambda rows: raise_on_failure(check_table(rows, target.name, key_rules(key))),
+        touching=incoming,
     )
+    return merged.unionByName(untouched.withColumn("merge_action", F.lit("kept")))
 
 
-def _working_copy(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> JournaledTable:
-    return JournaledTable.open(spark, output_dir, name, lambda: read_table(spark, data_dir, name))
+def working_copy(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> JournaledTable:
+    """The copy in `output_dir` of a standardized table, made from `data_dir` if there is none yet."""
+    # The year is part of each table's key, so all versions of a row lie in one partition.
+    year = {"ed_readings": F.year("end_date"), "hospital_scores": F.col("fiscal_year")}.get(name)
+    return JournaledTable.open(spark, output_dir, name, lambda: read_table(spark, data_dir, name), year)
 
 
 def merge_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the care export into the stored readings: add new windows, overwrite restated ones."""
-    target = _working_copy(spark, data_dir, output_folder(spark, output_dir), "ed_readings")
+    target = working_copy(spark, data_dir, output_folder(spark, output_dir), "ed_readings")
     incoming = latest_readings(keyed_lines(read_table(spark, data_dir, "care_export")))
     return merge_into(target, incoming, READING_KEY)
 
 
 def merge_hospitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the care export's attributes into the stored hospitals without wiping known values."""
-    target = _working_copy(spark, data_dir, output_folder(spark, output_dir), "hospital_reference")
+    target = working_copy(spark, data_dir, output_folder(spark, output_dir), "hospital_reference")
     incoming = latest_hospitals(keyed_lines(read_table(spark, data_dir, "care_export")))
     return merge_into(target, incoming, HOSPITAL_KEY, keep_known)
 
@@ -60,7 +65,7 @@ def merge_scores(spark: SparkSession, data_dir: str, output_dir: str | None = No
     target, _ = run_concurrently(
         spark,
         [
-            lambda: _working_copy(spark, data_dir, output_dir, "hospital_scores"),
+            lambda: working_copy(spark, data_dir, output_dir, "hospital_scores"),
             lambda: store_rejected(export, output_dir),
         ],
     )

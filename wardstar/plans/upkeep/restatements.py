@@ -7,41 +7,31 @@ from wardstar.functions.hashing import surrogate_key
 from wardstar.functions.text import is_blank, padded_id
 from wardstar.operators.relational import latest_per_key
 from wardstar.plans.intake.scores import latest_scores
+from wardstar.plans.upkeep.merges import working_copy
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.session import run_concurrently
-from wardstar.sources import filesystem
 from wardstar.sources.journaled import JournaledTable
-from wardstar.sources.schemas import INPUT_SCHEMAS
 from wardstar.sources.scratch import materialize, materialize_counted, output_folder
-from wardstar.sources.tables import MARK_SUCCESS, read_parquet, read_table, table_path, write_parquet
+from wardstar.sources.tables import read_table
 from wardstar.vocabulary import DEFAULT_FISCAL_YEAR, SCORE_KEY, TOTAL_SCORE
 
 _FACT_KEY = ["hospital_key", "fiscal_year"]
 
 
-def reload_year(path: str, incoming: DataFrame, fiscal_year: int) -> DataFrame:
-    """Replace one year of the scores stored at `path` by year, and report on every year.
-
-    Only that year's folder is written, and only if `incoming` has rows for it. They don't depend
-    on what was stored, so a reload that stopped midway is simply run again.
-    """
-    spark = incoming.sparkSession
+def reload_year(scores: JournaledTable, incoming: DataFrame, fiscal_year: int) -> DataFrame:
+    """Replace one year of the stored scores, if `incoming` has rows for it, and report on every year."""
     in_year = F.col("fiscal_year") == fiscal_year
-
-    def stored() -> DataFrame:
-        return read_parquet(spark, path, INPUT_SCHEMAS["hospital_scores"])
-
     (replacement, row_count), earlier = run_concurrently(
-        spark,
+        incoming.sparkSession,
         [
-            lambda: materialize_counted(incoming.where(in_year).drop("fiscal_year")),
-            lambda: materialize(stored().where(in_year).select(*SCORE_KEY, F.lit(True).alias("was"))),
+            lambda: materialize_counted(incoming.where(in_year)),
+            lambda: materialize(scores.read().where(in_year).select(*SCORE_KEY, F.lit(True).alias("was"))),
         ],
     )
     if row_count:
-        write_parquet(replacement, f"{path}/fiscal_year={fiscal_year}")
+        scores.rewrite(lambda stored: stored.where(~in_year).unionByName(replacement), touching=replacement)
 
-    after = stored().select(*SCORE_KEY, TOTAL_SCORE, F.lit(True).alias("is"))
+    after = scores.read().select(*SCORE_KEY, TOTAL_SCORE, F.lit(True).alias("is"))
     reloaded = after.where(in_year).join(earlier, list(SCORE_KEY), "full")
     untouched = after.where(~in_year).withColumn("was", F.lit(True))
     return (
@@ -82,18 +72,13 @@ def replace_fiscal_year(
     fiscal_year: int = DEFAULT_FISCAL_YEAR,
 ) -> DataFrame:
     """Reload one fiscal year of the stored scores from the export, leaving other years untouched."""
-    path = table_path(output_folder(spark, output_dir), "scores_by_year")
-    if not filesystem.is_complete(spark, path):
-        writer = read_table(spark, data_dir, "hospital_scores").write.partitionBy("fiscal_year")
-        writer.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static").parquet(path)
-    return reload_year(path, latest_scores(read_table(spark, data_dir, "score_export")), fiscal_year)
+    scores = working_copy(spark, data_dir, output_folder(spark, output_dir), "hospital_scores")
+    return reload_year(scores, latest_scores(read_table(spark, data_dir, "score_export")), fiscal_year)
 
 
-def backfill_payment_factors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def backfill_payment_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the stored performance fact's payment factors from the published notices."""
     star, output_dir = StarSchema(spark, data_dir), output_folder(spark, output_dir)
     fact = JournaledTable.open(spark, output_dir, "fact_performance", lambda: star.fact_performance)
     notices = read_table(spark, data_dir, "payment_factors")
-    return fact.rewrite(lambda performance: with_payment_factors(performance, notices))
+    return fact.rewrite(lambda performance: with_payment_factors(performance, notices)).changed

@@ -78,17 +78,17 @@ class WarehouseBuild:
         self.star = self.star.using(**dict(run_concurrently(self.spark, pending)))
 
     def run(self, strict: bool = False) -> None:
-        """Complete all tables, store the test report, and declare the warehouse ready.
+        """Complete all tables, store the test report, offer all models as views, and mark the build done.
 
         In a `strict` build, a failing test stops the tables that depend on its model, and the
         build ends with a `QualityError`.
         """
-        for name in VIEWS:
-            publish_view(self.star, name)
         results = self._complete_strictly() if strict else self._complete_all()
         write_table(model_report(self.spark, results), self.warehouse_dir, TEST_REPORT)
         if strict:
             raise_on_failure(results)
+        for name in (*VIEWS, *TABLES):
+            publish_view(self.star, name)
         self.progress.finish()
 
     def _complete_all(self) -> list[CheckResult]:
@@ -143,9 +143,7 @@ def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(StarSchema.open(spark, data_dir))
 
 
-def resume_warehouse_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def resume_warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: abandon a build after the dimensions, restart it, and see who wrote what.
 
     It shows that restarts work on a given storage before a real outage has to.

@@ -156,9 +156,7 @@ class StarSchema:
     @cached_property
     def fact_performance(self) -> DataFrame:
         """One row per hospital and fiscal year."""
-        return facts.performance_facts(
-            self.stage_scores, self.adjustment_tier_reference, self.base_revenue
-        )
+        return facts.performance_facts(self.stage_scores, self.adjustment_tier_reference, self.base_revenue)
 
     @cached_property
     def hospital_mart(self) -> DataFrame:

@@ -27,9 +27,7 @@ DEFAULT_NULL_TOKENS = ("", "N/A", "NA", "NULL")
 COLUMN_TYPES = ("string", "int", "double", "date", "boolean")
 INPUT_FORMATS = ("parquet", "csv")
 
-_RULES = {
-    rule.kind: rule for rule in (UniqueRows, NotNull, RowCountMin, Range, AcceptedValues, Expression)
-}
+_RULES = {rule.kind: rule for rule in (UniqueRows, NotNull, RowCountMin, Range, AcceptedValues, Expression)}
 
 
 @dataclass(frozen=True)

@@ -1,20 +1,29 @@
 """Changing a Parquet table in place, in a way that survives a stop at any point.
 
-Spark can't overwrite what it reads, so the new rows go to a journal beside the table first. Only
-when they are complete there, and have passed their check, is the table overwritten. A stop before
-that leaves the table as it was; after a stop during it, the next run restores the table from the
-journal. The table itself stays a plain Parquet folder that any tool can read.
+Spark can't safely overwrite what it reads, so the new rows go to a journal beside the table first.
+Only when they are complete there, and have passed their check, is the table overwritten. A stop
+before that leaves the table as it was; after a stop during it, the next run restores the table from
+the journal. The table itself stays a plain Parquet folder that any tool can read.
+
+A table that grows over time is partitioned by year, and a change rewrites only the years it touches.
 """
 
 from collections.abc import Callable
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstar.sources import filesystem
 from wardstar.sources.progress import Progress
+from wardstar.sources.schemas import INPUT_SCHEMAS
 from wardstar.sources.tables import read_parquet, table_path, write_parquet
 
+PARTITION = "partition_year"
+
+# A change that touches more years than this rewrites all of them.
+MAX_LISTED_YEARS = 1_000
+
 _CREATING = "creating"
 _CREATED = "created"
 _JOURNALED = "journaled"
@@ -23,51 +32,99 @@ _JOURNALED = "journaled"
 _JOURNAL_ONLY = "journal_only"
 
 
+class Rewrite(NamedTuple):
+    """The table after a rewrite: the rows that the change gave, and those it never saw."""
+
+    changed: DataFrame
+    untouched: DataFrame
+
+
 class JournaledTable:
     """A table of a folder that one job at a time rewrites. Get one from `open`."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str, year: Column | None):
         self.name = name
         self._spark = spark
+        self._year = year
         self._path = table_path(folder, name)
         self._journal_path = table_path(f"{folder}/_journal", name)
         self._progress = Progress(spark, folder, name)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, name: str, first_rows: Callable[[], DataFrame]) -> Self:
-        """Finish what a stopped run left undone. A table that doesn't exist gets `first_rows()`."""
-        table = cls(spark, folder, name)
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        first_rows: Callable[[], DataFrame],
+        year: Column | None = None,
+    ) -> Self:
+        """Finish what a stopped run left undone.
+
+        A table that doesn't exist gets `first_rows()`, partitioned by `year` if that is given.
+        """
+        table = cls(spark, folder, name, year)
         table._progress.begin()
         done = table._progress.completed()
         if _JOURNALED in done:
             table._publish(read_parquet(spark, table._journal_path))
         elif not filesystem.exists(spark, table._path) or done.get(_CREATING) != done.get(_CREATED):
             table._progress.record(_CREATING)
-            write_parquet(first_rows(), table._path)
+            table._overwrite(first_rows() if year is None else first_rows().withColumn(PARTITION, year))
             table._progress.record(_CREATED)
         return table
 
+    def read(self) -> DataFrame:
+        """The rows that are stored now, with the column `PARTITION` if the table has partitions."""
+        return read_parquet(self._spark, self._path, INPUT_SCHEMAS.get(self.name))
+
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        """Replace the table by `change(table)`, unless `check` raises, and return the changed rows.
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        check: Callable[[DataFrame], None] | None = None,
+        touching: DataFrame | None = None,
+    ) -> Rewrite:
+        """Replace the stored rows by `change(rows)`, unless `check` raises on the result.
 
-        A run after a stop may find the change already made, so making it twice must do no harm.
-        Columns that `change` adds, such as what happened to each row, are returned but not stored.
+        In a partitioned table, `change` gets only the years in which `touching` has rows, and must
+        leave rows in each of them and in no other. A run after a stop may find the change already
+        made, so making it twice must do no harm. Columns that it adds, such as what happened to
+        each row, are returned but not stored.
         """
         self._progress.begin()
-        stored = read_parquet(self._spark, self._path)
-        changed = change(stored)
+        stored = self.read()
+        is_partitioned = self._year is not None and (PARTITION in stored.columns or not stored.inputFiles())
+        in_scope = self._in_years_of(touching) if PARTITION in stored.columns else F.lit(True)
+
+        changed = change(stored.where(in_scope).drop(PARTITION))
         for name in set(changed.columns) - set(stored.columns):
             changed = changed.withMetadata(name, {_JOURNAL_ONLY: True})
+        if is_partitioned:
+            changed = changed.withColumn(PARTITION, self._year)
         journal = write_parquet(changed, self._journal_path)
         if check:
             check(journal)
         self._progress.record(_JOURNALED)
         self._publish(journal)
-        return journal
+        return Rewrite(journal.drop(PARTITION), self.read().where(~in_scope).drop(PARTITION))
+
+    def _in_years_of(self, rows: DataFrame | None) -> Column:
+        if rows is None or self._year is None:
+            return F.lit(True)
+        years = [year for (year,) in rows.select(self._year).distinct().take(MAX_LISTED_YEARS + 1)]
+        if len(years) > MAX_LISTED_YEARS or None in years:
+            return F.lit(True)
+        # Without the first part, a row without a year would be neither in scope nor out of it.
+        return F.col(PARTITION).isNull() | F.col(PARTITION).isin(years)
 
     def _publish(self, journal: DataFrame) -> None:
         notes = [field.name for field in journal.schema if field.metadata.get(_JOURNAL_ONLY)]
-        write_parquet(journal.drop(*notes), self._path)
+        self._overwrite(journal.drop(*notes))
         self._progress.finish()
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        if PARTITION in rows.columns:
+            writer = rows.write.partitionBy(PARTITION).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self._path)
+        else:
+            write_parquet(rows, self._path)

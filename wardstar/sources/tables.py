@@ -38,8 +38,11 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table of a folder; the input tables get their declared types."""
-    return read_parquet(spark, table_path(folder, name), INPUT_SCHEMAS.get(name))
+    """Read a table of a folder. An input table has its declared columns, however it is partitioned."""
+    if name not in INPUT_SCHEMAS:
+        return read_parquet(spark, table_path(folder, name))
+    schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+    return read_parquet(spark, table_path(folder, name), schema).selectExpr(*schema.names)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

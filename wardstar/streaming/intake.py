@@ -60,9 +60,7 @@ def daily_quality(care_export: DataFrame) -> DataFrame:
     )
 
 
-def stream_ingest_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_ingest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each usable emergency line once, however often it is delivered; quarantine the others."""
     output_dir = output_folder(spark, output_dir)
     feed = read_feed(spark, data_dir, "care_export", output_dir, READING_FEED)
