@@ -11,6 +11,7 @@ from wardstar.plans.upkeep import history, merges, restatements
 from wardstar.plans.upkeep.mart_refresh import incremental_mart_refresh
 from wardstar.sources.journaled import PARTITION
 from wardstar.sources.tables import read_table
+from wardstar.vocabulary import BOARDING, ED_CONDITION
 
 MERGES = {
     "hospital_reference": merges.merge_hospitals,
@@ -66,6 +67,19 @@ def test_a_refreshed_mart_equals_a_full_rebuild(spark, odd_dir, tmp_path):
     assert_same_rows(stored(tmp_path, "hospital_mart"), rebuilt)
 
 
+def test_a_refresh_builds_on_the_deliveries_that_were_merged_before(spark, tmp_path):
+    def deliver(name, year, minutes):
+        window = {"start_date": f"01/01/{year}", "end_date": f"12/31/{year}"}
+        line = {"facility_id": "7001", "condition_name": ED_CONDITION, "measure_id": "OP_18d", **window}
+        return write_inputs(tmp_path / name, care_export=[{**line, "score": minutes}])
+
+    first, output_dir = deliver("first", 2024, "300"), str(tmp_path / "out")
+    incremental_mart_refresh(spark, first, output_dir)
+    merges.merge_readings(spark, first, output_dir)
+    (hospital,) = records(incremental_mart_refresh(spark, deliver("second", 2025, "200"), output_dir))
+    assert (hospital[BOARDING], hospital["change_kind"]) == (300.0, "same")
+
+
 def test_reloading_a_year_writes_that_year_only(spark, odd_dir, tmp_path):
     def reload(year):
         report = restatements.replace_fiscal_year(spark, odd_dir, str(tmp_path), fiscal_year=year)

@@ -54,7 +54,7 @@ def correlation_matrix(mart: DataFrame) -> DataFrame:
 
 
 def lagged_tests(domain_scores: DataFrame, periods: DataFrame, valued_readings: DataFrame) -> DataFrame:
-    """Correlate each year's domain scores with the boarding times of the year that they judge."""
+    """Correlate each year's domain scores with the boarding times of the year that they rate."""
     care_years = periods.select(
         "fiscal_period_key", F.try_subtract("fiscal_year", "lag_years").alias("care_year")
     )

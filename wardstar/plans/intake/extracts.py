@@ -11,7 +11,7 @@ from wardstar.plans.intake.published import read_published
 from wardstar.session import run_concurrently
 from wardstar.sources import csv_tables, deliveries
 from wardstar.sources.schemas import CARE_HEADERS
-from wardstar.sources.scratch import output_folder
+from wardstar.sources.scratch import materialize, output_folder
 from wardstar.sources.tables import read_table, write_table
 from wardstar.vocabulary import ED_CONDITION, HOSPITAL_KEY, SUBMISSION_ORDER
 
@@ -124,7 +124,8 @@ def ingest_care_export(
     """
     output_dir = output_folder(spark, output_dir)
     if csv_path:
-        export = read_published(spark, csv_path, "care_export")
+        # The check and the three outputs would each parse the whole text again.
+        export = materialize(read_published(spark, csv_path, "care_export").where(is_emergency()))
     else:
         export = read_table(spark, data_dir, "care_export")
     ingest(export, output_dir, output_dir)

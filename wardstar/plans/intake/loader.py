@@ -14,7 +14,7 @@ from wardstar.session import run_concurrently
 from wardstar.sources import config, filesystem
 from wardstar.sources.config import TableSpec
 from wardstar.sources.csv_tables import read_raw_csv
-from wardstar.sources.scratch import output_folder
+from wardstar.sources.scratch import materialize, output_folder
 from wardstar.sources.tables import read_parquet, report_table, table_path, write_table
 
 
@@ -62,8 +62,11 @@ def _from_text(name: str, declared: str) -> Column:
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read and conform a table's input; it is an error if that is missing."""
-    read = read_raw_csv if spec.format == "csv" else read_parquet
-    return conform(read(spark, f"{data_dir}/{spec.input}"), spec)
+    path = f"{data_dir}/{spec.input}"
+    if spec.format == "csv":
+        # Checking and landing would each parse the whole text again.
+        return materialize(conform(read_raw_csv(spark, path), spec))
+    return conform(read_parquet(spark, path), spec)
 
 
 def land(rows: DataFrame, spec: TableSpec, output_dir: str, halt: bool) -> TableLoad:

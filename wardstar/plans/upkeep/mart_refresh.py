@@ -11,10 +11,10 @@ from wardstar.operators.upsert import Resolver, take_incoming, upsert
 from wardstar.plans.intake.extracts import keyed_lines
 from wardstar.plans.intake.scores import latest_scores
 from wardstar.plans.intake.standardize import latest_hospitals, reading_lines
-from wardstar.plans.upkeep.merges import keep_known
+from wardstar.plans.upkeep.merges import keep_known, merged_so_far
 from wardstar.plans.warehouse.mart import OWN_COLUMNS, PERCENTILES, with_percentiles
 from wardstar.plans.warehouse.staging import SUMMARY_INPUTS
-from wardstar.plans.warehouse.star import MART, StarSchema
+from wardstar.plans.warehouse.star import LANDED_TABLES, MART, StarSchema
 from wardstar.session import run_concurrently
 from wardstar.sources.journaled import JournaledTable
 from wardstar.sources.scratch import materialize, output_folder
@@ -76,15 +76,17 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Apply new exports to the stored mart, as a full rebuild would, and tell who changed.
 
-    `data_dir` holds the exports and the landed tables that the stored mart stands for.
+    Only the mart is changed. Before the next exports arrive, run the three merges with the same
+    `output_dir`, so that the next refresh starts from landed tables that include these ones.
     """
     star, output_dir = StarSchema(spark, data_dir, fiscal_year=fiscal_year), output_folder(spark, output_dir)
     care, scores = (read_table(spark, data_dir, name) for name in ("care_export", "score_export"))
+    landed = {name: merged_so_far(spark, data_dir, output_dir, name) for name in LANDED_TABLES}
     stored, rederived = run_concurrently(
         spark,
         [
             lambda: JournaledTable.open(spark, output_dir, MART, lambda: star.hospital_mart),
-            lambda: materialize(rederive_touched(star, care, scores)),
+            lambda: materialize(rederive_touched(star.using(**landed), care, scores)),
         ],
     )
     refreshed = stored.rewrite(lambda mart: patch_mart(mart, rederived)).changed

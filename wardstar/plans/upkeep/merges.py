@@ -11,9 +11,10 @@ from wardstar.plans.intake.extracts import keyed_lines
 from wardstar.plans.intake.scores import latest_scores, store_rejected
 from wardstar.plans.intake.standardize import latest_hospitals, latest_readings
 from wardstar.session import run_concurrently
-from wardstar.sources.journaled import JournaledTable
+from wardstar.sources import filesystem
+from wardstar.sources.journaled import PARTITION, JournaledTable
 from wardstar.sources.scratch import output_folder
-from wardstar.sources.tables import read_table
+from wardstar.sources.tables import read_table, table_path
 from wardstar.vocabulary import HOSPITAL_KEY, READING_KEY, SCORE_KEY, UNKNOWN
 
 
@@ -44,6 +45,13 @@ def working_copy(spark: SparkSession, data_dir: str, output_dir: str, name: str)
     return JournaledTable.open(spark, output_dir, name, lambda: read_table(spark, data_dir, name), year)
 
 
+def merged_so_far(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> DataFrame:
+    """A standardized table with all that earlier runs have merged into its copy in `output_dir`."""
+    if not filesystem.exists(spark, table_path(output_dir, name)):
+        return read_table(spark, data_dir, name)
+    return working_copy(spark, data_dir, output_dir, name).read().drop(PARTITION)
+
+
 def merge_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the care export into the stored readings: add new windows, overwrite restated ones."""
     target = working_copy(spark, data_dir, output_folder(spark, output_dir), "ed_readings")
