@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardstar.operators.ordered import group_sum, scan_in_order, sum_before
+from wardstar.operators.ordered import Scan, group_sum, scan_in_order, sum_before
 from wardstar.operators.relational import join_null_safe, labelled_values, top_per_group, union_all
 from wardstar.plans.reads.requests import (
     DEFAULT_PAGE_SIZE,
@@ -35,11 +35,29 @@ EXPORTED_SORTS = (f"-{TOTAL_SCORE}", BOARDING)
 _LIST_KEY = ("field", *FILTERS)
 
 
+def _descends() -> Column:
+    return F.col("sort_by").startswith("-")
+
+
+def _has_value() -> Column:
+    """Whether a place in a list has a sort value, which is its `number` or its `text`."""
+    return F.isnotnull("number") | F.isnotnull("text")
+
+
+def _positions(is_hospital: Column, has_value: Column) -> dict[str, Scan]:
+    """Count the hospitals `before` a row, those of its list that are `valued`, and all of its list."""
+    return {
+        "before": sum_before(is_hospital.cast("int")),
+        "valued": group_sum((is_hospital & has_value).cast("int")),
+        "list_size": group_sum(is_hospital.cast("int")),
+    }
+
+
 def _in_direction(position: Column) -> Column:
     """Translate between a position in the ascending order and one in the row's own direction."""
     valued, size = F.col("valued"), F.col("list_size")
     turned = F.when(position <= valued, valued).otherwise(size + valued) + 1 - position
-    return F.when(F.col("sort_by").startswith("-"), turned).otherwise(position)
+    return F.when(_descends(), turned).otherwise(position)
 
 
 def _sort_value(fields: Sequence[str]) -> Column:
@@ -65,44 +83,19 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
         ],
     )
 
+    places = union_all([_list_entries(hospitals, lists), _cursors(join_null_safe(asked, lists, _LIST_KEY))])
     is_hospital = F.isnull("request_id")
-    has_value = F.isnotnull("number") | F.isnotnull("text")
-    numbered = scan_in_order(
-        union_all([_list_entries(hospitals, lists), _cursors(join_null_safe(asked, lists, _LIST_KEY))]),
-        ["list_id"],
-        [F.asc_nulls_last("number"), F.asc_nulls_last("text"), "ccn", "side", "request_id"],
-        {
-            "before": sum_before(is_hospital.cast("int")),
-            "valued": group_sum((is_hospital & has_value).cast("int")),
-            "list_size": group_sum(is_hospital.cast("int")),
-        },
-        row_bound=hospital_count + seen["most_requests"],
-        store=False,
-    )
-    numbered = materialize(numbered)
-    entries = numbered.where(is_hospital).select(
-        "list_id", (F.col("before") + 1).alias("position"), "ccn", "number", "text"
-    )
-    slots = _page_slots(numbered.where(~is_hospital), has_value)
-    cursor = F.struct(
-        "sort_by",
-        F.col("text").alias("last_text"),
-        F.col("number").alias("last_number"),
-        F.col("ccn").alias("last_ccn"),
-    )
-    # Every slot has its hospital. The joins are outer only so that the slots are never the side
-    # broadcast: Spark's size estimate doesn't know that each request has become a whole page.
-    return (
-        slots.join(entries, ["list_id", "position"], "left")
-        .join(hospitals, "ccn", "left")
-        .select(
-            "request_id",
-            "page_position",
-            *LIST_COLUMNS,
-            "has_more",
-            F.when(F.col("resumes_here"), cursor).alias("next_cursor"),
+    numbered = materialize(
+        scan_in_order(
+            places,
+            ["list_id"],
+            [F.asc_nulls_last("number"), F.asc_nulls_last("text"), "ccn", "side", "request_id"],
+            _positions(is_hospital, _has_value()),
+            row_bound=hospital_count + seen["most_requests"],
+            store=False,
         )
     )
+    return _fill_pages(_page_slots(numbered.where(~is_hospital)), numbered.where(is_hospital), hospitals)
 
 
 def _list_entries(mart: DataFrame, lists: DataFrame) -> DataFrame:
@@ -129,20 +122,21 @@ def _cursors(asked: DataFrame) -> DataFrame:
         F.when(is_numeric, F.col("page_cursor.last_number")).alias("number"),
         F.when(~is_numeric, F.col("page_cursor.last_text")).alias("text"),
         F.col("page_cursor.last_ccn").alias("ccn"),
-        F.when(F.col("sort_by").startswith("-"), -1).otherwise(1).alias("side"),
+        F.when(_descends(), -1).otherwise(1).alias("side"),
         "request_id",
         "sort_by",
         F.coalesce("row_limit", F.lit(DEFAULT_PAGE_SIZE)).alias("page_size"),
     )
 
 
-def _page_slots(cursors: DataFrame, has_value: Column) -> DataFrame:
+def _page_slots(cursors: DataFrame) -> DataFrame:
     """One row per request and place on its page, with the ascending position that belongs there."""
     before, valued, size = F.col("before"), F.col("valued"), F.col("list_size")
+    # The hospitals that come no later than the cursor, in the request's own direction.
     passed = (
         F.when(F.isnull("ccn"), 0)
-        .when(~F.col("sort_by").startswith("-"), before)
-        .when(has_value, valued - before)
+        .when(~_descends(), before)
+        .when(_has_value(), valued - before)
         .otherwise(valued + size - before)
     )
     left = size - F.col("passed")
@@ -163,6 +157,22 @@ def _page_slots(cursors: DataFrame, has_value: Column) -> DataFrame:
     )
 
 
+def _fill_pages(slots: DataFrame, entries: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Put into each slot the hospital that has its position among the numbered entries."""
+    positions = entries.select("list_id", (F.col("before") + 1).alias("position"), "ccn", "number", "text")
+    # Every slot has its hospital. The joins are outer only so that the slots are never the side
+    # broadcast: Spark's size estimate doesn't know that each request has become a whole page.
+    filled = slots.join(positions, ["list_id", "position"], "left").join(hospitals, "ccn", "left")
+    cursor = F.struct(
+        "sort_by",
+        F.col("text").alias("last_text"),
+        F.col("number").alias("last_number"),
+        F.col("ccn").alias("last_ccn"),
+    )
+    next_cursor = F.when(F.col("resumes_here"), cursor).alias("next_cursor")
+    return filled.select("request_id", "page_position", *LIST_COLUMNS, "has_more", next_cursor)
+
+
 def paginate(mart: DataFrame, sorts: Sequence[str], page_size: int) -> DataFrame:
     """Give every hospital its page and position in the whole list, for each numeric sort."""
     columns = {sort: sort.removeprefix("-") for sort in sorts}
@@ -170,11 +180,7 @@ def paginate(mart: DataFrame, sorts: Sequence[str], page_size: int) -> DataFrame
         mart.select("ccn", labelled_values(columns, "sort_by", "sort_value")),
         ["sort_by"],
         [F.asc_nulls_last("sort_value"), "ccn"],
-        {
-            "before": sum_before(F.lit(1)),
-            "valued": group_sum(F.isnotnull("sort_value").cast("int")),
-            "list_size": group_sum(F.lit(1)),
-        },
+        _positions(is_hospital=F.lit(True), has_value=F.isnotnull("sort_value")),
     )
     index = _in_direction(F.col("before") + 1) - 1
     page_number = F.floor(index / page_size) + 1
