@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardstar.expected import expected_sql
-from wardstar.operators.ordered import MAX_GROUP_ROWS_SETTING
+from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING
 from wardstar.sources.schemas import INPUT_SCHEMAS
 from wardstar.sources.tables import report_table, table_path
 

@@ -19,19 +19,21 @@ from wardstar.sources.scratch import temporary_scratch
 
 JOBS = {name: job for name, job in find_jobs().items() if has_expected_sql(name)}
 
-# The jobs that sort within groups, and so have a second way for hot groups.
-SORTING_JOBS = (
+# Jobs that have a second way for hot groups.
+SPLITTING_JOBS = (
     "audit_sample",
     "boarding_finding",
     "correlation_by_peer_group",
     "ed_measure_trends",
     "hospital_history",
     "hospital_mart",
+    "incremental_mart_refresh",
     "measure_domain_correlations",
     "paged_hospital_export",
     "reading_outliers",
     "reporting_gaps",
     "serve_list_requests",
+    "state_measure_benchmarks",
     "stream_tier_changes",
 )
 
@@ -41,7 +43,7 @@ NEED_ROWS = ("ingest_care_export", "standardize_hospitals", "standardize_reading
 SETTINGS = {"crowded": CROWDED, "odd": {"spark.sql.session.timeZone": "America/Los_Angeles"}}
 
 CASES = [
-    *(("crowded", name) for name in SORTING_JOBS),
+    *(("crowded", name) for name in SPLITTING_JOBS),
     *((tables, name) for tables in ("odd", "sample") for name in JOBS),
     *(("empty", name) for name in JOBS if name not in NEED_ROWS),
 ]

@@ -13,6 +13,7 @@ from wardstar.operators import ordered, ranks
 from wardstar.operators.components import connected_components
 from wardstar.operators.neighbors import nearest_neighbors
 from wardstar.operators.relational import join_null_safe, latest_per_key
+from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING, salted_join
 from wardstar.operators.thresholds import MAX_INLINE_BANDS, with_band
 from wardstar.operators.upsert import upsert
 
@@ -62,7 +63,7 @@ def test_scans_see_each_group_whole_and_in_order(any_session, rows):
 
 
 def test_a_hot_group_is_cut_into_small_consecutive_ranges(spark):
-    session = new_session(spark, {ordered.MAX_GROUP_ROWS_SETTING: "1000"})
+    session = new_session(spark, {MAX_GROUP_ROWS_SETTING: "1000"})
     ranges = ordered.cut_into_ranges(session.range(8_000), ["id"], 8_000).toPandas().sort_values("id")
     assert ranges["_range"].is_monotonic_increasing
     assert ranges["_range"].value_counts().max() <= 1_000
@@ -123,6 +124,13 @@ def test_a_null_safe_join_matches_null_with_null_only(spark):
     assert set(join_null_safe(left, right, ["key"], "left").collect()) == {(None, 1, 3), ("", 2, None)}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salting_changes_no_join_result(any_session, rows, how):
+    table = frame(any_session, SCHEMA, rows)
+    codes = frame(any_session, "state string, code int", [("TX", 1), ("TX", 2), ("VT", 3), ("ME", 4)])
+    assert_same_rows(salted_join(table, codes, ["state"], how), join_null_safe(table, codes, ["state"], how))
+
+
 def test_an_upsert_tells_what_happened_to_each_row(spark):
     target = frame(spark, "name string, key int", [("a", 1), (None, 2), ("c", 3)])
     incoming = frame(spark, "key int, name string", [(2, None), (3, None), (4, None)])
@@ -143,7 +151,7 @@ def test_components_span_long_chains_hubs_and_cycles(spark):
     assert roots == {node: root for root, nodes in members.items() for node in nodes}
 
 
-@pytest.mark.parametrize("settings", [{}, CROWDED | {ordered.MAX_GROUP_ROWS_SETTING: "100"}])
+@pytest.mark.parametrize("settings", [{}, CROWDED | {MAX_GROUP_ROWS_SETTING: "100"}])
 def test_neighbors_are_exact_among_clumps_copies_and_outliers(spark, settings):
     draw = Random(0)
     points = [("wide", draw.gauss(200, 50), draw.gauss(0, 50)) for _ in range(200)]

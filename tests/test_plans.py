@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import CROWDED, new_session
-from wardstar.operators.relational import join_null_safe
+from wardstar.operators.relational import join_null_safe, lacking_key
+from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING, salted_join
 from wardstar.plans.intake import extracts, scores, standardize
 from wardstar.plans.reads import lists
 from wardstar.plans.warehouse.star import StarSchema
@@ -70,6 +71,22 @@ def test_first_pages_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search(r"row_number\(\), 51, Partial", plan_of(lists.first_page_per_state(spark, odd_dir)))
 
 
+def test_copies_collapse_before_they_meet_the_known_keys(spark):
+    copies = spark.range(1_000).select((F.col("id") % 3).alias("id"))
+    tree = plan_of(lacking_key(copies.distinct(), spark.range(2), ["id"]))
+    assert tree.index("Join") < tree.index("HashAggregate")
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
+    settings = {MAX_GROUP_ROWS_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}
+    session = new_session(spark, CROWDED | settings)
+    rows = session.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    joined = salted_join(rows, session.range(30_000).toDF("key"), ["key"])
+    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 30_000
+    assert max(loads) < 6_000
+
+
 def test_a_hot_key_is_split_even_in_a_join_with_an_aggregate(spark):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

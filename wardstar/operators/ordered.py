@@ -10,22 +10,13 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardstar.functions import ColumnOrName, as_column
 from wardstar.operators.relational import join_null_safe
-from wardstar.sources.scratch import materialize, materialize_counted, materialize_observed
-
-MAX_GROUP_ROWS_SETTING = "spark.wardstar.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
-
-# Group sizes are estimated from a sample that holds about this many rows of a group at the limit.
-# The estimate only decides which way a group takes; every row is scanned either way.
-_SAMPLED_AT_LIMIT = 1_000
-
-# A hot group gets at most this many ranges per shuffle partition.
-_RANGES_PER_TASK = 4
+from wardstar.operators.skew import PIECES_PER_TASK, find_hot_keys, max_group_rows
+from wardstar.sources.scratch import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -88,11 +79,6 @@ def next_row(*columns: str) -> Scan:
     return Scan(F.struct(*columns), lambda v, window: F.lead(v).over(window), F.min_by, F.coalesce)
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """About the most rows of one group that may be sorted by one task."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
 def scan_in_order(
     rows: DataFrame,
     group_by: Sequence[str],
@@ -114,12 +100,12 @@ def scan_in_order(
     if row_bound <= limit:
         return _scan_whole_groups(rows, group_by, order_by, scans)
 
-    hot, hot_rows = _hot_groups(rows, group_by, limit)
-    if not hot_rows:
+    hot = find_hot_keys(rows, group_by)
+    if not hot.row_count:
         return _scan_whole_groups(rows, group_by, order_by, scans)
-    ordinary = join_null_safe(rows, hot, group_by, "left_anti")
-    crowded = join_null_safe(rows, hot, group_by, "left_semi")
-    ranges = cut_into_ranges(crowded, [*group_by, *order_by], hot_rows)
+    ordinary = join_null_safe(rows, hot.keys, group_by, "left_anti")
+    crowded = join_null_safe(rows, hot.keys, group_by, "left_semi")
+    ranges = cut_into_ranges(crowded, [*group_by, *order_by], hot.row_count)
     return _scan_whole_groups(ordinary, group_by, order_by, scans).unionByName(
         _scan_ranges(ranges, group_by, order_by, scans)
     )
@@ -136,20 +122,10 @@ def cut_into_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName], row_count
     if needed <= 1:
         return rows.withColumn("_range", F.lit(0))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Several ranges per task even out the load when a window hashes them to its partitions.
-    count = _RANGES_PER_TASK * min(needed, tasks)
+    count = PIECES_PER_TASK * min(needed, tasks)
     return rows.repartitionByRange(count, *order_by).withColumn("_range", F.spark_partition_id())
 
 
-def _hot_groups(rows: DataFrame, group_by: Sequence[str], limit: int) -> tuple[DataFrame, float | None]:
-    """The stored keys of the groups with more than about `limit` rows, and their rows in all."""
-    fraction = min(_SAMPLED_AT_LIMIT / limit, 1.0)
-    sample = rows.select(*group_by).sample(fraction, seed=0)
-    sizes = sample.groupBy(*group_by).agg((F.count("*") / fraction).alias("_size"))
-    hot, seen = materialize_observed(sizes.where(F.col("_size") > limit), rows=F.sum("_size"))
-    return hot, seen["rows"]
-
-
 def _scan_whole_groups(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], scans: Mapping[str, Scan]
 ) -> DataFrame:

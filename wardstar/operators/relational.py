@@ -45,6 +45,15 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return join_null_safe(rows, others.select(*key).distinct(), key, "left_semi")
 
 
+def lacking_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`. Meant for rows that were just deduplicated.
+
+    Spark may move an anti join ahead of the deduplication, and then shuffles every copy.
+    """
+    found = others.select(*key, F.lit(True).alias("_found"))
+    return rows.join(found, list(key), "left").where(F.isnull("_found")).select(*rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.ordered import previous_row, scan_in_order
 from wardstar.operators.ranks import exact_quantiles, with_percent_ranks
-from wardstar.operators.relational import join_null_safe, latest_per_key
+from wardstar.operators.relational import join_null_safe, latest_per_key, where_parsed
+from wardstar.operators.skew import salted_join
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources.scratch import materialize_counted
 from wardstar.vocabulary import HIGHER_IS_BETTER, LOWER_IS_BETTER
@@ -58,12 +59,15 @@ def rank_recent_values(valued_readings: DataFrame, measures: DataFrame, hospital
     return with_percent_ranks(placed, "merit", groupings).drop("merit")
 
 
-def benchmarks(valued_readings: DataFrame, hospitals: DataFrame) -> DataFrame:
+def benchmarks(staged_readings: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Means and exact percentiles per state, measure and year."""
     group = ["state", "measure_id", "end_year"]
     value, weight = F.col("reported_value"), F.when(F.col("sample_size") > 0, F.col("sample_size"))
-    placed = join_null_safe(valued_readings, hospitals, ["ccn"]).withColumn("end_year", F.year("end_date"))
-    readings, row_count = materialize_counted(placed.select(*group, "ccn", value, "sample_size"))
+    available = staged_readings.where("score_available")
+    available = available.select(*_SERIES, *_WINDOW_ORDER, value, "sample_size")
+    placed = salted_join(available, hospitals.select("ccn", "state"), ["ccn"])
+    valued = where_parsed(placed, value.isNotNull()).withColumn("end_year", F.year("end_date"))
+    readings, row_count = materialize_counted(valued.select(*group, "ccn", value, "sample_size"))
     means = readings.groupBy(*group).agg(
         F.count("*").alias("readings"),
         F.count_distinct("ccn").alias("hospitals"),
@@ -103,7 +107,7 @@ def measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_measure_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """State benchmarks per measure and year: mean, sample-weighted mean, median, 90th percentile."""
     star = StarSchema.open(spark, data_dir)
-    return benchmarks(star.valued_readings, star.dim_hospital)
+    return benchmarks(star.stage_readings, star.dim_hospital)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

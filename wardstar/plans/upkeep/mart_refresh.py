@@ -1,13 +1,13 @@
 """Bringing a stored mart up to date without deriving every hospital again."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.relational import latest_per_key, union_all
-from wardstar.operators.upsert import Resolver, take_incoming, upsert
+from wardstar.operators.skew import salted_join
+from wardstar.operators.upsert import upsert
 from wardstar.plans.intake.extracts import keyed_lines
 from wardstar.plans.intake.scores import latest_scores
 from wardstar.plans.intake.standardize import latest_hospitals, reading_lines
@@ -47,15 +47,13 @@ def rederive_touched(star: StarSchema, care_export: DataFrame, score_export: Dat
     readings = reading_lines(lines).select(*SUMMARY_INPUTS, *SUBMISSION_ORDER)
     readings = latest_per_key(readings, READING_KEY, SUBMISSION_ORDER)
 
-    def merged(
-        stored: DataFrame, new: DataFrame, key: Sequence[str], resolve: Resolver = take_incoming
-    ) -> DataFrame:
-        return upsert(stored.join(touched, "facility_id", "left_semi"), new, key, resolve)
-
+    old_hospitals = star.hospital_reference.join(touched, "facility_id", "left_semi")
+    old_scores = star.hospital_scores.join(touched, "facility_id", "left_semi")
+    old_readings = salted_join(star.ed_readings.select(*SUMMARY_INPUTS), touched, HOSPITAL_KEY, "left_semi")
     return star.using(
-        hospital_reference=merged(star.hospital_reference, hospitals, HOSPITAL_KEY, keep_known),
-        ed_readings=merged(star.ed_readings.select(*SUMMARY_INPUTS), readings, READING_KEY),
-        hospital_scores=materialize(merged(star.hospital_scores, scores, SCORE_KEY)),
+        hospital_reference=upsert(old_hospitals, hospitals, HOSPITAL_KEY, keep_known),
+        ed_readings=upsert(old_readings, readings, READING_KEY),
+        hospital_scores=materialize(upsert(old_scores, scores, SCORE_KEY)),
     ).mart_columns(*OWN_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.hashing import surrogate_key
 from wardstar.functions.logic import all_of
+from wardstar.operators.relational import lacking_key
 from wardstar.operators.thresholds import with_band
 from wardstar.sources.scratch import materialize
 from wardstar.vocabulary import ANNUAL_MEASURES, IMPACT, SCORE_DOMAINS, TIER, TOTAL_SCORE
@@ -56,7 +57,7 @@ def match_readings(
     readings are joined only with the few ids that it lacks, and are not shuffled while those fit
     a broadcast.
     """
-    unknown = materialize(readings.select("ccn").distinct().join(hospitals, "ccn", "left_anti"))
+    unknown = materialize(lacking_key(readings.select("ccn").distinct(), hospitals, ["ccn"]))
     domain = F.when(F.col("measure_id").isin(*ANNUAL_MEASURES), ANNUAL_DOMAIN).otherwise(ROLLING_DOMAIN)
     end = F.col("end_date")
     in_stretch = (F.col("domain") == domain) & (F.col("first_day") <= end) & (end < F.col("next_day"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import not_before
+from wardstar.operators.relational import lacking_key
 from wardstar.streaming.sinks import AppendTable
 
 
@@ -24,4 +25,4 @@ def append_unseen(
 ) -> None:
     """Store, once each, the lines that no earlier batch has stored. None may be older than `earliest`."""
     known = table.read(before=batch_id).where(not_before("submitted_at", earliest))
-    table.write(lines.dropDuplicates(list(key)).join(known, list(key), "left_anti"), batch_id)
+    table.write(lacking_key(lines.dropDuplicates(list(key)), known, key), batch_id)
