@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Roots themselves, and nodes linked to nothing else, have no row.
     """
     edges = links.where(F.col(a) != F.col(b))
-    edges = materialize(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")))
+    edges = materialize(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     while True:
         stepped = _small_star(_large_star(edges))
         merged = stepped.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

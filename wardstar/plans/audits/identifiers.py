@@ -3,17 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.text import (
-    ID_WIDTH,
-    five_digit_zip,
-    fold,
-    is_blank,
-    null_if_in,
-    padded_id,
-)
+from wardstar.functions.text import ID_WIDTH, five_digit_zip, fold, is_blank, null_if_in, padded_id
 from wardstar.operators.components import connected_components
 from wardstar.operators.relational import join_null_safe, labelled_values, union_all
 from wardstar.plans.intake.extracts import is_emergency
+from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import read_table, report_table
 from wardstar.vocabulary import UNKNOWN
 
@@ -91,8 +85,9 @@ def propose_ids(care_export: DataFrame, hospital_reference: DataFrame) -> DataFr
 def group_sites(hospital_reference: DataFrame) -> DataFrame:
     """Give every hospital the site that it is connected to by shared telephones and addresses.
 
-    Hospitals that share a value are each linked to the smallest of them, not to one another, so a
-    switchboard number makes as many links as it has hospitals.
+    All hospitals that share a value are represented by the smallest of them. Only a hospital that
+    shares both its values links two such groups, so a switchboard number adds one node to the graph,
+    however many hospitals it has.
     """
 
     def detail(name: str) -> Column:
@@ -102,10 +97,14 @@ def group_sites(hospital_reference: DataFrame) -> DataFrame:
     contacts = hospital_reference.select("facility_id", F.explode(ways).alias("contact"))
     contacts = contacts.where(~F.exists("contact", F.isnull))
     firsts = contacts.groupBy("contact").agg(F.min("facility_id").alias("first_id"), F.count("*").alias("n"))
-    links = join_null_safe(contacts, firsts.where(F.col("n") > 1), ["contact"])
+    shared = join_null_safe(contacts, firsts.where(F.col("n") > 1), ["contact"])
+    groups = materialize(
+        shared.groupBy("facility_id").agg(F.min("first_id").alias("node"), F.max("first_id").alias("other"))
+    )
 
-    members = connected_components(links, "facility_id", "first_id").toDF("facility_id", "site_id")
-    sizes = members.groupBy("site_id").agg((F.count("*") + 1).alias("site_size"))
+    rooted = join_null_safe(groups, connected_components(groups, "node", "other"), ["node"], "left")
+    members = rooted.select("facility_id", F.coalesce("root", "node").alias("site_id"))
+    sizes = members.groupBy("site_id").agg(F.count("*").alias("site_size"))
     sites = hospital_reference.join(members, "facility_id", "left").select(
         "facility_id", F.coalesce("site_id", "facility_id").alias("site_id")
     )
