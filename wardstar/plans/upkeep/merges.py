@@ -28,7 +28,8 @@ def merge_into(
 ) -> DataFrame:
     """Upsert rows into a stored table, and return it with each row's `merge_action`.
 
-    The table is left as it was if the merged keys are not filled and unique.
+    Only the years that `incoming` has rows in are joined and written again. The table is left as it
+    was if their merged keys are not filled and unique.
     """
     merged, untouched = target.rewrite(
         change=lambda stored: upsert(stored, incoming, key, resolve),

@@ -1,6 +1,7 @@
 """The data tests of the warehouse, declared per model."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from wardstar.operators.quality import (
     check_tables,
 )
 from wardstar.plans.warehouse.star import StarSchema
+from wardstar.session import run_concurrently
 from wardstar.sources.tables import report_table
 from wardstar.vocabulary import (
     HIGHER_IS_BETTER,
@@ -90,7 +92,10 @@ def check_models(star: StarSchema, models: Iterable[str] = MODEL_TESTS) -> list[
     """Run all tests of the given models in one job, whatever fails."""
     tests = {model: MODEL_TESTS[model] for model in models}
     parents = [t.parent for rules in tests.values() for t in rules if isinstance(t, Relationship)]
-    return check_tables({name: getattr(star, name) for name in [*tests, *parents]}, tests)
+    names = list(dict.fromkeys([*tests, *parents]))
+    # Deriving the mart or the fact of the readings already runs jobs, so neither waits for the other.
+    frames = run_concurrently(star.spark, [partial(getattr, star, name) for name in names])
+    return check_tables(dict(zip(names, frames, strict=True)), tests)
 
 
 def model_report(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:

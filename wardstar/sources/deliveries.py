@@ -63,6 +63,7 @@ def read_records(files: DataFrame, headers: Mapping[str, str], containing: str =
     A field that is empty or that its file or record lacks is null. Records without the text
     `containing` are passed over before they are split into fields.
     """
+    # Until the last step, each column holds the place of its field in the file's header.
     places = {column: F.array_position("header", name).cast("int") - 1 for name, column in headers.items()}
     # Before a plain explode Spark would check for empty arrays, and split each file again to do so.
     records = (
