@@ -1,10 +1,11 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -51,6 +52,8 @@ def started_together(request: pytest.FixtureRequest, run: Callable) -> Iterator[
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -87,6 +90,13 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a frame."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def query(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:

@@ -1,13 +1,11 @@
 """The shapes of plans that decide whether a job still works on very large tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CROWDED, new_session
+from tests.support import CROWDED, new_session, plan_of
 from wardstar.operators.relational import join_null_safe, lacking_key
 from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING, salted_join
 from wardstar.plans.intake import extracts, scores, standardize
@@ -18,12 +16,6 @@ from wardstar.sources.tables import read_table
 from wardstar.vocabulary import BOARDING
 
 
-def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def shuffle_keys(rows):
     return re.findall(r"hashpartitioning\((\w+)", plan_of(rows))
 

@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,16 +19,21 @@ def _is_job(function: Callable) -> bool:
     return needed == ["spark", "data_dir"]
 
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs by name: the functions whose only positional needs are `spark` and `data_dir`."""
-    modules = [
-        import_module(module.name)
-        for package in (plans, streaming)
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' jobs by name: the functions whose only positional needs are `spark` and `data_dir`."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_job(function)
     }
+
+
+def find_jobs() -> dict[str, Job]:
+    """All jobs on hospital data by name."""
+    names = [
+        module.name
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return jobs_in(*map(import_module, names))

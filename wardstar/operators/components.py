@@ -2,14 +2,14 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of a chain's length, the number of edges never grows, and
-no step gathers a node's neighbors: each is a minimum per node and a join.
+no step gathers a node's neighbors: each is a minimum per node and a join, salted for hot nodes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import join_null_safe
-from wardstar.sources.scratch import materialize, materialize_observed
+from wardstar.operators.skew import salted_join
+from wardstar.sources.scratch import materialize_counted, materialize_observed
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -18,32 +18,33 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Roots themselves, and nodes linked to nothing else, have no row.
     """
     edges = links.where(F.col(a) != F.col(b))
-    edges = materialize(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
+    edges = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    edges, edge_bound = materialize_counted(edges)
     while True:
-        stepped = _small_star(_large_star(edges))
+        stepped = _small_star(_large_star(edges, edge_bound), edge_bound)
         merged = stepped.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         edges, seen = materialize_observed(merged, moved=F.count_if("moved"))
         if not seen["moved"]:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _with_parent(edges: DataFrame, end: str) -> DataFrame:
+def _with_parent(edges: DataFrame, end: str, edge_bound: int) -> DataFrame:
     """Add the smallest lower neighbor of one end of each edge."""
     parents = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("parent"))
-    return join_null_safe(edges, parents, [end], "left")
+    return salted_join(edges, parents, [end], "left", row_bound=edge_bound)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, edge_bound: int) -> DataFrame:
     """Hang every node's higher neighbors onto its smallest neighbor."""
-    return _with_parent(edges, "low").select(
+    return _with_parent(edges, "low", edge_bound).select(
         "high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, edge_bound: int) -> DataFrame:
     """Hang every node and its lower neighbors onto the smallest of them."""
     stays = F.col("low") == F.col("parent")
-    return _with_parent(edges, "high").select(
+    return _with_parent(edges, "high", edge_bound).select(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("parent").alias("low"),
         (F.col("moved") | ~stays).alias("moved"),

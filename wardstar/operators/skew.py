@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and joining on them all the same."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -43,12 +44,17 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     return HotKeys(hot, seen["row_count"] or 0)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, row_bound: float = math.inf
+) -> DataFrame:
     """Join many distinct rows to a `lookup` with few rows per key, spreading hot keys over many tasks.
 
     The rows of a hot key are dealt into pieces by a hash of their values, and its lookup rows are
-    copied once per piece. No other key is copied. `how` is 'inner', 'left' or 'left_semi'.
+    copied once per piece. No other key is copied. `how` is 'inner', 'left' or 'left_semi'. A low
+    enough `row_bound`, known to be at least the number of rows, spares the search for hot keys.
     """
+    if row_bound <= max_group_rows(rows.sparkSession):
+        return join_null_safe(rows, lookup, key, how)
     hot = find_hot_keys(rows, key)
     if not hot.row_count:
         return join_null_safe(rows, lookup, key, how)
