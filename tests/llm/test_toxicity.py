@@ -64,8 +64,9 @@ def test_a_model_that_only_memorizes_is_not_trusted(spark):
     chain = train(spark, cases, ["first", "second"])
     memorized = predict(spark, chain, [text for text, _ in cases])[:, 0] > 0.5
     assert memorized.tolist() == [flags[0] for _, flags in cases]
-    # Trained on what the first model says of its own rows, the second would lean on it.
-    assert chain.weights[1][-1] < 0.5
+    # Trained on what the first model says of its own rows, the second would need no terms.
+    first, second = (weights[: len(chain.terms)] for weights in chain.weights)
+    assert second == pytest.approx(first, rel=0.05)
 
 
 def test_odd_texts(spark, chain):
