@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 # A model travels with every task, so its size is checked.
 MAX_MODEL_BYTES = 2**27
 
-_LONGEST_GRAM = 4
+_LONGEST_GRAM = 3
 _BUCKET_BITS = 15
 _BUCKETS = 2**_BUCKET_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -59,13 +59,13 @@ class Vectorizer:
         return codes[kept]
 
     def vector(self, letters: np.ndarray) -> Sparse:
-        """Damped counts of the n-grams, weighted and scaled to length 1."""
+        """The counts of the n-grams, weighted and scaled to length 1."""
         hashes = [letters * _HASH_FACTOR]
         for start in range(1, _LONGEST_GRAM):
             hashes.append((hashes[-1][:-1] ^ letters[start:]) * _HASH_FACTOR)
         counts = np.bincount(np.concatenate(hashes) >> (32 - _BUCKET_BITS))
         buckets = np.flatnonzero(counts > 0)
-        values = np.sqrt(counts[buckets], dtype=np.float32) * self.idf[buckets]
+        values = counts[buckets].astype(np.float32) * self.idf[buckets]
         return buckets.astype(np.uint16), values / np.sqrt(values @ values)
 
 
