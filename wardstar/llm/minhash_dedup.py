@@ -61,15 +61,13 @@ def minhash_duplicates(
     sketched = texts.select("id", map_texts(minhash.sketch, "text", SKETCH_TYPE).alias("sketch"))
     sketches, row_count = materialize_counted(sketched.select("id", "sketch.*"))
 
-    worded = sketches.where(F.col("n_shingles") > 0)
-    copies = _copies(worded, row_count)
-    originals = worded.join(copies, ["id", "digest"], "left_anti")
-    clusters = _clusters(materialize(originals.drop("digest")), minhash, threshold, block_rows)
+    originals, copies = _collapse_copies(sketches.where(F.col("n_shingles") > 0), row_count)
+    clusters = _clusters(originals, minhash, threshold, block_rows)
 
     whole_set = map_texts(minhash.packed_shingles, "text", "binary")
     sets = clusters.join(texts, "id").withColumn("payload", whole_set)
     similar = partial(_similar_sets, Fraction(threshold).limit_denominator())
-    links = _connect_within_groups(sets.drop("text"), similar, block_rows).unionByName(copies.drop("digest"))
+    links = _connect_within_groups(sets.drop("text"), similar, block_rows).unionByName(copies)
 
     roots = connected_components(links, "id", "root").withColumnRenamed("node", "id")
     sizes = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -91,12 +89,14 @@ def keep_originals(docs: DataFrame, duplicates: DataFrame, id_column: str = "doc
     return latest_per_key(rows, ["id"], ["row"]).select("row.*")
 
 
-def _copies(sketches: DataFrame, row_count: int) -> DataFrame:
-    """Each `id` and `digest` whose set also belongs to a smaller id, the smallest being its `root`."""
-    sets = sketches.groupBy("digest").agg(F.min("id").alias("root"), F.max("id").alias("last"))
-    copied = sets.where(F.col("root") < F.col("last")).drop("last")
-    members = salted_join(sketches.select("id", "digest"), copied, ["digest"], row_bound=row_count)
-    return materialize(members.where(F.col("id") != F.col("root")))
+def _collapse_copies(sketches: DataFrame, row_count: int) -> tuple[DataFrame, DataFrame]:
+    """One sketch per distinct set, under its smallest id, and edges from each copy's `id` to that `root`."""
+    alike = [F.first(name).alias(name) for name in ("bands", "marks")]
+    sets = sketches.groupBy("digest").agg(F.min("id").alias("id"), F.max("id").alias("last"), *alike)
+    originals = materialize(sets)
+    copied = originals.where(F.col("id") < F.col("last")).select("digest", F.col("id").alias("root"))
+    copies = salted_join(sketches.select("id", "digest"), copied, ["digest"], row_bound=row_count)
+    return originals, copies.drop("digest")
 
 
 def _clusters(sketches: DataFrame, minhash: CirculantMinHash, threshold: float, block_rows: int) -> DataFrame:
