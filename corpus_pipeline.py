@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm import bpe
-from wardstar.llm.corpus import RANK_FILE, TOXIC_ABOVE, cycling_weight, toxicity_chain
+from wardstar.llm.arrays import use_small_batches
+from wardstar.llm.corpus import RANK_FILE, TOXIC_ABOVE, cycling_weight, read_documents, toxicity_chain
 from wardstar.llm.language import fit_language_model, identify_language
 from wardstar.llm.minhash_dedup import keep_originals, minhash_duplicates
 from wardstar.llm.mixing import plan_mix
@@ -20,7 +21,6 @@ from wardstar.llm.toxicity import category_probabilities
 from wardstar.llm.vocabulary import read_rank_file, tokenizer_file
 from wardstar.session import build_session
 from wardstar.sources.scratch import materialize, temporary_scratch
-from wardstar.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Whole texts are judged, each row on its own; the other rows pass unchanged, repeats included.
     """
-    model = fit_language_model(read_table(spark, sf_dir, "documents"))
+    model = fit_language_model(read_documents(spark, sf_dir))
     return docs.where(~identify_language("text", model)["rejected"])
 
 
@@ -64,16 +64,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Of the other columns, `doc_id`, `lang` and `source` are kept as they are.
     """
     vocabulary = read_rank_file(tokenizer_file(RANK_FILE))
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", vocabulary).alias("ids"))
-    text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).cast("binary")
-    failure = F.raise_error(F.format_string("document %s does not decode to its text", "doc_id"))
-    return encoded.select(
-        "doc_id",
-        "lang",
-        "source",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        F.when(bpe.decode("ids", vocabulary) == text, F.col("ids")).otherwise(failure).alias("token_ids"),
-    )
+    use_small_batches(spark)
+    token_ids = bpe.encode("text", vocabulary, verify=True).alias("token_ids")
+    encoded = docs.select("doc_id", "lang", "source", token_ids)
+    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
 
 
 STAGES = [
@@ -87,7 +81,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Without documents, every stage gives no rows."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

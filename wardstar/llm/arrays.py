@@ -6,22 +6,33 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions import ColumnOrName, as_column
 
 # About how much text a task works on at a time. A longer text is still taken whole.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PRODUCT_COLUMNS = 2_048
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over one slice of text at a time, unless the session sets a batch size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, so by default 64 MB each.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[list[str]]:
     """Cut a batch of UTF-8 bytes into runs of texts. Null is empty; broken bytes become U+FFFD."""
     texts = texts.fill_null(b"")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+    lengths = pc.binary_length(texts).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // SLICE_BYTES, prepend=-1))
     for start, end in pairwise([*cuts, len(texts)]):
         yield [text.decode(errors="replace") for text in texts[start:end].to_pylist()]
 
@@ -32,6 +43,7 @@ def map_texts(function: Callable[[list[str]], pa.Array], text: ColumnOrName, res
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, text_slices(batch))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(as_column(text).cast("binary"))
 

@@ -19,13 +19,22 @@ from wardstar.llm.rank_queue import RankQueue
 from wardstar.llm.vocabulary import BYTE_TOKENS, Vocabulary, split_into_pieces
 
 
-def encode(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
+def encode(text: ColumnOrName, vocabulary: Vocabulary, *, verify: bool = False) -> Column:
     """The token ids of a whole text, however long. A null or empty text has none.
 
     Of pairs with equal rank, the leftmost merges first. Special strings are ordinary text. Each row
-    is encoded on its own, so repeated rows, other columns and empty tables need no care.
+    is encoded on its own, so repeated rows, other columns and empty tables need no care. With
+    `verify`, the ids are decoded again, and the job fails unless that gives the text.
     """
-    return map_texts(Encoder(vocabulary).encode, text, "array<int>")
+    encoder, tokens = Encoder(vocabulary), pa.array(vocabulary.tokens, pa.binary())
+
+    def encode_and_verify(texts: list[str]) -> pa.ListArray:
+        ids = encoder.encode(texts)
+        if _decode(tokens, ids) != pa.array(texts, pa.binary()):
+            raise ValueError("token ids don't decode to their text; the pattern must match every character")
+        return ids
+
+    return map_texts(encode_and_verify if verify else encoder.encode, text, "array<int>")
 
 
 def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -34,9 +43,7 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))
-        parts = tokens.take(pc.if_else(known, lists.values, None))
-        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
+        return _decode(tokens, lists)
 
     return decode(ids)
 
@@ -53,6 +60,12 @@ def pack_ids(ids: ColumnOrName) -> Column:
     return pack_ids(ids)
 
 
+def _decode(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    known = pc.and_(pc.greater_equal(lists.values, 0), pc.less(lists.values, len(tokens)))
+    parts = tokens.take(pc.if_else(known, lists.values, None))
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
+
+
 class Encoder:
     """A vocabulary's merges as sorted arrays, in which many pairs are looked up at once."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm import bpe
+from wardstar.llm.arrays import use_small_batches
 from wardstar.llm.chat import format_chats, loss_text, parse_chat
 from wardstar.llm.embedding_dedup import embedding_duplicates
 from wardstar.llm.language import fit_language_model, identify_language
@@ -32,6 +33,12 @@ TOKENIZER_JSON = "byte_bpe_50k.json"
 TOXIC_ABOVE = 0.5
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, in a session that is set to pass texts to Python in small batches."""
+    use_small_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
 def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Group the embeddings that are nearly the same, and mark the one of each group to keep."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=threshold)
@@ -39,14 +46,14 @@ def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.9)
 
 def document_groups(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
     """Group the documents that share 80 percent of their shingles, and mark the one of each group to keep."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return minhash_duplicates(docs, minhash=CirculantMinHash(shingle_words))
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests by which to compare two tokenizer runs."""
     vocabulary = read_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
@@ -60,7 +67,7 @@ def token_lengths(
 ) -> DataFrame:
     """Count every document's bytes and tokens, and tell whether it exceeds a context of `limit` tokens."""
     vocabulary = read_tokenizer_json(tokenizer_file(TOKENIZER_JSON, tokenizer_dir))
-    counted = read_table(spark, data_dir, "documents").select(
+    counted = read_documents(spark, data_dir).select(
         "doc_id",
         _text_bytes().alias("n_bytes"),
         total_tokens(prefix_token_counts("text", vocabulary)).alias("n_tokens"),
@@ -110,13 +117,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: i
 def toxicity_chain(spark: SparkSession, labelled_dir: str) -> ClassifierChain:
     """Learn the two kinds of harm that `labels` knows: first `spam`, which is low quality, then `toxic`."""
     labels = read_table(spark, labelled_dir, "labels").withColumn("spam", F.col("quality") == 0)
-    return fit_chain(read_table(spark, labelled_dir, "documents"), labels, ["spam", "toxic"])
+    return fit_chain(read_documents(spark, labelled_dir), labels, ["spam", "toxic"])
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it is toxic, with the probabilities behind that verdict."""
     chances = category_probabilities("text", toxicity_chain(spark, data_dir))
-    scored = read_table(spark, data_dir, "documents").select("doc_id", chances.alias("chances"))
+    scored = read_documents(spark, data_dir).select("doc_id", chances.alias("chances"))
     return scored.select(
         "doc_id",
         (F.col("chances.toxic") > TOXIC_ABOVE).alias("toxic"),
@@ -127,7 +134,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language; a quarter is held out of the training, to measure accuracy on."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = identify_language("text", fit_language_model(docs.where(~held_out)))
     return docs.select("doc_id", found.alias("found")).select(
