@@ -4,8 +4,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, expected, records, sample_dir
+from wardstar.functions.hashing import poisson_draw, uniform_draw
 from wardstar.plans.analysis import boarding, measures
 from wardstar.plans.audits import exports
 from wardstar.vocabulary import BOARDING, TOTAL_SCORE
@@ -78,3 +80,12 @@ def test_bootstrap_intervals_do_not_depend_on_the_order_of_rows(spark, odd_dir):
     quartiles = boarding.boarding_quartiles(spark, odd_dir)
     reordered = quartiles.repartition(3).sortWithinPartitions(TOTAL_SCORE)
     assert_same_rows(records(boarding.bootstrap_means(reordered)), boarding.bootstrap_means(quartiles))
+
+
+def test_every_one_of_many_hospitals_is_drawn_on_its_own(spark):
+    hospitals = spark.range(20_000).selectExpr(
+        "'Q2' AS boarding_quartile", "string(id) AS ccn", f"double(id % 97) AS {TOTAL_SCORE}"
+    )
+    drawn = hospitals.select(TOTAL_SCORE, poisson_draw(uniform_draw("ccn", F.lit(1)))).toPandas().to_numpy()
+    (only,) = boarding.bootstrap_means(hospitals, resamples=1).collect()
+    assert only.ci_low == only.ci_high == pytest.approx(np.average(drawn[:, 0], weights=drawn[:, 1]))

@@ -137,6 +137,11 @@ def test_p_values_match_numerical_integration(spark):
     assert [p for (p,) in found.collect()] == pytest.approx(wanted, abs=1e-6)
 
 
+def test_the_p_value_of_very_many_pairs_is_that_of_the_normal_limit(spark):
+    cases = frame(spark, "rho double, pairs bigint", [(1.959964e-6, 10**12)])
+    assert cases.select(correlation_p_value("rho", "pairs")).first()[0] == pytest.approx(0.05, abs=1e-7)
+
+
 def test_p_value_is_null_without_a_correlation_or_a_degree_of_freedom(spark):
     cases = frame(spark, "rho double, pairs bigint", [(None, 10), (1.0, 2)])
     assert cases.select(correlation_p_value("rho", "pairs")).collect() == [(None,), (None,)]

@@ -14,7 +14,7 @@ from wardstar.operators.components import connected_components
 from wardstar.operators.neighbors import nearest_neighbors
 from wardstar.operators.relational import join_null_safe, latest_per_key
 from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING, salted_join
-from wardstar.operators.thresholds import MAX_INLINE_BANDS, with_band
+from wardstar.operators.thresholds import with_band
 from wardstar.operators.upsert import upsert
 
 SCHEMA = "id int, state string, x double, y double"
@@ -100,7 +100,7 @@ def test_correlations_use_complete_pairs_and_average_tied_ranks(any_session, row
     }
 
 
-@pytest.mark.parametrize("count", [0, 4, MAX_INLINE_BANDS + 1])
+@pytest.mark.parametrize("count", [0, 4, 1_000])
 def test_a_value_gets_the_highest_band_that_it_reaches(spark, rows, count):
     floors = Random(0).sample([float(floor) for floor in range(count)], count)
     bands = frame(spark, "label string, floor double", [(f"from {floor}", floor) for floor in floors])

@@ -15,6 +15,14 @@ class MissingInputError(WardstarError):
     """An input that a job needs does not exist or was never written to the end."""
 
 
+class ChangedInputError(WardstarError):
+    """A file that a stream has already taken in was written anew."""
+
+
+class ConvergenceError(WardstarError):
+    """An iterative fit did not reach its tolerance."""
+
+
 class InvalidRequestError(WardstarError):
     """A read asks for a filter, sort, limit or resume point that is not allowed."""
 

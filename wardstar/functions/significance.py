@@ -1,57 +1,35 @@
 """The p-value of a correlation, as a column expression so that it works for any number of groups.
 
-Formula numbers are those of Abramowitz and Stegun, Handbook of Mathematical Functions.
+If t follows Student's distribution with f degrees of freedom, the inverse hyperbolic tangent u of
+the correlation has a density in proportion to cosh(u) ** -f. That is smooth for every f, so one
+numerical integration serves three pairs as well as a trillion.
 """
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardstar.functions import ColumnOrName, as_column
 
-# The exact series has one term per two degrees of freedom. Beyond this many, the normal
-# transform is off by less than 1e-8.
-_MAX_EXACT_FREEDOM = 5_000
-
-# The normal tail vanishes in double precision at 9 deviations, where the series needs 150 terms.
-_MAX_DEVIATIONS = 9.0
-_NORMAL_TERMS = 150
+# With these, Simpson's rule is off by less than 1e-8. It ends where the density is e ** -30 of its peak.
+_STEPS = 1_000
+_LOG_DECAY = 30
 
 
 def correlation_p_value(rho: ColumnOrName, pairs: ColumnOrName) -> Column:
     """Two-sided p-value of a correlation, from Student's t with `pairs` - 2 degrees of freedom."""
-    size = F.abs(as_column(rho))
-    freedom = as_column(pairs) - 2
-    inside = (
-        F.when(size >= 1, 1.0)
-        .when(freedom <= _MAX_EXACT_FREEDOM, _student_mass(size, freedom))
-        .otherwise(_normal_mass(F.sqrt((0.5 - freedom) * F.log1p(-size * size))))
-    )
-    return F.when(size.isNotNull() & (freedom > 0), F.greatest(1 - inside, F.lit(0.0)))
-
-
-def _student_mass(sine: Column, freedom: Column) -> Column:
-    """P(|T| < t) by 26.7.3 and 26.7.4; the sine of their angle is the correlation itself."""
-    cosine_squared = 1 - sine * sine
-    odd = freedom % 2
-    series = sine * _series(
-        F.floor(freedom / 2), lambda k: cosine_squared * (2 * k - 1 + odd) / (2 * k + odd)
-    )
-    return F.when(odd == 0, series).otherwise(
-        (F.asin(sine) + F.sqrt(cosine_squared) * series) * (2 / math.pi)
-    )
-
-
-def _normal_mass(z: Column) -> Column:
-    """P(|Z| < z) by 26.2.11."""
-    series = _series(F.lit(_NORMAL_TERMS), lambda k: z * z / (2 * k + 1))
-    mass = math.sqrt(2 / math.pi) * F.exp(-z * z / 2) * z * series
-    return F.when(z < _MAX_DEVIATIONS, mass).otherwise(1.0)
-
-
-def _series(terms: Column, ratio: Callable[[Column], Column]) -> Column:
-    """Sum 1 + ratio(1) + ratio(1) * ratio(2) + ... by Horner's rule."""
-    total = F.aggregate(F.sequence(terms, F.lit(1)), F.lit(0.0), lambda rest, k: 1 + ratio(k) * rest)
-    return F.when(terms > 0, total).otherwise(0.0)
+    size, freedom = F.abs(as_column(rho)), as_column(pairs) - 2
+    end = F.asinh(F.sqrt(F.expm1(F.try_divide(F.lit(2 * _LOG_DECAY), freedom))))
+    start = F.least(F.atanh(F.least(size, F.lit(1.0))), end)
+    share = F.try_divide(_mass(start, end, freedom), _mass(F.lit(0.0), end, freedom))
+    return F.when(size.isNotNull() & (freedom > 0), F.least(share, F.lit(1.0)))
+
+
+def _mass(start: Column, end: Column, freedom: Column) -> Column:
+    """The integral of the density, but for a constant factor."""
+
+    def add(total: Column, step: Column) -> Column:
+        weight = F.when(step % _STEPS == 0, 1).otherwise(2 + 2 * (step % 2))
+        sine = F.sinh(start + (end - start) * step / _STEPS)
+        return total + weight * F.exp(-freedom / 2 * F.log1p(F.pow(sine, 2)))
+
+    return (end - start) * F.aggregate(F.sequence(F.lit(0), F.lit(_STEPS)), F.lit(0.0), add)

@@ -1,42 +1,15 @@
 """Looking up the band that a value falls in."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from wardstar.operators.ordered import max_before, scan_in_order
-from wardstar.operators.relational import join_null_safe, union_all
-
-MAX_INLINE_BANDS = 64
 
 
 def with_band(rows: DataFrame, value: str, bands: DataFrame, threshold: str, name: str) -> DataFrame:
     """Add, as the struct `name`, the band with the greatest `threshold` that is at most `value`.
 
-    It is null for a null value and for one below every threshold. A short list of bands becomes a
-    CASE expression, which needs no join. A long one is sorted in among the distinct values.
+    It is null for a null value and for one below every threshold. Bands are a hand-kept list, so
+    they reach each task as one array, and the rows are neither joined nor shuffled.
     """
-    bands = bands.select(threshold, *bands.drop(threshold).columns)
-    few = bands.take(MAX_INLINE_BANDS + 1)
-    if len(few) <= MAX_INLINE_BANDS:
-        return rows.withColumn(name, _band_case(F.col(value), few, bands.schema))
-
-    stops = union_all(
-        [
-            bands.select(F.col(threshold).alias(value), F.struct("*").alias("_band")),
-            rows.select(value).dropna().distinct(),
-        ]
-    ).withColumn("_all", F.lit(True))
-    order = [value, F.asc_nulls_last("_band")]
-    scanned = scan_in_order(stops, ["_all"], order, {name: max_before("_band")})
-    found = scanned.where(F.isnull("_band")).select(value, name)
-    return join_null_safe(rows, found, [value], "left")
-
-
-def _band_case(value: Column, bands: Sequence[Row], schema: StructType) -> Column:
-    case = F.when(value.isNull(), F.lit(None).cast(schema))
-    for band in sorted(bands, key=lambda band: band[0], reverse=True):
-        case = case.when(value >= band[0], F.struct(*map(F.lit, band)).cast(schema))
-    return case
+    listed = bands.agg(F.collect_list(F.struct(threshold, *bands.drop(threshold).columns))).scalar()
+    reached = F.filter(name, lambda band: band[threshold] <= F.col(value))
+    return rows.withColumn(name, listed).withColumn(name, F.array_max(reached))

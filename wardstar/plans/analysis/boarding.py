@@ -20,10 +20,6 @@ QUARTILES = ("Q1 (fastest)", "Q2", "Q3", "Q4 (slowest)")
 RESAMPLES = 500
 INTERVAL = (0.025, 0.975)
 
-# Resampling this many random bundles of hospitals in place of single ones moves an interval's width
-# by less than one percent.
-BUNDLES = 8_192
-
 # Far below the error of resampling, and far above what the order of a sum can change.
 INTERVAL_DECIMALS = 8
 
@@ -87,22 +83,19 @@ def finding(mart: DataFrame) -> DataFrame:
 def bootstrap_means(quartiles: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
     """The mean score of each quartile, with a percentile bootstrap interval.
 
-    Each hospital enters each resample a Poisson number of times. Hospitals are hashed into bundles
-    that share their draws, so they are summed once, and resampling costs the same however many there
-    are (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012).
+    Each hospital enters each resample a Poisson number of times, drawn from a hash of the two. The
+    draws are summed map-side, so a task shuffles only one row per quartile and resample.
     """
     score, weight = F.col(TOTAL_SCORE), F.col("weight")
-    bundle = F.pmod(F.xxhash64("ccn"), F.lit(BUNDLES)).alias("bundle")
     means = (
-        quartiles.groupBy("boarding_quartile", bundle)
-        .agg(F.sum(score).alias("points"), F.count("*").alias("size"))
-        # The bundles are few, so Spark would otherwise give all their draws to one task.
-        .repartition(quartiles.sparkSession.sparkContext.defaultParallelism, "bundle")
+        quartiles.select("boarding_quartile", "ccn", score)
+        # Spark sizes tasks by their input, which says nothing of the draws that they have to make.
+        .repartition(quartiles.sparkSession.sparkContext.defaultParallelism, "ccn")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("uniform", uniform_draw("bundle", "resample"))
+        .withColumn("uniform", uniform_draw("ccn", "resample"))
         .withColumn("weight", poisson_draw("uniform"))
         .groupBy("boarding_quartile", "resample")
-        .agg(F.try_divide(F.sum(weight * F.col("points")), F.sum(weight * F.col("size"))).alias("mean"))
+        .agg(F.try_divide(F.sum(weight * score), F.sum(weight)).alias("mean"))
     )
     intervals = means.groupBy("boarding_quartile").agg(F.percentile("mean", INTERVAL).alias("interval"))
     exact = quartiles.groupBy("boarding_quartile").agg(

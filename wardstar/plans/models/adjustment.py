@@ -1,64 +1,23 @@
 """The boarding time to expect of a hospital, given its state and its volume group together.
 
-The model is one effect per state plus one per volume group, fitted by least squares. All hospitals
-of a cell, meaning a state and a volume group, get the same fit, so the fit needs only each cell's
-size and mean.
+The model is one effect per state plus one per volume group, fitted by least squares.
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import join_null_safe
+from wardstar.operators.fixed_effects import with_two_way_fit
 from wardstar.plans.warehouse.star import StarSchema
-from wardstar.sources.scratch import materialize, materialize_observed
+from wardstar.sources.scratch import materialize
 from wardstar.vocabulary import BOARDING, VOLUME
 
 FACTORS = ("state", VOLUME)
 
-# Up to this many cells are solved directly. Real states and volume groups make a few hundred.
-MAX_DIRECT_CELLS = 2_000
 
-# Backfitting ends when a pass moves no fit by more than this share of the largest mean.
-_TOLERANCE = 1e-11
-
-
-def with_expected_minutes(mart: DataFrame, max_direct_cells: int = MAX_DIRECT_CELLS) -> DataFrame:
+def with_expected_minutes(mart: DataFrame) -> DataFrame:
     """The hospitals that have a boarding time, each with the model's `expected_minutes`."""
     hospitals = materialize(mart.select("ccn", *FACTORS, BOARDING).where(F.isnotnull(BOARDING)))
-    cells = hospitals.groupBy(*FACTORS).agg(F.count("*").alias("size"), F.avg(BOARDING).alias("mean"))
-    few = cells.limit(max_direct_cells + 1).toArrow()
-    if 0 < few.num_rows <= max_direct_cells:
-        fitted = mart.sparkSession.createDataFrame(_solve(few))
-    else:
-        fitted = _backfit(cells)
-    return join_null_safe(hospitals, fitted.select(*FACTORS, "expected_minutes"), FACTORS)
-
-
-def _solve(cells: pa.Table) -> pa.Table:
-    design = pd.get_dummies(cells.select(FACTORS).to_pandas(), dummy_na=True).to_numpy(float)
-    scale = np.sqrt(cells["size"].to_numpy())
-    effects, *_ = np.linalg.lstsq(design * scale[:, None], cells["mean"].to_numpy() * scale)
-    return cells.append_column("expected_minutes", pa.array(design @ effects))
-
-
-def _backfit(cells: DataFrame) -> DataFrame:
-    """Let each factor in turn absorb its groups' mean residuals, until nothing moves."""
-    fit, size = F.col("expected_minutes"), F.col("size")
-    residual = F.sum((F.col("mean") - fit) * size) / F.sum(size)
-    cells = materialize(cells.withColumn("expected_minutes", F.lit(0.0)))
-    while True:
-        moved = cells.withColumn("earlier", fit)
-        for factor in FACTORS:
-            shifts = moved.groupBy(factor).agg(residual.alias("shift"))
-            moved = join_null_safe(moved, shifts, [factor])
-            moved = moved.withColumn("expected_minutes", fit + F.col("shift")).drop("shift")
-        moving = F.max(F.abs(fit - F.col("earlier"))) > _TOLERANCE * F.max(F.abs("mean"))
-        cells, seen = materialize_observed(moved, moving=moving)
-        if not seen["moving"]:
-            return cells
+    return with_two_way_fit(hospitals, BOARDING, *FACTORS, "expected_minutes")
 
 
 def adjusted_boarding(spark: SparkSession, data_dir: str) -> DataFrame:
