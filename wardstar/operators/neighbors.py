@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.ordered import cut_into_ranges
 from wardstar.operators.relational import join_null_safe, top_per_group
+from wardstar.operators.skew import many_to_many_join
 from wardstar.sources.scratch import materialize, materialize_observed
 
 # How many sites on each side along the curve are looked at, per neighbor sought.
@@ -116,8 +117,8 @@ def _within_radius(sites: DataFrame, axes: int) -> DataFrame:
         first, last = F.floor((point[axis] - reach) / width), F.floor((point[axis] + reach) / width)
         searches = searches.withColumn(name, F.explode(F.sequence(first, last)))
 
-    # Both sides are exploded, which Spark's size estimates ignore; so neither may be broadcast.
-    pairs = searches.join(placed.hint("merge"), ["group", "width", *cell])
+    # At an outlier's width, one cell holds nearly the whole group.
+    pairs = many_to_many_join(searches, placed, ["group", "width", *cell])
     distance = euclidean_distance(point, F.col("other"), axes)
     return pairs.where(distance <= F.coalesce(radius, F.lit(math.inf))).select(
         "group", "point", distance.alias("distance"), F.explode("ids").alias("neighbor_id")

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.ordered import group_sum, scan_in_order, sum_before
 from wardstar.operators.relational import join_null_safe
-from wardstar.sources.scratch import materialize_counted
+from wardstar.sources.scratch import materialize_counted, materialize_observed
 
 MIN_PAIRS = 3
 
+# Larger values are scaled down per group, which leaves a correlation as it is.
+_SAFE_TO_SQUARE = 1e100
+
 
 def value_ranks(
     rows: DataFrame, group_by: Sequence[str], value: str, row_bound: float = math.inf
@@ -79,7 +82,11 @@ def correlations(rows: DataFrame, group_by: Sequence[str], x: str, y: str) -> Da
     Tied ranks are averaged. Both correlations are null with fewer than three pairs or if either
     side is constant.
     """
-    pairs, pair_count = materialize_counted(rows.select(*group_by, x, y).dropna(subset=[x, y]))
+    complete = rows.select(*group_by, x, y).dropna(subset=[x, y])
+    is_huge = F.greatest(F.abs(x), F.abs(y)) > _SAFE_TO_SQUARE
+    pairs, seen = materialize_observed(complete, count=F.count("*"), huge=F.count_if(is_huge))
+    pair_count = seen["count"]
+    scales = pairs.groupBy(*group_by).agg(F.array(F.max(F.abs(x)), F.max(F.abs(y))).alias("_scales"))
     sides = pairs.unpivot(list(group_by), [x, y], "_side", "_value")
     ranks = value_ranks(sides, [*group_by, "_side"], "_value", pair_count)
     rank_key = [*group_by, "_side", "_value"]
@@ -89,6 +96,9 @@ def correlations(rows: DataFrame, group_by: Sequence[str], x: str, y: str) -> Da
     for side, rank in ((x, "_x_rank"), (y, "_y_rank")):
         probe = pairs.withColumns({"_side": F.lit(side), "_value": F.col(side)})
         pairs = join_null_safe(probe, ranks.select(*rank_key, centered.alias(rank)), rank_key, "left")
+    if seen["huge"]:
+        scaled = {name: F.try_divide(name, F.col("_scales")[place]) for place, name in enumerate((x, y))}
+        pairs = join_null_safe(pairs, scales, group_by).withColumns(scaled)
 
     x_rank, y_rank = F.col("_x_rank"), F.col("_y_rank")
     spread = F.sqrt(F.sum(x_rank * x_rank) * F.sum(y_rank * y_rank))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import join_null_safe
+from wardstar.operators.relational import join_null_safe, union_all
 from wardstar.sources.scratch import materialize_observed
 
 MAX_GROUP_ROWS_SETTING = "spark.wardstar.maxGroupRows"
@@ -51,7 +51,7 @@ def salted_join(
 
     The rows of a hot key are dealt into pieces by a hash of their values, and its lookup rows are
     copied once per piece. No other key is copied. `how` is 'inner', 'left' or 'left_semi'. A low
-    enough `row_bound`, known to be at least the number of rows, spares the search for hot keys.
+    enough `row_bound`, known to be at least the rows of any one key, spares the search for hot keys.
     """
     if row_bound <= max_group_rows(rows.sparkSession):
         return join_null_safe(rows, lookup, key, how)
@@ -68,3 +68,30 @@ def salted_join(
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), pieces))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_null_safe(dealt, copied, [*key, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key with many pairs is spread over a grid of tasks. Both sides are read twice.
+
+    Adaptive execution can't do this, since it sees a key's input and not the pairs that it makes.
+    Neither side is broadcast, because a task's share of the pairs would then have no bound.
+    """
+    limit = max_group_rows(left.sparkSession)
+    sides = {"_left": left, "_right": right}
+    marked = union_all(rows.select(*key, F.lit(True).alias(side)) for side, rows in sides.items())
+    sizes = marked.groupBy(*key).agg(*[F.count(side).cast("double").alias(side) for side in sides])
+    work = (F.col("_left") + 1) * (F.col("_right") + 1)
+    hot, seen = materialize_observed(sizes.where(work > limit), count=F.count("*"))
+    if not seen["count"]:
+        return join_null_safe(left, right.hint("merge"), key)
+
+    def pieces(side: str) -> Column:
+        return F.greatest(F.ceil(F.col(side) / math.sqrt(limit)), F.lit(1))
+
+    def on_grid(own: str, other: str) -> DataFrame:
+        sized = join_null_safe(sides[own], hot, key, "left")
+        dealt = sized.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), pieces(own)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), pieces(other) - 1)))
+
+    left, right = on_grid("_left", "_right"), on_grid("_right", "_left")
+    return join_null_safe(left, right.hint("merge"), [*key, *sides]).drop(*sides)

@@ -43,15 +43,16 @@ def standardized_points(ed_summary: DataFrame) -> tuple[DataFrame, int]:
     measured, seen = materialize_observed(
         ed_summary.select("ccn", *CLUSTER_MEASURES).dropna(),
         count=F.count("*"),
-        **{f"{name}_mean": F.avg(name) for name in CLUSTER_MEASURES},
-        **{f"{name}_spread": F.stddev_pop(name) for name in CLUSTER_MEASURES},
+        **{name: F.max(F.abs(name)) for name in CLUSTER_MEASURES},
     )
+    # Values of at most 1 can be squared without overflow.
+    scaled = [F.col(name) / (seen[name] or 1.0) for name in CLUSTER_MEASURES]
+    moments = measured.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in scaled]).first()
 
-    def standardized(name: str) -> Column:
-        spread = seen[f"{name}_spread"]
-        return (F.col(name) - seen[f"{name}_mean"]) / spread if spread else F.lit(0.0)
+    def standardized(value: Column, mean: float, spread: float) -> Column:
+        return (value - mean) / spread if spread else F.lit(0.0)
 
-    point = F.array(*map(standardized, CLUSTER_MEASURES))
+    point = F.array(*[standardized(value, *found) for value, found in zip(scaled, moments, strict=True)])
     return measured.select("ccn", point.alias("point")), seen["count"]
 
 
