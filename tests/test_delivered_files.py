@@ -1,18 +1,23 @@
 """The jobs on delivered CSV files, against Python's own CSV reader."""
 
 import csv
+import gzip
 import io
+from datetime import UTC, datetime
 
 import pytest
 
+from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, expected, sample_dir, stored, write_inputs
 from wardstar.errors import MissingInputError
 from wardstar.plans.audits.files import file_header_drift
 from wardstar.plans.intake.extracts import FILE_EXTRACT_COLUMNS, ingest_care_files
 from wardstar.plans.intake.published import export_headers
 from wardstar.plans.intake.scores import load_score_files
+from wardstar.plans.warehouse.from_files import EXPORT_OF, refresh_from_files
+from wardstar.plans.warehouse.star import REFERENCE_LISTS
 from wardstar.streaming.intake import REQUIRED_HEADERS, stream_care_files
-from wardstar.vocabulary import ED_CONDITION
+from wardstar.vocabulary import BOARDING, ED_CONDITION, TIER, TOTAL_SCORE
 
 HEADERS = {"care": export_headers()["care_export"], "scores": export_headers()["score_export"]}
 
@@ -22,6 +27,10 @@ def data_dir(request, odd_dir):
     return odd_dir if request.param == "odd" else sample_dir("sf0.01")
 
 
+def day(number):
+    return datetime(2026, 1, number, tzinfo=UTC)
+
+
 def parsed_files(data_dir, source_name):
     for file in stored(data_dir, "export_files"):
         if file["source_name"] == source_name:
@@ -108,3 +117,50 @@ def test_a_folder_of_files_gives_the_same_records(spark, odd_dir, tmp_path, job,
             (tmp_path / f"{file['file_id']}.csv").write_bytes((file["content"] or "").encode())
     from_folder = job(spark, odd_dir, csv_dir=str(tmp_path))
     assert_same_rows(from_folder.drop("file_id"), job(spark, odd_dir).drop("file_id"))
+
+
+def test_a_folder_gives_just_its_csv_files_and_names_the_others(spark, tmp_path, caplog):
+    for name in ("a.csv", "a.csv.bak", "b.Csv", "c [1].csv.gz", "notes.txt"):
+        content = f'"Two\nLines",Condition,Facility ID\nx,{ED_CONDITION},{name}\n'.encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    found = ingest_care_files(spark, "unused", csv_dir=str(tmp_path)).select("file_id", "facility_id")
+    assert sorted(found.collect()) == [(0, "a.csv"), (1, "b.Csv"), (2, "c [1].csv.gz")]
+    assert [message.rpartition("/")[2] for message in caplog.messages] == ["a.csv.bak", "notes.txt"]
+
+
+def test_the_mart_of_delivered_files_is_that_of_their_records(spark, tmp_path):
+    sample = sample_dir("sf0.01")
+    lists = {name: stored(sample, name) for name in REFERENCE_LISTS}
+    # Many files are received at once, and their ids have any size and sign.
+    files = [
+        {**file, "file_id": (-3) ** (number % 39) + number, "received_at": day(number % 3 + 1)}
+        for number, file in enumerate(stored(sample, "export_files"))
+    ]
+    data_dir = write_inputs(tmp_path / "files", export_files=files, **lists)
+
+    received = {file["file_id"]: file["received_at"] for file in files}
+    exports = {name: [] for name in EXPORT_OF.values()}
+    for source_name, name in EXPORT_OF.items():
+        for file_id, header, lines in sorted(parsed_files(data_dir, source_name)):
+            for fields in lines:
+                stamps = {"line_id": len(exports[name]), "submitted_at": received[file_id]}
+                exports[name].append(stamps | by_column(header, fields, source_name))
+    wanted = expected(write_inputs(tmp_path / "exports", **exports, **lists), "refresh_from_exports")
+    assert_same_rows(refresh_from_files(spark, data_dir), wanted)
+
+
+def test_folders_of_files_give_a_mart_worked_out_by_hand(spark, tmp_path):
+    reading = f"{ED_CONDITION},OP_18d,01/01/2024,12/31/2024"
+    header = "Condition,Measure ID,Start Date,End Date"
+    files = {
+        "care/1.csv": f"Facility ID,Score,{header}\n007001,999,{reading}\n",
+        "care/2.csv": f"{header},ZIP Code,Score,Facility ID\r\n{reading},1,4,7001\r\n{reading},501,310,7001",
+        "scores/1.csv": "\N{BOM}Fiscal Year,Facility ID,Total Performance Score\n2026,007001,48\n2026,7001,x",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    data_dir = write_inputs(tmp_path, adjustment_tier_reference=odd_tables()["adjustment_tier_reference"])
+    mart = refresh_from_files(spark, data_dir, care_dir=f"{tmp_path}/care", score_dir=f"{tmp_path}/scores")
+    shown = mart.select("ccn", "zip_code", BOARDING, TOTAL_SCORE, TIER)
+    assert shown.collect() == [("007001", "00501", 310.0, 48.0, "Leading")]

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from tests.support import assert_same_rows, expected, frame, records, stored, write_inputs
-from wardstar.errors import MissingInputError, QualityError
+from wardstar.errors import ConfigError, MissingInputError, QualityError
 from wardstar.plans.intake import bulk_load, extracts, loader, published, scores, standardize
 from wardstar.plans.intake.bulk_load import TypedColumn
 from wardstar.sources.schemas import CARE_HEADERS
@@ -105,6 +105,23 @@ def test_csv_tables_are_imported_with_their_declared_types(spark, tmp_path):
     assert (sheet.facility_id, sheet.city, sheet.safety_score) == ("007001", "Ashby", 2.0)
 
 
+def test_line_ids_rise_within_an_import_and_differ_between_imports(spark, tmp_path):
+    ids = []
+    for delivery in range(6):
+        path = tmp_path / f"{delivery}.csv"
+        path.write_text(CARE_CSV)
+        lines = [row.line_id for row in published.read_published(spark, str(path), "care_export").collect()]
+        assert lines == sorted(lines)
+        ids += lines
+    assert len(set(ids)) == 6 * 3
+
+
+def test_both_load_modes_refuse_the_folder_of_an_earlier_load(spark, odd_dir, tmp_path):
+    (tmp_path / "halt" / "ed_readings.parquet").mkdir(parents=True)
+    with pytest.raises(ConfigError, match="earlier load"):
+        loader.load_all_sources(spark, odd_dir, str(tmp_path))
+
+
 def test_an_import_names_the_columns_that_a_file_lacks(spark, tmp_path):
     (tmp_path / "adjustment_tier_reference.csv").write_text("tier_label,min_score\nTop,48")
     with pytest.raises(MissingInputError, match="adjustment_rate"):

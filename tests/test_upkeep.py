@@ -9,9 +9,9 @@ from tests.support import assert_same_rows, expected, file_times, records, store
 from wardstar.errors import QualityError
 from wardstar.plans.upkeep import history, merges, restatements
 from wardstar.plans.upkeep.mart_refresh import incremental_mart_refresh
-from wardstar.sources.journaled import PARTITION
+from wardstar.sources.layout import PARTITION
 from wardstar.sources.tables import read_table
-from wardstar.vocabulary import BOARDING, ED_CONDITION
+from wardstar.vocabulary import BOARDING, ED_CONDITION, TOTAL_SCORE
 
 MERGES = {
     "hospital_reference": merges.merge_hospitals,
@@ -39,7 +39,7 @@ def test_a_merge_rewrites_only_the_years_of_the_export_and_other_jobs_read_its_t
     spark, odd_dir, tmp_path
 ):
     merges.working_copy(spark, odd_dir, str(tmp_path), "ed_readings")
-    old_year = file_times(tmp_path / "ed_readings.parquet" / f"{PARTITION}=2021")
+    old_year = {file: time for file, time in file_times(tmp_path).items() if f"{PARTITION}=2021" in str(file)}
     merges.merge_readings(spark, odd_dir, str(tmp_path))
     assert old_year and old_year.items() <= file_times(tmp_path).items()
     assert_same_rows(read_table(spark, str(tmp_path), "ed_readings"), merged_rows(odd_dir, "ed_readings"))
@@ -67,17 +67,36 @@ def test_a_refreshed_mart_equals_a_full_rebuild(spark, odd_dir, tmp_path):
     assert_same_rows(stored(tmp_path, "hospital_mart"), rebuilt)
 
 
-def test_a_refresh_builds_on_the_deliveries_that_were_merged_before(spark, tmp_path):
-    def deliver(name, year, minutes):
-        window = {"start_date": f"01/01/{year}", "end_date": f"12/31/{year}"}
-        line = {"facility_id": "7001", "condition_name": ED_CONDITION, "measure_id": "OP_18d", **window}
-        return write_inputs(tmp_path / name, care_export=[{**line, "score": minutes}])
+def delivery(folder, year, minutes, facility_id="7001", **tables):
+    window = {"start_date": f"01/01/{year}", "end_date": f"12/31/{year}"}
+    line = {"facility_id": facility_id, "condition_name": ED_CONDITION, "measure_id": "OP_18d", **window}
+    return write_inputs(folder, care_export=[{**line, "score": minutes}], **tables)
 
-    first, output_dir = deliver("first", 2024, "300"), str(tmp_path / "out")
-    incremental_mart_refresh(spark, first, output_dir)
-    merges.merge_readings(spark, first, output_dir)
-    (hospital,) = records(incremental_mart_refresh(spark, deliver("second", 2025, "200"), output_dir))
-    assert (hospital[BOARDING], hospital["change_kind"]) == (300.0, "same")
+
+def test_a_correction_rewrites_one_bucket_and_its_repeat_none(spark, odd_dir, tmp_path):
+    def rewritten():
+        before = file_times(tmp_path / "ed_readings.parquet")
+        merges.merge_readings(spark, delivery(tmp_path / "in", 2024, "1"), str(tmp_path))
+        files = file_times(tmp_path / "ed_readings.parquet").items() ^ before.items()
+        return {file.parent.name for file, _ in files if file.suffix == ".parquet"}
+
+    merges.working_copy(spark, odd_dir, str(tmp_path), "ed_readings")
+    assert len(list((tmp_path / "ed_readings.parquet").glob(f"{PARTITION}=2024*"))) > 1
+    assert len(rewritten()) == 1
+    assert rewritten() == set()
+
+
+def test_a_refresh_builds_on_earlier_refreshes_and_on_merges_between_them(spark, tmp_path):
+    def refresh(data_dir):
+        rows = incremental_mart_refresh(spark, data_dir, str(tmp_path))
+        return sorted(rows.select("ccn", BOARDING, TOTAL_SCORE, "change_kind").collect())
+
+    sheet = {"facility_id": "7001", "fiscal_year": "2026", TOTAL_SCORE: "40"}
+    refresh(delivery(tmp_path / "first", 2024, "300", score_export=[sheet]))
+    second = delivery(tmp_path / "second", 2025, "200")
+    assert refresh(second) == [("007001", 300.0, 40.0, "same")]
+    merges.merge_readings(spark, delivery(tmp_path / "third", 2023, "500"), str(tmp_path))
+    assert refresh(second) == [("007001", 500.0, 40.0, "changed")]
 
 
 def test_reloading_a_year_writes_that_year_only(spark, odd_dir, tmp_path):

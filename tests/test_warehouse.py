@@ -8,10 +8,13 @@ import pytest
 from tests.odd_tables import odd_tables
 from tests.support import Stop, assert_same_rows, expected, file_times, stored, write_inputs
 from wardstar.errors import ConfigError, MissingInputError, QualityError
+from wardstar.jobs import find_jobs
+from wardstar.plans.upkeep.restatements import replace_fiscal_year
 from wardstar.plans.warehouse import publish
 from wardstar.plans.warehouse.build import WarehouseBuild, build_warehouse, warehouse_status
-from wardstar.plans.warehouse.refresh import Refresh, refresh_from_exports
+from wardstar.plans.warehouse.refresh import STAGES, Locations, Refresh, refresh_from_exports
 from wardstar.plans.warehouse.star import MART, TABLES, VIEWS, StarSchema, is_ready
+from wardstar.sources.layout import PARTITION
 from wardstar.vocabulary import BOARDING, IMPACT, TIER, TOTAL_SCORE
 
 
@@ -65,6 +68,7 @@ def test_a_strict_build_of_sound_tables_takes_its_year_and_revenue(spark, tmp_pa
     impacts = {row["ccn"]: row[IMPACT] for row in stored(folder, MART)}
     assert impacts == {"007001": 20.0, "007002": None, "007003": None}
     assert is_ready(spark, folder)
+    assert not StarSchema.open(spark, folder).given
     for name in (*VIEWS, "dim_hospital"):
         assert_same_rows(spark.table(name), expected(folder, name))
 
@@ -130,6 +134,50 @@ def test_a_refresh_goes_on_after_its_last_complete_stage(spark, odd_dir, tmp_pat
     assert_same_rows(mart, expected(odd_dir, "refresh_from_exports"))
     assert done.items() <= file_times(tmp_path).items()
 
+    landed = file_times(tmp_path / "landed" / "hospital_scores.parquet")
+    replace_fiscal_year(spark, odd_dir, str(tmp_path / "landed"))
+    gone = {file.parent.name for file in landed if file.suffix == ".parquet" and not file.exists()}
+    assert gone == {f"{PARTITION}=2026"} != {file.parent.name for file in landed}
+
+
+def test_every_stage_after_one_that_ran_or_stopped_runs_again(spark, odd_dir, tmp_path, monkeypatch):
+    ran, stopping = [], set()
+
+    def note(name, _refresh):
+        ran.append(name)
+        if name in stopping:
+            raise Stop
+
+    def run(*stages):
+        for stage in stages:
+            ran.clear()
+            Refresh(spark, Locations.under(odd_dir, str(tmp_path))).run(stage)
+        return tuple(ran)
+
+    for name in STAGES:
+        monkeypatch.setattr(Refresh, name, lambda refresh, name=name: note(name, refresh))
+    assert run("load", None) == STAGES
+    assert run("ingest", "standardize", "load", "standardize", None) == STAGES[2:]
+    run("ingest", "standardize")
+    stopping.add("ingest")
+    with pytest.raises(Stop):
+        run("ingest")
+    stopping.clear()
+    assert run(None) == STAGES
+
+
+def test_a_build_beside_its_input_is_used_only_while_that_is_unchanged(spark, tmp_path, sound_tables):
+    folder = write_inputs(tmp_path, **sound_tables)
+    build_warehouse(spark, folder, folder)
+    assert MART in StarSchema.open(spark, folder).given
+    sound_tables["hospital_reference"].append({"facility_id": "007004"})
+    assert StarSchema.open(spark, write_inputs(tmp_path, **sound_tables)).dim_hospital.count() == 4
+
+
+@pytest.mark.parametrize("name", ["warehouse_tests", "measure_percentiles"])
+def test_jobs_that_need_landed_tables_too_take_a_warehouse_elsewhere(spark, odd_dir, odd_warehouse, name):
+    assert_same_rows(find_jobs()[name](spark, odd_dir, warehouse_dir=odd_warehouse), expected(odd_dir, name))
+
 
 def test_an_unknown_stage_is_an_error(spark, odd_dir):
     with pytest.raises(ConfigError):

@@ -98,9 +98,9 @@ def ed_measure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_changes(star.valued_readings, star.measure_reference)
 
 
-def measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_percentiles(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Rank every hospital's most recent values nationally and in its state; higher is better."""
-    star = StarSchema.open(spark, data_dir)
+    star = StarSchema.open(spark, data_dir, warehouse_dir)
     return rank_recent_values(star.valued_readings, star.dim_measure, star.dim_hospital)
 
 

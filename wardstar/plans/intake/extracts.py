@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.logic import any_null
 from wardstar.functions.text import null_if_empty
-from wardstar.operators.quality import NotNull, RowCountMin, check_table, raise_on_failure
+from wardstar.operators.quality import RowCountMin, check_table, raise_on_failure
 from wardstar.operators.relational import latest_per_key, where_parsed
 from wardstar.plans.intake.published import read_published
 from wardstar.session import run_concurrently
 from wardstar.sources import csv_tables, deliveries
+from wardstar.sources.csv_folders import read_folder
 from wardstar.sources.schemas import CARE_HEADERS
 from wardstar.sources.scratch import materialize, output_folder
 from wardstar.sources.tables import read_table, write_table
@@ -56,6 +57,12 @@ FILE_EXTRACT_COLUMNS = (
     "end_date",
 )
 
+_FILE_HEADERS = {
+    header: column
+    for header, column in CARE_HEADERS.items()
+    if column in (*FILE_EXTRACT_COLUMNS, "condition_name")
+}
+
 _LINE_KEYS = ("facility_id", "measure_id")
 
 
@@ -79,12 +86,12 @@ def keyed_lines(care_export: DataFrame) -> DataFrame:
 def ingest(care_export: DataFrame, extract_dir: str, quarantine_dir: str) -> None:
     """Write the hospital extract and the measure extract, and set rows without keys aside.
 
-    Nothing is written if the extracts would be empty or hold null keys.
+    Nothing is written if the extracts would be empty.
     """
     lines = keyed_lines(care_export)
-    # The hospital extract is one of these lines per id, so it passes whenever they do.
-    rules = [RowCountMin(minimum=1), NotNull(_LINE_KEYS)]
-    raise_on_failure(check_table(lines, MEASURE_EXTRACT, rules))
+    # These lines have their keys by construction, so the scan can stop at the first of them.
+    if lines.isEmpty():
+        raise_on_failure(check_table(lines, MEASURE_EXTRACT, [RowCountMin(minimum=1)]))
 
     measures = lines.select(*EXTRACT_COLUMNS[MEASURE_EXTRACT], *SUBMISSION_ORDER)
     attributes = lines.select(*EXTRACT_COLUMNS[HOSPITAL_EXTRACT], *SUBMISSION_ORDER)
@@ -109,9 +116,10 @@ def read_extract(spark: SparkSession, extract_dir: str, name: str) -> DataFrame:
 
 def emergency_records(split_files: DataFrame) -> DataFrame:
     """The emergency records of delivered care files, all fields as written."""
-    needed = {*FILE_EXTRACT_COLUMNS, "condition_name"}
-    headers = {header: column for header, column in CARE_HEADERS.items() if column in needed}
-    records = deliveries.read_records(split_files, headers, containing=ED_CONDITION)
+    return _emergency_part(deliveries.read_records(split_files, _FILE_HEADERS, containing=ED_CONDITION))
+
+
+def _emergency_part(records: DataFrame) -> DataFrame:
     return where_parsed(records, is_emergency()).select("file_id", *FILE_EXTRACT_COLUMNS)
 
 
@@ -139,5 +147,9 @@ def ingest_care_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
     """Land the emergency records of the care files in `export_files`, or in `csv_dir`."""
-    files = deliveries.split_files(deliveries.read_deliveries(spark, data_dir, "care", csv_dir))
-    return write_table(emergency_records(files), output_folder(spark, output_dir), "emergency_extract")
+    if csv_dir:
+        records = _emergency_part(read_folder(spark, csv_dir, _FILE_HEADERS))
+    else:
+        files = deliveries.read_deliveries(spark, data_dir, "care")
+        records = emergency_records(deliveries.split_files(files))
+    return write_table(records, output_folder(spark, output_dir), "emergency_extract")

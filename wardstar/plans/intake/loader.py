@@ -1,12 +1,13 @@
 """The one loader that every source passes through: rename, type, check, land."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.errors import ConfigError
 from wardstar.functions.numbers import to_number, to_whole_number
 from wardstar.functions.text import null_if_in, padded_id, strip
 from wardstar.operators.quality import REPORT_SCHEMA, CheckResult, check_table, raise_on_failure
@@ -14,8 +15,9 @@ from wardstar.session import run_concurrently
 from wardstar.sources import config, filesystem
 from wardstar.sources.config import TableSpec
 from wardstar.sources.csv_tables import read_raw_csv
+from wardstar.sources.layout import write_landed
 from wardstar.sources.scratch import materialize, output_folder
-from wardstar.sources.tables import read_parquet, report_table, table_path, write_table
+from wardstar.sources.tables import read_parquet, read_table, report_table, table_path
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,18 @@ def _from_text(name: str, declared: str) -> Column:
     return F.col(name).try_cast(declared)
 
 
+def standardized_specs() -> dict[str, TableSpec]:
+    """How the standardized tables land. Their ids are final; cleaning them again could merge hospitals."""
+    return {
+        spec.name: replace(
+            spec,
+            columns={name: kind for name, kind in spec.columns.items() if name != spec.id_column},
+            id_column=None,
+        )
+        for spec in config.find_source("emergency_care").tables
+    }
+
+
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read and conform a table's input; it is an error if that is missing."""
     path = f"{data_dir}/{spec.input}"
@@ -74,7 +88,7 @@ def land(rows: DataFrame, spec: TableSpec, output_dir: str, halt: bool) -> Table
     results = check_table(rows, spec.name, spec.rules)
     if halt and not all(result.passed for result in results):
         return TableLoad(spec.name, "halted", results)
-    write_table(rows, output_dir, spec.name)
+    write_landed(rows, output_dir, spec.name)
     return TableLoad(spec.name, "landed", results)
 
 
@@ -98,8 +112,8 @@ def load_tables(
 
 def count_stored(spark: SparkSession, folder: str, name: str) -> int:
     """The number of rows found in a table's output, 0 if there is none."""
-    path = table_path(folder, name)
-    return read_parquet(spark, path).count() if filesystem.exists(spark, path) else 0
+    is_stored = filesystem.exists(spark, table_path(folder, name))
+    return read_table(spark, folder, name).count() if is_stored else 0
 
 
 def load_sources(
@@ -145,9 +159,12 @@ def load_all_sources(
 ) -> DataFrame:
     """Load all scheduled sources in both modes, to show what halting would hold back.
 
-    The tables land in the subfolders `report` and `halt` of the output folder.
+    The tables land in the subfolders `report` and `halt` of the output folder. These must not exist
+    yet, or a table of an earlier load would pass for one that landed.
     """
     output_dir = output_folder(spark, output_dir)
+    if filesystem.glob(spark, f"{output_dir}/{{report,halt}}/*"):
+        raise ConfigError(f"{output_dir} holds an earlier load; name a new folder")
     specs = [spec for source in config.scheduled_sources(config_dir) for spec in source.tables]
 
     def outcomes(mode: str) -> list[tuple]:

@@ -11,7 +11,7 @@ from wardstar.errors import MissingInputError
 from wardstar.plans.intake.scores import score_spec
 from wardstar.session import run_concurrently
 from wardstar.sources import filesystem
-from wardstar.sources.csv_tables import read_raw_csv
+from wardstar.sources.csv_tables import read_raw_csv, record_position
 from wardstar.sources.schemas import CARE_HEADERS, INPUT_SCHEMAS
 from wardstar.sources.scratch import output_folder
 from wardstar.sources.tables import report_table, write_table
@@ -32,11 +32,13 @@ def read_published(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     A value that is not of its declared type is an error. A published export has no intake stamps,
     so a row counts as submitted when its file was last changed, and a later row as the later line.
+    Line ids count up from a hash of the delivery and the file, so those of other deliveries differ.
     """
     rows = read_raw_csv(spark, path)
     if headers := export_headers().get(name):
+        file_hash = F.xxhash64(F.lit(filesystem.version_stamp(spark, path)), "_metadata.file_path")
         stamps = {
-            "line_id": F.monotonically_increasing_id(),
+            "line_id": F.shiftright(file_hash, 1) + record_position(),
             "submitted_at": F.col("_metadata.file_modification_time"),
         }
         rows = rows.withColumns(stamps).withColumnsRenamed(dict(headers))

@@ -13,6 +13,7 @@ from wardstar.plans.intake import loader
 from wardstar.session import run_concurrently
 from wardstar.sources import deliveries
 from wardstar.sources.config import TableSpec, find_source
+from wardstar.sources.csv_folders import read_folder
 from wardstar.sources.scratch import output_folder, persisted
 from wardstar.sources.tables import read_table, write_table
 from wardstar.vocabulary import DOMAIN_SCORES, SCORE_KEY, SUBMISSION_ORDER, TOTAL_SCORE
@@ -81,8 +82,12 @@ def load_score_files(
 ) -> DataFrame:
     """Type, check and land every record of the score files in `export_files`, or in `csv_dir`."""
     spec = replace(score_spec(), name="score_files")
-    files = deliveries.split_files(deliveries.read_deliveries(spark, data_dir, "scores", csv_dir))
-    with persisted(loader.conform(deliveries.read_records(files, spec.headers), spec)) as rows:
+    if csv_dir:
+        records = read_folder(spark, csv_dir, spec.headers)
+    else:
+        files = deliveries.read_deliveries(spark, data_dir, "scores")
+        records = deliveries.read_records(deliveries.split_files(files), spec.headers)
+    with persisted(loader.conform(records.drop("received_at", "position"), spec)) as rows:
         return _land_reporting(rows, spec, output_folder(spark, output_dir))
 
 

@@ -83,9 +83,9 @@ def _typed_readings(lines: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def reading_lines(lines: DataFrame) -> DataFrame:
+def reading_lines(lines: DataFrame, *further: Column) -> DataFrame:
     """The typed reading of every usable emergency line, corrections and repeats included."""
-    return where_parsed(_typed_readings(lines), ~any_null(READING_KEY))
+    return where_parsed(_typed_readings(lines, *further), ~any_null(READING_KEY))
 
 
 def latest_hospitals(lines: DataFrame) -> DataFrame:

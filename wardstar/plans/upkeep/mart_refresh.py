@@ -5,56 +5,39 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import latest_per_key, union_all
+from wardstar.operators.relational import union_all
 from wardstar.operators.skew import salted_join
 from wardstar.operators.upsert import upsert
-from wardstar.plans.intake.extracts import keyed_lines
-from wardstar.plans.intake.scores import latest_scores
-from wardstar.plans.intake.standardize import latest_hospitals, reading_lines
-from wardstar.plans.upkeep.merges import keep_known, merged_so_far
+from wardstar.plans.upkeep import merges
 from wardstar.plans.warehouse.mart import OWN_COLUMNS, PERCENTILES, with_percentiles
 from wardstar.plans.warehouse.staging import SUMMARY_INPUTS
-from wardstar.plans.warehouse.star import LANDED_TABLES, MART, StarSchema
+from wardstar.plans.warehouse.star import LANDED_TABLES, MART, REFERENCE_LISTS, StarSchema
 from wardstar.session import run_concurrently
+from wardstar.sources import filesystem
 from wardstar.sources.journaled import JournaledTable
+from wardstar.sources.progress import Progress
 from wardstar.sources.scratch import materialize, output_folder
-from wardstar.sources.tables import read_table
-from wardstar.vocabulary import (
-    BOARDING,
-    DEFAULT_FISCAL_YEAR,
-    HOSPITAL_KEY,
-    READING_KEY,
-    SCORE_KEY,
-    SUBMISSION_ORDER,
-    TIER,
-    TOTAL_SCORE,
-    VOLUME,
-)
+from wardstar.sources.tables import table_path
+from wardstar.vocabulary import BOARDING, DEFAULT_FISCAL_YEAR, HOSPITAL_KEY, TIER, TOTAL_SCORE, VOLUME
 
+_MERGES = (merges.merge_hospitals, merges.merge_readings, merges.merge_scores)
 
-def rederive_touched(star: StarSchema, care_export: DataFrame, score_export: DataFrame) -> DataFrame:
-    """The mart rows, without percentiles, of the hospitals that the exports speak of.
 
-    Such a row depends on one hospital's data alone, so only that data is merged and joined.
-    """
-    lines = keyed_lines(care_export)
-    hospitals, scores = run_concurrently(
-        star.spark,
-        [partial(materialize, rows) for rows in (latest_hospitals(lines), latest_scores(score_export))],
+def narrowed_to(star: StarSchema, hospitals: DataFrame) -> StarSchema:
+    """The schema over the landed rows of some hospitals. Their own mart columns depend on no others."""
+    touched = materialize(hospitals.select("facility_id").distinct())
+    return star.using(
+        hospital_reference=star.hospital_reference.join(touched, "facility_id", "left_semi"),
+        hospital_scores=materialize(star.hospital_scores.join(touched, "facility_id", "left_semi")),
+        ed_readings=salted_join(star.ed_readings.select(*SUMMARY_INPUTS), touched, HOSPITAL_KEY, "left_semi"),
     )
-    # Every reading comes with its hospital's attributes, so no id of the exports is missing here.
-    touched = union_all([hospitals, scores]).select("facility_id")
-    readings = reading_lines(lines).select(*SUMMARY_INPUTS, *SUBMISSION_ORDER)
-    readings = latest_per_key(readings, READING_KEY, SUBMISSION_ORDER)
 
-    old_hospitals = star.hospital_reference.join(touched, "facility_id", "left_semi")
-    old_scores = star.hospital_scores.join(touched, "facility_id", "left_semi")
-    old_readings = salted_join(star.ed_readings.select(*SUMMARY_INPUTS), touched, HOSPITAL_KEY, "left_semi")
-    return star.using(
-        hospital_reference=upsert(old_hospitals, hospitals, HOSPITAL_KEY, keep_known),
-        ed_readings=upsert(old_readings, readings, READING_KEY),
-        hospital_scores=materialize(upsert(old_scores, scores, SCORE_KEY)),
-    ).mart_columns(*OWN_COLUMNS)
+
+def _basis(star: StarSchema) -> list:
+    """What a mart rests on. The short reference lists come with every delivery, so their rows count."""
+    stamps = [filesystem.version_stamp(star.spark, table_path(star.data_dir, name)) for name in LANDED_TABLES]
+    lists = [sorted(map(repr, getattr(star, name).collect())) for name in REFERENCE_LISTS]
+    return [*stamps, *lists, star.fiscal_year]
 
 
 def patch_mart(mart: DataFrame, rederived: DataFrame) -> DataFrame:
@@ -74,18 +57,26 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Apply new exports to the stored mart, as a full rebuild would, and tell who changed.
 
-    Only the mart is changed. Before the next exports arrive, run the three merges with the same
-    `output_dir`, so that the next refresh starts from landed tables that include these ones.
+    The exports are merged into the landed tables in `output_dir`, and the hospitals that this changes
+    are derived again. All are, if anything else has changed what the mart rests on since the last
+    refresh: a merge on its own, a new reference list, or a run that stopped midway.
     """
-    star, output_dir = StarSchema(spark, data_dir, fiscal_year=fiscal_year), output_folder(spark, output_dir)
-    care, scores = (read_table(spark, data_dir, name) for name in ("care_export", "score_export"))
-    landed = {name: merged_so_far(spark, data_dir, output_dir, name) for name in LANDED_TABLES}
-    stored, rederived = run_concurrently(
-        spark,
-        [
-            lambda: JournaledTable.open(spark, output_dir, MART, lambda: star.hospital_mart),
-            lambda: materialize(rederive_touched(star.using(**landed), care, scores)),
-        ],
-    )
+    output_dir = output_folder(spark, output_dir)
+    # A schema lists its tables' files when it first reads them, so each step gets a new one.
+    landed = partial(StarSchema, spark, output_dir, lists_dir=data_dir, fiscal_year=fiscal_year)
+    copies = [partial(merges.working_copy, spark, data_dir, output_dir, name) for name in LANDED_TABLES]
+    run_concurrently(spark, copies)
+
+    progress = Progress(spark, output_dir, "mart_refresh")
+    is_new = not filesystem.exists(spark, table_path(output_dir, MART))
+    in_step = is_new or progress.finished_on(_basis(landed()))
+    progress.begin()
+    stored = JournaledTable.open(spark, output_dir, MART, lambda: landed().hospital_mart)
+
+    merged = run_concurrently(spark, [partial(merge, spark, data_dir, output_dir) for merge in _MERGES])
+    star = narrowed_to(landed(), union_all(merged).where(merges.is_changed())) if in_step else landed()
+    rederived = materialize(star.mart_columns(*OWN_COLUMNS))
     refreshed = stored.rewrite(lambda mart: patch_mart(mart, rederived)).changed
+    progress.begin(_basis(landed()))
+    progress.finish()
     return refreshed.select("ccn", "state", VOLUME, BOARDING, TOTAL_SCORE, TIER, *PERCENTILES, "change_kind")

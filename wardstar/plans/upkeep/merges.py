@@ -1,6 +1,7 @@
 """Upserts of new exports into the three standardized tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from wardstar.plans.intake.extracts import keyed_lines
 from wardstar.plans.intake.scores import latest_scores, store_rejected
 from wardstar.plans.intake.standardize import latest_hospitals, latest_readings
 from wardstar.session import run_concurrently
-from wardstar.sources import filesystem
-from wardstar.sources.journaled import PARTITION, JournaledTable
-from wardstar.sources.scratch import output_folder
-from wardstar.sources.tables import read_table, table_path
+from wardstar.sources.journaled import JournaledTable
+from wardstar.sources.layout import partition_of
+from wardstar.sources.scratch import materialize, output_folder
+from wardstar.sources.tables import read_table
 from wardstar.vocabulary import HOSPITAL_KEY, READING_KEY, SCORE_KEY, UNKNOWN
 
 
@@ -23,34 +24,33 @@ def keep_known(incoming: Column, stored: Column) -> Column:
     return F.when(incoming != UNKNOWN, incoming).otherwise(stored)
 
 
+def is_changed() -> Column:
+    """Whether a merge has inserted or updated a row."""
+    return F.col("merge_action").isin("inserted", "updated")
+
+
 def merge_into(
     target: JournaledTable, incoming: DataFrame, key: Sequence[str], resolve: Resolver = take_incoming
 ) -> DataFrame:
     """Upsert rows into a stored table, and return it with each row's `merge_action`.
 
-    Only the years that `incoming` has rows in are joined and written again. The table is left as it
-    was if their merged keys are not filled and unique.
+    Only the partitions that `incoming` has rows in are joined, and only those that change are written
+    again. The table is left as it was if their merged keys are not filled and unique.
     """
+    incoming = materialize(incoming)
     merged, untouched = target.rewrite(
         change=lambda stored: upsert(stored, incoming, key, resolve),
         check=lambda rows: raise_on_failure(check_table(rows, target.name, key_rules(key))),
         touching=incoming,
+        differs=is_changed(),
     )
     return merged.unionByName(untouched.withColumn("merge_action", F.lit("kept")))
 
 
 def working_copy(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> JournaledTable:
     """The copy in `output_dir` of a standardized table, made from `data_dir` if there is none yet."""
-    # The year is part of each table's key, so all versions of a row lie in one partition.
-    year = {"ed_readings": F.year("end_date"), "hospital_scores": F.col("fiscal_year")}.get(name)
-    return JournaledTable.open(spark, output_dir, name, lambda: read_table(spark, data_dir, name), year)
-
-
-def merged_so_far(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> DataFrame:
-    """A standardized table with all that earlier runs have merged into its copy in `output_dir`."""
-    if not filesystem.exists(spark, table_path(output_dir, name)):
-        return read_table(spark, data_dir, name)
-    return working_copy(spark, data_dir, output_dir, name).read().drop(PARTITION)
+    first_rows = partial(read_table, spark, data_dir, name)
+    return JournaledTable.open(spark, output_dir, name, first_rows, partition_of(name))
 
 
 def merge_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

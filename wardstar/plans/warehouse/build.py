@@ -14,19 +14,16 @@ from wardstar.plans.warehouse.publish import publish_table, publish_view
 from wardstar.plans.warehouse.star import (
     BUILD_JOB,
     DIMENSIONS,
-    LANDED_TABLES,
     MART,
-    REFERENCE_LISTS,
     TABLES,
     VIEWS,
     StarSchema,
     is_ready,
 )
 from wardstar.session import run_concurrently
-from wardstar.sources import filesystem
 from wardstar.sources.progress import Progress
 from wardstar.sources.scratch import output_folder
-from wardstar.sources.tables import read_table, report_table, table_path, write_table
+from wardstar.sources.tables import read_table, report_table, write_table
 from wardstar.vocabulary import DEFAULT_BASE_REVENUE, DEFAULT_FISCAL_YEAR
 
 # The tables of a layer are written side by side. The mart doesn't read the fact of the readings,
@@ -54,11 +51,7 @@ class WarehouseBuild:
         self.spark = star.spark
         self.warehouse_dir = warehouse_dir
         self.progress = Progress(self.spark, warehouse_dir, BUILD_JOB)
-        stamps = [
-            filesystem.version_stamp(self.spark, table_path(star.folder_of(name), name))
-            for name in (*LANDED_TABLES, *REFERENCE_LISTS)
-        ]
-        self.progress.begin([*stamps, star.fiscal_year, float(star.base_revenue)])
+        self.progress.begin(star.input_versions())
         kept = {name: read_table(self.spark, warehouse_dir, name) for name in self.progress.completed()}
         self.star = star.using(**kept)
 

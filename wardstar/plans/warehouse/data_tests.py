@@ -107,7 +107,7 @@ def model_report(spark: SparkSession, results: Iterable[CheckResult]) -> DataFra
     )
 
 
-def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every declared test on the staging models, dimensions, facts and mart."""
-    star = StarSchema.open(spark, data_dir).storing("dim_hospital")
+def warehouse_tests(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Run every declared test on the staging models, and on the tables derived or in `warehouse_dir`."""
+    star = StarSchema.open(spark, data_dir, warehouse_dir).storing("dim_hospital", "ed_summary")
     return model_report(spark, check_models(star))

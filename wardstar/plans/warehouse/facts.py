@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.hashing import surrogate_key
 from wardstar.functions.logic import all_of
-from wardstar.operators.relational import lacking_key
+from wardstar.operators.skew import max_group_rows, salted_join
 from wardstar.operators.thresholds import with_band
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize_observed
 from wardstar.vocabulary import ANNUAL_MEASURES, IMPACT, SCORE_DOMAINS, TIER, TOTAL_SCORE
 
 # The period domains of the measures reported by calendar year, and of all other measures.
@@ -55,14 +55,17 @@ def match_readings(
 
     The hospital dimension grows too large to broadcast, but its key is a hash of the id. So the
     readings are joined only with the few ids that it lacks, and are not shuffled while those fit
-    a broadcast.
+    a broadcast. Beyond that, the readings of a hot hospital are salted.
     """
-    unknown = materialize(lacking_key(readings.select("ccn").distinct(), hospitals, ["ccn"]))
+    counts = readings.groupBy("ccn").count().join(hospitals.select("ccn", "hospital_key"), "ccn", "left")
+    is_unknown, is_hot = F.isnull("hospital_key"), F.col("count") > max_group_rows(readings.sparkSession)
+    notable, seen = materialize_observed(counts.where(is_unknown | is_hot), most=F.zeroifnull(F.max("count")))
+    unknown = notable.where(is_unknown).select("ccn", F.lit(True).alias("is_unknown"))
     domain = F.when(F.col("measure_id").isin(*ANNUAL_MEASURES), ANNUAL_DOMAIN).otherwise(ROLLING_DOMAIN)
     end = F.col("end_date")
     in_stretch = (F.col("domain") == domain) & (F.col("first_day") <= end) & (end < F.col("next_day"))
     return (
-        readings.join(unknown.withColumn("is_unknown", F.lit(True)), "ccn", "left")
+        salted_join(readings, unknown, ["ccn"], "left", row_bound=seen["most"])
         .join(measures.select("measure_id", "measure_key"), "measure_id", "left")
         .join(period_calendar(periods), in_stretch, "left")
         .withColumn("hospital_key", F.when(F.isnull("is_unknown"), surrogate_key("ccn")))

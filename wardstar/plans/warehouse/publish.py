@@ -19,7 +19,13 @@ def publish_view(star: StarSchema, name: str) -> DataFrame:
 
 def publish_table(star: StarSchema, name: str, output_dir: str | None) -> DataFrame:
     """Store a model, replacing the earlier table, and return the stored rows."""
-    return write_table(getattr(star, name), output_folder(star.spark, output_dir), name)
+    return write_table(_by_hospital(getattr(star, name)), output_folder(star.spark, output_dir), name)
+
+
+def _by_hospital(model: DataFrame) -> DataFrame:
+    """Sort each file by hospital, so that a lookup can skip all of its pages but one."""
+    keys = [name for name in ("ccn", "hospital_key") if name in model.columns]
+    return model.sortWithinPartitions(keys[0]) if keys else model
 
 
 def stage_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +96,5 @@ def hospital_mart(
     fiscal_year: int = DEFAULT_FISCAL_YEAR,
 ) -> DataFrame:
     """Store the main analysis table for one fiscal year, once its key is found filled and unique."""
-    with persisted(StarSchema(spark, data_dir, fiscal_year=fiscal_year).hospital_mart) as mart:
+    with persisted(_by_hospital(StarSchema(spark, data_dir, fiscal_year=fiscal_year).hospital_mart)) as mart:
         return write_checked(mart, output_folder(spark, output_dir), MART, key_rules(["hospital_key"]))

@@ -1,6 +1,6 @@
 """The whole chain in one job: from the two raw exports to the hospital mart."""
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 from functools import partial
 from typing import Self
 
@@ -13,7 +13,8 @@ from wardstar.plans.warehouse.build import WarehouseBuild
 from wardstar.plans.warehouse.star import MART, StarSchema
 from wardstar.session import run_concurrently
 from wardstar.sources import filesystem
-from wardstar.sources.config import TableSpec, find_source
+from wardstar.sources.config import TableSpec
+from wardstar.sources.layout import write_landed
 from wardstar.sources.progress import Progress
 from wardstar.sources.scratch import output_folder
 from wardstar.sources.tables import read_table, table_path, write_table
@@ -22,6 +23,8 @@ from wardstar.vocabulary import DEFAULT_BASE_REVENUE, DEFAULT_FISCAL_YEAR
 STAGES = ("ingest", "standardize", "load", "warehouse")
 EXPORTS = ("care_export", "score_export")
 
+_BEGUN = "begun_"
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -40,6 +43,16 @@ class Locations:
         return cls(raw, *[f"{output_dir}/{layer.name}" for layer in fields(cls)[1:]])
 
 
+def _pending_stages(runs: dict[str, int]) -> tuple[str, ...]:
+    """The stages from the first one on that has not been completed since it, or an earlier one, was begun."""
+    latest_start = 1
+    for place, name in enumerate(STAGES):
+        latest_start = max(latest_start, runs.get(f"{_BEGUN}{name}", 0))
+        if runs.get(name, 0) < latest_start:
+            return STAGES[place:]
+    return ()
+
+
 @dataclass(frozen=True)
 class Refresh:
     """The four stages. Each reads only what earlier ones stored, so each can also run alone."""
@@ -48,6 +61,7 @@ class Refresh:
     locations: Locations
     fiscal_year: int = DEFAULT_FISCAL_YEAR
     base_revenue: float = DEFAULT_BASE_REVENUE
+    lists_dir: str | None = None
 
     def run(self, stage: str | None = None) -> None:
         """Run one named stage, or all that an earlier run on the same exports did not complete."""
@@ -57,8 +71,8 @@ class Refresh:
         progress = Progress(self.spark, self.locations.warehouse, "refresh")
         stamps = [filesystem.version_stamp(self.spark, path) for path in paths]
         progress.begin([*stamps, self.locations, self.fiscal_year, float(self.base_revenue)])
-        done = progress.completed()
-        for name in [stage] if stage else [name for name in STAGES if name not in done]:
+        for name in [stage] if stage else _pending_stages(progress.completed()):
+            progress.record(f"{_BEGUN}{name}")
             getattr(self, name)()
             progress.record(name)
         if stage in (None, STAGES[-1]):
@@ -88,19 +102,16 @@ class Refresh:
         _, _, *checks = run_concurrently(
             self.spark,
             [
-                lambda: write_table(scores.latest_scores(export), at.landed, "hospital_scores"),
+                lambda: write_landed(scores.latest_scores(export), at.landed, "hospital_scores"),
                 lambda: scores.store_rejected(export, at.quarantine),
                 lambda: check_table(loader.conform(export, spec), spec.name, spec.rules),
-                *[partial(self._land, table) for table in find_source("emergency_care").tables],
+                *[partial(self._land, table) for table in loader.standardized_specs().values()],
             ],
         )
         report = check_report(self.spark, [result for results in checks for result in results])
         write_table(report, at.landed, "load_checks")
 
     def _land(self, spec: TableSpec) -> list[CheckResult]:
-        # The ids are final by now; cleaning them again could merge two hospitals.
-        columns = {name: kind for name, kind in spec.columns.items() if name != spec.id_column}
-        spec = replace(spec, columns=columns, id_column=None)
         rows = loader.read_input(self.spark, self.locations.standardized, spec)
         return list(loader.land(rows, spec, self.locations.landed, halt=False).results)
 
@@ -109,7 +120,7 @@ class Refresh:
         star = StarSchema(
             self.spark,
             self.locations.landed,
-            lists_dir=self.locations.raw,
+            lists_dir=self.lists_dir or self.locations.raw,
             fiscal_year=self.fiscal_year,
             base_revenue=self.base_revenue,
         )

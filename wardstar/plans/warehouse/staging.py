@@ -18,12 +18,16 @@ from wardstar.vocabulary import (
 # All that has to be kept of a reading to summarize its hospital again.
 SUMMARY_INPUTS = (*READING_KEY, "score_raw", "score_available")
 
+# The summary's column for each measure.
+SUMMARIZED_IN = {VOLUME_MEASURE: VOLUME, **MEASURE_COLUMNS}
+
 
 def _trimmed(*names: str) -> list[Column]:
     return [F.trim(name).alias(name) for name in names]
 
 
-def _reported_value() -> Column:
+def reported_value() -> Column:
+    """A landed reading's score as a number, if it is available and one."""
     return F.when(F.col("score_available"), to_number("score_raw"))
 
 
@@ -56,7 +60,7 @@ def staged_readings(ed_readings: DataFrame) -> DataFrame:
         "measure_name",
         "start_date",
         "end_date",
-        _reported_value().alias("reported_value"),
+        reported_value().alias("reported_value"),
         "score_raw",
         "score_available",
         to_rounded_number("sample_size").alias("sample_size"),
@@ -66,15 +70,14 @@ def staged_readings(ed_readings: DataFrame) -> DataFrame:
 
 def readings_behind(ed_readings: DataFrame, columns: Collection[str]) -> DataFrame:
     """The readings of only those measures that are summarized in one of the named columns."""
-    summarized_in = {VOLUME_MEASURE: VOLUME, **MEASURE_COLUMNS}
-    measures = [measure_id for measure_id, column in summarized_in.items() if column in columns]
+    measures = [measure_id for measure_id, column in SUMMARIZED_IN.items() if column in columns]
     return ed_readings.where(F.col("measure_id").isin(measures))
 
 
 def summarize_readings(ed_readings: DataFrame) -> DataFrame:
     """One row per hospital with the greatest value of each emergency measure over all windows."""
     values = ed_readings.select(
-        F.col("facility_id").alias("ccn"), "measure_id", "score_raw", _reported_value().alias("value")
+        F.col("facility_id").alias("ccn"), "measure_id", "score_raw", reported_value().alias("value")
     )
 
     def greatest(measure_id: str, column: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
@@ -14,9 +14,11 @@ from wardstar.errors import MissingInputError
 from wardstar.functions.hashing import surrogate_key
 from wardstar.operators.relational import where_parsed
 from wardstar.plans.warehouse import dimensions, facts, mart, staging
+from wardstar.session import run_concurrently
+from wardstar.sources import filesystem
 from wardstar.sources.progress import Progress
 from wardstar.sources.scratch import materialize
-from wardstar.sources.tables import read_table
+from wardstar.sources.tables import read_table, table_path
 from wardstar.vocabulary import DEFAULT_BASE_REVENUE, DEFAULT_FISCAL_YEAR, DOMAIN_SCORES, TOTAL_SCORE
 
 LANDED_TABLES = ("hospital_reference", "ed_readings", "hospital_scores")
@@ -67,18 +69,38 @@ class StarSchema:
             setattr(self, name, frame)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> Self:
-        """Read the tables of a finished build in `data_dir`; without one, derive the models."""
-        stored = TABLES if is_ready(spark, data_dir) else ()
-        return cls(spark, data_dir, given={name: read_table(spark, data_dir, name) for name in stored})
+    def open(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Self:
+        """Read the stored tables of a finished build, and derive the other models.
+
+        A build in `warehouse_dir` is taken as it is, and so is one that has `data_dir` to itself. One
+        that lies beside landed tables counts only if it was made from just these, with the defaults.
+        """
+        star, folder = cls(spark, data_dir), warehouse_dir or data_dir
+        if not is_ready(spark, folder):
+            if warehouse_dir:
+                raise MissingInputError(f"no warehouse is ready in {warehouse_dir}")
+            return star
+        has_inputs = all(filesystem.exists(spark, table_path(data_dir, name)) for name in LANDED_TABLES)
+        if has_inputs and not warehouse_dir:
+            if not Progress(spark, folder, BUILD_JOB).finished_on(star.input_versions()):
+                return star
+        return star.using(**{name: read_table(spark, folder, name) for name in TABLES})
+
+    def input_versions(self) -> list:
+        """All that the models depend on: the state of each input table, and the parameters."""
+        paths = [table_path(self.folder_of(name), name) for name in (*LANDED_TABLES, *REFERENCE_LISTS)]
+        stamps = [filesystem.version_stamp(self.spark, path) for path in paths]
+        return [*stamps, self.fiscal_year, float(self.base_revenue)]
 
     def using(self, **frames: DataFrame) -> Self:
         """The same schema, with frames standing in for the inputs or models of their names."""
         return replace(self, given={**self.given, **frames})
 
-    def storing(self, name: str) -> Self:
-        """The same schema, with a model that several others read derived only once."""
-        return self if name in self.given else self.using(**{name: materialize(getattr(self, name))})
+    def storing(self, *names: str) -> Self:
+        """The same schema, with models that several others read derived only once."""
+        models = {name: getattr(self, name) for name in names if name not in self.given}
+        stored = run_concurrently(self.spark, [partial(materialize, model) for model in models.values()])
+        return self.using(**dict(zip(models, stored, strict=True)))
 
     def folder_of(self, name: str) -> str:
         """The folder that holds an input table."""

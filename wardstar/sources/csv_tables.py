@@ -1,6 +1,7 @@
 """CSV tables whose files all share one header: published exports, extracts and staged bulk loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar.errors import MissingInputError
@@ -21,6 +22,9 @@ _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file with quoted line breaks can't be split between tasks, so none may grow large.
 _MAX_ROWS_PER_FILE = 500_000
 
+# Spark counts the rows of a task in this many bits.
+POSITION_BITS = 33
+
 # The codec of written files, such as "gzip". They are read whole anyway, so it costs no parallelism.
 COMPRESSION_SETTING = "spark.wardstar.csvCompression"
 
@@ -47,3 +51,11 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT).csv(
         filesystem.require(spark, path), inferSchema=False, multiLine=True, enforceSchema=False
     )
+
+
+def record_position() -> Column:
+    """A number below 2 ** `POSITION_BITS` that grows from each record of a file to the next.
+
+    It has to be selected right after the scan, in which one task reads the whole file.
+    """
+    return F.monotonically_increasing_id() % 2**POSITION_BITS

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from wardstar.functions import ColumnOrName, as_column
 from wardstar.functions.text import null_if_empty
-from wardstar.sources import filesystem
 from wardstar.sources.tables import read_table
 
 # An optional quoted part, then anything up to a comma or line end. All repetitions are
@@ -22,19 +21,10 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_deliveries(
-    spark: SparkSession, data_dir: str, source_name: str, csv_dir: str | None = None
-) -> DataFrame:
-    """The `file_id` and `content` of a source's files, from `export_files` or from `csv_dir`.
-
-    A file of a folder is numbered by the hash of its path. Each file is held as one value; use
-    `csv_tables.read_raw_csv` for exports of hundreds of megabytes per file.
-    """
-    if csv_dir is None:
-        files = read_table(spark, data_dir, "export_files")
-        return files.where(F.col("source_name") == source_name).select("file_id", "content")
-    files = spark.read.text(filesystem.require(spark, csv_dir), wholetext=True, pathGlobFilter="*.{csv,CSV}*")
-    return files.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
+def read_deliveries(spark: SparkSession, data_dir: str, source_name: str) -> DataFrame:
+    """The `file_id`, `received_at` and `content` of a source's files in `export_files`."""
+    files = read_table(spark, data_dir, "export_files")
+    return files.where(F.col("source_name") == source_name).select("file_id", "received_at", "content")
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -58,7 +48,7 @@ def split_record(record: ColumnOrName) -> Column:
 
 
 def read_records(files: DataFrame, headers: Mapping[str, str], containing: str = "") -> DataFrame:
-    """One row per record of the split files: `file_id`, and a text column per mapped header.
+    """One row per record: its file's other columns, its `position`, and a text column per mapped header.
 
     A field that is empty or that its file or record lacks is null. Records without the text
     `containing` are passed over before they are split into fields.
@@ -68,12 +58,12 @@ def read_records(files: DataFrame, headers: Mapping[str, str], containing: str =
     # Before a plain explode Spark would check for empty arrays, and split each file again to do so.
     records = (
         files.withColumns(places)
-        .withColumn("record", F.explode_outer("records"))
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
         .where(F.col("record").contains(containing))
         .withColumn("fields", split_record("record"))
     )
     fields = [null_if_empty(F.get("fields", column)).alias(column) for column in places]
-    return records.select("file_id", *fields)
+    return records.select(*files.drop("header", "records").columns, "position", *fields)
 
 
 def _unquote(field: Column) -> Column:

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no call for, on any file system that it can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all that a folder holds, sorted. A file holds itself."""
+    filesystem, location = locate(spark, require(spark, folder))
+    return sorted(status.getPath().toString() for status in filesystem.listStatus(location))
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just `path`. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it can't be half written."""
     filesystem, location = locate(spark, path)

@@ -5,7 +5,7 @@ Only when they are complete there, and have passed their check, is the table ove
 before that leaves the table as it was; after a stop during it, the next run restores the table from
 the journal. The table itself stays a plain Parquet folder that any tool can read.
 
-A table that grows over time is partitioned by year, and a change rewrites only the years it touches.
+A table that grows over time is partitioned, and a change rewrites only the partitions it touches.
 """
 
 from collections.abc import Callable
@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.sources import filesystem
+from wardstar.sources.layout import PARTITION
 from wardstar.sources.progress import Progress
 from wardstar.sources.schemas import INPUT_SCHEMAS
 from wardstar.sources.tables import read_parquet, table_path, write_parquet
 
-PARTITION = "partition_year"
-
-# A change that touches more years than this rewrites all of them.
-MAX_LISTED_YEARS = 1_000
+# A change that touches more partitions than this rewrites all of them.
+MAX_LISTED_PARTITIONS = 1_000
 
 _CREATING = "creating"
 _CREATED = "created"
@@ -42,10 +41,10 @@ class Rewrite(NamedTuple):
 class JournaledTable:
     """A table of a folder that one job at a time rewrites. Get one from `open`."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, year: Column | None):
+    def __init__(self, spark: SparkSession, folder: str, name: str, partition: Column | None):
         self.name = name
         self._spark = spark
-        self._year = year
+        self._partition = partition
         self._path = table_path(folder, name)
         self._journal_path = table_path(f"{folder}/_journal", name)
         self._progress = Progress(spark, folder, name)
@@ -57,20 +56,21 @@ class JournaledTable:
         folder: str,
         name: str,
         first_rows: Callable[[], DataFrame],
-        year: Column | None = None,
+        partition: Column | None = None,
     ) -> Self:
         """Finish what a stopped run left undone.
 
-        A table that doesn't exist gets `first_rows()`, partitioned by `year` if that is given.
+        A table that doesn't exist gets `first_rows()`, split by `partition` if that is given.
         """
-        table = cls(spark, folder, name, year)
+        table = cls(spark, folder, name, partition)
         table._progress.begin()
         done = table._progress.completed()
         if _JOURNALED in done:
             table._publish(read_parquet(spark, table._journal_path))
         elif not filesystem.exists(spark, table._path) or done.get(_CREATING) != done.get(_CREATED):
             table._progress.record(_CREATING)
-            table._overwrite(first_rows() if year is None else first_rows().withColumn(PARTITION, year))
+            rows = first_rows()
+            table._overwrite(rows if partition is None else rows.withColumn(PARTITION, partition))
             table._progress.record(_CREATED)
         return table
 
@@ -83,39 +83,43 @@ class JournaledTable:
         change: Callable[[DataFrame], DataFrame],
         check: Callable[[DataFrame], None] | None = None,
         touching: DataFrame | None = None,
+        differs: Column | None = None,
     ) -> Rewrite:
         """Replace the stored rows by `change(rows)`, unless `check` raises on the result.
 
-        In a partitioned table, `change` gets only the years in which `touching` has rows, and must
-        leave rows in each of them and in no other. A run after a stop may find the change already
-        made, so making it twice must do no harm. Columns that it adds, such as what happened to
-        each row, are returned but not stored.
+        In a partitioned table, `change` gets only the partitions in which `touching` has rows, and
+        must leave rows in each of them and in no other. If `differs` marks the rows that it changed,
+        only their partitions are written. A run after a stop may find the change already made, so
+        making it twice must do no harm. Columns that it adds, such as what happened to each row,
+        are returned but not stored.
         """
         self._progress.begin()
         stored = self.read()
-        is_partitioned = self._year is not None and (PARTITION in stored.columns or not stored.inputFiles())
-        in_scope = self._in_years_of(touching) if PARTITION in stored.columns else F.lit(True)
+        has_partitions = PARTITION in stored.columns
+        is_partitioned = self._partition is not None and (has_partitions or not stored.inputFiles())
+        in_scope = self._in_partitions_of(touching) if has_partitions else F.lit(True)
 
         changed = change(stored.where(in_scope).drop(PARTITION))
         for name in set(changed.columns) - set(stored.columns):
             changed = changed.withMetadata(name, {_JOURNAL_ONLY: True})
         if is_partitioned:
-            changed = changed.withColumn(PARTITION, self._year)
+            changed = changed.withColumn(PARTITION, self._partition)
         journal = write_parquet(changed, self._journal_path)
         if check:
             check(journal)
         self._progress.record(_JOURNALED)
-        self._publish(journal)
+        differing = journal.where(differs) if has_partitions and differs is not None else None
+        self._publish(journal.where(self._in_partitions_of(differing)))
         return Rewrite(journal.drop(PARTITION), self.read().where(~in_scope).drop(PARTITION))
 
-    def _in_years_of(self, rows: DataFrame | None) -> Column:
-        if rows is None or self._year is None:
+    def _in_partitions_of(self, rows: DataFrame | None) -> Column:
+        if rows is None or self._partition is None:
             return F.lit(True)
-        years = [year for (year,) in rows.select(self._year).distinct().take(MAX_LISTED_YEARS + 1)]
-        if len(years) > MAX_LISTED_YEARS or None in years:
+        found = [key for (key,) in rows.select(self._partition).distinct().take(MAX_LISTED_PARTITIONS + 1)]
+        if len(found) > MAX_LISTED_PARTITIONS or None in found:
             return F.lit(True)
-        # Without the first part, a row without a year would be neither in scope nor out of it.
-        return F.col(PARTITION).isNull() | F.col(PARTITION).isin(years)
+        # Without the first part, a row without a partition would be neither in scope nor out of it.
+        return F.col(PARTITION).isNull() | F.col(PARTITION).isin(found)
 
     def _publish(self, journal: DataFrame) -> None:
         notes = [field.name for field in journal.schema if field.metadata.get(_JOURNAL_ONLY)]
@@ -124,7 +128,7 @@ class JournaledTable:
 
     def _overwrite(self, rows: DataFrame) -> None:
         if PARTITION in rows.columns:
-            writer = rows.write.partitionBy(PARTITION).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self._path)
+            writer = rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
         else:
             write_parquet(rows, self._path)

@@ -12,6 +12,11 @@ _STARTED = "started"
 _FINISHED = "finished"
 
 
+def signature_of(inputs: Iterable[object]) -> str:
+    """A short digest of some values, fit for a file name."""
+    return hashlib.sha256(repr(list(inputs)).encode()).hexdigest()[:16]
+
+
 class Progress:
     """The latest attempt at a job, kept as empty marker files under its output folder.
 
@@ -28,7 +33,7 @@ class Progress:
 
     def begin(self, inputs: Iterable[object] = ()) -> None:
         """Start a run. It continues an unfinished attempt only if `inputs` are the same."""
-        signature = hashlib.sha256(repr(list(inputs)).encode()).hexdigest()[:16]
+        signature = signature_of(inputs)
         if not self._attempt or not self._attempt.endswith(signature) or self.is_finished():
             number = int(self._attempt.split("-")[-2]) + 1 if self._attempt else 1
             self._attempt = f"{self._folder}/attempt-{number:09d}-{signature}"
@@ -47,6 +52,10 @@ class Progress:
         """Whether the latest attempt ran to its end."""
         return _FINISHED in self._markers()
 
+    def finished_on(self, inputs: Iterable[object]) -> bool:
+        """Whether the latest attempt ran to its end, and was begun with these very `inputs`."""
+        return self.is_finished() and self._attempt.endswith(signature_of(inputs))
+
     def completed(self) -> dict[str, int]:
         """The complete steps of the latest attempt, each with the run that completed it."""
         markers = self._markers()
