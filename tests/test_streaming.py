@@ -1,6 +1,7 @@
 """Streams lose and double nothing, whatever the order of arrival and wherever they are stopped."""
 
 import shutil
+from operator import methodcaller
 from random import Random
 
 import pyarrow.parquet as pq
@@ -17,9 +18,12 @@ from tests.support import (
     new_session,
     records,
     started_together,
+    write_inputs,
 )
+from wardstar.errors import ChangedInputError
 from wardstar.expected import has_expected_sql
 from wardstar.jobs import find_jobs
+from wardstar.streaming.history import History
 from wardstar.streaming.sinks import AppendTable, UpsertTable
 
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
@@ -79,6 +83,45 @@ def test_a_stopped_stream_goes_on_with_later_deliveries(request, restarts, name)
     assert_same_rows(*restarts[request.node.nodeid].result())
 
 
+@pytest.fixture(scope="module")
+def second_deliveries(request, spark, odd_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("deliveries")
+
+    def run(name):
+        session, output_dir, tables = new_session(spark, {}), str(root / name / "out"), odd_tables()
+        for half in (0, 1):
+            feeds = {feed: tables[feed][half::2] for feed in FEEDS}
+            delivery = write_inputs(root / name / f"half-{half}", **tables | feeds)
+            STREAMS[name](session, delivery, output_dir)
+        found = records(STREAMS[name](session, delivery, output_dir))
+        with pytest.raises(ChangedInputError):
+            STREAMS[name](session, write_inputs(root / name / "half-1", **tables), output_dir)
+        return found, expected(odd_dir, name) if has_expected_sql(name) else STREAMS[name](session, odd_dir)
+
+    with started_together(request, run) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_second_one_file_delivery_counts_once_and_a_rewritten_one_fails(request, second_deliveries, name):
+    assert_same_rows(*second_deliveries[request.node.nodeid].result())
+
+
+def test_a_batch_reads_only_its_own_bucket_of_a_history_that_is_folded(spark, tmp_path):
+    distinct = methodcaller("distinct")
+
+    def history(session):
+        return History(session, str(tmp_path), "ids", spark.range(1).schema, ["id"], distinct, fold_every=2)
+
+    history(spark).add(spark.range(100), 0)
+    repartitioned = new_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    for batch_id, copies in ((1, 1), (2, 2), (3, 1)):
+        earlier, _ = history(repartitioned).add(repartitioned.range(7, 8), batch_id)
+        assert earlier.collect() == [(7,)] * copies
+        assert len({file.split("/")[-2] for file in earlier.inputFiles() if "ids.parquet" in file}) == 1
+    assert history(spark).add(spark.range(200), 4)[0].distinct().count() == 100
+
+
 def test_readers_pass_over_a_batch_that_was_not_written_to_its_end(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "numbers", spark.range(1).schema)
     assert table.read().collect() == []

@@ -2,14 +2,16 @@
 
 Without a watermark, a stream-stream join would hold both feeds in state for ever, a busy hospital's
 lines all in one partition. Here the lines lie in a Parquet table, and each batch is an ordinary
-join with the recent part of it, which adaptive execution can split.
+join with the recent part of it, in which a busy hospital's pairs are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardstar.functions.dates import SECONDS_PER_DAY, not_before, time_slot
 from wardstar.operators.relational import union_all
+from wardstar.operators.skew import many_to_many_join
 from wardstar.plans.intake.extracts import emergency_lines
 from wardstar.plans.intake.scores import accepted_lines
 from wardstar.plans.intake.standardize import reading_lines
@@ -23,6 +25,10 @@ from wardstar.vocabulary import BOARDING_MEASURE, TOTAL_SCORE
 LOOKBACK_SECONDS = 90 * SECONDS_PER_DAY
 LOOKBACK_MICROS = LOOKBACK_SECONDS * 1_000_000
 
+MATCH_SCHEMA = """
+    score_line_id bigint, reading_line_id bigint, facility_id string, fiscal_year int,
+    total_performance_score double, boarding_minutes double"""
+
 
 def both_feeds(score_export: DataFrame, care_export: DataFrame) -> DataFrame:
     """The accepted score lines and the numeric boarding lines as one feed."""
@@ -61,10 +67,8 @@ def match_lines(score_side: DataFrame, boarding_side: DataFrame) -> DataFrame:
         slot.alias("slot"),
     )
     age = F.col("scored_at") - F.col("read_at")
-    matches = sheets.join(readings, ["facility_id", "slot"]).where(age.between(0, LOOKBACK_MICROS))
-    return matches.select(
-        "score_line_id", "reading_line_id", "facility_id", "fiscal_year", TOTAL_SCORE, "boarding_minutes"
-    )
+    pairs = many_to_many_join(sheets, readings, ["facility_id", "slot"])
+    return pairs.where(age.between(0, LOOKBACK_MICROS)).select(*StructType.fromDDL(MATCH_SCHEMA).names)
 
 
 def new_matches(earlier: DataFrame, new: DataFrame, earliest: int) -> DataFrame:
@@ -83,7 +87,7 @@ def stream_scores_with_boarding(
         read_feed(spark, data_dir, "care_export", output_dir, READING_FEED),
     )
     seen = AppendTable(spark, output_dir, "joined_lines", lines.schema)
-    matches = AppendTable(spark, output_dir, "scores_with_boarding", match_lines(lines, lines).schema)
+    matches = AppendTable(spark, output_dir, "scores_with_boarding", StructType.fromDDL(MATCH_SCHEMA))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):

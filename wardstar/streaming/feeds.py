@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.errors import ChangedInputError
 from wardstar.session import default_settings
 from wardstar.sources import filesystem
+from wardstar.sources.progress import signature_of
 from wardstar.sources.scratch import temporary_scratch
 from wardstar.sources.tables import MARK_SUCCESS, read_table, table_path
 
@@ -19,13 +21,15 @@ MIN_BATCHES = 3
 # A table that is one file is cut into this many, so that each batch has several tasks.
 _PIECES = 4 * MIN_BATCHES
 
-# On a mounted folder, a plain rename is atomic and Hadoop keeps checksums of its own. Spark's
-# defaults, which are made for HDFS, would start a dozen shell commands per state file there.
+# By default, Spark passes over a file that is a week older than the newest.
+_ANY_FILE_AGE = "36500d"
+
+# On a mounted folder, a plain rename is atomic. Spark's default, which is made for HDFS, would start
+# a dozen shell commands per state file there.
 _MOUNTED_FOLDER_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -34,21 +38,37 @@ def read_feed(
 ) -> DataFrame:
     """Stream some columns of an input table, to which new deliveries are added as further files.
 
-    A folder is followed where it lies. A batch can't hold less than a file, so a table that is one
-    file is first copied in pieces, with its rows unchanged, to an inbox under `output_dir`.
+    A folder is followed where it lies. A table that is one file is one delivery: it is taken in once,
+    and the next has to come at another path. It is an error if it was written anew since.
     """
     table = read_table(spark, data_dir, name).select(*columns)
     path = table_path(data_dir, name)
     if filesystem.is_file(spark, path):
-        path = table_path(f"{output_dir}/_inbox", name)
-        if not filesystem.is_complete(spark, path):
-            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / _PIECES))
-            writer.mode("overwrite").options(**MARK_SUCCESS).parquet(path)
+        path = _take_in(table, path, f"{output_dir}/_inbox/{name}")
 
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     limit = int(spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH)))
     per_batch = min(max(math.ceil(files / MIN_BATCHES), 1), limit)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    return reader.options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_FILE_AGE).parquet(path)
+
+
+def _take_in(table: DataFrame, file: str, inbox: str) -> str:
+    """Copy a delivery to the inbox unless it is there already, and return the pattern of all copies.
+
+    A batch can't hold less than a file, so the copy is cut into pieces.
+    """
+    spark = table.sparkSession
+    (file,) = filesystem.entries(spark, file)
+    delivery, version = signature_of([file]), signature_of([filesystem.version_stamp(spark, file)])
+    taken = filesystem.glob(spark, f"{inbox}/taken-{delivery}-*")
+    if not taken:
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / _PIECES))
+        writer.mode("overwrite").options(**MARK_SUCCESS).parquet(f"{inbox}/delivery-{delivery}")
+        filesystem.touch(spark, f"{inbox}/taken-{delivery}-{version}")
+    elif not taken[0].endswith(version):
+        raise ChangedInputError(f"{file} changed after it was read; deliver new rows as a further file")
+    return f"{inbox}/delivery-*"
 
 
 def catch_up(

@@ -5,7 +5,7 @@ folders that were written to the end. A batch writes what it changes, never the
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from wardstar.sources.tables import MARK_SUCCESS, table_path
 
 BATCH_ID = "batch_id"
 DELETED = "deleted"
+BUCKET = "bucket"
+
+FOLD_EVERY = 50
 
 
 @dataclass(frozen=True)
@@ -30,8 +33,9 @@ class AppendTable:
     schema: StructType
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._path(batch_id))
+        """Store the rows of one batch, in a folder per `BUCKET` if they have that column."""
+        writer = rows.write.partitionBy(BUCKET) if BUCKET in rows.columns else rows.write
+        writer.mode("overwrite").options(**MARK_SUCCESS).parquet(self._path(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
@@ -43,6 +47,19 @@ class AppendTable:
         numbers = sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
+    def batches_since_fold(self, before: int | None, fold_every: int) -> list[int]:
+        """Like `batches`, from the last one on whose number is a multiple of `fold_every`."""
+        batches = self.batches(before)
+        folded = max((number for number in batches if number % fold_every == 0), default=0)
+        return [number for number in batches if number >= folded]
+
+    def read_buckets(self, batch_ids: Sequence[int], buckets: Iterable[int]) -> DataFrame:
+        """The rows that the given batches wrote to the given buckets."""
+        wanted = {f"{BUCKET}={bucket}" for bucket in buckets}
+        folders = (path for batch in batch_ids for path in filesystem.entries(self.spark, self._path(batch)))
+        paths = [path for path in folders if path.rpartition("/")[2] in wanted]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows that the given batches wrote."""
         return self.spark.read.schema(self.schema).parquet(*map(self._path, batch_ids))
@@ -65,7 +82,7 @@ class UpsertTable:
         name: str,
         schema: StructType,
         key: Sequence[str],
-        fold_every: int = 50,
+        fold_every: int = FOLD_EVERY,
     ):
         self._columns = schema.names
         self._key = key
@@ -94,9 +111,7 @@ class UpsertTable:
         return self._resolve(pick(self._recent_changes(before))).select(*self._columns)
 
     def _recent_changes(self, before: int | None) -> DataFrame:
-        batches = self._changes.batches(before)
-        folded = max((number for number in batches if number % self._fold_every == 0), default=0)
-        return self._changes.read_batches([number for number in batches if number >= folded])
+        return self._changes.read_batches(self._changes.batches_since_fold(before, self._fold_every))
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self._key, [BATCH_ID]).where(~F.col(DELETED))

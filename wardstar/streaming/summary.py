@@ -4,16 +4,19 @@ A correction can lower a hospital's greatest value, so the summary can't be a ru
 Each reading's latest line is kept, and the hospitals that a batch touches are summarized again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.operators.relational import latest_per_key, sharing_key
+from wardstar.operators.relational import latest_per_key
 from wardstar.plans.intake.extracts import emergency_lines
 from wardstar.plans.intake.standardize import reading_lines
 from wardstar.plans.warehouse.staging import SUMMARY_INPUTS, summarize_readings
 from wardstar.sources.scratch import output_folder
 from wardstar.streaming.feeds import catch_up, read_feed
+from wardstar.streaming.history import History
 from wardstar.streaming.intake import READING_FEED
-from wardstar.streaming.sinks import AppendTable, UpsertTable
+from wardstar.streaming.sinks import UpsertTable
 from wardstar.vocabulary import HOSPITAL_KEY, READING_KEY, SUBMISSION_ORDER
 
 
@@ -22,14 +25,13 @@ def stream_ed_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_folder(spark, output_dir)
     feed = read_feed(spark, data_dir, "care_export", output_dir, READING_FEED)
     lines = reading_lines(emergency_lines(feed)).select(*SUMMARY_INPUTS, *SUBMISSION_ORDER)
-    seen = AppendTable(spark, output_dir, "summarized_lines", lines.schema)
+    standing = partial(latest_per_key, key=READING_KEY, order_by=SUBMISSION_ORDER)
+    seen = History(spark, output_dir, "summarized_lines", lines.schema, HOSPITAL_KEY, standing)
     summaries = UpsertTable(spark, output_dir, "ed_summary", summarize_readings(lines).schema, ["ccn"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        seen.write(latest_per_key(batch, READING_KEY, SUBMISSION_ORDER), batch_id)
-        new = seen.read_batches([batch_id])
-        affected = new.unionByName(sharing_key(seen.read(before=batch_id), new, HOSPITAL_KEY))
-        summaries.write(summarize_readings(latest_per_key(affected, READING_KEY, SUBMISSION_ORDER)), batch_id)
+        earlier, new = seen.add(batch, batch_id)
+        summaries.write(summarize_readings(standing(new.unionByName(earlier))), batch_id)
 
     catch_up(lines, store_batch, output_dir, "stream_ed_summary")
     return summaries.read()

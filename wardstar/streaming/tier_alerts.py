@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar.operators.ordered import previous_row, scan_in_order
-from wardstar.operators.relational import sharing_key, union_all
+from wardstar.operators.relational import union_all
 from wardstar.plans.intake.scores import accepted_lines
 from wardstar.plans.warehouse.facts import with_tier
 from wardstar.sources.scratch import output_folder
 from wardstar.sources.tables import read_table
 from wardstar.streaming.feeds import catch_up, read_feed
-from wardstar.streaming.sinks import DELETED, AppendTable, UpsertTable
+from wardstar.streaming.history import History
+from wardstar.streaming.sinks import DELETED, UpsertTable
 from wardstar.vocabulary import SCORE_KEY, SUBMISSION_ORDER, TIER, TOTAL_SCORE
 
 ALERT_SCHEMA = """
@@ -20,16 +21,11 @@ ALERT_SCHEMA = """
 
 
 def revise_alerts(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The alerts to set and to withdraw when `new` tiered lines join the `earlier` ones.
+    """The alerts to set and to withdraw when `new` tiered lines join the `earlier` ones of their keys.
 
     A line's alert depends on the line before it, so only new lines and their successors can change.
     """
-    lines = union_all(
-        [
-            sharing_key(earlier, new, SCORE_KEY).withColumn("is_new", F.lit(False)),
-            new.withColumn("is_new", F.lit(True)),
-        ]
-    )
+    lines = union_all([earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
     distinct = lines.groupBy(*new.columns).agg(F.bool_and("is_new").alias("is_new"))
     paired = scan_in_order(
         distinct, SCORE_KEY, SUBMISSION_ORDER, {"previous": previous_row(TOTAL_SCORE, TIER, "is_new")}
@@ -51,14 +47,14 @@ def stream_tier_changes(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep the table of tier changes current, revising it when a late line changes the order."""
     output_dir = output_folder(spark, output_dir)
     accepted = accepted_lines(read_feed(spark, data_dir, "score_export", output_dir))
-    tiered = with_tier(accepted, read_table(spark, data_dir, "adjustment_tier_reference"))
-    lines = tiered.select(*SCORE_KEY, *SUBMISSION_ORDER, TOTAL_SCORE, TIER)
-    seen = AppendTable(spark, output_dir, "tiered_lines", lines.schema)
+    lines = accepted.select(*SCORE_KEY, *SUBMISSION_ORDER, TOTAL_SCORE)
+    tiers = read_table(spark, data_dir, "adjustment_tier_reference")
+    seen = History(spark, output_dir, "scored_lines", lines.schema, SCORE_KEY, lambda rows: rows.distinct())
     alerts = UpsertTable(spark, output_dir, "tier_changes", StructType.fromDDL(ALERT_SCHEMA), ["line_id"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        seen.write(batch, batch_id)
-        alerts.write(revise_alerts(seen.read(before=batch_id), seen.read_batches([batch_id])), batch_id)
+        earlier, new = (with_tier(rows, tiers) for rows in seen.add(batch, batch_id))
+        alerts.write(revise_alerts(earlier, new), batch_id)
 
     catch_up(lines, store_batch, output_dir, "stream_tier_changes")
     return alerts.read()
