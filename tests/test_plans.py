@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support import CROWDED, new_session, plan_of
 from wardstar.operators.relational import join_null_safe, lacking_key
-from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING, salted_join
+from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING, many_to_many_join, salted_join
 from wardstar.plans.intake import extracts, scores, standardize
 from wardstar.plans.reads import lists
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources import deliveries
 from wardstar.sources.tables import read_table
+from wardstar.streaming.feed_join import match_lines
 from wardstar.vocabulary import BOARDING
 
 
@@ -63,22 +64,56 @@ def test_first_pages_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search(r"row_number\(\), 51, Partial", plan_of(lists.first_page_per_state(spark, odd_dir)))
 
 
+def test_requests_without_a_cursor_are_cut_before_the_shuffle(spark, odd_dir, odd_warehouse):
+    mart = StarSchema.open(spark, odd_warehouse).hospital_mart
+    pages = lists.answer_list_requests(read_table(spark, odd_dir, "read_requests"), mart)
+    assert "row_number(), 501, Partial" in plan_of(pages)
+
+
 def test_copies_collapse_before_they_meet_the_known_keys(spark):
     copies = spark.range(1_000).select((F.col("id") % 3).alias("id"))
     tree = plan_of(lacking_key(copies.distinct(), spark.range(2), ["id"]))
     assert tree.index("Join") < tree.index("HashAggregate")
 
 
-def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
+@pytest.fixture
+def unaided(spark):
+    """A session in which adaptive execution splits nothing."""
     settings = {MAX_GROUP_ROWS_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}
-    session = new_session(spark, CROWDED | settings)
-    rows = session.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    joined = salted_join(rows, session.range(30_000).toDF("key"), ["key"])
-    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    return new_session(spark, CROWDED | settings)
+
+
+def task_loads(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(unaided):
+    rows = unaided.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    loads = task_loads(salted_join(rows, unaided.range(30_000).toDF("key"), ["key"]))
     assert sum(loads) == 30_000
     assert max(loads) < 6_000
 
 
+def test_one_row_that_meets_a_whole_group_does_so_in_many_tasks(unaided):
+    outlier, group = (unaided.range(size).selectExpr("0 AS cell", f"id AS id{size}") for size in (1, 30_000))
+    loads = task_loads(many_to_many_join(outlier, group, ["cell"]))
+    assert sum(loads) == 30_000
+    assert max(loads) < 6_000
+
+
+def test_the_pairs_of_a_hospital_that_is_hot_in_both_feeds_are_spread(unaided):
+    lines = unaided.range(600).selectExpr(
+        "id % 2 = 0 AS is_score",
+        "id AS line_id",
+        "timestamp_seconds(0) AS submitted_at",
+        "'007001' AS facility_id",
+        *[f"1 AS {name}" for name in ("fiscal_year", "total_performance_score", "boarding_minutes")],
+    )
+    loads = task_loads(match_lines(lines, lines))
+    assert sum(loads) == 300 * 300
+    assert max(loads) < 300 * 300 / 4
+
+
 def test_a_hot_key_is_split_even_in_a_join_with_an_aggregate(spark):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -3,18 +3,19 @@
 import hashlib
 import json
 import shutil
+from base64 import urlsafe_b64encode
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected, input_table, records, stored
+from tests.support import assert_same_rows, expected, input_table, records, stored, write_inputs
 from wardstar.errors import InvalidRequestError
 from wardstar.jobs import find_jobs
 from wardstar.plans.analysis.boarding import boarding_finding
 from wardstar.plans.analysis.dashboards import dashboard_extracts
 from wardstar.plans.reads import fingerprints, lists, profiles, single
-from wardstar.plans.reads.requests import LIST_COLUMNS
+from wardstar.plans.reads.requests import LIST_COLUMNS, rejected_requests
 from wardstar.plans.warehouse.star import MART, StarSchema
 from wardstar.sources.tables import table_path
 from wardstar.vocabulary import BOARDING, TIER, TOTAL_SCORE, VOLUME
@@ -121,7 +122,9 @@ def test_requests_are_answered_from_a_stored_warehouse(spark, odd_dir, odd_wareh
     assert_same_rows(answers, expected(odd_dir, name))
 
 
-@pytest.mark.parametrize("name", ["boarding_quartiles", "correlation_by_peer_group", "impact_rollup"])
+@pytest.mark.parametrize(
+    "name", ["boarding_quartiles", "correlation_by_peer_group", "hospital_measures", "impact_rollup"]
+)
 def test_analyses_run_on_a_stored_warehouse_alone(spark, odd_dir, odd_warehouse, name):
     assert_same_rows(find_jobs()[name](spark, odd_warehouse), expected(odd_dir, name))
 
@@ -145,13 +148,81 @@ def test_dashboard_extracts_cover_the_mart_and_the_facts(spark, odd_dir, hospita
     assert_same_rows(stored(tmp_path, "financial_subtotals"), expected(odd_dir, "impact_rollup"))
 
 
-def test_entry_fingerprints_hash_canonical_json(spark, odd_dir, hospitals):
-    def fingerprint(row):
-        entry = json.dumps({name: row[name] for name in LIST_COLUMNS}, sort_keys=True, separators=(",", ":"))
-        return hashlib.sha256(entry.encode()).hexdigest()
+def fingerprint(answer):
+    return hashlib.sha256(json.dumps(answer, sort_keys=True, separators=(",", ":")).encode()).hexdigest()
+
 
-    found = fingerprints.hospital_fingerprints(spark, odd_dir)
-    assert_same_rows(found, [{"ccn": row["ccn"], "fingerprint": fingerprint(row)} for row in hospitals])
+def entry_of(row):
+    return {name: row[name] for name in LIST_COLUMNS}
+
+
+def test_entry_fingerprints_hash_canonical_json(spark, odd_dir, hospitals):
+    wanted = [{"ccn": row["ccn"], "fingerprint": fingerprint(entry_of(row))} for row in hospitals]
+    assert_same_rows(fingerprints.hospital_fingerprints(spark, odd_dir), wanted)
+
+
+def test_peer_fingerprints_hash_the_answer_without_its_request(spark, odd_dir):
+    wanted = [
+        {"request_id": answer.pop("request_id"), "ccn": answer["ccn"], "fingerprint": fingerprint(answer)}
+        for answer in expected(odd_dir, "serve_peer_requests")
+    ]
+    assert_same_rows(fingerprints.peer_answer_fingerprints(spark, odd_dir), wanted)
+
+
+def test_page_fingerprints_hash_the_entries_and_the_paging_state(spark, odd_dir, hospitals):
+    rows = sorted(expected(odd_dir, "serve_list_requests"), key=lambda row: row["page_position"])
+    statuses = {row["request_id"]: row["request_status"] for row in expected(odd_dir, "validate_requests")}
+
+    def digest(request):
+        page, cursor = [row for row in rows if row["request_id"] == request["request_id"]], None
+        if page and page[-1]["has_more"]:
+            sort = request["sort_by"] or "ccn"
+            field, (last,) = sort.lstrip("-"), [row for row in hospitals if row["ccn"] == page[-1]["ccn"]]
+            place = {"v": 1, "f": field, "d": sort != field, "lv": last[field], "lc": last["ccn"]}
+            cursor = urlsafe_b64encode(json.dumps(place, separators=(",", ":")).encode()).decode().rstrip("=")
+        paging = {"has_more": bool(cursor), "limit": request["row_limit"] or 50, "next_cursor": cursor}
+        answer = {"data": [entry_of(row) for row in page], "pagination": paging}
+        return request["request_id"], len(page), bool(cursor), cursor, fingerprint(answer)
+
+    asked = [row for row in stored(odd_dir, "read_requests") if row["endpoint"] == "list"]
+    wanted = [digest(request) for request in asked if statuses[request["request_id"]] == "ok"]
+    assert sorted(fingerprints.list_page_fingerprints(spark, odd_dir).collect()) == wanted
+
+
+def test_a_profile_fingerprint_minds_the_order_of_values_but_not_their_dates(star):
+    def digests(values):
+        return set(fingerprints.profile_digests(star.hospital_mart, values).collect())
+
+    values = profiles.star_values(star)
+    assert digests(values.withColumn("start_date", F.date_sub("start_date", 1))) == digests(values)
+    backward = F.date_from_unix_date(-F.unix_date("end_date"))
+    assert digests(values.withColumn("end_date", backward)) != digests(values)
+
+
+def test_rejections_name_the_parameter_its_value_and_what_is_allowed(spark, tmp_path):
+    asked = [
+        {"endpoint": None},
+        {"endpoint": "list", "row_limit": 501, "state": " tx", "sort_by": "city"},
+        {"endpoint": "list", "sort_by": "--ccn", "page_cursor": {}},
+        {"endpoint": "list", "sort_by": "", "page_cursor": {"sort_by": "-ccn"}},
+        {"endpoint": "list", "page_cursor": {"sort_by": "ccn"}},
+        {"endpoint": "peers", "row_limit": 0, "state": "TEX"},
+        {"endpoint": "profile", "ccn": "7001", "row_limit": 0},
+        {"endpoint": "peers", "ccn": "007001", "row_limit": 50, "sort_by": "city"},
+    ]
+    batch = [{"request_id": number, **request} for number, request in enumerate(asked)]
+    data_dir = write_inputs(tmp_path, read_requests=batch, hospital_reference=[{"facility_id": "007001"}])
+    sorts = ["ccn", "hospital_name", "state", TOTAL_SCORE, BOARDING]
+    assert sorted(rejected_requests(spark, data_dir).drop("details").collect()) == [
+        (0, "endpoint", "unknown_endpoint", None, ["list", "profile", "peers"], None, None),
+        (1, "row_limit", "invalid_parameter", "501", None, 1, 500),
+        (1, "state", "invalid_parameter", " tx", None, 2, 2),
+        (2, "sort_by", "invalid_parameter", "--ccn", sorts, None, None),
+        (3, "page_cursor.sort_by", "invalid_cursor", "-ccn", ["ccn"], None, None),
+        (4, "page_cursor.last_ccn", "invalid_cursor", None, None, None, None),
+        (5, "row_limit", "invalid_parameter", "0", None, 1, 50),
+        (6, "ccn", "not_found", "7001", None, None, None),
+    ]
 
 
 def test_a_profile_fingerprint_changes_with_that_profile_only(spark, odd_dir, star):

@@ -1,12 +1,12 @@
 """Surrogate keys, content fingerprints and repeatable draws. All depend on a row's own values alone."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 from wardstar.functions import ColumnOrName, as_column
 from wardstar.functions.numbers import plain_decimal
@@ -33,23 +33,42 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
 
 
 def canonical_json(schema: StructType) -> Column:
-    """The flat columns of `schema` as one JSON object: sorted keys, no spaces, ASCII only."""
-    fields = sorted(schema, key=lambda field: field.name)
-    members = [F.concat(F.lit(f'"{field.name}":'), _json_value(field)) for field in fields]
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    """The columns of `schema` as one JSON object: sorted keys at every level, no spaces, ASCII only."""
+    return json_object({field.name: json_value(field.name, field.dataType) for field in _by_name(schema)})
 
 
-def _json_value(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, StringType):
+def json_object(members: Mapping[str, Column]) -> Column:
+    """A JSON object of members that are JSON text already, in the order given."""
+    pairs = [F.concat(F.lit(f'"{name}":'), text) for name, text in members.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+
+
+def json_array(items: Column) -> Column:
+    """A JSON array of items that are JSON text already."""
+    return F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
+
+
+def json_value(value: ColumnOrName, data_type: DataType) -> Column:
+    """A value as canonical JSON text."""
+    value = as_column(value)
+    if isinstance(data_type, StringType):
         text = F.concat(F.lit('"'), _json_escape(value), F.lit('"'))
-    elif isinstance(field.dataType, DoubleType):
+    elif isinstance(data_type, DoubleType):
         text = plain_decimal(value)
+    elif isinstance(data_type, ArrayType):
+        text = json_array(F.transform(value, lambda item: json_value(item, data_type.elementType)))
+    elif isinstance(data_type, StructType):
+        members = {field.name: json_value(value[field.name], field.dataType) for field in _by_name(data_type)}
+        text = F.when(value.isNotNull(), json_object(members))
     else:
         text = value.cast("string")
     return F.coalesce(text, F.lit("null"))
 
 
+def _by_name(schema: StructType) -> list[StructField]:
+    return sorted(schema, key=lambda field: field.name)
+
+
 def _json_escape(text: Column) -> Column:
     def escape(character: Column) -> Column:
         short = F.concat(F.lit("\\"), F.translate(character, _ESCAPED_CHARACTERS, _ESCAPE_LETTERS))

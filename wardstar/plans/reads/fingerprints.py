@@ -2,19 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from wardstar.functions.hashing import canonical_json, combined_hash, row_hash
+from pyspark.sql.types import DoubleType, StringType
+
+from wardstar.functions.hashing import (
+    canonical_json,
+    combined_hash,
+    json_array,
+    json_object,
+    json_value,
+    row_hash,
+)
+from wardstar.operators.ordered import scan_in_order, sum_before
 from wardstar.operators.relational import union_all
 from wardstar.operators.upsert import upsert
 from wardstar.plans.intake.scores import latest_scores
-from wardstar.plans.reads.profiles import PROFILE_COLUMNS, star_values
-from wardstar.plans.reads.requests import LIST_COLUMNS
+from wardstar.plans.reads.lists import LISTED_BY, answer_list_requests
+from wardstar.plans.reads.peers import serve_peer_requests
+from wardstar.plans.reads.profiles import ENTRY_COLUMNS, ENTRY_ORDER, PROFILE_COLUMNS, star_values
+from wardstar.plans.reads.requests import LIST_COLUMNS, requested_page_size, sort_field, well_formed
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources.tables import read_table
 from wardstar.vocabulary import SCORE_KEY
 
+CURSOR_VERSION = 1
+
 
 def entry_fingerprints(mart: DataFrame) -> DataFrame:
     """The SHA-256 of each hospital's list entry in canonical JSON."""
@@ -25,9 +38,12 @@ def entry_fingerprints(mart: DataFrame) -> DataFrame:
 def profile_digests(mart: DataFrame, values: DataFrame) -> DataFrame:
     """A digest of everything in each hospital's profile, and the number of its measure values.
 
-    The list of values is never put together: their hashes are summed map-side.
+    The list of values is never put together: each is hashed with its position in the list, and the
+    hashes are summed. Digests are thus equal just if the profiles are.
     """
-    hashes = values.select("hospital_key", row_hash(values.columns).alias("hash"))
+    order = list(dict.fromkeys([*ENTRY_ORDER, *ENTRY_COLUMNS]))
+    placed = scan_in_order(values, ["hospital_key"], order, {"position": sum_before(F.lit(1))}, store=False)
+    hashes = placed.select("hospital_key", row_hash([*ENTRY_COLUMNS, "position"]).alias("hash"))
     digests = hashes.groupBy("hospital_key").agg(
         F.count("*").alias("count"), combined_hash("hash").alias("measures")
     )
@@ -38,6 +54,44 @@ def profile_digests(mart: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
+def cursor_token(cursor: Column) -> Column:
+    """A resume point as text for a URL: the Base64 of its version, field, direction, value and id."""
+    sort, number = cursor["sort_by"], cursor["last_number"]
+    text = json_value(cursor["last_text"], StringType())
+    members = {
+        "v": F.lit(str(CURSOR_VERSION)),
+        "f": json_value(sort_field(sort), StringType()),
+        "d": sort.startswith("-").cast("string"),
+        "lv": F.when(number.isNull(), text).otherwise(json_value(number, DoubleType())),
+        "lc": json_value(cursor["last_ccn"], StringType()),
+    }
+    return F.when(cursor.isNotNull(), F.translate(F.base64(json_object(members)), "+/=\r\n", "-_"))
+
+
+def page_digests(requests: DataFrame, mart: DataFrame) -> DataFrame:
+    """The SHA-256 of each valid list request's whole answer in canonical JSON, even if that is empty."""
+    rows = answer_list_requests(requests, mart)
+    entry = F.struct("page_position", canonical_json(rows.select(*LIST_COLUMNS).schema).alias("json"))
+    pages = rows.groupBy("request_id").agg(
+        F.sort_array(F.collect_list(entry))["json"].alias("entries"), F.max("next_cursor").alias("cursor")
+    )
+    answers = well_formed(requests, "list").join(pages, "request_id", "left")
+    entries, has_more = F.coalesce("entries", F.array()), F.isnotnull("cursor")
+    paging = {
+        "has_more": has_more.cast("string"),
+        "limit": requested_page_size().cast("string"),
+        "next_cursor": json_value("next_cursor", StringType()),
+    }
+    answer = json_object({"data": json_array(entries), "pagination": json_object(paging)})
+    return answers.withColumn("next_cursor", cursor_token(F.col("cursor"))).select(
+        "request_id",
+        F.array_size(entries).alias("page_rows"),
+        has_more.alias("has_more"),
+        "next_cursor",
+        F.sha2(answer, 256).alias("fingerprint"),
+    )
+
+
 def compare_slices(before: DataFrame, after: DataFrame, slice_by: Sequence[str]) -> DataFrame:
     """Count and fingerprint each slice of two snapshots, on the columns of `before`.
 
@@ -67,6 +121,23 @@ def profile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_digests(star.mart_columns("hospital_key", *PROFILE_COLUMNS), star_values(star))
 
 
+def list_page_fingerprints(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fingerprint each list request's page and paging state, so that only changed pages are refetched."""
+    mart = StarSchema.open(spark, warehouse_dir or data_dir).mart_columns(*LISTED_BY)
+    return page_digests(read_table(spark, data_dir, "read_requests"), mart)
+
+
+def peer_answer_fingerprints(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fingerprint the answer to each peers request, so that only changed comparisons are refetched."""
+    answers = serve_peer_requests(spark, data_dir, warehouse_dir=warehouse_dir)
+    answer = canonical_json(answers.drop("request_id").schema)
+    return answers.select("request_id", "ccn", F.sha2(answer, 256).alias("fingerprint"))
+
+
 def changed_score_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which fiscal years and states of the stored scores a merge of the export changes."""
     stored = read_table(spark, data_dir, "hospital_scores")

@@ -19,6 +19,7 @@ from wardstar.plans.reads.requests import (
     MAX_PAGE_SIZE,
     NUMBER_SORTS,
     TEXT_SORTS,
+    requested_page_size,
     requested_sort,
     sort_field,
     well_formed,
@@ -31,9 +32,18 @@ from wardstar.vocabulary import BOARDING, TIER, TOTAL_SCORE, VOLUME
 
 EXPORTED_SORTS = (f"-{TOTAL_SCORE}", BOARDING)
 
+# All that lists show, filter and sort by.
+LISTED_BY = (*LIST_COLUMNS, TIER, BOARDING)
+
 # What tells one list from another: the sorted column and the filters, null where one is not set.
 _LIST_KEY = ("field", *FILTERS)
 
+# The names of a list's filters where they stand beside a hospital's own values.
+_WANTED = {name: f"if_{name}" for name in FILTERS}
+
+# What decides a place in a list.
+_PLACE = ("number", "text", "ccn")
+
 
 def _descends() -> Column:
     return F.col("sort_by").startswith("-")
@@ -67,23 +77,69 @@ def _sort_value(fields: Sequence[str]) -> Column:
 def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
     """The page of every valid list request. A page that has more ends with its `next_cursor`.
 
-    No request is compared with every hospital. Each list that is asked for, meaning a sort column
-    and a set of filters, is numbered once, with the requests' cursors sorted in among its
-    hospitals. That tells where each page starts, and its rows are then fetched by position.
+    No request is compared with every hospital: those for the same list, meaning a sort column and a
+    set of filters, share the work. First pages are a top-k, and only lists with a cursor are sorted.
     """
+    sort = requested_sort()
     asked = well_formed(requests, "list").withColumns(
-        {"sort_by": requested_sort(), "field": sort_field(requested_sort()), "state": F.upper("state")}
+        {
+            "sort_by": sort,
+            "field": sort_field(sort),
+            "state": F.upper("state"),
+            "page_size": requested_page_size(),
+        }
     )
-    demand = asked.groupBy(*_LIST_KEY).count().withColumn("list_id", F.monotonically_increasing_id())
+    resuming = asked.where(F.isnotnull("page_cursor"))
+    demand = resuming.groupBy(*_LIST_KEY).count().withColumn("list_id", F.monotonically_increasing_id())
     (lists, seen), (hospitals, hospital_count) = run_concurrently(
         requests.sparkSession,
         [
             lambda: materialize_observed(demand, most_requests=F.zeroifnull(F.max("count"))),
-            lambda: materialize_counted(mart.select(*LIST_COLUMNS, TIER, BOARDING)),
+            lambda: materialize_counted(mart.select(*LISTED_BY)),
         ],
     )
+    pages = [
+        _opening_pages(asked.where(F.isnull("page_cursor")), hospitals),
+        _resumed_pages(resuming, lists, hospitals, hospital_count + seen["most_requests"]),
+    ]
+    cursor = F.struct(
+        "sort_by",
+        F.col("text").alias("last_text"),
+        F.col("number").alias("last_number"),
+        F.col("ccn").alias("last_ccn"),
+    )
+    resumes_here = F.col("has_more") & (F.col("page_position") == F.col("page_size"))
+    next_cursor = F.when(resumes_here, cursor).alias("next_cursor")
+    return union_all(pages).select("request_id", "page_position", *LIST_COLUMNS, "has_more", next_cursor)
+
+
+def _opening_pages(asked: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """The rows of the requests without a cursor. Each list is cut to its longest page before the shuffle."""
+    key = ["sort_by", *FILTERS]
+    entries = _list_entries(hospitals, asked.select(*key, "field").distinct())
+    rising = [F.when(~_descends(), F.col(name)).asc_nulls_last() for name in _PLACE]
+    falling = [F.desc_nulls_last(name) for name in _PLACE]
+    own_list = ["sort_by", *_WANTED.values()]
+    leaders = top_per_group(entries, own_list, [*rising, *falling], MAX_PAGE_SIZE + 1, "page_position")
+    row = F.struct("page_position", "number", "text", *LIST_COLUMNS)
+    heads = leaders.groupBy(*own_list).agg(F.sort_array(F.collect_list(row))).toDF(*key, "head")
+    return join_null_safe(asked, heads, key).select(
+        "request_id",
+        "sort_by",
+        "page_size",
+        (F.array_size("head") > F.col("page_size")).alias("has_more"),
+        F.inline(F.slice("head", 1, "page_size")),
+    )
 
-    places = union_all([_list_entries(hospitals, lists), _cursors(join_null_safe(asked, lists, _LIST_KEY))])
+
+def _resumed_pages(asked: DataFrame, lists: DataFrame, hospitals: DataFrame, row_bound: int) -> DataFrame:
+    """The rows of the requests with a cursor.
+
+    Each list is numbered once, with the cursors sorted in among its hospitals. That tells where
+    each page starts, and its rows are then fetched by position.
+    """
+    entries = _list_entries(hospitals, lists).select("list_id", *_PLACE, F.lit(0).alias("side"))
+    places = union_all([entries, _cursors(join_null_safe(asked, lists, _LIST_KEY))])
     is_hospital = F.isnull("request_id")
     numbered = materialize(
         scan_in_order(
@@ -91,7 +147,7 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
             ["list_id"],
             [F.asc_nulls_last("number"), F.asc_nulls_last("text"), "ccn", "side", "request_id"],
             _positions(is_hospital, _has_value()),
-            row_bound=hospital_count + seen["most_requests"],
+            row_bound=row_bound,
             store=False,
         )
     )
@@ -103,15 +159,9 @@ def _list_entries(mart: DataFrame, lists: DataFrame) -> DataFrame:
     candidates = mart
     for name in FILTERS:
         settings = F.array_distinct(F.array(F.lit(None), name))
-        candidates = candidates.withColumn(f"if_{name}", F.explode(settings))
-    renamed = {name: f"if_{name}" for name in FILTERS}
-    return join_null_safe(candidates, lists.withColumnsRenamed(renamed), list(renamed.values())).select(
-        "list_id",
-        _sort_value(NUMBER_SORTS).alias("number"),
-        _sort_value(TEXT_SORTS).alias("text"),
-        "ccn",
-        F.lit(0).alias("side"),
-    )
+        candidates = candidates.withColumn(_WANTED[name], F.explode(settings))
+    entries = join_null_safe(candidates, lists.withColumnsRenamed(_WANTED), list(_WANTED.values()))
+    return entries.withColumns({"number": _sort_value(NUMBER_SORTS), "text": _sort_value(TEXT_SORTS)})
 
 
 def _cursors(asked: DataFrame) -> DataFrame:
@@ -125,7 +175,7 @@ def _cursors(asked: DataFrame) -> DataFrame:
         F.when(_descends(), -1).otherwise(1).alias("side"),
         "request_id",
         "sort_by",
-        F.coalesce("row_limit", F.lit(DEFAULT_PAGE_SIZE)).alias("page_size"),
+        "page_size",
     )
 
 
@@ -134,10 +184,7 @@ def _page_slots(cursors: DataFrame) -> DataFrame:
     before, valued, size = F.col("before"), F.col("valued"), F.col("list_size")
     # The hospitals that come no later than the cursor, in the request's own direction.
     passed = (
-        F.when(F.isnull("ccn"), 0)
-        .when(~_descends(), before)
-        .when(_has_value(), valued - before)
-        .otherwise(valued + size - before)
+        F.when(~_descends(), before).when(_has_value(), valued - before).otherwise(valued + size - before)
     )
     left = size - F.col("passed")
     page_position, has_more = F.col("page_position"), left > F.col("page_size")
@@ -152,7 +199,7 @@ def _page_slots(cursors: DataFrame) -> DataFrame:
             "page_position",
             _in_direction(F.col("passed") + page_position).alias("position"),
             has_more.alias("has_more"),
-            (has_more & (page_position == F.col("page_size"))).alias("resumes_here"),
+            "page_size",
         )
     )
 
@@ -162,15 +209,7 @@ def _fill_pages(slots: DataFrame, entries: DataFrame, hospitals: DataFrame) -> D
     positions = entries.select("list_id", (F.col("before") + 1).alias("position"), "ccn", "number", "text")
     # Every slot has its hospital. The joins are outer only so that the slots are never the side
     # broadcast: Spark's size estimate doesn't know that each request has become a whole page.
-    filled = slots.join(positions, ["list_id", "position"], "left").join(hospitals, "ccn", "left")
-    cursor = F.struct(
-        "sort_by",
-        F.col("text").alias("last_text"),
-        F.col("number").alias("last_number"),
-        F.col("ccn").alias("last_ccn"),
-    )
-    next_cursor = F.when(F.col("resumes_here"), cursor).alias("next_cursor")
-    return filled.select("request_id", "page_position", *LIST_COLUMNS, "has_more", next_cursor)
+    return slots.join(positions, ["list_id", "position"], "left").join(hospitals, "ccn", "left")
 
 
 def paginate(mart: DataFrame, sorts: Sequence[str], page_size: int) -> DataFrame:
@@ -209,7 +248,7 @@ def serve_list_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Answer each list request with its page of hospitals. The stored pages also hold resume points."""
-    mart = StarSchema.open(spark, warehouse_dir or data_dir).mart_columns(*LIST_COLUMNS, TIER, BOARDING)
+    mart = StarSchema.open(spark, warehouse_dir or data_dir).mart_columns(*LISTED_BY)
     pages = answer_list_requests(read_table(spark, data_dir, "read_requests"), mart)
     return write_table(pages, output_folder(spark, output_dir), "list_pages").drop("next_cursor")
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import plain_decimal
 from wardstar.operators.relational import join_null_safe, union_all
+from wardstar.operators.skew import salted_join
 from wardstar.plans.reads.requests import well_formed
 from wardstar.plans.warehouse import facts
+from wardstar.plans.warehouse.mart import ID_COLUMNS
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import read_table
@@ -29,6 +31,10 @@ PROFILE_COLUMNS = (
 _DESCRIPTION = ("measure_name", "domain", "direction", "unit")
 _VALUE = ("reported_value", "score_raw")
 
+# What a profile shows of each measure value, and what its list is ordered by before that.
+ENTRY_COLUMNS = ("measure_id", *_DESCRIPTION, *_VALUE)
+ENTRY_ORDER = ("fact_source", "measure_id", "end_date", "start_date", "fiscal_year")
+
 
 def measure_values(
     readings: DataFrame, domain_scores: DataFrame, measures: DataFrame, hospital: str = "hospital_key"
@@ -49,14 +55,10 @@ def measure_values(
 
 
 def nest_profiles(hospitals: DataFrame, values: DataFrame) -> DataFrame:
-    """Give each of the mart rows `hospitals` the list of its `measure_values`, readings first."""
-    entry = F.struct("measure_id", *_DESCRIPTION, *_VALUE).alias("entry")
-    in_order = F.struct("fact_source", "measure_id", "end_date", "start_date", "fiscal_year", entry)
-    lists = (
-        values.join(hospitals, "hospital_key", "left_semi")
-        .groupBy("hospital_key")
-        .agg(F.sort_array(F.collect_list(in_order))["entry"].alias("measures"))
-    )
+    """Give each of the mart rows `hospitals` the list of its `values`, readings first."""
+    in_order = F.struct(*ENTRY_ORDER, F.struct(*ENTRY_COLUMNS).alias("entry"))
+    measures = F.sort_array(F.collect_list(in_order))["entry"].alias("measures")
+    lists = values.groupBy("hospital_key").agg(measures)
     profiles = hospitals.join(lists, "hospital_key", "left")
     return profiles.select(*PROFILE_COLUMNS, F.coalesce("measures", F.array()).alias("measures"))
 
@@ -65,7 +67,9 @@ def answer_profile_requests(requests: DataFrame, mart: DataFrame, values: DataFr
     """One row per profile request for a known hospital; each profile is put together only once."""
     asked = well_formed(requests, "profile").select("request_id", "ccn")
     wanted = mart.join(asked.select("ccn").distinct(), "ccn").select("hospital_key", *PROFILE_COLUMNS)
-    return join_null_safe(asked, nest_profiles(materialize(wanted), values), ["ccn"])
+    wanted = materialize(wanted)
+    own_values = salted_join(values, wanted.select("hospital_key"), ["hospital_key"], "left_semi")
+    return join_null_safe(asked, nest_profiles(wanted, own_values), ["ccn"])
 
 
 def star_values(star: StarSchema) -> DataFrame:
@@ -84,8 +88,11 @@ def serve_profile_requests(
 
 def hospital_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All emergency readings and domain scores of every hospital, in one long list."""
-    star = StarSchema(spark, data_dir)
-    # The facts keep their ccn here; getting it back from the dimension would shuffle every row.
+    star = StarSchema.open(spark, data_dir)
+    if star.given:
+        values = salted_join(star_values(star), star.dim_hospital.select(*ID_COLUMNS), ["hospital_key"])
+        return values.select("ccn", *values.drop(*ID_COLUMNS).columns)
+    # Derived facts keep their ccn; getting it back from the dimension would shuffle every row.
     readings = facts.reading_facts(star.matched_readings, "ccn")
     domain_scores = facts.domain_score_facts(star.matched_domain_scores, "ccn")
     return measure_values(readings, domain_scores, star.dim_measure, "ccn")

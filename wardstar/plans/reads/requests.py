@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.relational import join_null_safe
 from wardstar.plans.warehouse.star import StarSchema
-from wardstar.sources.tables import read_table
+from wardstar.sources.scratch import output_folder
+from wardstar.sources.tables import read_table, write_table
 from wardstar.vocabulary import BOARDING, TIER, TOTAL_SCORE, VOLUME
 
+ENDPOINTS = ("list", "profile", "peers")
+
 # The mart columns that a list can be filtered and sorted by.
 FILTERS = ("state", VOLUME, TIER)
 TEXT_SORTS = ("ccn", "hospital_name", "state")
 NUMBER_SORTS = (TOTAL_SCORE, BOARDING)
+SORTS = (*TEXT_SORTS, *NUMBER_SORTS)
 DEFAULT_SORT = "ccn"
 
 STATE_LENGTH = 2
@@ -39,22 +43,36 @@ def sort_field(sort: Column) -> Column:
     return F.regexp_replace(sort, "^-", "")
 
 
+def requested_page_size() -> Column:
+    """The most rows that a list request wants."""
+    return F.coalesce("row_limit", F.lit(DEFAULT_PAGE_SIZE))
+
+
+def _max_limit() -> Column:
+    return F.when(F.col("endpoint") == "list", MAX_PAGE_SIZE).when(F.col("endpoint") == "peers", MAX_PEERS)
+
+
+def _faults() -> dict[str, Column]:
+    """For each parameter, whether it is wrong on its own; null where it is not given or not used."""
+    is_list, cursor = F.col("endpoint") == "list", F.col("page_cursor")
+    resumes = is_list & cursor.isNotNull()
+    return {
+        "endpoint": ~F.coalesce("endpoint", F.lit("")).isin(*ENDPOINTS),
+        "row_limit": _max_limit().isNotNull() & ~F.col("row_limit").between(1, _max_limit()),
+        "state": is_list & (F.length("state") != STATE_LENGTH),
+        "sort_by": is_list & ~sort_field(requested_sort()).isin(*SORTS),
+        "page_cursor.sort_by": resumes & ~cursor["sort_by"].eqNullSafe(requested_sort()),
+        "page_cursor.last_ccn": resumes & cursor["last_ccn"].isNull(),
+    }
+
+
 def parameter_status() -> Column:
     """The first thing that is wrong with a request's own parameters, or 'ok'."""
-    endpoint, limit, cursor = F.col("endpoint"), F.col("row_limit"), F.col("page_cursor")
-    sort = requested_sort()
-    is_list = endpoint == "list"
-    bad_list = (
-        ~limit.between(1, MAX_PAGE_SIZE)
-        | (F.length("state") != STATE_LENGTH)
-        | ~sort_field(sort).isin(*TEXT_SORTS, *NUMBER_SORTS)
-    )
-    bad_cursor = cursor["last_ccn"].isNull() | ~cursor["sort_by"].eqNullSafe(sort)
+    wrong = _faults()
     return (
-        F.when(endpoint.isNull() | ~endpoint.isin("list", "profile", "peers"), "unknown_endpoint")
-        .when((endpoint == "peers") & ~limit.between(1, MAX_PEERS), "invalid_parameter")
-        .when(is_list & bad_list, "invalid_parameter")
-        .when(is_list & cursor.isNotNull() & bad_cursor, "invalid_cursor")
+        F.when(wrong["endpoint"], "unknown_endpoint")
+        .when(wrong["row_limit"] | wrong["state"] | wrong["sort_by"], "invalid_parameter")
+        .when(wrong["page_cursor.sort_by"] | wrong["page_cursor.last_ccn"], "invalid_cursor")
         .otherwise(OK)
     )
 
@@ -65,17 +83,62 @@ def well_formed(requests: DataFrame, endpoint: str) -> DataFrame:
 
 
 def request_statuses(requests: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """The outcome of every request, including 'not_found' for a `ccn` that `hospitals` lacks."""
+    """Every request with its `request_status`, including 'not_found' for a `ccn` that `hospitals` lacks."""
     checked = requests.withColumn("request_status", parameter_status())
     names_hospital = (F.col("request_status") == OK) & (F.col("endpoint") != "list")
     known = hospitals.select("ccn", F.lit(OK).alias("outcome"))
     looked_up = join_null_safe(checked.where(names_hospital), known, ["ccn"], "left").select(
-        "request_id", F.coalesce("outcome", F.lit("not_found")).alias("request_status")
+        *requests.columns, F.coalesce("outcome", F.lit("not_found")).alias("request_status")
+    )
+    return looked_up.unionByName(checked.where(~names_hospital))
+
+
+def explain_rejections(statuses: DataFrame) -> DataFrame:
+    """One row per rejected request and parameter at fault, with what was given and what is allowed."""
+    wrong = {name: found.eqNullSafe(True) for name, found in _faults().items()}
+
+    def reason(
+        name: str, details: str, values: object = None, low: object = None, high: object = None
+    ) -> Column:
+        return F.struct(
+            F.lit(name).alias("parameter_name"),
+            "request_status",
+            F.col(name).cast("string").alias("given_value"),
+            F.lit(values).cast("array<string>").alias("allowed_values"),
+            F.lit(low).cast("int").alias("allowed_min"),
+            F.lit(high).cast("int").alias("allowed_max"),
+            F.lit(details).alias("details"),
+        )
+
+    bad_limit = reason("row_limit", "the limit is out of range", low=1, high=_max_limit())
+    bad_state = reason("state", "a state code has two characters", low=STATE_LENGTH, high=STATE_LENGTH)
+    other_sort = reason("page_cursor.sort_by", "the cursor is of another sort", F.array(requested_sort()))
+    # A wrong limit and a wrong state are both named. Of the other faults, only the first is.
+    first = (
+        F.when(wrong["endpoint"], reason("endpoint", "there is no such endpoint", list(ENDPOINTS)))
+        .when(wrong["row_limit"] | wrong["state"], F.when(wrong["row_limit"], bad_limit))
+        .when(wrong["sort_by"], reason("sort_by", "lists can't be sorted by this column", list(SORTS)))
+        .when(wrong["page_cursor.sort_by"], other_sort)
+        .when(wrong["page_cursor.last_ccn"], reason("page_cursor.last_ccn", "the cursor names no hospital"))
+        .otherwise(reason("ccn", "no hospital has this id"))
     )
-    return looked_up.unionByName(checked.where(~names_hospital).select(*looked_up.columns))
+    reasons = F.array_compact(F.array(first, F.when(wrong["state"], bad_state)))
+    return statuses.where(F.col("request_status") != OK).select("request_id", F.inline(reasons))
 
 
-def validate_requests(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Give each of the `read_requests` its outcome: 'ok', or the first reason to reject it."""
+def _checked_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     hospitals = StarSchema.open(spark, warehouse_dir or data_dir).dim_hospital
     return request_statuses(read_table(spark, data_dir, "read_requests"), hospitals)
+
+
+def validate_requests(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Give each of the `read_requests` its outcome: 'ok', or the first reason to reject it."""
+    return _checked_requests(spark, data_dir, warehouse_dir).select("request_id", "request_status")
+
+
+def rejected_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store why each rejected request failed: the parameter, its value and what is allowed."""
+    reasons = explain_rejections(_checked_requests(spark, data_dir, warehouse_dir))
+    return write_table(reasons, output_folder(spark, output_dir), "rejected_requests")

@@ -54,8 +54,8 @@ def list_hospitals(
     filters = _checked_filters(filters or {})
     sort = sort or requests.DEFAULT_SORT
     field, descending = sort.removeprefix("-"), sort.startswith("-")
-    if field not in (*requests.TEXT_SORTS, *requests.NUMBER_SORTS):
-        raise InvalidRequestError(f"can't sort by {sort!r}")
+    if field not in requests.SORTS:
+        raise InvalidRequestError(f"can't sort by {sort!r}; allowed are {', '.join(requests.SORTS)}")
     _check_limit(limit, requests.MAX_PAGE_SIZE)
 
     wanted = [F.col(name) == value for name, value in filters.items()]
@@ -76,7 +76,8 @@ def list_hospitals(
 
 def _checked_filters(filters: Mapping[str, str | None]) -> dict[str, str]:
     if unknown := set(filters) - set(requests.FILTERS):
-        raise InvalidRequestError(f"can't filter by {', '.join(sorted(unknown))}")
+        allowed = ", ".join(requests.FILTERS)
+        raise InvalidRequestError(f"can't filter by {', '.join(sorted(unknown))}; allowed are {allowed}")
     given = {name: value for name, value in filters.items() if value is not None}
     if "state" in given:
         if len(given["state"]) != requests.STATE_LENGTH:
