@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
-from tests.support import expected, frame, sample_dir, write_inputs
+from tests.support import expected, frame, sample_dir, stored, write_inputs
+from wardstar.errors import ConvergenceError
+from wardstar.operators import fixed_effects
+from wardstar.operators.ranks import correlations
 from wardstar.plans.analysis import boarding
-from wardstar.plans.models import adjustment, forecast, imputation, peer_groups, regression
+from wardstar.plans.models import adjustment, forecast, imputation, panel, peer_groups, regression
 from wardstar.plans.warehouse.star import StarSchema
-from wardstar.vocabulary import ARRIVAL_TO_DEPARTURE, BOARDING, MEASURE_COLUMNS, TOTAL_SCORE, VOLUME
+from wardstar.vocabulary import (
+    ARRIVAL_TO_DEPARTURE,
+    BOARDING,
+    LEFT_UNSEEN,
+    MEASURE_COLUMNS,
+    TOTAL_SCORE,
+    VOLUME,
+)
 
 MEASURES_SCHEMA = ", ".join(f"{name} double" for name in MEASURE_COLUMNS.values())
 SUMMARY_SCHEMA = f"ccn string, {VOLUME} string, {MEASURES_SCHEMA}"
@@ -42,6 +52,7 @@ def two_way_fit(hospitals):
         boarding.approx_boarding_percentile,
         boarding.bootstrap_quartile_means,
         forecast.low_tier_forecast,
+        forecast.score_next_year,
         imputation.impute_boarding,
         peer_groups.peer_clusters,
         peer_groups.similar_hospitals,
@@ -58,13 +69,59 @@ def test_expected_minutes_are_the_least_squares_fit(spark, data_dir):
     assert found.expected_minutes.to_numpy() == pytest.approx(two_way_fit(hospitals))
 
 
-def test_too_many_cells_are_fitted_on_the_cluster_with_the_same_result(spark):
-    cells = [(state, volume) for state in ("TX", "OH", None) for volume in ("low", None)] * 5
-    cells += [("TX", "low"), ("VT", "high")]
-    rows = [(f"{n:06d}", *cell, float(n * n % 37)) for n, cell in enumerate(cells)]
-    mart = frame(spark, f"ccn string, state string, {VOLUME} string, {BOARDING} double", rows)
-    found = by_ccn(adjustment.with_expected_minutes(mart, max_direct_cells=2))
-    assert found.expected_minutes.to_numpy() == pytest.approx(two_way_fit(by_ccn(mart)))
+@pytest.fixture
+def barely_overlapping(spark):
+    """Each state has a volume group nearly to itself; single hospitals chain them, and one stands apart."""
+    groups = [("TX", "low"), ("OH", "medium"), (None, "high"), ("NM", None)]
+    cells = groups * 500 + [("TX", "medium"), ("OH", "high"), (None, None), ("VT", "very high")]
+    rows = [(f"{n:06d}", *cell, float(n * n % 37 + 100 * (n % 4))) for n, cell in enumerate(cells)]
+    return frame(spark, f"ccn string, state string, {VOLUME} string, {BOARDING} double", rows)
+
+
+def test_groups_that_barely_overlap_are_fitted_exactly(barely_overlapping):
+    found = by_ccn(adjustment.with_expected_minutes(barely_overlapping)).expected_minutes
+    assert found.to_numpy() == pytest.approx(two_way_fit(by_ccn(barely_overlapping)), rel=1e-8)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(barely_overlapping, monkeypatch):
+    monkeypatch.setattr(fixed_effects, "_PASSES_PER_LEVEL", 0)
+    with pytest.raises(ConvergenceError):
+        adjustment.with_expected_minutes(barely_overlapping)
+
+
+def test_the_panel_slopes_are_those_of_regressions_on_dummies(spark, data_dir):
+    def table(name):
+        return pd.DataFrame(expected(data_dir, name))
+
+    readings = table("matched_readings").query("measure_id == 'OP_18d'").dropna(subset="measure_key")
+    dated = readings.merge(table("dim_fiscal_period"), left_on="period_key", right_on="fiscal_period_key")
+    minutes = dated.groupby(["ccn", "fiscal_year"], as_index=False).reported_value.max().dropna()
+    pairs = minutes.merge(table("stage_scores")).groupby("ccn").filter(lambda years: len(years) > 1)
+
+    def fit(intercepts):
+        both = pairs[["reported_value", TOTAL_SCORE]].to_numpy()
+        x, y = (both - intercepts @ np.linalg.lstsq(intercepts, both)[0]).T
+        slope = x @ y / (x @ x)
+        sums = pd.Series(x * (y - slope * x)).groupby(pairs.ccn.to_numpy()).sum()
+        return pytest.approx([slope, np.linalg.norm(sums) / (x @ x), len(pairs), len(sums)])
+
+    dummies = pd.get_dummies(pairs[["ccn", "fiscal_year"]].astype(str)).to_numpy(float)
+    found = {name: values for name, *values in panel.within_hospital_effect(spark, data_dir).collect()}
+    assert found == {"pooled": fit(np.ones((len(pairs), 1))), "within": fit(dummies)}
+
+
+@pytest.mark.parametrize(("hospitals", "pooled"), [(0, None), (2, None), (3, pytest.approx(2))])
+def test_minutes_that_the_intercepts_explain_have_no_slope(spark, hospitals, pooled):
+    rows = [(str(n), year, n + year / 7, 2 * n + year / 3.5) for n in range(hospitals) for year in (1, 3)]
+    fits = panel.panel_slopes(frame(spark, "ccn string, fiscal_year int, x double, y double", rows))
+    assert fits.select("slope", "n_pairs").collect() == [(pooled, len(rows)), (None, len(rows))]
+
+
+def test_values_near_the_largest_double_are_clustered_and_correlated(spark):
+    rows = [(f"{n:06d}", "low", 1.0, n * 1e307, None, n * 1e307, float(n), None) for n in range(12)]
+    summary = frame(spark, SUMMARY_SCHEMA, rows)
+    assert np.isfinite(by_ccn(peer_groups.cluster_hospitals(summary, 2)).distance).all()
+    assert correlations(summary, [VOLUME], BOARDING, LEFT_UNSEEN).first().pearson_r == pytest.approx(1)
 
 
 def test_the_regression_matches_the_textbook_formulas(spark, data_dir):
@@ -178,6 +235,19 @@ def test_the_forecast_ranks_well_and_beats_the_base_rate(spark, scale):
     assert ((found.risk - found.penalized) ** 2).mean() < found.penalized.var(ddof=0)
 
 
+def test_next_years_risks_hold_up_against_the_sheets_that_come_in_later(spark):
+    data_dir = sample_dir("sf0.1")
+    later = pd.DataFrame(expected(data_dir, "latest_scores")).query("fiscal_year == 2027")
+    totals = later.set_index("facility_id")[TOTAL_SCORE]
+    found = by_ccn(forecast.score_next_year(spark, data_dir)).join(totals)
+    tiers = pd.DataFrame(stored(data_dir, "adjustment_tier_reference")).sort_values("min_score")
+    judged = pd.merge_asof(found.dropna().sort_values(TOTAL_SCORE), tiers, None, TOTAL_SCORE, "min_score")
+    penalized = judged.adjustment_rate < 0
+    by_last_score = area_under_curve(-judged.previous_score, penalized)
+    assert area_under_curve(judged.risk, penalized) >= by_last_score - 0.03
+    assert ((judged.risk - penalized) ** 2).mean() < penalized.var(ddof=0)
+
+
 def test_the_forecast_never_sees_its_year_and_its_stored_model_scores_the_next(spark, odd_dir, tmp_path):
     tables = odd_tables()
     years = pd.DataFrame(tables["hospital_scores"]).groupby("fiscal_year").facility_id.agg(set)

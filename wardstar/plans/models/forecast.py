@@ -57,10 +57,26 @@ def train(histories: DataFrame, fiscal_year: int) -> PipelineModel:
     return Pipeline(stages=stages).fit(outcomes.withColumn("label", F.col("penalized").cast("double")))
 
 
-def score(model: PipelineModel, histories: DataFrame, fiscal_year: int) -> DataFrame:
+def score(model: PipelineModel | None, histories: DataFrame, fiscal_year: int) -> DataFrame:
     """The risk in `fiscal_year` of every hospital that had a score sheet the year before."""
     hospitals = histories.where((F.col("fiscal_year") == fiscal_year) & F.isnotnull("previous_score"))
-    return model.transform(hospitals).select("ccn", "previous_score", "penalized", "risk")
+    scored = model.transform(hospitals) if model else hospitals.withColumn("risk", F.lit(0.5))
+    return scored.select("ccn", "previous_score", "penalized", "risk")
+
+
+def _train_and_store(
+    star: StarSchema, fiscal_year: int, model_dir: str
+) -> tuple[PipelineModel | None, DataFrame]:
+    """The model for a fiscal year, None if no earlier outcome is known, and the stored histories."""
+    histories, seen = materialize_observed(
+        score_histories(star.stage_scores, star.adjustment_tier_reference),
+        outcomes=F.count_if(_is_known_before(fiscal_year)),
+    )
+    if not seen["outcomes"]:
+        return None, histories
+    model = train(histories, fiscal_year)
+    model.write().overwrite().save(f"{model_dir}/{MODEL_NAME}")
+    return model, histories
 
 
 def low_tier_forecast(
@@ -72,21 +88,30 @@ def low_tier_forecast(
 ) -> DataFrame:
     """Train on the years before `fiscal_year`, store the model, and show its risks beside the outcomes."""
     star = StarSchema(spark, data_dir)
-    histories, seen = materialize_observed(
-        score_histories(star.stage_scores, star.adjustment_tier_reference),
-        outcomes=F.count_if(_is_known_before(fiscal_year)),
-    )
-    if not seen["outcomes"]:
+    model, histories = _train_and_store(star, fiscal_year, output_folder(spark, output_dir))
+    if model is None:
         return report_table(spark, [], "ccn string, previous_score double, penalized boolean, risk double")
-    model = train(histories, fiscal_year)
-    model.write().overwrite().save(f"{output_folder(spark, output_dir)}/{MODEL_NAME}")
     return score(model, histories, fiscal_year).where(F.isnotnull("penalized"))
 
 
 def score_next_year(
-    spark: SparkSession, data_dir: str, *, model_dir: str, fiscal_year: int = DEFAULT_FISCAL_YEAR + 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    fiscal_year: int = DEFAULT_FISCAL_YEAR + 1,
 ) -> DataFrame:
-    """Score a later fiscal year with the model that `low_tier_forecast` stored in `model_dir`."""
+    """Give the risk of a penalty in `fiscal_year` to last year's hospitals that have no outcome yet.
+
+    It uses the model that `low_tier_forecast` stored in `model_dir`. Without one, it first stores
+    last year's model in a scratch folder; if there is nothing to learn from, every risk is one half.
+    """
     star = StarSchema(spark, data_dir)
     histories = score_histories(star.stage_scores, star.adjustment_tier_reference)
-    return score(PipelineModel.load(f"{model_dir}/{MODEL_NAME}"), histories, fiscal_year)
+    folder, is_stored = output_folder(spark, model_dir), model_dir is not None
+    if not is_stored:
+        trained, histories = _train_and_store(star, fiscal_year - 1, folder)
+        is_stored = trained is not None
+    model = PipelineModel.load(f"{folder}/{MODEL_NAME}") if is_stored else None
+    pending = score(model, histories, fiscal_year).where(F.isnull("penalized"))
+    return pending.select("ccn", F.lit(fiscal_year).alias("fiscal_year"), "previous_score", "risk")
