@@ -6,7 +6,6 @@ with blocks, and rewrites only the files that lose one. The new manifest names t
 where they lie, so the old data must be kept, and a run that stops midway has harmed nothing.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -58,7 +57,7 @@ class Shards:
     def located_rows(self) -> DataFrame:
         """Each `row` with its `index` in its file and that file's line of the manifest."""
         # Planning a scan takes the list of its files in any case.
-        files = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(line.file)) for line in self.manifest.collect()]
+        files = [filesystem.as_pattern(unquote(line.file)) for line in self.manifest.collect()]
         rows = self.manifest.sparkSession.read.schema(self.schema).parquet(*files)
         origin = rows.metadataColumn("_metadata")
         return packed(rows, file=origin["file_path"], index=origin["row_index"]).join(self.manifest, "file")
