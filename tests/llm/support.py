@@ -52,8 +52,9 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def cluttered(rows: DataFrame) -> DataFrame:
-    """The rows with further columns whose names the operators also use."""
-    return rows.withColumns({name: F.lit("clutter") for name in WORKING_NAMES})
+    """The rows with further columns whose names the operators also use, and one that has no order."""
+    clutter = {name: F.lit("clutter") for name in WORKING_NAMES}
+    return rows.withColumns({**clutter, "tags": F.create_map(F.lit("made"), F.lit("up"))})
 
 
 def write_corpus(spark: SparkSession, folder: Path, **tables: Iterable[tuple]) -> str:

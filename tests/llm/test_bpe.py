@@ -9,17 +9,19 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import cluttered, library_encoding
-from tests.support import frame
+from tests.support import frame, new_session
 from wardstar.errors import ConfigError, MissingInputError
 from wardstar.llm import arrays, bpe
 from wardstar.llm.corpus import RANK_FILE, TOKENIZER_JSON
 from wardstar.llm.rank_queue import RankQueue
 from wardstar.llm.vocabulary import from_ranks, read_rank_file, read_tokenizer_json, tokenizer_file
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
@@ -87,6 +89,20 @@ def test_broken_bytes_become_replacement_characters(spark, vocabulary):
     assert broken.select(bpe.decode(bpe.encode("text", vocabulary), vocabulary)).first()[0].decode() == "a�b"
 
 
+def test_verifying_notices_a_pattern_that_loses_characters(spark):
+    lossy = from_ranks({token: rank for rank, token in enumerate(SINGLE_BYTES)}, r"\S+")
+    assert spark.range(1).select(bpe.encode(F.lit("ab"), lossy, verify=True)).first()[0] == [97, 98]
+    with pytest.raises(PythonException, match="don't decode"):
+        spark.range(1).select(bpe.encode(F.lit("a b"), lossy, verify=True)).collect()
+
+
+@pytest.mark.parametrize(("own", "wanted"), [({}, arrays.SLICE_BYTES), ({BATCH_BYTES: "1000"}, 1_000)])
+def test_small_batches_yield_to_a_sessions_own_size(spark, own, wanted):
+    session = new_session(spark, own)
+    arrays.use_small_batches(session)
+    assert session.conf.get(BATCH_BYTES) == str(wanted)
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):
     lists = frame(spark, "ids array<int>", [(None,), ([64, None],), ([-1],), ([50_256],), ([64, 65],)])
     assert [row[0] for row in lists.select(bpe.decode("ids", vocabulary)).collect()] == [None] * 4 + [b"ab"]

@@ -121,7 +121,7 @@ def toxicity_chain(spark: SparkSession, labelled_dir: str) -> ClassifierChain:
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it is toxic, with the probabilities behind that verdict."""
+    """Tell for every document whether it is toxic, with the probabilities behind that decision."""
     chances = category_probabilities("text", toxicity_chain(spark, data_dir))
     scored = read_documents(spark, data_dir).select("doc_id", chances.alias("chances"))
     return scored.select(

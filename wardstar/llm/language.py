@@ -79,7 +79,7 @@ class LanguageModel:
     floors: np.ndarray
 
     def identify(self, texts: list[str]) -> pa.StructArray:
-        """The `lang`, its `score` and the verdict `rejected` for each text."""
+        """The `lang`, its `score`, and whether it is `rejected`, for each text."""
         fields = {"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}
         return pa.array(map(self._identify_one, texts), pa.struct(fields))
 

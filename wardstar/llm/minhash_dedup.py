@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from wardstar.errors import ConfigError
 from wardstar.llm.arrays import map_texts, shared_counts
-from wardstar.llm.rows import packed
+from wardstar.llm.rows import one_row_per, packed
 from wardstar.llm.signatures import SKETCH_TYPE, CirculantMinHash, differing_marks
 from wardstar.llm.tiles import Tile, compare_in_tiles
 from wardstar.operators.components import connected_components
-from wardstar.operators.relational import latest_per_key
 from wardstar.operators.skew import salted_join
 from wardstar.sources.scratch import materialize, materialize_counted, materialize_observed
 
@@ -79,14 +78,16 @@ def minhash_duplicates(
     )
 
 
-def keep_originals(docs: DataFrame, duplicates: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def keep_originals(
+    docs: DataFrame, duplicates: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One row, with all its columns, for each id that `duplicates` marks as `kept`.
 
-    Rows without an id go. Of rows that share one, the greatest stays.
+    Rows without an id go. Of rows that share one, that with the longest text stays.
     """
     kept = duplicates.where("kept").select(F.col(id_column).alias("id"))
-    rows = packed(docs, id=F.col(id_column).cast("long")).join(kept, "id", "left_semi")
-    return latest_per_key(rows, ["id"], ["row"]).select("row.*")
+    rows = packed(docs, id=F.col(id_column).cast("long"), length=F.octet_length(text_column))
+    return one_row_per(rows.join(kept, "id", "left_semi"), ["id"], "length").select("row.*")
 
 
 def _collapse_copies(sketches: DataFrame, row_count: int) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardstar.errors import ConfigError
 from wardstar.functions import ColumnOrName, as_column
-from wardstar.llm.rows import packed
+from wardstar.llm.rows import one_row_per, packed
 from wardstar.operators.relational import join_null_safe, latest_per_key
 from wardstar.operators.skew import max_group_rows
 from wardstar.sources.scratch import materialize, materialize_counted, materialize_observed
@@ -95,7 +95,7 @@ class Mix:
 
     def _with_rows(self, wanted: DataFrame, *key: str) -> DataFrame:
         rows = packed(self.docs, id="doc_id", version=_version()).join(wanted, "id")
-        return latest_per_key(rows, ["id", *key], ["version"])
+        return one_row_per(rows, ["id", *key], "version")
 
 
 def plan_mix(

@@ -17,6 +17,14 @@ def packed(rows: DataFrame, **working: ColumnOrName) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *named)
 
 
+def one_row_per(packed_rows: DataFrame, key: Sequence[str], *preferring: str) -> DataFrame:
+    """Of each key's `packed` rows, the greatest by `preferring`, then by a hash of all that they hold."""
+    # Unlike the row itself, its text can be hashed whatever types it has.
+    order = F.struct(*preferring, F.xxhash64(F.col("row").cast("string")))
+    chosen = F.max_by(F.struct(*packed_rows.drop(*key).columns), order).alias("chosen")
+    return packed_rows.groupBy(*key).agg(chosen).select(*key, "chosen.*")
+
+
 def one_vector_per_id(vectors: DataFrame, id_column: str, vector: ColumnOrName) -> DataFrame:
     """`id` and `vector`. Rows without an id go; of those that share one, the greatest vector counts."""
     named = vectors.select(F.col(id_column).cast("long").alias("id"), as_column(vector).alias("vector"))
