@@ -9,7 +9,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected, input_table, records, stored, write_inputs
+from tests.support import (
+    CROWDED,
+    assert_same_rows,
+    expected,
+    input_table,
+    new_session,
+    records,
+    stored,
+    write_inputs,
+)
 from wardstar.errors import InvalidRequestError
 from wardstar.jobs import find_jobs
 from wardstar.plans.analysis.boarding import boarding_finding
@@ -129,6 +138,13 @@ def test_analyses_run_on_a_stored_warehouse_alone(spark, odd_dir, odd_warehouse,
     assert_same_rows(find_jobs()[name](spark, odd_warehouse), expected(odd_dir, name))
 
 
+def test_profiles_of_too_many_hospitals_to_broadcast_are_the_same(spark, odd_dir, odd_warehouse, monkeypatch):
+    monkeypatch.setattr(profiles, "MAX_BROADCAST_KEYS", 1)
+    session = new_session(spark, CROWDED)
+    answers = profiles.serve_profile_requests(session, odd_dir, warehouse_dir=odd_warehouse)
+    assert_same_rows(answers, expected(odd_dir, "serve_profile_requests"))
+
+
 def test_the_finding_runs_on_a_stored_mart_alone(spark, odd_dir, odd_warehouse):
     finding = boarding_finding(spark, "unused", mart_path=table_path(odd_warehouse, MART))
     assert_same_rows(finding, expected(odd_dir, "boarding_finding"))

@@ -35,11 +35,9 @@ EXPORTED_SORTS = (f"-{TOTAL_SCORE}", BOARDING)
 # All that lists show, filter and sort by.
 LISTED_BY = (*LIST_COLUMNS, TIER, BOARDING)
 
-# What tells one list from another: the sorted column and the filters, null where one is not set.
-_LIST_KEY = ("field", *FILTERS)
-
-# The names of a list's filters where they stand beside a hospital's own values.
-_WANTED = {name: f"if_{name}" for name in FILTERS}
+# What tells one list from another: the sorted column and the filters, null where one is not set. A
+# top-k serves one direction only, so for first pages it also counts whether the list `falls`.
+_LIST_KEY = ("field", *FILTERS, "falls")
 
 # What decides a place in a list.
 _PLACE = ("number", "text", "ccn")
@@ -87,10 +85,10 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
             "field": sort_field(sort),
             "state": F.upper("state"),
             "page_size": requested_page_size(),
+            "falls": F.when(F.isnull("page_cursor"), sort.startswith("-")),
         }
     )
-    resuming = asked.where(F.isnotnull("page_cursor"))
-    demand = resuming.groupBy(*_LIST_KEY).count().withColumn("list_id", F.monotonically_increasing_id())
+    demand = asked.groupBy(*_LIST_KEY).count().withColumn("list_id", F.monotonically_increasing_id())
     (lists, seen), (hospitals, hospital_count) = run_concurrently(
         requests.sparkSession,
         [
@@ -98,9 +96,11 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
             lambda: materialize_counted(mart.select(*LISTED_BY)),
         ],
     )
+    asked, resumes = join_null_safe(asked, lists, _LIST_KEY), F.isnull("falls")
+    row_bound = hospital_count + seen["most_requests"]
     pages = [
-        _opening_pages(asked.where(F.isnull("page_cursor")), hospitals),
-        _resumed_pages(resuming, lists, hospitals, hospital_count + seen["most_requests"]),
+        _opening_pages(asked.where(~resumes), _list_entries(hospitals, lists.where(~resumes))),
+        _resumed_pages(asked.where(resumes), _list_entries(hospitals, lists.where(resumes)), row_bound),
     ]
     cursor = F.struct(
         "sort_by",
@@ -110,20 +110,19 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
     )
     resumes_here = F.col("has_more") & (F.col("page_position") == F.col("page_size"))
     next_cursor = F.when(resumes_here, cursor).alias("next_cursor")
-    return union_all(pages).select("request_id", "page_position", *LIST_COLUMNS, "has_more", next_cursor)
+    # Every row has its hospital. The join is outer only so that the pages are never the side broadcast:
+    # Spark's size estimate doesn't know that each request has become a whole page.
+    filled = union_all(pages).join(hospitals, "ccn", "left")
+    return filled.select("request_id", "page_position", *LIST_COLUMNS, "has_more", next_cursor)
 
 
-def _opening_pages(asked: DataFrame, hospitals: DataFrame) -> DataFrame:
+def _opening_pages(asked: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows of the requests without a cursor. Each list is cut to its longest page before the shuffle."""
-    key = ["sort_by", *FILTERS]
-    entries = _list_entries(hospitals, asked.select(*key, "field").distinct())
-    rising = [F.when(~_descends(), F.col(name)).asc_nulls_last() for name in _PLACE]
+    rising = [F.when(~F.col("falls"), F.col(name)).asc_nulls_last() for name in _PLACE]
     falling = [F.desc_nulls_last(name) for name in _PLACE]
-    own_list = ["sort_by", *_WANTED.values()]
-    leaders = top_per_group(entries, own_list, [*rising, *falling], MAX_PAGE_SIZE + 1, "page_position")
-    row = F.struct("page_position", "number", "text", *LIST_COLUMNS)
-    heads = leaders.groupBy(*own_list).agg(F.sort_array(F.collect_list(row))).toDF(*key, "head")
-    return join_null_safe(asked, heads, key).select(
+    leaders = top_per_group(entries, ["list_id"], [*rising, *falling], MAX_PAGE_SIZE + 1, "page_position")
+    head = F.sort_array(F.collect_list(F.struct("page_position", *_PLACE))).alias("head")
+    return join_null_safe(asked, leaders.groupBy("list_id").agg(head), ["list_id"]).select(
         "request_id",
         "sort_by",
         "page_size",
@@ -132,14 +131,13 @@ def _opening_pages(asked: DataFrame, hospitals: DataFrame) -> DataFrame:
     )
 
 
-def _resumed_pages(asked: DataFrame, lists: DataFrame, hospitals: DataFrame, row_bound: int) -> DataFrame:
+def _resumed_pages(asked: DataFrame, entries: DataFrame, row_bound: int) -> DataFrame:
     """The rows of the requests with a cursor.
 
     Each list is numbered once, with the cursors sorted in among its hospitals. That tells where
     each page starts, and its rows are then fetched by position.
     """
-    entries = _list_entries(hospitals, lists).select("list_id", *_PLACE, F.lit(0).alias("side"))
-    places = union_all([entries, _cursors(join_null_safe(asked, lists, _LIST_KEY))])
+    places = union_all([entries.drop("falls").withColumn("side", F.lit(0)), _cursors(asked)])
     is_hospital = F.isnull("request_id")
     numbered = materialize(
         scan_in_order(
@@ -151,17 +149,24 @@ def _resumed_pages(asked: DataFrame, lists: DataFrame, hospitals: DataFrame, row
             store=False,
         )
     )
-    return _fill_pages(_page_slots(numbered.where(~is_hospital)), numbered.where(is_hospital), hospitals)
+    position = (F.col("before") + 1).alias("position")
+    positions = numbered.where(is_hospital).select("list_id", position, *_PLACE)
+    return _page_slots(numbered.where(~is_hospital)).join(positions, ["list_id", "position"], "left")
 
 
 def _list_entries(mart: DataFrame, lists: DataFrame) -> DataFrame:
     """Put each hospital on the requested lists whose filters are its own value or not set."""
-    candidates = mart
+    candidates, wanted = mart, {name: f"if_{name}" for name in FILTERS}
     for name in FILTERS:
         settings = F.array_distinct(F.array(F.lit(None), name))
-        candidates = candidates.withColumn(_WANTED[name], F.explode(settings))
-    entries = join_null_safe(candidates, lists.withColumnsRenamed(_WANTED), list(_WANTED.values()))
-    return entries.withColumns({"number": _sort_value(NUMBER_SORTS), "text": _sort_value(TEXT_SORTS)})
+        candidates = candidates.withColumn(wanted[name], F.explode(settings))
+    return join_null_safe(candidates, lists.withColumnsRenamed(wanted), list(wanted.values())).select(
+        "list_id",
+        "falls",
+        _sort_value(NUMBER_SORTS).alias("number"),
+        _sort_value(TEXT_SORTS).alias("text"),
+        "ccn",
+    )
 
 
 def _cursors(asked: DataFrame) -> DataFrame:
@@ -204,14 +209,6 @@ def _page_slots(cursors: DataFrame) -> DataFrame:
     )
 
 
-def _fill_pages(slots: DataFrame, entries: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Put into each slot the hospital that has its position among the numbered entries."""
-    positions = entries.select("list_id", (F.col("before") + 1).alias("position"), "ccn", "number", "text")
-    # Every slot has its hospital. The joins are outer only so that the slots are never the side
-    # broadcast: Spark's size estimate doesn't know that each request has become a whole page.
-    return slots.join(positions, ["list_id", "position"], "left").join(hospitals, "ccn", "left")
-
-
 def paginate(mart: DataFrame, sorts: Sequence[str], page_size: int) -> DataFrame:
     """Give every hospital its page and position in the whole list, for each numeric sort."""
     columns = {sort: sort.removeprefix("-") for sort in sorts}

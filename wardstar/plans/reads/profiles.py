@@ -10,7 +10,7 @@ from wardstar.plans.reads.requests import well_formed
 from wardstar.plans.warehouse import facts
 from wardstar.plans.warehouse.mart import ID_COLUMNS
 from wardstar.plans.warehouse.star import StarSchema
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize_counted
 from wardstar.sources.tables import read_table
 from wardstar.vocabulary import IMPACT, TIER, TOTAL_SCORE
 
@@ -28,6 +28,9 @@ PROFILE_COLUMNS = (
     "payment_adjustment_factor",
 )
 
+# The keys of up to this many requested hospitals, some 5 MB, are broadcast; more are joined with salt.
+MAX_BROADCAST_KEYS = 100_000
+
 _DESCRIPTION = ("measure_name", "domain", "direction", "unit")
 _VALUE = ("reported_value", "score_raw")
 
@@ -67,8 +70,12 @@ def answer_profile_requests(requests: DataFrame, mart: DataFrame, values: DataFr
     """One row per profile request for a known hospital; each profile is put together only once."""
     asked = well_formed(requests, "profile").select("request_id", "ccn")
     wanted = mart.join(asked.select("ccn").distinct(), "ccn").select("hospital_key", *PROFILE_COLUMNS)
-    wanted = materialize(wanted)
-    own_values = salted_join(values, wanted.select("hospital_key"), ["hospital_key"], "left_semi")
+    wanted, count = materialize_counted(wanted)
+    keys = wanted.select("hospital_key")
+    if count <= MAX_BROADCAST_KEYS:
+        own_values = values.join(F.broadcast(keys), "hospital_key", "left_semi")
+    else:
+        own_values = salted_join(values, keys, ["hospital_key"], "left_semi")
     return join_null_safe(asked, nest_profiles(wanted, own_values), ["ccn"])
 
 
