@@ -97,10 +97,10 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def query(data_dir: str, sql: str) -> list[dict]:
-    """Run DuckDB SQL over the input tables of a folder."""
+def query(data_dir: str, sql: str, *other_tables: str) -> list[dict]:
+    """Run DuckDB SQL over the input tables of a folder, and any others that are named."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
+        for name in (*INPUT_SCHEMAS, *other_tables):
             path = table_path(data_dir, name)
             database.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(name)
         return database.sql(sql).to_arrow_table().to_pylist()
