@@ -10,7 +10,6 @@ from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 
-import duckdb
 import pytest
 
 import corpus_pipeline
@@ -22,7 +21,7 @@ from tests.llm.support import (
     words_of,
     write_corpus,
 )
-from tests.support import assert_same_rows, plan_of, records, sample_dir, started_together, stored
+from tests.support import assert_same_rows, plan_of, query, records, sample_dir, started_together, stored
 from wardstar.expected import expected_sql
 from wardstar.jobs import jobs_in
 from wardstar.llm import corpus
@@ -74,9 +73,7 @@ def test_document_groups(spark):
 
 
 def test_nearest_embeddings_are_those_of_the_sql(spark, data_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(table_path(data_dir, "embeddings")).create_view("embeddings")
-        wanted = database.sql(expected_sql("nearest_embeddings")).to_arrow_table().to_pylist()
+    wanted = query(data_dir, expected_sql("nearest_embeddings"), "embeddings")
     assert_same_rows(corpus.nearest_embeddings(spark, data_dir), wanted)
 
 
