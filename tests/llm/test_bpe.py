@@ -42,6 +42,15 @@ def test_ids_are_those_of_the_library(name):
     check()
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    ranks = {token: rank for rank, token in enumerate(SINGLE_BYTES)}
+    library = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    (found,) = bpe.Encoder(from_ranks(ranks, kind)).encode([everything]).to_pylist()
+    assert not set(bytes(found).decode()) ^ set(library.decode(library.encode_ordinary(everything)))
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_ranks_in_any_order_merge_as_in_the_library(seed):
     rng = random.Random(seed)

@@ -41,6 +41,13 @@ def test_every_prefix_has_the_count_of_the_library(counter, count, texts):
     assert counter.count_prefixes(texts).to_pylist() == wanted
 
 
+@pytest.mark.parametrize("newcomer", ["\u088f", "\U000323b0", "\U00011de0"])
+def test_characters_newer_than_the_library_count_as_symbols(counter, count, newcomer):
+    text = f"it{newcomer}'s 1{newcomer}'ll {newcomer}'<|endoftext|>"
+    wanted = [count(text[:end]) for end in range(len(text) + 1)]
+    assert counter.count_prefixes([text]).to_pylist() == [wanted]
+
+
 def test_very_long_pre_tokens(counter, count):
     texts = ["-" * 50_000, "".join(random.Random(0).choices("aeinrst", k=50_000))]
     for text, counts in zip(texts, counter.count_prefixes(texts).to_pylist(), strict=True):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wardstar.errors import ConfigError
 from wardstar.functions import ColumnOrName, as_column
 from wardstar.llm.arrays import list_array, map_texts
-from wardstar.llm.vocabulary import BYTE_LEVEL_PATTERN, BYTE_TOKENS, Vocabulary, split_into_pieces
+from wardstar.llm.vocabulary import BYTE_LEVEL_PATTERN, BYTE_TOKENS, Vocabulary, pre_tokens, split_into_pieces
 
 # The only pre-tokens with a prefix that the pattern cuts in two.
 _LONG_CONTRACTIONS = frozenset({b"'re", b"'ve", b"'ll"})
@@ -85,7 +85,7 @@ class PrefixCounter:
                 self._ids[vocabulary.tokens[token]] = token
         specials = sorted(vocabulary.specials, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
-        self._blanks = regex.compile(r"\s\s+")
+        self._pattern, self._blanks = regex.compile(BYTE_LEVEL_PATTERN), regex.compile(r"\s\s+")
 
     def explains(self, vocabulary: Vocabulary) -> bool:
         """Whether the vocabulary has no way to make a token but from parts of lower rank."""
@@ -177,7 +177,7 @@ class PrefixCounter:
 
     def _count_tail(self, tail: str) -> int:
         total = 0
-        for piece in regex.findall(BYTE_LEVEL_PATTERN, tail):
+        for piece in pre_tokens(self._pattern, tail):
             counts = [0]
             self._extend(piece.encode(), [0], counts)
             total += counts[-1]
