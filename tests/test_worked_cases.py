@@ -14,6 +14,13 @@ NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
 TICK, PAUSE, DAY = timedelta(microseconds=1), timedelta(minutes=30), timedelta(days=1)
 FIRST, LAST = date(2024, 1, 1), date(2024, 12, 31)
 
+SCORE_HEADER = (
+    "Fiscal Year,Facility ID,Facility Name,Address,City/Town,State,ZIP Code,County/Parish,"
+    "Weighted Normalized Clinical Outcomes Domain Score,Weighted Safety Domain Score,"
+    "Weighted Person And Community Engagement Domain Score,"
+    "Weighted Efficiency And Cost Reduction Domain Score,Total Performance Score"
+)
+
 LISTS = {
     "adjustment_tier_reference": [
         {"min_score": 10.0, "tier_label": "Low", "adjustment_rate": -0.01},
@@ -51,6 +58,27 @@ def score_line(line_id, at, total):
     return {"line_id": line_id, "submitted_at": at, **sheet("7001", total, "2026")}
 
 
+def care_lines(*changes):
+    return [care_line(number, NEW_YEAR) | change for number, change in enumerate(changes)]
+
+
+def written_ids(*ids):
+    return [{"facility_id": written} for written in ids]
+
+
+def place(ccn, name, zip_code, **more):
+    return {"facility_id": ccn, "facility_name": name, "zip_code": zip_code, **more}
+
+
+def notice(notice_id, ccn, factor):
+    key = {"facility_id": ccn, "fiscal_year": 2026}
+    return {"notice_id": notice_id, "published_at": NEW_YEAR, "adjustment_factor": factor, **key}
+
+
+def score_file(file_id, content):
+    return {"file_id": file_id, "received_at": NEW_YEAR, "source_name": "scores", "content": content}
+
+
 def march(day):
     return date(2024, 3, day)
 
@@ -283,6 +311,167 @@ CASES = {
         },
         [(9, 1, A, 2026, 20.0, 100.0), (9, 2, A, 2026, 20.0, 100.0)],
     ),
+    # The later notice counts, a withdrawn factor doesn't, and gaps to either side don't cancel.
+    "tier_rate_gaps": (
+        {
+            "hospital_scores": [sheet(A, 30.0), sheet(B, 40.0), sheet(C, 20.0), sheet(D, 9.0)],
+            "payment_factors": [
+                notice(number, *said)
+                for number, said in enumerate([(A, 1.5), (A, 1.01), (B, 1.05), (C, 1.0), (C, None), (D, 1.0)])
+            ],
+        },
+        [(2026, "High", 0.02, 2, 0.03, 0.02)],
+    ),
+    # A row's first flaw decides, and of two copies only one is kept.
+    "export_reconciliation": (
+        {
+            "care_export": [
+                *care_lines(
+                    {"condition_name": None, "facility_id": None},
+                    {"facility_id": " ", "measure_id": ""},
+                    {"measure_id": "", "start_date": None},
+                    {"end_date": "02/30/2024"},
+                ),
+                *[care_line(8, NEW_YEAR)] * 2,
+                care_line(9, NEW_YEAR - TICK),
+            ]
+        },
+        [
+            (date(2025, 12, 1), "superseded", 1),
+            *[
+                (date(2026, 1, 1), outcome, 1)
+                for outcome in ("other_condition", "no_id", "no_measure", "bad_date", "kept", "superseded")
+            ],
+        ],
+    ),
+    # Time goes before the line id, null and empty are one score, and a single row is no duplicate.
+    "duplicate_reading_keys": (
+        {
+            "care_export": [
+                care_line(1, NEW_YEAR, None, facility_id=f" {A}"),
+                *[care_line(2, NEW_YEAR, "5")] * 2,
+                care_line(3, NEW_YEAR - TICK, ""),
+                care_line(4, NEW_YEAR, year=2023),
+            ]
+        },
+        [(A, "OP_18d", FIRST, LAST, 4, 3, 2, None, "5")],
+    ),
+    # Case counts, the score of a foreign measure isn't checked, and a row without an id is no hospital.
+    "unaccepted_values": (
+        {
+            "measure_reference": [
+                {"measure_id": "EDV", "source": "ed_throughput"},
+                {"measure_id": "OP_18d", "source": "ed_throughput"},
+                {"measure_id": "HVBP_SAFETY", "source": "hvbp"},
+            ],
+            "care_export": care_lines(
+                *[{"score": score} for score in (" 1e2 ", "N/A", "", "inf")],
+                {"score": "inf", "facility_id": None},
+                {"score": "Low", "measure_id": "EDV"},
+                {"score": "inf", "measure_id": "HVBP_SAFETY"},
+            ),
+        },
+        [("numeric_score", "inf", 2, 1), ("volume_class", "Low", 1, 1), ("measure_id", "HVBP_SAFETY", 1, 1)],
+    ),
+    # Only the safety score of 2026 has a hospital, a measure and a period; the first lack is the reason.
+    "dropped_fact_rows": (
+        {
+            "hospital_scores": [sheet(A, 20.0), sheet(A, 20.0, 2025)],
+            "ed_readings": [reading(A, 1), reading(A, 1, measure_id="OLD"), reading(B, 1, measure_id="OLD")],
+        },
+        [
+            ("fact_ed_measure", A, "no_period", 1),
+            ("fact_ed_measure", A, "no_measure", 1),
+            ("fact_ed_measure", B, "no_hospital", 1),
+            ("fact_domain_score", A, "no_measure", 6),
+            ("fact_domain_score", A, "no_period", 1),
+        ],
+    ),
+    # Only the latest year is compared. Case, outer spaces and null are no conflict; a lost zero is one.
+    "source_attribute_conflicts": (
+        {
+            "hospital_reference": [place(A, " General ", "01234", state="UNKNOWN")],
+            "hospital_scores": [
+                place(A, "Former", "01234", fiscal_year=2025),
+                place(A, "GENERAL", "1234", fiscal_year=2026, state="TX", county="Bell"),
+            ],
+        },
+        [(A, "state", 2026, "UNKNOWN", "TX"), (A, "zip_code", 2026, "01234", "1234")],
+    ),
+    # The null state is not the total, and has no rate without scores.
+    "coverage_summary": (
+        {
+            "hospital_reference": [*hospitals(TX=[A, B]), *written_ids(C)],
+            "hospital_scores": [sheet(A, 20.0, state="TX"), sheet(D, 20.0, state="TX")],
+        },
+        [("state", "TX", 3, 1, 1, 1, 0.5), ("state", None, 1, 0, 1, 0, None), ("all", None, 4, 1, 2, 1, 0.5)],
+    ),
+    # Only an id of digits can lose its zeros.
+    "id_repair_impact": (
+        {
+            "care_export": care_lines(*written_ids(A, B, "00A1", "7003")),
+            "score_export": written_ids("7001", " 7001", "7002", "A1", " "),
+        },
+        [("as_written", 4, 4, 0, 4, 4), ("padded", 4, 3, 3, 1, 0), ("zeros_lost", 4, 3, 1, 3, 2)],
+    ),
+    # One hospital has two spellings, cutting would merge an annex, and a repeated id is neither.
+    "id_collisions": (
+        {"care_export": written_ids("7001", B, C), "score_export": written_ids(" 7001", f"{B}X", C)},
+        [(A, [" 7001", "7001"], [A], False), (B, [B, f"{B}X"], [B, f"{B}X"], True)],
+    ),
+    # ZIP codes are filled or cut, two candidates give no guess, and a blank name matches nothing.
+    "recover_missing_ids": (
+        {
+            "hospital_reference": [
+                place(A, "Mercy", "1234"),
+                place(B, "Twin", "55555"),
+                place(C, "TWIN", "55555-0001"),
+                place(D, " ", "55555"),
+            ],
+            "care_export": care_lines(
+                place(None, " mercy ", "012345678"), place("", "Twin", "55555"), place(" ", " ", "55555")
+            ),
+        },
+        [(0, 1, A), (1, 2, None), (2, 0, None)],
+    ),
+    # A telephone and an address make a chain; a placeholder, or a street under another ZIP code, doesn't.
+    "link_facility_ids": (
+        {
+            "hospital_reference": [
+                place(A, None, None, telephone_number="1"),
+                place(B, None, "9", telephone_number=" 1", address="Elm"),
+                place(C, None, "9", telephone_number="unknown", address="ELM "),
+                place(D, None, "8", telephone_number="UNKNOWN", address="Elm"),
+            ]
+        },
+        [(A, A, 3), (B, A, 3), (C, A, 3), (D, D, 1)],
+    ),
+    # Neither a quoted line break nor an empty line is a record, and the case of a header counts.
+    "file_header_drift": (
+        {
+            "export_files": [
+                score_file(1, f'{SCORE_HEADER}\r\n\r\n"two\nlines"{"," * 12}'),
+                score_file(2, SCORE_HEADER.replace("State", "state") + "\nshort\n"),
+                score_file(3, None),
+            ]
+        },
+        [
+            (1, [], [], 1, 0, True),
+            (2, ["State"], ["state"], 1, 1, False),
+            (3, sorted(SCORE_HEADER.split(",")), [], 0, 0, False),
+        ],
+    ),
+    # A reading counts once under each of its codes, and under null if it has none.
+    "suppression_by_footnote": (
+        {
+            "ed_readings": [
+                reading(A, None, footnote="2, 3,3,"),
+                reading(B, 1, footnote="3"),
+                reading(C, 1, footnote=" ,"),
+            ]
+        },
+        [("OP_18d", "2", 1, 1, 1.0, 1), ("OP_18d", "3", 2, 1, 0.5, 2), ("OP_18d", None, 1, 0, 0.0, 1)],
+    ),
 }
 
 
