@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, frame, records
 from wardstar.errors import ConfigError
 from wardstar.llm.embedding_dedup import embedding_duplicates
 from wardstar.llm.projection_forest import fit_forest, unit_rows
+from wardstar.llm.sign_sketches import differing_signs, sign_sketches, tolerated_signs
 from wardstar.llm.tiles import compare_in_tiles
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -85,6 +86,21 @@ def test_a_split_spills_its_share_whatever_the_batch():
     assert forest.route(units[7:8], 0)[1].tolist() == leaves[rows == 7].tolist()
 
 
+@pytest.mark.parametrize("width", [2, 64, 1_024])
+def test_sketches_of_any_width_pass_pairs_at_the_threshold_and_stop_distant_ones(width):
+    rng = np.random.default_rng(4)
+    units = unit_rows(rng.standard_normal((1_000, width)))
+
+    def passing(cosine):
+        sketches = sign_sketches(np.vstack([units, partners(rng, units, cosine)])).to_pylist()
+        assert set(map(len, sketches)) == {32}
+        differing = differing_signs(sketches, slice(0, 1_000), slice(1_000, None)).diagonal()
+        return np.mean(differing <= tolerated_signs(0.9, 1e-6))
+
+    assert passing(0.9) == 1
+    assert passing(0.3) < 0.01
+
+
 def test_a_threshold_out_of_range_is_refused(spark):
     with pytest.raises(ConfigError):
         embedding_duplicates(frame(spark, SCHEMA, []), threshold=1.5)

@@ -1,5 +1,6 @@
 """Between Spark columns and the NumPy arrays that tasks compute on."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -69,6 +70,16 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
+def binomial_limit(trials: int, chance: float, risk: float) -> int:
+    """The most successes that so many trials have, but for a chance of `risk`."""
+    tail = 0.0
+    for successes in range(trials, 0, -1):
+        tail += math.comb(trials, successes) * chance**successes * (1 - chance) ** (trials - successes)
+        if tail > risk:
+            return successes
+    return 0
+
+
 def shared_counts(owners: np.ndarray, items: np.ndarray, count: int, left: slice, right: slice) -> np.ndarray:
     """How many items each of the `left` owners has in common with each other one of the `right`.
 

@@ -1,12 +1,18 @@
 """Near-duplicate vectors, found in the leaves of a forest of random-projection trees.
 
-Two vectors may share many leaves. Their link is counted in the first of these alone, so tasks
-emit one count per vector and never a pair. Vectors that crowd around one point are all linked by
-the triangle inequality, and are counted without being compared.
+1. A vector lies in many leaves, so only its id and a sketch of 32 bytes travel there.
+2. Within a leaf, members with close sketches form companies. Only these get their whole vectors,
+   and a company that many leaves have in common gets them once.
+3. A link is counted for the first leaf that its two vectors share, so tasks emit one count per
+   vector and never a pair.
+
+Vectors that crowd around one point are all linked by the triangle inequality, and are counted
+without being compared.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -15,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.errors import ConfigError
-from wardstar.llm.arrays import matrix, shared_counts
+from wardstar.llm.arrays import matrix, scramble
 from wardstar.llm.projection_forest import Forest, fit_forest, unit_rows
 from wardstar.llm.rows import if_finite, one_vector_per_id
+from wardstar.llm.sign_sketches import differing_signs, sign_sketches, tolerated_signs
 from wardstar.llm.tiles import Tile, compare_in_tiles
 from wardstar.operators.components import connected_components
 from wardstar.sources.scratch import materialize, materialize_observed
@@ -30,6 +37,13 @@ _MAX_HUBS = 512
 
 _ROUTED_AT_ONCE = 512
 
+# The share of the miss rate that the sketches may use up; the rest is the forest's.
+_SKETCH_SHARE = 0.01
+
+_PLACE_TYPE = "struct<leaves: array<long>, signs: binary, clique: int>"
+_SUSPECT_SCHEMA = "first long, digest long, side boolean, id long, clique int, leaf long"
+_COMPANY = ("first", "digest")
+
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -67,10 +81,10 @@ def embedding_duplicates(
     if seen["count"]:
         indexed, width = stored.where(F.isnotnull("vector")), seen["width"]
         sample = _collect_units(indexed.orderBy(F.xxhash64("id")).limit(sample_rows), width)
-        forest = fit_forest(
-            sample, seen["count"], threshold=threshold, miss_rate=miss_rate, leaf_rows=leaf_rows, spill=spill
-        )
-        links = links.unionByName(_find_links(indexed, forest, width, threshold, _CROWDING * leaf_rows))
+        risk, block = _SKETCH_SHARE * miss_rate, _CROWDING * leaf_rows
+        shape = {"leaf_rows": leaf_rows, "spill": spill}
+        forest = fit_forest(sample, seen["count"], threshold=threshold, miss_rate=miss_rate - risk, **shape)
+        links = links.unionByName(_find_links(indexed, forest, width, threshold, risk, block))
 
     roots = connected_components(links, "id", "root").withColumnRenamed("node", "id")
     counted = links.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(roots, "id", "left")
@@ -86,86 +100,129 @@ def _collect_units(few: DataFrame, width: int) -> np.ndarray:
     return unit_rows(matrix(few.select("vector").toArrow()["vector"], width))
 
 
-def _find_links(indexed: DataFrame, forest: Forest, width: int, threshold: float, block: int) -> DataFrame:
+def _find_links(
+    indexed: DataFrame, forest: Forest, width: int, threshold: float, risk: float, block: int
+) -> DataFrame:
     """Rows of an `id`, a part of its `n_links`, and a `root` that it is connected with."""
-    placed = materialize(indexed.withColumn("leaves", _leaves(forest, width)))
-    hubs = _collect_units(_hubs(placed, forest, block), width)
-    placed = placed.withColumn("clique", F.lit(None).cast("int"))
-    if len(hubs):
-        placed = materialize(placed.withColumn("clique", _first_close_hub(hubs, threshold)))
+    hubs = _collect_units(_hubs(indexed, forest, width, block), width)
+    place = _map_units(partial(_place, forest, hubs, threshold), width, _PLACE_TYPE)
+    placed = materialize(indexed.select("id", place.alias("place")).select("id", "place.*"))
+
+    members = placed.select(F.explode("leaves").alias("group"), "id", "clique", "signs")
+    screen = partial(_screen_leaf, tolerated_signs(threshold, risk))
+    suspects = compare_in_tiles(members.withColumn("load", F.lit(1)), screen, _SUSPECT_SCHEMA, block)
+    # A company that several leaves have found is verified once.
+    suspects = suspects.groupBy(*_COMPANY, "side", "id", "clique").agg(F.collect_set("leaf").alias("leaves"))
+
+    def verify(company: pa.Table) -> pa.Table:
+        return _verify_company(forest, width, threshold, company)
 
-    members = placed.select(F.explode("leaves").alias("group"), "id", "clique", "vector")
-    compare = partial(_compare_leaf, forest, width, threshold)
-    schema = "id long, n_links long, root long"
-    compared = compare_in_tiles(members.withColumn("load", F.lit(1)), compare, schema, block)
+    companies = suspects.join(indexed, "id").groupBy(*_COMPANY)
+    verified = companies.applyInArrow(verify, "id long, n_links long, root long")
 
     close = placed.where(F.isnotnull("clique")).select("id", "clique")
     cliques = close.groupBy("clique").agg((F.count("*") - 1).alias("n_links"), F.min("id").alias("root"))
     # There are no more cliques than hubs.
-    return materialize(compared.unionByName(close.join(F.broadcast(cliques), "clique").drop("clique")))
+    return materialize(verified.unionByName(close.join(F.broadcast(cliques), "clique").drop("clique")))
 
 
-def _leaves(forest: Forest, width: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _map_units(function: Callable[[np.ndarray], pa.Array], width: int, result_type: str) -> Column:
+    """A column with one value per `vector`, which `function` computes for some unit vectors at a time."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _ROUTED_AT_ONCE):
-                units = unit_rows(matrix(batch.slice(start, _ROUTED_AT_ONCE), width))
-                rows, found = np.hstack([forest.route(units, tree) for tree in range(forest.trees)])
-                offsets = np.r_[0, np.cumsum(np.bincount(rows))]
-                yield pa.ListArray.from_arrays(offsets, found[np.argsort(rows, kind="stable")])
+                yield function(unit_rows(matrix(batch.slice(start, _ROUTED_AT_ONCE), width)))
+
+    return F.arrow_udf(run, result_type)("vector")
 
-    return leaves("vector")
 
+def _leaves(forest: Forest, units: np.ndarray) -> pa.ListArray:
+    rows, found = np.hstack([forest.route(units, tree) for tree in range(forest.trees)])
+    offsets = np.r_[0, np.cumsum(np.bincount(rows))]
+    return pa.ListArray.from_arrays(offsets, found[np.argsort(rows, kind="stable")])
 
-def _hubs(placed: DataFrame, forest: Forest, block: int) -> DataFrame:
+
+def _hubs(indexed: DataFrame, forest: Forest, width: int, block: int) -> DataFrame:
     """A random vector from each of the first tree's most crowded leaves, the largest leaf first."""
-    first_tree = F.filter("leaves", lambda leaf: leaf < forest.first_key(1))
-    members = placed.select(F.explode(first_tree).alias("leaf"), "id")
+    first_tree = _map_units(partial(_leaves, replace(forest, trees=1)), width, "array<long>")
+    members = indexed.select(F.explode(first_tree).alias("leaf"), "id")
     leaves = members.groupBy("leaf").agg(
         F.count("*").alias("size"), F.min_by("id", F.xxhash64("id", "leaf")).alias("id")
     )
     order = F.desc("size"), "leaf"
-    largest = leaves.where(F.col("size") > block).orderBy(*order).limit(_MAX_HUBS)
-    return placed.join(F.broadcast(largest), "id").orderBy(*order).limit(_MAX_HUBS)
-
-
-def _first_close_hub(hubs: np.ndarray, threshold: float) -> Column:
-    """Any two vectors within half the threshold's angle of one hub are linked."""
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
-
-    @F.arrow_udf("int")
-    def first_close_hub(vectors: pa.Array) -> pa.Array:
-        close = unit_rows(matrix(vectors, hubs.shape[1])) @ hubs.T >= half_angle_cosine
-        return pa.array(close.argmax(axis=1), pa.int32(), mask=~close.any(axis=1))
-
-    return first_close_hub("vector")
+    largest = materialize(leaves.where(F.col("size") > block).orderBy(*order).limit(_MAX_HUBS))
+    return indexed.join(F.broadcast(largest), "id").orderBy(*order).limit(_MAX_HUBS)
+
+
+def _place(forest: Forest, hubs: np.ndarray, threshold: float, units: np.ndarray) -> pa.StructArray:
+    """Each vector's leaves, sketch and clique. All within half the threshold's angle of a hub are linked."""
+    close = units @ hubs.T >= math.sqrt((1 + threshold) / 2) + 1e-9
+    first_hub = np.column_stack([close, np.ones(len(units), bool)]).argmax(axis=1)
+    cliques = pa.array(first_hub, pa.int32(), mask=first_hub == len(hubs))
+    fields = {"leaves": _leaves(forest, units), "signs": sign_sketches(units), "clique": cliques}
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+
+def _screen_leaf(tolerated: int, tile: Tile) -> pa.Table:
+    """The members whose sketch is close to another, in companies that are named after their members."""
+    differing = differing_signs(tile.members["signs"].to_pylist(), tile.left, tile.right)
+    a, b = _uncounted_pairs(tile, differing <= tolerated)
+    suspects = np.flatnonzero(np.bincount(np.r_[a, b]))
+    members, firsts = tile.members.take(suspects), tile.roots(a, b)[suspects]
+    sides = suspects >= tile.left.stop
+    known, companies = np.unique(firsts, return_inverse=True)
+    digests = np.zeros(len(known), np.uint64)
+    np.add.at(digests, companies, scramble(scramble(members["id"].to_numpy().view(np.uint64)) + sides + 1))
+    return pa.table(
+        {
+            "first": firsts,
+            "digest": digests.view(np.int64)[companies],
+            "side": sides,
+            "id": members["id"],
+            "clique": members["clique"],
+            "leaf": members["group"],
+        }
+    )
 
 
-def _compare_leaf(forest: Forest, width: int, threshold: float, tile: Tile) -> pa.Table:
+def _verify_company(forest: Forest, width: int, threshold: float, company: pa.Table) -> pa.Table:
+    """Count the links between the company's sides, or within its only one."""
+    tile = Tile.by_side(company, "side")
     units = unit_rows(matrix(tile.members["vector"], width))
-    a, b = tile.pairs(units[tile.left] @ units[tile.right].T >= threshold)
-    cliques = tile.members["clique"].fill_null(-1).to_numpy()
-    uncounted = (cliques[a] != cliques[b]) | (cliques[a] < 0)
-    a, b = _meeting_first_in(tile.members["group"][0].as_py(), forest, units, a[uncounted], b[uncounted])
+    a, b = _uncounted_pairs(tile, units[tile.left] @ units[tile.right].T >= threshold)
+    ours = _meet_first_in(set(company["leaves"][0].as_py()), forest, units, a, b)
+    a, b = a[ours], b[ours]
     counts = np.bincount(np.r_[a, b], minlength=len(units))
     found = pa.table({"id": tile.members["id"], "n_links": counts, "root": tile.roots(a, b)})
     return found.filter(counts > 0)
 
 
-def _meeting_first_in(
-    leaf: int, forest: Forest, units: np.ndarray, a: np.ndarray, b: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the pairs that share no leaf with a smaller number. Few outlast the first trees."""
-    for tree in range(forest.tree_of(leaf) + 1):
-        if not len(a):
+def _uncounted_pairs(tile: Tile, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marked pairs, but for those within a clique."""
+    cliques = tile.members["clique"].fill_null(-1).to_numpy()
+    left = cliques[tile.left, None]
+    return tile.pairs(marked & ((left != cliques[tile.right]) | (left < 0)))
+
+
+def _meet_first_in(
+    ours: set[int], forest: Forest, units: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
+    """For each pair, whether the first leaf that it shares is one of `ours`. Few need many trees."""
+    found, unmet = np.zeros(len(a), bool), np.arange(len(a))
+    for tree in range(forest.tree_of(max(ours)) + 1):
+        if not len(unmet):
             break
         involved = np.zeros(len(units), bool)
         involved[a] = involved[b] = True
         number = np.cumsum(involved) - 1
         rows, leaves = forest.route(units[involved], tree)
-        earlier = leaves < leaf
-        shared = shared_counts(rows[earlier], leaves[earlier], number[-1] + 1, slice(None), slice(None))
-        unmet = shared[number[a], number[b]] == 0
-        a, b = a[unmet], b[unmet]
-    return a, b
+        # 1 where two vectors meet first in one of our leaves, -1 where in another, 0 where in none.
+        meetings = np.zeros((number[-1] + 1,) * 2, np.int8)
+        for leaf in sorted(set(leaves.tolist()), reverse=True):
+            inside = rows[leaves == leaf]
+            meetings[inside[:, None], inside] = 1 if leaf in ours else -1
+        met = meetings[number[a], number[b]]
+        found[unmet[met > 0]] = True
+        a, b, unmet = a[met == 0], b[met == 0], unmet[met == 0]
+    return found

@@ -6,7 +6,6 @@ on, stands in for the independent permutations of all coordinates.
 """
 
 import hashlib
-import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,7 +14,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from wardstar.llm.arrays import list_array, scramble
+from wardstar.llm.arrays import binomial_limit, list_array, scramble
 
 SKETCH_TYPE = "struct<n_shingles: long, digest: binary, bands: array<long>, marks: binary>"
 
@@ -106,12 +105,7 @@ class CirculantMinHash:
 
     def tolerated_marks(self, similarity: float, risk: float = 1e-6) -> int:
         """In how many marks two sets of that similarity differ at most, but for a chance of `risk`."""
-        count, chance, tail = self.coordinates, 0.75 * (1 - similarity), 0.0
-        for differing in range(count, 0, -1):
-            tail += math.comb(count, differing) * chance**differing * (1 - chance) ** (count - differing)
-            if tail > risk:
-                return differing
-        return 0
+        return binomial_limit(self.coordinates, 0.75 * (1 - similarity), risk)
 
 
 def differing_marks(left: list[bytes], right: list[bytes]) -> np.ndarray:

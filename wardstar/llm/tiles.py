@@ -24,6 +24,14 @@ class Tile(NamedTuple):
     left: slice
     right: slice
 
+    @classmethod
+    def by_side(cls, members: pa.Table, side: str) -> "Tile":
+        """The members of one `side` against those of the other, or against each other if there is one."""
+        members = members.sort_by([(side, "ascending"), ("id", "ascending")])
+        sides = members[side].to_numpy()
+        border = int(np.count_nonzero(sides == sides[0]))
+        return cls(members, slice(0, border), slice(border % len(members), len(members)))
+
     def pairs(self, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the pairs that a matrix of left by right members marks, each pair once."""
         a, b = np.nonzero(linked)
