@@ -27,14 +27,20 @@ SPLITTING_JOBS = (
     "ed_measure_trends",
     "hospital_history",
     "hospital_mart",
+    "hospital_peers",
     "incremental_mart_refresh",
+    "link_facility_ids",
     "measure_domain_correlations",
     "paged_hospital_export",
     "reading_outliers",
+    "recover_missing_ids",
     "reporting_gaps",
     "serve_list_requests",
+    "serve_peer_requests",
+    "serve_profile_requests",
     "state_measure_benchmarks",
     "stream_tier_changes",
+    "validate_requests",
 )
 
 # The jobs that stop on purpose when the care export is empty.

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import CROWDED, new_session, plan_of
+from wardstar.operators.ranks import with_percent_ranks
 from wardstar.operators.relational import join_null_safe, lacking_key
 from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING, many_to_many_join, salted_join
+from wardstar.plans.audits.identifiers import group_sites
 from wardstar.plans.intake import extracts, scores, standardize
 from wardstar.plans.reads import lists
+from wardstar.plans.reads.requests import request_statuses
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources import deliveries
 from wardstar.sources.tables import read_table
@@ -94,6 +97,34 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(unaided):
     assert max(loads) < 6_000
 
 
+def test_the_rows_without_a_value_get_their_rank_in_many_tasks(unaided):
+    rows = unaided.range(30_000).selectExpr("id", "'TX' AS state", "IF(id % 3 = 0, NULL, id % 500) AS value")
+    loads = task_loads(with_percent_ranks(rows, "value", {"rank": ["state"]}).where("rank >= 0"))
+    assert sum(loads) == 30_000
+    assert max(loads) < 6_000
+
+
+def test_the_requests_for_a_popular_hospital_are_looked_up_in_many_tasks(unaided, odd_dir):
+    asked = unaided.range(30_000).selectExpr(
+        "id AS request_id", "'profile' AS endpoint", "string(IF(id % 3 = 0, 0, id)) AS ccn"
+    )
+    asked = asked.unionByName(read_table(unaided, odd_dir, "read_requests").limit(0), True)
+    statuses = request_statuses(asked, unaided.range(30_000).selectExpr("string(id) AS ccn"))
+    loads = task_loads(statuses.where("request_status = 'ok'"))
+    assert sum(loads) == 30_000
+    assert max(loads) < 6_000
+
+
+def test_the_hospitals_behind_one_switchboard_get_their_site_in_many_tasks(unaided):
+    hospitals = unaided.range(30_000).selectExpr(
+        *[f"string(id) AS {name}" for name in ("facility_id", "address", "zip_code")],
+        "string(IF(id % 3 = 0, 0, id)) AS telephone_number",
+    )
+    loads = task_loads(group_sites(hospitals).where("site_size IN (1, 10000)"))
+    assert sum(loads) == 30_000
+    assert max(loads) < 6_000
+
+
 def test_one_row_that_meets_a_whole_group_does_so_in_many_tasks(unaided):
     outlier, group = (unaided.range(size).selectExpr("0 AS cell", f"id AS id{size}") for size in (1, 30_000))
     loads = task_loads(many_to_many_join(outlier, group, ["cell"]))

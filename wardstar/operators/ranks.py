@@ -1,7 +1,8 @@
 """Exact ranks, quantiles and rank correlations, worked out from counts per distinct value.
 
 Counting first collapses ties map-side, so only distinct values are ever sorted, and a group with
-very many of those is sorted in several ranges.
+very many of those is sorted in several ranges. The rows of a frequent value fetch its rank in
+many tasks.
 """
 
 import math
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.ordered import group_sum, scan_in_order, sum_before
 from wardstar.operators.relational import join_null_safe
+from wardstar.operators.skew import salted_join
 from wardstar.sources.scratch import materialize_counted, materialize_observed
 
 MIN_PAIRS = 3
@@ -46,7 +48,8 @@ def with_percent_ranks(rows: DataFrame, value: str, groupings: Mapping[str, Sequ
     share = F.col("below") / F.greatest(F.col("group_size") - 1, F.lit(1))
     for name, group in groups.items():
         shares = ranks.select("_group", value, share.alias(name))
-        rows = join_null_safe(rows.withColumn("_group", group), shares, ["_group", value], "left")
+        keyed, joined = rows.withColumn("_group", group), "_group" in rows.columns
+        rows = salted_join(keyed, shares, ["_group", value], "left", row_bound=row_count, store=joined)
     return rows.drop("_group")
 
 
@@ -82,7 +85,8 @@ def correlations(rows: DataFrame, group_by: Sequence[str], x: str, y: str) -> Da
     Tied ranks are averaged. Both correlations are null with fewer than three pairs or if either
     side is constant.
     """
-    complete = rows.select(*group_by, x, y).dropna(subset=[x, y])
+    # Equal pairs get different numbers, so that salting can part them.
+    complete = rows.dropna(subset=[x, y]).select(*group_by, x, y, F.monotonically_increasing_id().alias("_n"))
     is_huge = F.greatest(F.abs(x), F.abs(y)) > _SAFE_TO_SQUARE
     pairs, seen = materialize_observed(complete, count=F.count("*"), huge=F.count_if(is_huge))
     pair_count = seen["count"]
@@ -95,7 +99,8 @@ def correlations(rows: DataFrame, group_by: Sequence[str], x: str, y: str) -> Da
     # Every pair has its ranks. The joins are outer only so that the pairs are never the side broadcast.
     for side, rank in ((x, "_x_rank"), (y, "_y_rank")):
         probe = pairs.withColumns({"_side": F.lit(side), "_value": F.col(side)})
-        pairs = join_null_safe(probe, ranks.select(*rank_key, centered.alias(rank)), rank_key, "left")
+        lookup = ranks.select(*rank_key, centered.alias(rank))
+        pairs = salted_join(probe, lookup, rank_key, "left", row_bound=pair_count, store=side == y)
     if seen["huge"]:
         scaled = {name: F.try_divide(name, F.col("_scales")[place]) for place, name in enumerate((x, y))}
         pairs = join_null_safe(pairs, scales, group_by).withColumns(scaled)

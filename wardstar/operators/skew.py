@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.relational import join_null_safe, union_all
-from wardstar.sources.scratch import materialize_observed
+from wardstar.sources.scratch import materialize, materialize_observed
 
 MAX_GROUP_ROWS_SETTING = "spark.wardstar.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -45,16 +45,24 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, row_bound: float = math.inf
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    row_bound: float = math.inf,
+    store: bool = False,
 ) -> DataFrame:
     """Join many distinct rows to a `lookup` with few rows per key, spreading hot keys over many tasks.
 
     The rows of a hot key are dealt into pieces by a hash of their values, and its lookup rows are
     copied once per piece. No other key is copied. `how` is 'inner', 'left' or 'left_semi'. A low
     enough `row_bound`, known to be at least the rows of any one key, spares the search for hot keys.
+    That search is a pass over `rows`; with `store`, rows that are costly to derive are stored for it.
     """
     if row_bound <= max_group_rows(rows.sparkSession):
         return join_null_safe(rows, lookup, key, how)
+    rows = materialize(rows) if store else rows
     hot = find_hot_keys(rows, key)
     if not hot.row_count:
         return join_null_safe(rows, lookup, key, how)

@@ -1,13 +1,16 @@
 """Audits of the facility id, on which every join between the two sources rests."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.text import ID_WIDTH, five_digit_zip, fold, is_blank, null_if_in, padded_id
 from wardstar.operators.components import connected_components
-from wardstar.operators.relational import join_null_safe, labelled_values, union_all
+from wardstar.operators.relational import labelled_values, union_all
+from wardstar.operators.skew import salted_join
 from wardstar.plans.intake.extracts import is_emergency
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize, materialize_counted
 from wardstar.sources.tables import read_table, report_table
 from wardstar.vocabulary import UNKNOWN
 
@@ -70,12 +73,13 @@ def propose_ids(care_export: DataFrame, hospital_reference: DataFrame) -> DataFr
     identity = F.struct(fold("facility_name").alias("name"), five_digit_zip("zip_code").alias("zip"))
     match_key = F.when(~is_blank("facility_name") & ~is_blank("zip_code"), identity).alias("match_key")
     lines = care_export.where(is_blank("facility_id")).select("line_id", match_key).distinct()
+    lines, line_count = materialize_counted(lines)
     candidates = (
         hospital_reference.groupBy(match_key)
         .agg(F.count("*").alias("candidates"), F.min("facility_id").alias("candidate"))
         .where(F.isnotnull("match_key"))
     )
-    return join_null_safe(lines, candidates, ["match_key"], "left").select(
+    return salted_join(lines, candidates, ["match_key"], "left", row_bound=line_count).select(
         "line_id",
         F.zeroifnull("candidates").alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("candidate")).alias("recovered_id"),
@@ -97,18 +101,19 @@ def group_sites(hospital_reference: DataFrame) -> DataFrame:
     contacts = hospital_reference.select("facility_id", F.explode(ways).alias("contact"))
     contacts = contacts.where(~F.exists("contact", F.isnull))
     firsts = contacts.groupBy("contact").agg(F.min("facility_id").alias("first_id"), F.count("*").alias("n"))
-    shared = join_null_safe(contacts, firsts.where(F.col("n") > 1), ["contact"])
+    join = partial(salted_join, row_bound=hospital_reference.count())
+    shared = join(contacts, firsts.where(F.col("n") > 1), ["contact"])
     groups = materialize(
         shared.groupBy("facility_id").agg(F.min("first_id").alias("node"), F.max("first_id").alias("other"))
     )
 
-    rooted = join_null_safe(groups, connected_components(groups, "node", "other"), ["node"], "left")
+    rooted = join(groups, connected_components(groups, "node", "other"), ["node"], "left")
     members = rooted.select("facility_id", F.coalesce("root", "node").alias("site_id"))
     sizes = members.groupBy("site_id").agg(F.count("*").alias("site_size"))
     sites = hospital_reference.join(members, "facility_id", "left").select(
         "facility_id", F.coalesce("site_id", "facility_id").alias("site_id")
     )
-    return join_null_safe(sites, sizes, ["site_id"], "left").fillna({"site_size": 1})
+    return join(sites, sizes, ["site_id"], "left", store=True).fillna({"site_size": 1})
 
 
 def id_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:

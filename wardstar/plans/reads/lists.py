@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.ordered import Scan, group_sum, scan_in_order, sum_before
-from wardstar.operators.relational import join_null_safe, labelled_values, top_per_group, union_all
+from wardstar.operators.relational import labelled_values, top_per_group, union_all
+from wardstar.operators.skew import salted_join
 from wardstar.plans.reads.requests import (
     DEFAULT_PAGE_SIZE,
     FILTERS,
@@ -92,15 +93,16 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
     (lists, seen), (hospitals, hospital_count) = run_concurrently(
         requests.sparkSession,
         [
-            lambda: materialize_observed(demand, most_requests=F.zeroifnull(F.max("count"))),
+            lambda: materialize_observed(demand, requests=F.zeroifnull(F.sum("count"))),
             lambda: materialize_counted(mart.select(*LISTED_BY)),
         ],
     )
-    asked, resumes = join_null_safe(asked, lists, _LIST_KEY), F.isnull("falls")
-    row_bound = hospital_count + seen["most_requests"]
+    # No key of any join below has more than one row per hospital and one per request.
+    row_bound, resumes = hospital_count + seen["requests"], F.isnull("falls")
+    asked = salted_join(asked, lists, _LIST_KEY, row_bound=row_bound)
     pages = [
-        _opening_pages(asked.where(~resumes), _list_entries(hospitals, lists.where(~resumes))),
-        _resumed_pages(asked.where(resumes), _list_entries(hospitals, lists.where(resumes)), row_bound),
+        answer(asked.where(applies), _list_entries(hospitals, lists.where(applies), row_bound), row_bound)
+        for answer, applies in ((_opening_pages, ~resumes), (_resumed_pages, resumes))
     ]
     cursor = F.struct(
         "sort_by",
@@ -112,17 +114,17 @@ def answer_list_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
     next_cursor = F.when(resumes_here, cursor).alias("next_cursor")
     # Every row has its hospital. The join is outer only so that the pages are never the side broadcast:
     # Spark's size estimate doesn't know that each request has become a whole page.
-    filled = union_all(pages).join(hospitals, "ccn", "left")
+    filled = salted_join(union_all(pages), hospitals, ["ccn"], "left", row_bound=seen["requests"], store=True)
     return filled.select("request_id", "page_position", *LIST_COLUMNS, "has_more", next_cursor)
 
 
-def _opening_pages(asked: DataFrame, entries: DataFrame) -> DataFrame:
+def _opening_pages(asked: DataFrame, entries: DataFrame, row_bound: int) -> DataFrame:
     """The rows of the requests without a cursor. Each list is cut to its longest page before the shuffle."""
     rising = [F.when(~F.col("falls"), F.col(name)).asc_nulls_last() for name in _PLACE]
     falling = [F.desc_nulls_last(name) for name in _PLACE]
     leaders = top_per_group(entries, ["list_id"], [*rising, *falling], MAX_PAGE_SIZE + 1, "page_position")
     head = F.sort_array(F.collect_list(F.struct("page_position", *_PLACE))).alias("head")
-    return join_null_safe(asked, leaders.groupBy("list_id").agg(head), ["list_id"]).select(
+    return salted_join(asked, leaders.groupBy("list_id").agg(head), ["list_id"], row_bound=row_bound).select(
         "request_id",
         "sort_by",
         "page_size",
@@ -151,16 +153,18 @@ def _resumed_pages(asked: DataFrame, entries: DataFrame, row_bound: int) -> Data
     )
     position = (F.col("before") + 1).alias("position")
     positions = numbered.where(is_hospital).select("list_id", position, *_PLACE)
-    return _page_slots(numbered.where(~is_hospital)).join(positions, ["list_id", "position"], "left")
+    slots = _page_slots(numbered.where(~is_hospital))
+    return salted_join(slots, positions, ["list_id", "position"], "left", row_bound=row_bound)
 
 
-def _list_entries(mart: DataFrame, lists: DataFrame) -> DataFrame:
+def _list_entries(mart: DataFrame, lists: DataFrame, row_bound: int) -> DataFrame:
     """Put each hospital on the requested lists whose filters are its own value or not set."""
     candidates, wanted = mart, {name: f"if_{name}" for name in FILTERS}
     for name in FILTERS:
         settings = F.array_distinct(F.array(F.lit(None), name))
         candidates = candidates.withColumn(wanted[name], F.explode(settings))
-    return join_null_safe(candidates, lists.withColumnsRenamed(wanted), list(wanted.values())).select(
+    filters = lists.withColumnsRenamed(wanted)
+    return salted_join(candidates, filters, list(wanted.values()), row_bound=row_bound).select(
         "list_id",
         "falls",
         _sort_value(NUMBER_SORTS).alias("number"),

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import join_null_safe, labelled_values, top_per_group
+from wardstar.operators.relational import labelled_values, top_per_group
+from wardstar.operators.skew import salted_join
 from wardstar.plans.reads.requests import DEFAULT_PEERS, MAX_PEERS, well_formed
 from wardstar.plans.warehouse.mart import PERCENTILES
 from wardstar.plans.warehouse.star import StarSchema
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize_counted
 from wardstar.sources.tables import read_table
 from wardstar.vocabulary import BOARDING, PEER_GROUPS, TOTAL_SCORE, VOLUME
 
@@ -21,9 +22,9 @@ PEER_COLUMNS = ("ccn", "hospital_name", "state", VOLUME, BOARDING, TOTAL_SCORE)
 
 
 def with_peers(
-    rows: DataFrame, mart: DataFrame, fields: Sequence[str], limit: Column, max_limit: int
+    rows: DataFrame, mart: DataFrame, fields: Sequence[str], limit: Column, max_limit: int, row_bound: int
 ) -> DataFrame:
-    """Add `state_peers` and `volume_peers`, of `limit` hospitals each, to rows of the mart."""
+    """Add `state_peers` and `volume_peers`, of `limit` hospitals each, to up to `row_bound` mart rows."""
     for kind, group in PEER_GROUPS.items():
         order = [F.asc_nulls_last(BOARDING), "ccn"]
         fastest = top_per_group(mart.where(F.isnotnull(group)), [group], order, max_limit + 1, "rank")
@@ -31,31 +32,34 @@ def with_peers(
         leaders = fastest.groupBy(group).agg(F.sort_array(ranked)["peer"].alias("leaders"))
         others = F.filter(F.slice("leaders", 1, limit + 1), lambda peer: peer["ccn"] != F.col("ccn"))
         peers = F.coalesce(F.slice(others, 1, limit), F.array())
-        rows = join_null_safe(rows, leaders, [group], "left")
+        rows = salted_join(rows, leaders, [group], "left", row_bound=row_bound)
         rows = rows.withColumn(f"{kind}_peers", peers).drop("leaders")
     return rows
 
 
-def compare_with_peers(rows: DataFrame, mart: DataFrame, limit: Column, *keep: str) -> DataFrame:
-    """The answer to a peers read for each of some mart rows, after their columns `keep`."""
-    answered = with_peers(rows, mart, PEER_COLUMNS, limit, MAX_PEERS)
+def compare_with_peers(
+    rows: DataFrame, mart: DataFrame, limit: Column, *keep: str, row_bound: int
+) -> DataFrame:
+    """The answer to a peers read for each of up to `row_bound` mart rows, after their columns `keep`."""
+    answered = with_peers(rows, mart, PEER_COLUMNS, limit, MAX_PEERS, row_bound)
     return answered.select(*keep, "ccn", BOARDING, *PERCENTILES, "state_peers", "volume_peers")
 
 
 def answer_peer_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
     """One row per valid peers request for a known hospital."""
     asked = well_formed(requests, "peers").select("request_id", "ccn", "row_limit")
-    limit = F.coalesce("row_limit", F.lit(DEFAULT_PEERS))
-    return compare_with_peers(join_null_safe(asked, mart, ["ccn"]), mart, limit, "request_id")
+    limit, row_bound = F.coalesce("row_limit", F.lit(DEFAULT_PEERS)), requests.count()
+    found = salted_join(asked, mart, ["ccn"], row_bound=row_bound)
+    return compare_with_peers(found, mart, limit, "request_id", row_bound=row_bound)
 
 
 def peer_table(mart: DataFrame, limit: int = DEFAULT_PEERS) -> DataFrame:
     """Both peer lists of every hospital, with one row per peer."""
     fields = ("ccn", BOARDING, TOTAL_SCORE)
-    mart = materialize(mart.select(*fields, *PEER_GROUPS.values()))
+    mart, count = materialize_counted(mart.select(*fields, *PEER_GROUPS.values()))
     lists = {kind: f"{kind}_peers" for kind in PEER_GROUPS}
     return (
-        with_peers(mart, mart, fields, F.lit(limit), limit)
+        with_peers(mart, mart, fields, F.lit(limit), limit, count)
         .select("ccn", labelled_values(lists, "peer_group", "peers"))
         .select("ccn", "peer_group", F.posexplode("peers").alias("index", "peer"))
         .select(

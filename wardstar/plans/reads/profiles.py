@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import plain_decimal
-from wardstar.operators.relational import join_null_safe, union_all
+from wardstar.operators.relational import union_all
 from wardstar.operators.skew import salted_join
 from wardstar.plans.reads.requests import well_formed
 from wardstar.plans.warehouse import facts
@@ -76,7 +76,7 @@ def answer_profile_requests(requests: DataFrame, mart: DataFrame, values: DataFr
         own_values = values.join(F.broadcast(keys), "hospital_key", "left_semi")
     else:
         own_values = salted_join(values, keys, ["hospital_key"], "left_semi")
-    return join_null_safe(asked, nest_profiles(wanted, own_values), ["ccn"])
+    return salted_join(asked, nest_profiles(wanted, own_values), ["ccn"], row_bound=requests.count())
 
 
 def star_values(star: StarSchema) -> DataFrame:

@@ -6,7 +6,7 @@ Request values are only ever compared with columns. None becomes part of a query
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.relational import join_null_safe
+from wardstar.operators.skew import salted_join
 from wardstar.plans.warehouse.star import StarSchema
 from wardstar.sources.scratch import output_folder
 from wardstar.sources.tables import read_table, write_table
@@ -87,7 +87,8 @@ def request_statuses(requests: DataFrame, hospitals: DataFrame) -> DataFrame:
     checked = requests.withColumn("request_status", parameter_status())
     names_hospital = (F.col("request_status") == OK) & (F.col("endpoint") != "list")
     known = hospitals.select("ccn", F.lit(OK).alias("outcome"))
-    looked_up = join_null_safe(checked.where(names_hospital), known, ["ccn"], "left").select(
+    naming = checked.where(names_hospital)
+    looked_up = salted_join(naming, known, ["ccn"], "left", row_bound=requests.count()).select(
         *requests.columns, F.coalesce("outcome", F.lit("not_found")).alias("request_status")
     )
     return looked_up.unionByName(checked.where(~names_hospital))

@@ -113,4 +113,4 @@ def get_profile(star: StarSchema, ccn: str) -> Row | None:
 def get_peers(mart: DataFrame, ccn: str, limit: int = requests.DEFAULT_PEERS) -> Row | None:
     """A hospital's boarding percentiles and both its peer lists; None for an unknown id."""
     _check_limit(limit, requests.MAX_PEERS)
-    return peers.compare_with_peers(mart.where(F.col("ccn") == ccn), mart, F.lit(limit)).first()
+    return peers.compare_with_peers(mart.where(F.col("ccn") == ccn), mart, F.lit(limit), row_bound=1).first()
