@@ -1,11 +1,13 @@
 """The shapes of plans that decide whether a job still works on very large tables."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import CROWDED, new_session, plan_of
+from wardstar.operators import neighbors
 from wardstar.operators.ranks import with_percent_ranks
 from wardstar.operators.relational import join_null_safe, lacking_key
 from wardstar.operators.skew import MAX_GROUP_ROWS_SETTING, many_to_many_join, salted_join
@@ -132,6 +134,17 @@ def test_one_row_that_meets_a_whole_group_does_so_in_many_tasks(unaided):
     assert max(loads) < 6_000
 
 
+def test_an_outlier_draws_only_the_near_edge_of_its_group_onto_its_grid(spark, monkeypatch):
+    joined = Mock(wraps=many_to_many_join)
+    monkeypatch.setattr(neighbors, "many_to_many_join", joined)
+    points = spark.range(901).selectExpr(
+        "id", "'low' AS volume", "IF(id = 900, 1e6, id % 30) AS x", "double(id DIV 30) AS y"
+    )
+    found = neighbors.nearest_neighbors(points, "id", "volume", ["x", "y"], 2)
+    assert [row.neighbor_id for row in found.where("id = 900").collect()] == [899, 869]
+    assert joined.call_args.args[1].where("width > 1e6").count() < 200
+
+
 def test_the_pairs_of_a_hospital_that_is_hot_in_both_feeds_are_spread(unaided):
     lines = unaided.range(600).selectExpr(
         "id % 2 = 0 AS is_score",

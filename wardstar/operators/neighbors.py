@@ -4,7 +4,8 @@
 2. Sites are sorted along a Z-order curve. Whatever sites happen to be adjacent there give an upper
    bound on the distance to the k-th nearest.
 3. Each site searches that radius on a grid whose cells are about twice as wide: fine where points
-   are dense, coarse where they are sparse. A poor bound costs time, never a neighbor.
+   are dense, coarse where they are sparse. A poor bound costs time, never a neighbor. A grid holds
+   only the sites within the box that its searches span.
 """
 
 import math
@@ -13,10 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.functions.logic import all_of
 from wardstar.operators.ordered import cut_into_ranges
-from wardstar.operators.relational import join_null_safe, top_per_group
-from wardstar.operators.skew import many_to_many_join
-from wardstar.sources.scratch import materialize, materialize_observed
+from wardstar.operators.relational import top_per_group
+from wardstar.operators.skew import many_to_many_join, salted_join
+from wardstar.sources.scratch import materialize, materialize_counted, materialize_observed
 
 # How many sites on each side along the curve are looked at, per neighbor sought.
 _CURVE_REACH = 2
@@ -37,19 +39,19 @@ def nearest_neighbors(
     up to five coordinates; neither they nor the group may be null.
     """
     axes = len(coordinates)
-    points = materialize(
+    points, count = materialize_counted(
         rows.select(id_column, F.col(group).alias("group"), F.array(*coordinates).alias("point"))
     )
     site = ["group", "point"]
     sites = top_per_group(points, site, [id_column], k + 1, "rank")
     sites = sites.groupBy(*site).agg(F.collect_list(id_column).alias("ids"))
-    candidates = _within_radius(materialize(_with_radius(sites, axes, k)), axes)
+    candidates = _within_radius(materialize(_with_radius(sites, axes, k)), axes, count)
 
     order = ["distance", "neighbor_id"]
     closest = top_per_group(candidates, site, order, k + 1, "rank")
     closest = closest.groupBy(*site).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("near"))
     others = F.slice(F.filter("near", lambda near: near["neighbor_id"] != F.col(id_column)), 1, k)
-    ranked = join_null_safe(points, closest, site).select(id_column, F.posexplode(others))
+    ranked = salted_join(points, closest, site, row_bound=count).select(id_column, F.posexplode(others))
     return ranked.select(
         id_column, (F.col("pos") + 1).alias("neighbor_rank"), "col.neighbor_id", "col.distance"
     )
@@ -96,16 +98,14 @@ def _z_order(point: Column, axes: int, low: float, high: float) -> Column:
     return sum(map(spread_bits, range(axes)))
 
 
-def _within_radius(sites: DataFrame, axes: int) -> DataFrame:
+def _within_radius(sites: DataFrame, axes: int, row_bound: int) -> DataFrame:
     """Pair each site with the ids of all sites in its radius, its own included."""
     point, radius, width = F.col("point"), F.col("radius"), F.col("width")
     fitting = F.coalesce(F.pow(2, F.ceil(F.log2(radius)) + 1), F.lit(math.inf))
     searches = sites.select("group", "point", "radius", fitting.alias("width"))
-    grids = searches.groupBy("group").agg(F.collect_set("width").alias("widths"))
-    placed = join_null_safe(sites, grids, ["group"]).withColumn("width", F.explode("widths"))
 
     cell = [f"cell_{axis}" for axis in range(axes)]
-    placed = placed.select(
+    placed = _on_grids(sites, searches, axes, row_bound).select(
         "group",
         "width",
         *[F.floor(point[axis] / width).alias(name) for axis, name in enumerate(cell)],
@@ -123,3 +123,16 @@ def _within_radius(sites: DataFrame, axes: int) -> DataFrame:
     return pairs.where(distance <= F.coalesce(radius, F.lit(math.inf))).select(
         "group", "point", distance.alias("distance"), F.explode("ids").alias("neighbor_id")
     )
+
+
+def _on_grids(sites: DataFrame, searches: DataFrame, axes: int, row_bound: int) -> DataFrame:
+    """Each site once for every `width` whose searches, taken together, span a box around it."""
+    point, reach = F.col("point"), F.when(F.col("width") < math.inf, F.col("radius")).otherwise(math.inf)
+    boxes = searches.groupBy("group", "width").agg(
+        F.array(*[F.min(point[axis] - reach) for axis in range(axes)]).alias("low"),
+        F.array(*[F.max(point[axis] + reach) for axis in range(axes)]).alias("high"),
+    )
+    grids = boxes.groupBy("group").agg(F.collect_list(F.struct("width", "low", "high")).alias("grids"))
+    inside = all_of(point[axis].between(F.col("low")[axis], F.col("high")[axis]) for axis in range(axes))
+    offered = salted_join(sites, grids, ["group"], row_bound=row_bound)
+    return offered.select(*sites.columns, F.inline("grids")).where(inside)
