@@ -75,15 +75,14 @@ def readings_behind(ed_readings: DataFrame, columns: Collection[str]) -> DataFra
 
 
 def summarize_readings(ed_readings: DataFrame) -> DataFrame:
-    """One row per hospital with the greatest value of each emergency measure over all windows."""
-    values = ed_readings.select(
-        F.col("facility_id").alias("ccn"), "measure_id", "score_raw", reported_value().alias("value")
-    )
-
-    def greatest(measure_id: str, column: str) -> Column:
-        return F.max(F.when(F.col("measure_id") == measure_id, F.col(column)))
-
-    return values.groupBy("ccn").agg(
-        greatest(VOLUME_MEASURE, "score_raw").alias(VOLUME),
-        *[greatest(measure_id, "value").alias(name) for measure_id, name in MEASURE_COLUMNS.items()],
+    """One row per hospital with the greatest value of each emergency measure over all windows.
+
+    A maximum of texts makes Spark sort its whole input, so the volume class is aggregated apart.
+    """
+    ccn, measure = F.col("facility_id").alias("ccn"), F.col("measure_id")
+    values = ed_readings.select(ccn, measure, reported_value().alias("value"))
+    numbers = values.groupBy("ccn").agg(
+        *[F.max(F.when(measure == key, F.col("value"))).alias(name) for key, name in MEASURE_COLUMNS.items()]
     )
+    volumes = ed_readings.where(measure == VOLUME_MEASURE).groupBy(ccn).agg(F.max("score_raw").alias(VOLUME))
+    return numbers.join(volumes, "ccn", "left").select("ccn", VOLUME, *MEASURE_COLUMNS.values())

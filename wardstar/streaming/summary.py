@@ -12,7 +12,7 @@ from wardstar.operators.relational import latest_per_key
 from wardstar.plans.intake.extracts import emergency_lines
 from wardstar.plans.intake.standardize import reading_lines
 from wardstar.plans.warehouse.staging import SUMMARY_INPUTS, summarize_readings
-from wardstar.sources.scratch import output_folder
+from wardstar.sources.scratch import output_folder, persisted
 from wardstar.streaming.feeds import catch_up, read_feed
 from wardstar.streaming.history import History
 from wardstar.streaming.intake import READING_FEED
@@ -31,7 +31,8 @@ def stream_ed_summary(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         earlier, new = seen.add(batch, batch_id)
-        summaries.write(summarize_readings(standing(new.unionByName(earlier))), batch_id)
+        with persisted(standing(new.unionByName(earlier))) as readings:
+            summaries.write(summarize_readings(readings), batch_id)
 
     catch_up(lines, store_batch, output_dir, "stream_ed_summary")
     return summaries.read()
