@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 from wardstar.llm.corpus import RANK_FILE
-from wardstar.llm.vocabulary import BYTE_LEVEL_PATTERN, read_rank_file, tokenizer_file
+from wardstar.llm.splitting import BYTE_LEVEL_PATTERN
+from wardstar.llm.vocabulary import read_rank_file, tokenizer_file
 from wardstar.sources.tables import table_path
 
 SCHEMAS = {

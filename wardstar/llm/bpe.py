@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from wardstar.functions import ColumnOrName
 from wardstar.llm.arrays import map_texts
 from wardstar.llm.rank_queue import RankQueue
-from wardstar.llm.vocabulary import BYTE_TOKENS, Vocabulary, split_into_pieces
+from wardstar.llm.splitting import split_into_pieces
+from wardstar.llm.vocabulary import BYTE_TOKENS, Vocabulary
 
 
 def encode(text: ColumnOrName, vocabulary: Vocabulary, *, verify: bool = False) -> Column:
@@ -91,10 +92,9 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
-        pieces, series = split_into_pieces(self.pattern, texts)
-        in_order = self._encode_pieces(pa.array(pieces, pa.binary())).take(np.concatenate(series))
-        text_offsets = in_order.offsets.take(np.cumsum([0, *map(len, series)]))
-        return pa.ListArray.from_arrays(text_offsets, in_order.values)
+        pieces = split_into_pieces(self.pattern, texts)
+        in_order = self._encode_pieces(pieces.distinct).take(pieces.numbers)
+        return pa.ListArray.from_arrays(in_order.offsets.take(pieces.offsets), in_order.values)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         whole = pc.index_in(pieces, self._whole_pieces)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from wardstar.errors import ConfigError
 from wardstar.functions import ColumnOrName, as_column
 from wardstar.llm.arrays import list_array, map_texts
-from wardstar.llm.vocabulary import BYTE_LEVEL_PATTERN, BYTE_TOKENS, Vocabulary, pre_tokens, split_into_pieces
+from wardstar.llm.splitting import BYTE_LEVEL_PATTERN, pre_tokens, split_into_pieces
+from wardstar.llm.vocabulary import BYTE_TOKENS, Vocabulary
 
 # The only pre-tokens with a prefix that the pattern cuts in two.
 _LONG_CONTRACTIONS = frozenset({b"'re", b"'ve", b"'ll"})
@@ -98,11 +99,10 @@ class PrefixCounter:
         self._fits.clear()
         # Ordinary stretches and special strings alternate in each text's parts.
         parted = [self._specials.split(text) for text in texts]
-        ordinary = (part for parts in parted for part in parts[::2])
-        pieces, series = split_into_pieces(BYTE_LEVEL_PATTERN, ordinary)
-        order = pc.sort_indices(pa.array(pieces, pa.binary())).to_numpy()
-        steps, places = self._count_steps([pieces[number] for number in order.tolist()]), np.argsort(order)
-        stretches = (steps.take(places[numbers]) for numbers in series)
+        pieces = split_into_pieces(BYTE_LEVEL_PATTERN, [part for parts in parted for part in parts[::2]])
+        order = pc.sort_indices(pieces.distinct).to_numpy()
+        steps, places = self._count_steps(pieces.distinct.take(order).to_pylist()), np.argsort(order)
+        stretches = (steps.take(places[pieces.numbers[start:end]]) for start, end in pairwise(pieces.offsets))
         return list_array([self._count_text(parts, stretches) for parts in parted])
 
     def _can_meet(self, left: int, right: int) -> bool:

@@ -1,40 +1,15 @@
-"""Byte-level BPE vocabularies, read from rank files and tokenizer files, and their pre-tokens."""
+"""Byte-level BPE vocabularies, read from rank files and tokenizer files."""
 
 import base64
 import json
 import os
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache
-from itertools import count
 from pathlib import Path
 
-import numpy as np
-import regex
-
 from wardstar.errors import ConfigError, MissingInputError
-
-# The pattern by which byte-level tokenizers cut a text into pre-tokens.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The letters and numbers that Unicode added after version 16, where the tokenizer libraries' tables end.
-_NEWER_CHARACTERS = (
-    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
-    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee"
-    "\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f"
-    "\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6"
-    "\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2"
-    "\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
-    "\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
-    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
-    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
-    "\U000323b0-\U00033479\U0003d000-\U0003fc3f"
-)
-
-# One wide range goes first, since it rules out most characters far faster than the list does.
-_NEWER_CHARACTER = re.compile(f"[{_NEWER_CHARACTERS[0]}-{_NEWER_CHARACTERS[-1]}](?<=[{_NEWER_CHARACTERS}])")
+from wardstar.llm.splitting import BYTE_LEVEL_PATTERN
 
 BYTE_TOKENS = 256
 
@@ -107,21 +82,6 @@ def read_tokenizer_json(path: str) -> Vocabulary:
     return Vocabulary(tokens, merges, specials=specials, whole_pieces=model.get("ignore_merges", False))
 
 
-def pre_tokens(pattern: "regex.Pattern[str]", text: str) -> list[str]:
-    """The pattern's matches as the tokenizer libraries find them, to which newer characters are symbols."""
-    masked, newer = _NEWER_CHARACTER.subn("\N{REPLACEMENT CHARACTER}", text)
-    if not newer:
-        return pattern.findall(text, concurrent=False)
-    return [text[match.start() : match.end()] for match in pattern.finditer(masked, concurrent=False)]
-
-
-def split_into_pieces(pattern: str, texts: Iterable[str]) -> tuple[list[bytes], list[np.ndarray]]:
-    """The distinct pre-tokens of some texts, and each text as a series of positions in that list."""
-    compiled, numbers = regex.compile(pattern), defaultdict(count().__next__)
-    series = [np.fromiter(map(numbers.__getitem__, pre_tokens(compiled, text)), np.int32) for text in texts]
-    return [piece.encode() for piece in numbers], series
-
-
 def _read(path: str) -> bytes:
     if not Path(path).is_file():
         raise MissingInputError(f"input not found: {path}")
