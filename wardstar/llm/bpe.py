@@ -17,7 +17,7 @@ from wardstar.functions import ColumnOrName
 from wardstar.llm.arrays import map_texts
 from wardstar.llm.rank_queue import RankQueue
 from wardstar.llm.splitting import split_into_pieces
-from wardstar.llm.vocabulary import BYTE_TOKENS, Vocabulary
+from wardstar.llm.vocabulary import MergeTable, Vocabulary
 
 
 def encode(text: ColumnOrName, vocabulary: Vocabulary, *, verify: bool = False) -> Column:
@@ -68,31 +68,15 @@ def _decode(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
 
 
 class Encoder:
-    """A vocabulary's merges as sorted arrays, in which many pairs are looked up at once."""
+    """Encodes runs of texts with one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.pattern = vocabulary.pattern
-        # One past the last id: it marks a cell without a token, and a pair without a merge.
-        self.nothing = len(vocabulary.tokens)
+        self._pattern, self._table = vocabulary.pattern, MergeTable(vocabulary)
         self._whole_pieces = pa.array(vocabulary.tokens if vocabulary.whole_pieces else (), pa.binary())
-        self._byte_ids = np.argsort([token[0] for token in vocabulary.tokens[:BYTE_TOKENS]]).astype(np.int32)
-        merges = {**vocabulary.merges, (self.nothing, self.nothing): self.nothing}
-        keys = self._keys(*np.array(list(merges)).T)
-        order = np.argsort(keys)
-        self._pairs, self._ranks = keys[order], np.array(list(merges.values()), np.int32)[order]
-
-    def _keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.astype(np.int64) * (self.nothing + 1) + right
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair's merge, or `nothing`."""
-        keys = self._keys(left, right)
-        found = np.searchsorted(self._pairs, keys)
-        return np.where(self._pairs[found] == keys, self._ranks[found], self.nothing)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
-        pieces = split_into_pieces(self.pattern, texts)
+        pieces = split_into_pieces(self._pattern, texts)
         in_order = self._encode_pieces(pieces.distinct).take(pieces.numbers)
         return pa.ListArray.from_arrays(in_order.offsets.take(pieces.offsets), in_order.values)
 
@@ -103,25 +87,25 @@ class Encoder:
         gaps = np.r_[0, np.cumsum(pc.binary_length(cells).to_numpy() + 1)]
         filled = np.ones(gaps[-1] + 1, bool)
         filled[gaps] = False
-        tokens = np.full(len(filled), self.nothing, np.int32)
-        tokens[filled] = self._byte_ids[np.frombuffer(b"".join(np.asarray(cells)), np.uint8)]
+        tokens = np.full(len(filled), self._table.nothing, np.int32)
+        tokens[filled] = self._table.byte_ids[np.frombuffer(b"".join(np.asarray(cells)), np.uint8)]
         tokens[gaps[:-1][np.asarray(whole.is_valid())] + 1] = whole.drop_null()
 
-        _LinkedTokens(self, tokens).merge_all()
-        left = np.flatnonzero(tokens != self.nothing)
+        _LinkedTokens(self._table, tokens).merge_all()
+        left = np.flatnonzero(tokens != self._table.nothing)
         return pa.ListArray.from_arrays(np.searchsorted(left, gaps), tokens[left])
 
 
 class _LinkedTokens:
     """Cells of tokens in a doubly linked list. An empty cell before and after a pre-token stops merges."""
 
-    def __init__(self, encoder: Encoder, tokens: np.ndarray):
-        self.encoder, self.tokens = encoder, tokens
+    def __init__(self, table: MergeTable, tokens: np.ndarray):
+        self.table, self.tokens = table, tokens
         cells = np.arange(len(tokens), dtype=np.int32)
         self.previous, self.next = cells - 1, cells + 1
         # The rank of the pair that begins at each cell; queue entries that disagree with it are stale.
-        self.pair_ranks = encoder.ranks(tokens[:-1], tokens[1:])
-        self.queue = RankQueue(encoder.nothing)
+        self.pair_ranks = table.ranks(tokens[:-1], tokens[1:])
+        self.queue = RankQueue(table.nothing)
         self.queue.push(self.pair_ranks, cells[:-1])
 
     def merge_all(self) -> None:
@@ -140,8 +124,8 @@ class _LinkedTokens:
         left_tokens, merged = self.tokens[left], np.full(len(at), rank)
         follows = np.flatnonzero(left[1:] == absorbed[:-1])
         left[follows + 1], left_tokens[follows + 1] = at[follows], rank
-        before = self.encoder.ranks(left_tokens, merged)
-        after = self.encoder.ranks(merged, self.tokens[right])
+        before = self.table.ranks(left_tokens, merged)
+        after = self.table.ranks(merged, self.tokens[right])
 
         # In an untrained vocabulary a merge may make a pair of lower rank, which goes before the rest.
         urgent = np.flatnonzero(np.minimum(before, after) < rank)
@@ -152,7 +136,7 @@ class _LinkedTokens:
             self.queue.push(self.pair_ranks[waiting], waiting)
 
         self.tokens[at] = rank
-        self.tokens[absorbed] = self.pair_ranks[absorbed] = self.encoder.nothing
+        self.tokens[absorbed] = self.pair_ranks[absorbed] = self.table.nothing
         self.next[at], self.previous[right] = right, at
         self.pair_ranks[at] = after
         self.pair_ranks[left] = before

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 
+import numpy as np
+
 from wardstar.errors import ConfigError, MissingInputError
 from wardstar.llm.splitting import BYTE_LEVEL_PATTERN
 
@@ -31,6 +33,28 @@ class Vocabulary:
     whole_pieces: bool = False
 
 
+class MergeTable:
+    """A vocabulary's merges as sorted arrays, in which many pairs are looked up at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        # One past the last id: it marks a place without a token, and a pair without a merge.
+        self.nothing = len(vocabulary.tokens)
+        self.byte_ids = np.argsort([token[0] for token in vocabulary.tokens[:BYTE_TOKENS]]).astype(np.int32)
+        merges = {**vocabulary.merges, (self.nothing, self.nothing): self.nothing}
+        keys = self._keys(*np.array(list(merges)).T)
+        order = np.argsort(keys)
+        self._pairs, self._ranks = keys[order], np.array(list(merges.values()), np.int32)[order]
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or `nothing`."""
+        keys = self._keys(left, right)
+        found = self._pairs.searchsorted(keys)
+        return np.where(self._pairs[found] == keys, self._ranks[found], self.nothing)
+
+    def _keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left.astype(np.int64) * (self.nothing + 1) + right
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a file in `folder`, by default the one that the variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
