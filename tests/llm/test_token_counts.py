@@ -1,6 +1,7 @@
 """Token counts of prefixes, against encoding each prefix anew with the tokenizers library."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -8,12 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.support import cluttered
+from tests.llm.support import SYLLABLES, cluttered, library_encoding, prose
 from tests.support import frame
 from wardstar.errors import ConfigError
 from wardstar.llm import token_counts
-from wardstar.llm.corpus import TOKENIZER_JSON
-from wardstar.llm.vocabulary import from_ranks, read_tokenizer_json, tokenizer_file
+from wardstar.llm.corpus import RANK_FILE, TOKENIZER_JSON
+from wardstar.llm.vocabulary import from_ranks, read_rank_file, read_tokenizer_json, tokenizer_file
 
 FRAGMENTS = [*"aes '\n\t!1-é日😀 ", "  ", "re", "ll", "'ve", "00", "the", "<|endoftext|>", "<|", "|>"]
 
@@ -48,6 +49,28 @@ def test_characters_newer_than_the_library_count_as_symbols(counter, count, newc
     assert counter.count_prefixes([text]).to_pylist() == [wanted]
 
 
+@pytest.mark.parametrize("alphabet", ["aes", "-=.", "01", "éè日", "tinr"])
+def test_many_pre_tokens_advance_together_to_the_same_counts(counter, count, alphabet):
+    rng = random.Random(alphabet)
+    texts = ["".join(letters) for letters in product(alphabet, repeat=5)]
+    texts += [" " + "".join(rng.choices(alphabet, k=rng.randint(1, 30))) for _ in range(400)]
+    texts += [alphabet[0] * run + alphabet[1] * (40 - run) for run in range(40)]
+    wanted = [[count(text[:end]) for end in range(len(text) + 1)] for text in texts]
+    assert counter.count_prefixes(texts).to_pylist() == wanted
+
+
+@pytest.mark.parametrize("name", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
+def test_every_token_of_a_rank_file_is_counted_as_the_library_does(name):
+    vocabulary, rng = read_rank_file(tokenizer_file(name)), random.Random(0)
+    tokens = [token.decode(errors="ignore") for token in vocabulary.tokens]
+    rng.shuffle(tokens)
+    texts = ["".join(tokens[start : start + 20]) for start in range(0, len(tokens), 20)]
+    texts += [prose(rng, 2_000, lang) for lang in SYLLABLES]
+    found = token_counts.prefix_counter(vocabulary).count_prefixes(texts).to_pylist()
+    library = library_encoding(name)
+    assert [counts[-1] for counts in found] == [len(library.encode_ordinary(text)) for text in texts]
+
+
 def test_very_long_pre_tokens(counter, count):
     texts = ["-" * 50_000, "".join(random.Random(0).choices("aeinrst", k=50_000))]
     for text, counts in zip(texts, counter.count_prefixes(texts).to_pylist(), strict=True):

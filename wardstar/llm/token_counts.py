@@ -1,17 +1,13 @@
 """Exact token counts of every prefix of a text, by dynamic programming.
 
-In a BPE encoding, any two neighboring tokens would also stay apart if they were encoded alone, and
-no other series of tokens with the same bytes has that property (Berglund and van der Merwe,
-"Formalizing BPE Tokenization", 2023). So of the tokens that end at a position, exactly one fits
-behind the last token of the prefix before it, and the count is that prefix's count plus one.
+Each distinct pre-token of a run of texts gets the counts of its own prefixes from `PrefixTables`.
+A text's counts are their running sum, corrected where a cut text is split otherwise than the whole.
 
 A longer prefix may have fewer tokens than a shorter one. Neither cutting a list of ids nor a binary
 search therefore finds the longest prefix within a budget; the stored counts do.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -24,14 +20,12 @@ from pyspark.sql import functions as F
 from wardstar.errors import ConfigError
 from wardstar.functions import ColumnOrName, as_column
 from wardstar.llm.arrays import list_array, map_texts
-from wardstar.llm.splitting import BYTE_LEVEL_PATTERN, pre_tokens, split_into_pieces
-from wardstar.llm.vocabulary import BYTE_TOKENS, Vocabulary
+from wardstar.llm.prefix_tables import PrefixTables
+from wardstar.llm.splitting import BYTE_LEVEL_PATTERN, begins_character, pre_tokens, split_into_pieces
+from wardstar.llm.vocabulary import Vocabulary
 
 # The only pre-tokens with a prefix that the pattern cuts in two.
-_LONG_CONTRACTIONS = frozenset({b"'re", b"'ve", b"'ll"})
-
-# Sorted pre-tokens take over up to this many bytes of their predecessor's table.
-_SHARED_BYTES = 64
+_LONG_CONTRACTIONS = pa.array([b"'re", b"'ve", b"'ll"])
 
 
 def prefix_token_counts(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -66,92 +60,39 @@ def truncate(text: ColumnOrName, counts: ColumnOrName, budget: Column | int) ->
 
 def prefix_counter(vocabulary: Vocabulary) -> "PrefixCounter":
     """Prepare a vocabulary for counting, if it is one for which the counts are exact."""
-    counter = PrefixCounter(vocabulary)
-    if vocabulary.pattern != BYTE_LEVEL_PATTERN or not counter.explains(vocabulary):
+    tables = PrefixTables(vocabulary)
+    if vocabulary.pattern != BYTE_LEVEL_PATTERN or not tables.explains(vocabulary):
         raise ConfigError("prefix counts need the byte-level pattern and merges in the order of training")
-    return counter
+    return PrefixCounter(tables, vocabulary.specials)
 
 
 class PrefixCounter:
-    """The tokens that merging can make, each with the one pair from which it is really made."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._ids = {token: number for number, token in enumerate(vocabulary.tokens[:BYTE_TOKENS])}
-        self._merges: dict[tuple[int, int], int] = {}
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._fits: defaultdict[int, dict[int, bool]] = defaultdict(dict)
-        for pair, token in sorted(vocabulary.merges.items(), key=lambda merge: merge[1]):
-            if self._can_meet(*pair):
-                self._merges[pair], self._parts[token] = token, pair
-                self._ids[vocabulary.tokens[token]] = token
-        specials = sorted(vocabulary.specials, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
-        self._pattern, self._blanks = regex.compile(BYTE_LEVEL_PATTERN), regex.compile(r"\s\s+")
+    """Counts the prefixes of whole texts, in which each of the `specials` is one token."""
 
-    def explains(self, vocabulary: Vocabulary) -> bool:
-        """Whether the vocabulary has no way to make a token but from parts of lower rank."""
-        if vocabulary.whole_pieces:
-            return all(token in self._ids for token in vocabulary.tokens if token)
-        return not any(self._can_meet(*pair) for pair in vocabulary.merges)
+    def __init__(self, tables: PrefixTables, specials: Iterable[str]):
+        self._tables = tables
+        longest_first = sorted(specials, key=len, reverse=True)
+        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._pattern, self._blanks = regex.compile(BYTE_LEVEL_PATTERN), regex.compile(r"\s\s+")
 
     def count_prefixes(self, texts: list[str]) -> pa.ListArray:
         """For each text, the counts of its prefixes of 0, 1, 2 and more characters."""
-        self._fits.clear()
         # Ordinary stretches and special strings alternate in each text's parts.
         parted = [self._specials.split(text) for text in texts]
         pieces = split_into_pieces(BYTE_LEVEL_PATTERN, [part for parts in parted for part in parts[::2]])
         order = pc.sort_indices(pieces.distinct).to_numpy()
-        steps, places = self._count_steps(pieces.distinct.take(order).to_pylist()), np.argsort(order)
+        steps, places = self._count_steps(pieces.distinct.take(order)), np.argsort(order)
         stretches = (steps.take(places[pieces.numbers[start:end]]) for start, end in pairwise(pieces.offsets))
         return list_array([self._count_text(parts, stretches) for parts in parted])
 
-    def _can_meet(self, left: int, right: int) -> bool:
-        made = all(token < BYTE_TOKENS or token in self._parts for token in (left, right))
-        return made and self._stay_apart(left, right)
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges at the seam, latest first, and see if one across it would have come sooner."""
-        deadline = math.inf
-        while self._merges.get((left, right), math.inf) >= deadline:
-            if max(left, right) < BYTE_TOKENS:
-                return True
-            if left > right:
-                deadline, left = left, self._parts[left][1]
-            else:
-                deadline, right = right + 1, self._parts[right][0]
-        return False
-
-    def _extend(self, piece: bytes, last: list[int], counts: list[int]) -> None:
-        """Fill up the tables of the last token and the count of each of a pre-token's byte prefixes."""
-        find, fits = self._ids.get, self._fits
-        for end in range(len(last), len(piece) + 1):
-            for start in range(end - 1, -1, -1):
-                token = find(piece[start:end])
-                if token is None or not start:
-                    continue
-                known = fits[last[start]]
-                if token not in known:
-                    known[token] = self._stay_apart(last[start], token)
-                if known[token]:
-                    break
-            last.append(token)
-            counts.append(counts[start] + 1)
-
-    def _count_steps(self, pieces: list[bytes]) -> pa.ListArray:
+    def _count_steps(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """For sorted pre-tokens, by how much each of their characters changes the count."""
-        by_byte, last, counts, previous = [], [0], [0], b""
-        for piece in pieces:
-            while not piece.startswith(previous):
-                previous = previous[:-1]
-            del last[len(previous) + 1 :], counts[len(previous) + 1 :]
-            self._extend(piece, last, counts)
-            by_byte += (1, 2, counts[3]) if piece in _LONG_CONTRACTIONS else counts[1:]
-            previous = piece[:_SHARED_BYTES]
-
-        # A character ends before every byte that is not a UTF-8 continuation byte.
-        ends = np.flatnonzero(np.frombuffer(b"".join([*pieces, b" "]), np.uint8)[1:] & 0xC0 != 0x80)
-        offsets = np.searchsorted(ends, np.cumsum([0, *map(len, pieces)]))
-        by_character = np.array(by_byte, np.int32)[ends]
+        joined, sizes = b"".join(np.asarray(pieces)), pc.binary_length(pieces).to_numpy()
+        by_byte, starts = self._tables.count_prefixes(joined, sizes), np.r_[0, np.cumsum(sizes)]
+        by_byte[starts[np.flatnonzero(pc.is_in(pieces, _LONG_CONTRACTIONS))] + 1] = 2
+
+        ends = np.flatnonzero(begins_character(np.frombuffer(joined + b" ", np.uint8)[1:]))
+        offsets, by_character = np.searchsorted(ends, starts), by_byte[ends]
         steps = np.diff(by_character, prepend=np.int32(0))
         steps[offsets[:-1]] = by_character[offsets[:-1]]
         return pa.ListArray.from_arrays(offsets, steps)
@@ -176,9 +117,4 @@ class PrefixCounter:
         return np.concatenate(runs)
 
     def _count_tail(self, tail: str) -> int:
-        total = 0
-        for piece in pre_tokens(self._pattern, tail):
-            counts = [0]
-            self._extend(piece.encode(), [0], counts)
-            total += counts[-1]
-        return total
+        return sum(self._tables.count(piece.encode()) for piece in pre_tokens(self._pattern, tail))
