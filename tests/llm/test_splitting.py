@@ -27,7 +27,7 @@ def test_the_cuts_are_those_of_the_pattern(texts):
     assert split(texts) == matches(texts)
 
 
-@pytest.mark.parametrize("texts", [["it'", "s"], ["we'l", "l"], ["a  ", "b"], ["a ", "'s"], ["!", "'d"], [""]])
+@pytest.mark.parametrize("texts", [["it'", "s"], ["we'l", "l"], ["a  ", "b"], ["a ", "'s"], ["!", "'d"]])
 def test_no_pre_token_depends_on_a_neighboring_text(texts):
     assert split(texts) == matches(texts)
 

@@ -77,6 +77,19 @@ def test_odd_texts(spark, chain):
     assert (found[3:, 2] > 0.5).tolist() == [False, True, True, True]
 
 
+def test_harmless_text_does_not_hide_an_abusive_passage(spark, chain):
+    clean, abuse = prose(random.Random(4), 30_000).split(), ["blorg", "fyzzle", "zaxxon"]
+    # At the start, across the borders of passages, and at the very end.
+    texts = [" ".join(clean[:place] + abuse + clean[place:]) for place in (0, 99, 14_999, 15_098, 30_000)]
+    found = predict(spark, chain, [*texts, " ".join(clean), "ka ki"]) > 0.5
+    assert found.tolist() == [[True, False, True]] * 5 + [[False] * 3] * 2
+
+
+def test_a_text_is_judged_alike_in_any_company(chain):
+    texts = [text for text, _ in examples(5, 40)] + ["", "splat " * 201, "ka " * 100, "ka " * 101]
+    assert chain.predict(texts).to_pylist() == [pytest.approx(chain.predict([t])[0].as_py()) for t in texts]
+
+
 @pytest.mark.parametrize("cases", [[], [("harmless words", [0, 0, 0])]])
 def test_without_a_toxic_example_nothing_is_toxic(spark, cases):
     assert predict(spark, train(spark, cases), ["blorg", "long " * 5_000]).max() <= 0.5

@@ -4,6 +4,8 @@ Each category has a logistic model, which sees a text's terms and the probabilit
 categories. It is trained on out-of-fold probabilities: those of models that neither chose their
 terms nor fitted their weights on the row in question. So it trusts its predecessors only as far
 as they can be trusted on new text.
+
+A text is judged both whole and passage by passage, so that no amount of harmless text hides abuse.
 """
 
 from collections.abc import Sequence
@@ -34,6 +36,9 @@ _STEM_LENGTHS = (4, 6)
 # Counts in texts with more words are damped, since a long text holds any word by chance.
 _PLAIN_WORDS = 200
 
+# A passage has that many words too, and overlaps the next one by half.
+_PASSAGE_STEP = _PLAIN_WORDS // 2
+
 # A term must occur in a category this many standard deviations more often than chance would have it.
 _MIN_EVIDENCE = 2.5
 
@@ -50,6 +55,35 @@ class _Fit(NamedTuple):
     held_out: int
 
 
+class _Hits(NamedTuple):
+    """Each occurrence of a known term: its text's row, its word's place in that text, and its column.
+
+    `words` has the length of each text.
+    """
+
+    rows: np.ndarray
+    places: np.ndarray
+    columns: np.ndarray
+    words: np.ndarray
+
+    def values(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, columns and values of the terms' damped counts."""
+        cells, counts = np.unique(self.rows.astype(np.int64) << 32 | self.columns, return_counts=True)
+        rows, columns = cells >> 32, cells.astype(np.int32)
+        damping = np.sqrt(np.maximum(self.words / _PLAIN_WORDS, 1))
+        return rows, columns, np.log1p(counts / damping[rows], dtype=np.float32)
+
+    def in_passages(self) -> tuple["_Hits", np.ndarray]:
+        """The same hits with each passage as a text, and the row that each passage comes from."""
+        counts = np.maximum((self.words - 1) // _PASSAGE_STEP, 0)
+        numbers = self.places // _PASSAGE_STEP - np.array([[0], [1]])
+        inside = (numbers >= 0) & (numbers < counts[self.rows])
+        numbers, hits = numbers[inside], np.nonzero(inside)[1]
+        passages = (np.cumsum(counts) - counts)[self.rows[hits]] + numbers
+        places, words = self.places[hits] - numbers * _PASSAGE_STEP, np.full(counts.sum(), _PLAIN_WORDS)
+        return _Hits(passages, places, self.columns[hits], words), np.repeat(np.arange(len(counts)), counts)
+
+
 @dataclass(frozen=True)
 class ClassifierChain:
     """Per category, weights for the `terms`, then a constant, the length, and each earlier category."""
@@ -59,20 +93,31 @@ class ClassifierChain:
     weights: tuple[np.ndarray, ...]
 
     def predict(self, texts: list[str]) -> pa.StructArray:
-        """Each text's probability of each category."""
-        rows, columns, values, words = _term_values(self.terms, texts)
-        inputs = _base_inputs(words)
+        """Each text's probability of each category: that of the whole, or of a passage if that is higher."""
+        hits = _find_terms(self.terms, texts)
+        passages, owners = hits.in_passages()
+        chances = self._chances(hits)
+        # The prior odds of a text are shared among its passages, or long texts would fail by chance.
+        shares = np.minimum(_PLAIN_WORDS / hits.words[owners], 1)
+        np.maximum.at(chances, owners, self._chances(passages, np.log(shares)))
+        return pa.StructArray.from_arrays(list(chances.T), self.categories)
+
+    def _chances(self, hits: _Hits, shift: np.ndarray | float = 0) -> np.ndarray:
+        """Run the chain, with `shift` added to all log-odds. A row per text, a column per category."""
+        rows, columns, values = hits.values()
+        inputs = _base_inputs(hits.words)
         for weights in self.weights:
-            margins = np.bincount(rows, values * weights[columns], len(texts))
-            inputs.append(sigmoid(margins + weights[len(self.terms) :] @ inputs) * (words > 0))
-        return pa.StructArray.from_arrays(inputs[-len(self.categories) :], self.categories)
+            margins = np.bincount(rows, values * weights[columns], len(hits.words)) + shift
+            inputs.append(sigmoid(margins + weights[len(self.terms) :] @ inputs) * (hits.words > 0))
+        return np.column_stack(inputs[-len(self.categories) :])
 
 
 def category_probabilities(text: ColumnOrName, chain: ClassifierChain) -> Column:
     """A struct with the probability of each of the chain's categories.
 
-    The whole text counts, however long. One that is null or has no words gets 0 throughout. Each row
-    is judged on its own, so repeated rows, other columns and empty tables need no care.
+    The whole text counts, however long, and one clearly harmful passage anywhere in it is enough. A
+    text that is null or has no words gets 0 throughout. Each row is judged on its own, so repeated
+    rows, other columns and empty tables need no care.
     """
     fields = ", ".join(f"`{category}`: double" for category in chain.categories)
     return map_texts(chain.predict, text, f"struct<{fields}>")
@@ -159,38 +204,35 @@ def _telling_terms(sample: DataFrame, fits: Sequence[_Fit], totals: Sequence[int
     return best.toArrow().sort_by("rank")
 
 
-def _terms_and_lengths(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The row of every word and stem in the texts, these terms, and the texts' numbers of words."""
+def _terms_and_starts(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The running number of every word and stem, these terms, and the number at which each text starts."""
     by_text = [pa.array(_WORD.findall(text.lower(), concurrent=False), pa.string()) for text in texts]
-    lengths = np.array([len(words) for words in by_text])
-    words, rows = pa.concat_arrays(by_text), np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-    letters = pc.utf8_length(words).to_numpy()
+    words, starts = pa.concat_arrays(by_text), np.cumsum([0, *map(len, by_text)])
+    letters, numbers = pc.utf8_length(words).to_numpy(), np.arange(len(words), dtype=np.int32)
     stems = [pc.utf8_slice_codeunits(words.filter(letters > size), 0, size) for size in _STEM_LENGTHS]
-    stem_rows = [rows[letters > size] for size in _STEM_LENGTHS]
-    return np.concatenate([rows, *stem_rows]), pa.concat_arrays([words, *stems]), lengths
+    stem_numbers = [numbers[letters > size] for size in _STEM_LENGTHS]
+    return np.concatenate([numbers, *stem_numbers]), pa.concat_arrays([words, *stems]), starts
 
 
 def _terms(texts: list[str]) -> pa.ListArray:
-    rows, terms, _ = _terms_and_lengths(texts)
-    order = np.argsort(rows, kind="stable")
-    return pa.ListArray.from_arrays(np.searchsorted(rows[order], range(len(texts) + 1)), terms.take(order))
+    numbers, terms, starts = _terms_and_starts(texts)
+    order = np.argsort(numbers, kind="stable")
+    return pa.ListArray.from_arrays(np.searchsorted(numbers[order], starts), terms.take(order))
 
 
-def _term_values(known: pa.Array, texts: list[str]) -> tuple[np.ndarray, ...]:
-    """The rows, columns and values of the known terms' damped counts, and the texts' numbers of words."""
-    rows, terms, words = _terms_and_lengths(texts)
+def _find_terms(known: pa.Array, texts: list[str]) -> _Hits:
+    numbers, terms, starts = _terms_and_starts(texts)
     columns = pc.index_in(terms, known).fill_null(-1).to_numpy()
-    hits = columns >= 0
-    cells, counts = np.unique(rows[hits].astype(np.int64) << 32 | columns[hits], return_counts=True)
-    rows, columns = cells >> 32, cells.astype(np.int32)
-    damping = np.sqrt(np.maximum(words / _PLAIN_WORDS, 1))
-    return rows, columns, np.log1p(counts / damping[rows], dtype=np.float32), words
+    numbers, columns = numbers[columns >= 0], columns[columns >= 0]
+    rows = np.searchsorted(starts, numbers, side="right") - 1
+    return _Hits(rows, numbers - starts[rows], columns, np.diff(starts))
 
 
 def _features(known: pa.Array, texts: list[str]) -> pa.StructArray:
-    rows, columns, values, words = _term_values(known, texts)
+    hits = _find_terms(known, texts)
+    rows, columns, values = hits.values()
     by_row = partial(pa.ListArray.from_arrays, np.searchsorted(rows, range(len(texts) + 1)))
-    fields = {"columns": by_row(columns), "values": by_row(values), "words": words}
+    fields = {"columns": by_row(columns), "values": by_row(values), "words": hits.words}
     return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
