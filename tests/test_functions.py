@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import TEXTS
 from tests.support import frame, new_session
-from wardstar.functions import dates, hashing, numbers, text
+from wardstar.functions import dates, hashing, means, numbers, text
 from wardstar.functions.significance import correlation_p_value
 
 
@@ -27,6 +27,28 @@ def assert_maps(spark, function, cases, data_type="string"):
     assert dict(zip(cases, evaluate(spark, function, cases, data_type), strict=True)) == cases
 
 
+def test_means_of_finite_values_are_finite(spark):
+    huge = 2.0**1023
+    groups = {
+        "huge": [(huge, 1), (huge, 1), (huge / 4, 2)],
+        "opposed": [(huge, 4), (-huge, 4)],
+        "plain": [(1.0, 3), (5.0, 1), (9.0, 0), (None, 7)],
+        "tiny": [(5e-324, 2)],
+        "unweighted": [(2.0, None), (4.0, -1)],
+        "void": [(None, 1)],
+    }
+    rows = [(name, *row) for name, members in groups.items() for row in members]
+    by_name = frame(spark, "name string, value double, weight int", rows).groupBy("name")
+    assert sorted(by_name.agg(means.mean("value"), means.weighted_mean("value", "weight")).collect()) == [
+        ("huge", 0.75 * huge, 0.625 * huge),
+        ("opposed", 0.0, 0.0),
+        ("plain", 5.0, 2.0),
+        ("tiny", 5e-324, 5e-324),
+        ("unweighted", 3.0, None),
+        ("void", None, None),
+    ]
+
+
 def test_ids_get_their_zeros_back_and_are_never_cut(spark):
     cases = {"7001": "007001", " 007001 ": "007001", "1": "000001", "0070011": "0070011", "a1B": "000a1B"}
     assert_maps(spark, text.padded_id, cases | dict.fromkeys(["", "  ", None]))

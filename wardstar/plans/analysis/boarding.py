@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.hashing import poisson_draw, uniform_draw
+from wardstar.functions.means import mean, weighted_mean
 from wardstar.functions.significance import correlation_p_value
 from wardstar.operators.ranks import correlations, exact_quantiles
 from wardstar.plans.warehouse.star import StarSchema
@@ -71,8 +72,8 @@ def finding(mart: DataFrame) -> DataFrame:
     rho = F.lit(test.spearman_rho if test else None).cast("double")
     return quartiles.groupBy("boarding_quartile").agg(
         F.count("*").alias("n_hospitals"),
-        F.avg(BOARDING).alias("mean_boarding_minutes"),
-        F.avg(TOTAL_SCORE).alias("mean_total_performance_score"),
+        mean(BOARDING).alias("mean_boarding_minutes"),
+        mean(TOTAL_SCORE).alias("mean_total_performance_score"),
         F.lit(in_mart).cast("bigint").alias("n_in_mart"),
         with_both.alias("n_with_both"),
         F.round(rho, 4).alias("spearman_rho"),
@@ -86,7 +87,7 @@ def bootstrap_means(quartiles: DataFrame, resamples: int = RESAMPLES) -> DataFra
     Each hospital enters each resample a Poisson number of times, drawn from a hash of the two. The
     draws are summed map-side, so a task shuffles only one row per quartile and resample.
     """
-    score, weight = F.col(TOTAL_SCORE), F.col("weight")
+    score = F.col(TOTAL_SCORE)
     means = (
         quartiles.select("boarding_quartile", "ccn", score)
         # Spark sizes tasks by their input, which says nothing of the draws that they have to make.
@@ -95,12 +96,12 @@ def bootstrap_means(quartiles: DataFrame, resamples: int = RESAMPLES) -> DataFra
         .withColumn("uniform", uniform_draw("ccn", "resample"))
         .withColumn("weight", poisson_draw("uniform"))
         .groupBy("boarding_quartile", "resample")
-        .agg(F.try_divide(F.sum(weight * score), F.sum(weight)).alias("mean"))
+        .agg(weighted_mean(score, "weight").alias("mean"))
     )
     intervals = means.groupBy("boarding_quartile").agg(F.percentile("mean", INTERVAL).alias("interval"))
     exact = quartiles.groupBy("boarding_quartile").agg(
         F.count("*").alias("n_hospitals"),
-        F.avg(score).alias("mean_total_score"),
+        mean(score).alias("mean_total_score"),
         F.min(score).alias("lowest"),
         F.max(score).alias("highest"),
     )

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.functions.means import mean
 from wardstar.operators.relational import union_all
 from wardstar.plans.analysis.payments import roll_up_impact
 from wardstar.plans.warehouse.facts import pivot_domain_scores
@@ -27,7 +28,7 @@ def emergency_extracts(mart: DataFrame) -> dict[str, DataFrame]:
         "emergency_peer_groups": units.groupBy("state", VOLUME).agg(
             F.count("*").alias("hospitals"),
             F.count(BOARDING).alias("hospitals_with_boarding"),
-            *[F.avg(name).alias(f"mean_{name}") for name in (*measures, TOTAL_SCORE)],
+            *[mean(name).alias(f"mean_{name}") for name in (*measures, TOTAL_SCORE)],
         ),
     }
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.functions.means import mean, weighted_mean
 from wardstar.operators.ordered import previous_row, scan_in_order
 from wardstar.operators.ranks import exact_quantiles, with_percent_ranks
 from wardstar.operators.relational import join_null_safe, latest_per_key, where_parsed
@@ -62,7 +63,7 @@ def rank_recent_values(valued_readings: DataFrame, measures: DataFrame, hospital
 def benchmarks(staged_readings: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Means and exact percentiles per state, measure and year."""
     group = ["state", "measure_id", "end_year"]
-    value, weight = F.col("reported_value"), F.when(F.col("sample_size") > 0, F.col("sample_size"))
+    value = F.col("reported_value")
     available = staged_readings.where("score_available")
     available = available.select(*_SERIES, *_WINDOW_ORDER, value, "sample_size")
     placed = salted_join(available, hospitals.select("ccn", "state"), ["ccn"])
@@ -71,8 +72,8 @@ def benchmarks(staged_readings: DataFrame, hospitals: DataFrame) -> DataFrame:
     means = readings.groupBy(*group).agg(
         F.count("*").alias("readings"),
         F.count_distinct("ccn").alias("hospitals"),
-        F.avg(value).alias("mean_value"),
-        (F.sum(value * weight) / F.sum(weight)).alias("weighted_mean"),
+        mean(value).alias("mean_value"),
+        weighted_mean(value, "sample_size").alias("weighted_mean"),
     )
     fractions = {"median_value": 0.5, "p90_value": 0.9}
     percentiles = exact_quantiles(readings, group, "reported_value", fractions, row_count)

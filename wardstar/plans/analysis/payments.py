@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardstar.functions.means import mean
 from wardstar.operators.ranks import exact_quantiles
 from wardstar.plans.upkeep.restatements import with_payment_factors
 from wardstar.plans.warehouse.star import StarSchema
@@ -41,7 +42,7 @@ def quartile_tiers(scores: DataFrame) -> DataFrame:
     members = (
         scores.join(years, "fiscal_year")
         .groupBy("fiscal_year", F.greatest(*reached).alias("index"))
-        .agg(F.count("*").alias("hospitals"), F.avg(TOTAL_SCORE).alias("mean_total_score"))
+        .agg(F.count("*").alias("hospitals"), mean(TOTAL_SCORE).alias("mean_total_score"))
     )
     tiers = years.select("fiscal_year", F.posexplode("floors").alias("index", "min_score"))
     return tiers.join(members, ["fiscal_year", "index"], "left").select(
@@ -69,8 +70,8 @@ def tier_moves(performance: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("hospitals"),
             (F.count("*") / leaving).alias("share_of_from"),
-            F.avg("score_before").alias("mean_score_before"),
-            F.avg(TOTAL_SCORE).alias("mean_score_after"),
+            mean("score_before").alias("mean_score_before"),
+            mean(TOTAL_SCORE).alias("mean_score_after"),
         )
     )
 
@@ -86,8 +87,8 @@ def compare_rates(performance: DataFrame) -> DataFrame:
         .groupBy("fiscal_year", TIER, assumed)
         .agg(
             F.count("*").alias("hospitals"),
-            F.avg(published).alias("mean_published_rate"),
-            F.avg(F.abs(published - assumed)).alias("mean_absolute_gap"),
+            mean(published).alias("mean_published_rate"),
+            mean(F.abs(published - assumed)).alias("mean_absolute_gap"),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.hashing import surrogate_key
+from wardstar.functions.means import mean
 from wardstar.functions.text import is_blank, padded_id
 from wardstar.operators.relational import latest_per_key
 from wardstar.plans.intake.scores import latest_scores
@@ -42,7 +43,7 @@ def reload_year(scores: JournaledTable, incoming: DataFrame, fiscal_year: int) -
             F.count("is").alias("rows_after"),
             F.count_if(F.isnull("was")).alias("added"),
             F.count_if(F.isnull("is")).alias("removed"),
-            F.avg(TOTAL_SCORE).alias("mean_total_after"),
+            mean(TOTAL_SCORE).alias("mean_total_after"),
         )
     )
 
