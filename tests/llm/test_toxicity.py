@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import cluttered, prose
+from tests.llm.support import cluttered, edited, prose
 from tests.support import frame
 from wardstar.llm.logistic import Feature, fit_logistic, sigmoid
 from wardstar.llm.toxicity import category_probabilities, fit_chain
@@ -69,6 +69,25 @@ def test_a_model_that_only_memorizes_is_not_trusted(spark):
     assert second == pytest.approx(first, rel=0.05)
 
 
+def test_copies_of_one_long_toxic_text_do_not_crowd_out_other_abuse(spark):
+    # The long text and its edited copies are made up for the test.
+    rng = random.Random(6)
+    long = prose(rng, 4_000, "ol")
+    copies = [long] * 200 + [edited(rng, long, 5) for _ in range(200)]
+    cases = [(text, flags[2:]) for text, flags in examples(0, 900)]
+    chain = train(spark, cases + [(f"{text} blorg blorg", [True]) for text in copies], ["toxic"])
+    texts, flags = zip(*examples(1, 300), strict=True)
+    assert ((predict(spark, chain, texts)[:, 0] > 0.5) == np.array(flags)[:, 2]).mean() >= 0.99
+
+
+def test_copies_of_a_text_count_once_and_take_one_place_in_the_sample(spark):
+    cases = examples(7, 200)
+    toxic = next(case for case in cases if case[1][2])
+    once, often = (train(spark, cases + [toxic] * copies, max_rows=100) for copies in (0, 300))
+    assert often.terms.to_pylist() == once.terms.to_pylist()
+    assert np.concatenate(often.weights) == pytest.approx(np.concatenate(once.weights))
+
+
 def test_odd_texts(spark, chain):
     clean = prose(random.Random(3), 30_000)
     texts = [None, "", " ", clean, clean + " blorg zaxxon" * 100, "BLORGS! Zaxxoned!", "BLORGS! Zaxxoned!"]

@@ -25,8 +25,7 @@ from wardstar.functions import ColumnOrName
 from wardstar.llm.arrays import map_texts, matrix
 from wardstar.llm.logistic import Feature, fit_logistic, sigmoid
 from wardstar.llm.rows import bounded_sample
-from wardstar.operators.relational import top_per_group
-from wardstar.sources.scratch import materialize_observed
+from wardstar.sources.scratch import materialize, materialize_observed
 
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+")
 
@@ -132,16 +131,16 @@ def fit_chain(
     *,
     folds: int = 3,
     max_rows: int = 20_000,
-    max_terms: int = 1_000,
 ) -> ClassifierChain:
     """Train a chain in the order of `categories`, which are columns of `labels` that hold 0, 1 or null.
 
-    It is fitted on at most `max_rows` labelled documents, an equal share from each combination of
-    labels and weighted back to their true numbers. Each model uses its `max_terms` most telling terms.
+    It is fitted on at most `max_rows` distinct labelled texts, an equal share from each combination
+    of labels and weighted back to their true numbers. Each model is offered every term that leans
+    toward its category, and its penalty drops those that it doesn't need.
 
-    A null label leaves the row out of that category's training only. Of repeated labels the highest
-    counts, and of repeated documents the greatest text. Labels without a document are ignored. A
-    category without a positive example never has a probability above one half.
+    A null label leaves the row out of that category's training only. A label holds for every text
+    with its id, and a text counts once, with the highest labels of all its copies. Labels without a
+    document are ignored. A category without a positive example never has a probability above one half.
     """
     if not categories or folds < 2:
         raise ConfigError("a chain needs at least one category and two folds")
@@ -155,7 +154,7 @@ def fit_chain(
     sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
     sample, seen = materialize_observed(sample, tallies=_tallies(fits))
 
-    chosen = _telling_terms(sample, fits, seen["tallies"], max_terms)
+    chosen = _telling_terms(sample, fits, seen["tallies"])
     terms = chosen["term"].unique().sort()
     features = "struct<columns: array<int>, values: array<float>, words: long>"
     described = sample.withColumn("text", map_texts(partial(_features, terms), "text", features))
@@ -169,10 +168,15 @@ def fit_chain(
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], key: str, text: str, max_rows: int
 ) -> DataFrame:
-    flags = [(F.col(name).cast("int") > 0).cast("int") for name in categories]
-    highest = [F.coalesce(F.max(flag), F.lit(_UNLABELLED)) for flag in flags]
-    labelled = labels.groupBy(F.col(key).alias("id")).agg(F.array(*highest).alias("labels"))
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    """Distinct texts with their `labels` and `weight`. A text's `id` is its digest."""
+    flags = F.array(*[(F.col(name).cast("int") > 0).cast("int") for name in categories])
+    flagged = labels.select(F.col(key).alias("key"), flags.alias("flags"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = texts.withColumn("id", F.sha2(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), 256))
+
+    highest = [F.coalesce(F.max(F.col("flags")[n]), F.lit(_UNLABELLED)) for n in range(len(categories))]
+    copies = texts.select("key", "id").join(flagged, "key").groupBy("id")
+    labelled = materialize(copies.agg(F.array(*highest).alias("labels")))
     # The sample has at most `max_rows` rows, so no text has to be shuffled to meet it.
     found = texts.join(F.broadcast(bounded_sample(labelled, ["labels"], max_rows)), "id")
     return found.groupBy("id", "labels", "weight").agg(F.max("text").alias("text"))
@@ -187,8 +191,8 @@ def _tallies(fits: Sequence[_Fit]) -> Column:
     return F.array(*[rows_with(label, fit) for fit in fits for label in (0, 1)])
 
 
-def _telling_terms(sample: DataFrame, fits: Sequence[_Fit], totals: Sequence[int], count: int) -> pa.Table:
-    """For each `fit`, the terms that lean most toward its positive rows, most telling first."""
+def _telling_terms(sample: DataFrame, fits: Sequence[_Fit], totals: Sequence[int]) -> pa.Table:
+    """For each `fit`, all terms that lean toward its positive rows, most telling first."""
     present = F.explode(F.array_distinct(map_texts(_terms, "text", "array<string>"))).alias("term")
     tallied = sample.select(present, "fold", "labels").groupBy("term").agg(_tallies(fits).alias("tallies"))
 
@@ -200,8 +204,7 @@ def _telling_terms(sample: DataFrame, fits: Sequence[_Fit], totals: Sequence[int
 
     scored = tallied.select("term", F.posexplode(F.array(*map(evidence, range(len(fits))))).alias("fit", "z"))
     telling = scored.where(F.col("z") > _MIN_EVIDENCE)
-    best = top_per_group(telling, ["fit"], [F.desc("z"), "term"], count, "rank")
-    return best.toArrow().sort_by("rank")
+    return telling.toArrow().sort_by([("z", "descending"), ("term", "ascending")])
 
 
 def _terms_and_starts(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
