@@ -1,12 +1,13 @@
 """Language identification, by accuracy on texts that the model has not seen."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from tests.llm.support import SYLLABLES, cluttered, prose
-from tests.support import frame
+from tests.support import frame, sample_dir, stored
 from wardstar.errors import ConfigError
 from wardstar.llm.language import fit_language_model, identify_language
 from wardstar.llm.rows import bounded_sample
@@ -54,6 +55,22 @@ def test_texts_far_from_every_language_are_rejected(spark, model):
     assert all(row.rejected and row.lang in SYLLABLES for row in found)
 
 
+@pytest.mark.parametrize("left_out", ["de", "fr"])
+def test_an_unlearned_language_of_the_same_script_is_rejected(spark, left_out):
+    docs, rng = stored(sample_dir("sf0.01"), "documents"), random.Random(4)
+    known = [(row["doc_id"], row["text"], row["lang"]) for row in docs if row["lang"] != left_out]
+    # The noise is made up for the test. One such text is mislabelled as a language.
+    stray, *noise = ("".join(rng.choices(ascii_lowercase + " ", k=size)) for size in (50_000, 300, 1_000))
+    model = fit_language_model(frame(spark, SCHEMA, [*known[::2], (-1, stray, "en")]))
+
+    def rejected(texts):
+        return np.mean(model.identify(texts).field("rejected").to_pylist())
+
+    assert rejected([row["text"] for row in docs if row["lang"] == left_out]) >= 0.95
+    assert rejected(noise) == 1
+    assert rejected([text for _, text, _ in known[1::2]]) <= 0.005
+
+
 def test_odd_texts(spark, model):
     rng = random.Random(3)
     mostly_later = f"{prose(rng, 2_000, 'ka')} {prose(rng, 100_000, 'ol')}"

@@ -2,8 +2,9 @@
 
 A text becomes a normalized TF-IDF vector of hashed letter n-grams. Each language's training vectors
 are clustered by spherical k-means, and a text gets the language of the centroid with the highest
-cosine. It is rejected if even that one is far away. Short texts are far from every centroid, so
-what counts as far depends on the length.
+cosine. It is rejected if it is clearly further away than that language's own texts. Short texts are
+far from every centroid, so what counts as far depends on the length. That is measured in distinct
+n-grams, since repeating a few words brings a text no nearer.
 """
 
 from collections.abc import Iterator
@@ -30,9 +31,15 @@ _BUCKET_BITS = 15
 _BUCKETS = 2**_BUCKET_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
-# Lengths are told apart by their binary logarithm.
+# Lengths are told apart by their binary logarithm, in half steps.
 _LENGTH_CLASSES = 32
 
+# The low end of a language's cosines. Stray and mislabelled training texts lie below it.
+_LOW_QUANTILE = 0.1
+
+# A floor is this share of the low end's square, which leaves more room where cosines scatter more.
+_LEEWAY = 0.9
+
 _CLUSTER_PASSES = 8
 
 # The buckets in which a text has n-grams, and a value for each.
@@ -87,10 +94,11 @@ class LanguageModel:
         letters = self.vectorizer.letters(text)
         if not len(letters) or not self.languages:
             return UNDETERMINED, 0.0, not len(letters)
-        cosines = _cosines(self.vectorizer.vector(letters), self.centroids)
+        vector = self.vectorizer.vector(letters)
+        cosines = _cosines(vector, self.centroids)
         nearest = cosines.argmax() * len(self.languages) // len(cosines)
         score = min(float(cosines.max()), 1.0)
-        return self.languages[nearest], score, bool(score < self.floors[nearest, len(letters).bit_length()])
+        return self.languages[nearest], score, bool(score < self.floors[nearest, _length_class(vector)])
 
 
 def identify_language(text: ColumnOrName, model: LanguageModel) -> Column:
@@ -118,7 +126,8 @@ def fit_language_model(
 
     Document frequencies are counted over all of them. The `centroids` per language are fitted on at
     most `max_rows` rows, an equal share from each language. The model rejects a text whose cosine
-    is below `tolerance` times the median of that language's training texts of similar length.
+    is clearly below a low quantile of those that the language's texts of similar length get when
+    held out. However few these texts are, the floor is at least `tolerance` times their median.
     """
     labelled = docs.select(
         F.col(id_column).alias("id"),
@@ -132,15 +141,15 @@ def fit_language_model(
     by_language = bounded_sample(labelled, ["lang"], max_rows).groupBy("lang")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _fit_language(vectorizer, centroids, batches)
+        return _fit_language(vectorizer, centroids, tolerance, batches)
 
-    fitted = by_language.applyInArrow(fit, "lang string, centroids array<float>, medians array<double>")
+    fitted = by_language.applyInArrow(fit, "lang string, centroids array<float>, floors array<double>")
     fitted = fitted.toArrow().sort_by("lang")
     return LanguageModel(
         vectorizer,
         tuple(fitted["lang"].to_pylist()),
         np.ascontiguousarray(matrix(fitted["centroids"], centroids * _BUCKETS).reshape(-1, _BUCKETS).T),
-        tolerance * matrix(fitted["medians"], _LENGTH_CLASSES),
+        matrix(fitted["floors"], _LENGTH_CLASSES),
     )
 
 
@@ -149,6 +158,10 @@ def _cosines(vector: Sparse, centroids: np.ndarray) -> np.ndarray:
     return values @ centroids.take(buckets, axis=0)
 
 
+def _length_class(vector: Sparse) -> int:
+    return (len(vector[0]) ** 2).bit_length()
+
+
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """Smoothed inverse document frequencies. The bucket after the last counts the documents."""
 
@@ -168,9 +181,9 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _fit_language(
-    vectorizer: Vectorizer, count: int, batches: Iterator[pa.RecordBatch]
+    vectorizer: Vectorizer, count: int, tolerance: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One language's centroids and median cosines. Only vectors are held, whose size is bounded."""
+    """One language's centroids and floors. Only vectors are held, whose size is bounded."""
     examples = []
     for batch in batches:
         language = batch["lang"][:1]
@@ -179,17 +192,42 @@ def _fit_language(
     if not examples:
         return
     examples.sort(key=lambda example: (example[0], *map(np.ndarray.tobytes, example[1])))
-    lengths, vectors = zip(*examples, strict=True)
+    vectors = tuple(vector for _, vector in examples)
 
     centroids = _cluster(vectors, count)
-    scores = np.array([_cosines(vector, centroids).max() for vector in vectors])
-    known = np.unique(lengths)
-    medians = [np.median(scores[np.equal(lengths, length)]) for length in known]
-    # A longer text is expected to be no further away, which evens out lengths with few examples.
-    rising = np.minimum.accumulate(medians[::-1])[::-1]
-    curve = np.interp(np.arange(_LENGTH_CLASSES), [0, *known], [0, *rising])
-    columns = [language, list_array([centroids.T.ravel()]), list_array([curve])]
-    yield pa.record_batch(columns, ["lang", "centroids", "medians"])
+    scores = [_cosines(vector, centroids).max() for vector in vectors]
+    floors = np.maximum(_held_out_floors(vectors, count), tolerance * _quantiles(vectors, scores, 0.5))
+    columns = [language, list_array([centroids.T.ravel()]), list_array([floors])]
+    yield pa.record_batch(columns, ["lang", "centroids", "floors"])
+
+
+def _held_out_floors(vectors: tuple[Sparse, ...], count: int) -> np.ndarray:
+    """A floor per length, from the cosines of each half of the distinct vectors to the other's centroids."""
+    distinct = tuple({vector[0].tobytes(): vector for vector in vectors}.values())
+    first, second, scores = distinct[::2], distinct[1::2], []
+    for held_out, others in (first, second), (second, first):
+        centroids = _cluster(others, count)
+        scores += [_cosines(vector, centroids).max() for vector in held_out]
+    return _LEEWAY * _quantiles(first + second, scores, _LOW_QUANTILE) ** 2
+
+
+def _quantiles(vectors: tuple[Sparse, ...], scores: list[float], share: float) -> np.ndarray:
+    """For each length, the score that this `share` of the vectors falls below."""
+    lengths = np.array([_length_class(vector) for vector in vectors])
+    known, pools = np.unique(lengths), []
+
+    def quantile(pool: list[int]) -> float:
+        return np.quantile(np.compress(np.isin(lengths, pool), scores), share)
+
+    # A longer text is expected to be no further away. Lengths that say otherwise are pooled, so that
+    # a few stray texts can't lower the whole curve.
+    for length in known:
+        pool = [length]
+        while pools and quantile(pools[-1]) > quantile(pool):
+            pool += pools.pop()
+        pools.append(pool)
+    rising = [quantile(pool) for pool in pools for _ in pool]
+    return np.interp(np.arange(_LENGTH_CLASSES), [0, *known], [0, *rising])
 
 
 def _cluster(vectors: tuple[Sparse, ...], count: int) -> np.ndarray:
